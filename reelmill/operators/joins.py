@@ -19,13 +19,16 @@ ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 1_000
 
 
+def fits_broadcast(row_count: int) -> bool:
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if it is short enough; otherwise its joins shuffle.
 
     ``at_most`` is a known bound on the number of rows. Without one they are counted, so pin them first.
     """
-    size = rows.count() if at_most is None else at_most
-    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(rows.count() if at_most is None else at_most) else rows
 
 
 @dataclass(frozen=True)

@@ -47,13 +47,11 @@ def with_ordinal(rows: DataFrame, name: str, order: Order) -> DataFrame:
     return sliced.withColumn(name, start_of_slice + F.col(PLACE)).drop(SLICE, PLACE)
 
 
-def with_average_ranks(
-    ranked: DataFrame, averages: dict[str, tuple[str, str]], block_rows: int = TIE_BLOCK_ROWS
-) -> DataFrame:
+def with_average_ranks(ranked: DataFrame, averages: dict[str, tuple[str, str]]) -> DataFrame:
     """For each ``name: (value, ordinal)``, add the mean ordinal of the rows that share the row's value."""
     result = ranked
     for name, (value, ordinal) in averages.items():
-        block = F.floor(F.col(ordinal) / block_rows)
+        block = F.floor(F.col(ordinal) / TIE_BLOCK_ROWS)
         same_value = Window.partitionBy(value)
         middle = (F.min("first").over(same_value) + F.max("last").over(same_value)) / 2
         ties = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import responses as R
 from reelmill.functions.json_text import KEEP_NULLS, with_column_once, with_json_array, with_json_object
-from reelmill.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from reelmill.operators.joins import fits_broadcast
 from reelmill.plans.crawl import listing_links
 from reelmill.sources import schemas
 from reelmill.sources.film_table import FilmTable, film_ids, with_next_ids
@@ -122,9 +122,9 @@ def load_crawl(
     candidates = candidates.select("film_id", "_id")
 
     requests = film_requests(responses, max_film_id)
-    if (size := candidates.count()) <= BROADCAST_ROWS:
+    if fits_broadcast(candidates.count()):
         # Spares parsing the bodies of unwanted films. With more candidates that would take a shuffle of all bodies.
-        requests = requests.join(broadcast_if_small(candidates, size), "film_id", "left_semi")
+        requests = requests.join(F.broadcast(candidates), "film_id", "left_semi")
     films = pin(candidates.join(first_answers(requests, readable_reviews_only=True), "film_id", "left"))
 
     reason = F.concat_ws(",", *[F.when(F.col(part).isNull(), f"no_usable_{part}") for part in PARTS])

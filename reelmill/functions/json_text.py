@@ -1,30 +1,30 @@
 """Strict JSON decoding of text columns.
 
 ``from_json`` alone cannot say whether a text is JSON: it stops reading after the first value, and it
-reports a member of the wrong type just like a syntax error. So each text is put inside an envelope
-whose last member is reached only if the text before it is complete. A flawless text is parsed once;
-one that ``from_json`` complained about is read again for its syntax alone.
+reports a member of the wrong type just like a syntax error. So each text is parsed inside an envelope,
+
+    {"box": {"values": [TEXT], "SEAL": []}, "closed": true}
+
+which keeps its shape only if the text is one complete value. A flawless text is parsed once; one that
+``from_json`` complained about is read again for its syntax alone.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+
+from reelmill.functions.evaluation import with_column_once
 
 STRICT = {"allowSingleQuotes": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _ENVELOPE = "_envelope"
-
-
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly expression that later filters refer to.
-
-    The optimiser copies a projected expression into every filter it pushes down, once per mention.
-    It cannot do that with the output of a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+# Random, so that no text can close the envelope by itself.
+_SEAL = uuid.uuid4().hex[:12]
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
@@ -32,8 +32,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
 
     Members that are absent or do not fit their declared type are null; undeclared ones are skipped.
     """
-    opened = _with_envelope(rows, text, schema)
-    return opened.withColumn(name, F.when(_is_well_formed(), _only(F.col(f"{_ENVELOPE}.values")))).drop(_ENVELOPE)
+    decoded = F.when(_is_well_formed(), _content(F.col(_ENVELOPE)))
+    return _with_envelope(rows, text, schema).withColumn(name, decoded).drop(_ENVELOPE)
 
 
 def with_json_array(rows: DataFrame, name: str, text: Column, element: StructType) -> DataFrame:
@@ -41,11 +41,10 @@ def with_json_array(rows: DataFrame, name: str, text: Column, element: StructTyp
 
     An element that is no object keeps its place, with every field null.
     """
-    element_texts = F.from_json(f"{_ENVELOPE}.flawed", "values array<array<string>>", STRICT)["values"]
-    one_by_one = F.transform(_only(element_texts), lambda item: F.from_json(item, element, STRICT))
-    decoded = F.coalesce(_only(F.col(f"{_ENVELOPE}.values")), one_by_one)
-    opened = _with_envelope(rows, text, ArrayType(element))
-    return opened.withColumn(name, F.when(_is_well_formed(), decoded)).drop(_ENVELOPE)
+    element_texts = _content(_parse(F.col(f"{_ENVELOPE}.flawed"), ArrayType(StringType())))
+    one_by_one = F.transform(element_texts, lambda item: F.from_json(item, element, STRICT))
+    decoded = F.when(_is_well_formed(), F.coalesce(_content(F.col(_ENVELOPE)), one_by_one))
+    return _with_envelope(rows, text, ArrayType(element)).withColumn(name, decoded).drop(_ENVELOPE)
 
 
 def without_trailing_comma(line: Column) -> Column:
@@ -55,10 +54,14 @@ def without_trailing_comma(line: Column) -> Column:
 
 
 def _with_envelope(rows: DataFrame, text: Column, value_type: DataType) -> DataFrame:
-    schema = StructType().add("values", ArrayType(value_type)).add("closed", BooleanType()).add("flawed", StringType())
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, schema, {**STRICT, "columnNameOfCorruptRecord": "flawed"})
-    return with_column_once(rows, _ENVELOPE, parsed)
+    wrapped = F.concat(F.lit('{"box":{"values":['), text, F.lit(f'],"{_SEAL}":[]}},"closed":true}}'))
+    return with_column_once(rows, _ENVELOPE, _parse(wrapped, value_type))
+
+
+def _parse(wrapped: Column, value_type: DataType) -> Column:
+    box = MapType(StringType(), ArrayType(value_type))
+    schema = StructType().add("box", box).add("closed", BooleanType()).add("flawed", StringType())
+    return F.from_json(wrapped, schema, {**STRICT, "columnNameOfCorruptRecord": "flawed"})
 
 
 def _is_well_formed() -> Column:
@@ -67,5 +70,7 @@ def _is_well_formed() -> Column:
     return F.when(flawed.isNull(), F.col(f"{_ENVELOPE}.closed")).otherwise(syntax_only["closed"])
 
 
-def _only(values: Column) -> Column:
-    return F.when(F.array_size(values) == 1, F.get(values, 0))
+def _content(envelope: Column) -> Column:
+    box = envelope["box"]
+    values = F.try_element_at(box, F.lit("values"))
+    return F.when((F.map_keys(box) == F.lit(["values", _SEAL])) & (F.array_size(values) == 1), F.get(values, 0))

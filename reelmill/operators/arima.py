@@ -119,10 +119,12 @@ def _least_squares(series: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.n
         slopes = np.hstack([_lags(_filtered(undo_ma, series), p), _lags(_filtered(undo_ma, residuals), q)])
         curvature = slopes.T @ slopes + damping * (squares + 1e-12) * np.eye(p + q)
         trial = coefficients + np.linalg.solve(curvature, slopes.T @ residuals)
-        trial_undo = _inverse(np.r_[1, trial[p:]], len(series))
-        trial_residuals = _filtered(trial_undo, _filtered(np.r_[1, -trial[:p]], series))
-        gain = squares - trial_residuals @ trial_residuals
-        if gain < 0:
+        # A step too far can make the residuals explode, which only calls for a shorter one.
+        with np.errstate(over="ignore", invalid="ignore"):
+            trial_undo = _inverse(np.r_[1, trial[p:]], len(series))
+            trial_residuals = _filtered(trial_undo, _filtered(np.r_[1, -trial[:p]], series))
+            gain = squares - trial_residuals @ trial_residuals
+        if not gain >= 0:
             damping *= 10
             continue
         coefficients, residuals, undo_ma, damping = trial, trial_residuals, trial_undo, damping / 3

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import responses as R
-from reelmill.functions.json_text import KEEP_NULLS, with_column_once, with_json_array, with_json_object
+from reelmill.functions.evaluation import with_column_once
+from reelmill.functions.json_text import KEEP_NULLS, with_json_array, with_json_object
 from reelmill.operators.joins import fits_broadcast
 from reelmill.plans.crawl import listing_links
 from reelmill.sources import schemas

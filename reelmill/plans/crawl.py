@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import responses as R
-from reelmill.functions.json_text import with_column_once, with_json_array, with_json_object
+from reelmill.functions.evaluation import with_column_once
+from reelmill.functions.json_text import with_json_array, with_json_object
 from reelmill.operators.dedupe import first_per_key
 from reelmill.sources import schemas
 from reelmill.sources.film_table import film_ids

@@ -126,6 +126,8 @@ def approx_busiest_people(spark: SparkSession, data_dir: str, tolerance: float =
         .where(F.col("person_id").isNotNull())
         .groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(person_id, {tracked})").alias("sketch"))
+        # Grouping by a constant gives no row without credits; the merge fails if it gets no sketch.
+        .groupBy(F.lit("all"))
         .agg(F.sum("total").alias("total"), frequent.alias("frequent"))
         .select(F.inline("frequent").alias("person_id", "credits"), "total")
         .where(F.col("credits") >= 1.5 * tolerance * F.col("total"))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import money
+from reelmill.functions.evaluation import with_column_once
 from reelmill.functions.fields import distinct_countries, distinct_genres, distinct_people, film_label
-from reelmill.functions.json_text import with_column_once
 from reelmill.operators.correlation import quantile_codes, spearman
 from reelmill.operators.ranking import top, top_per_group, with_ordinal
 from reelmill.plans.counts import dated

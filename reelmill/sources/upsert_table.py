@@ -38,6 +38,8 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         journal = VersionedTable(self.spark, self.journal_path, self._stored_schema())
         if journal.has(batch_id):
+            # A stream saves its state only as its batch is read, so the batch is read even though it is not needed.
+            rows.write.format("noop").mode("append").save()
             replacements = journal.read(batch_id)
         else:
             earlier = self._partitions().where(F.col(BATCH) < batch_id)
@@ -47,9 +49,7 @@ class UpsertTable:
             if revised:
                 unchanged = earlier.where(F.col(BATCH).isin(revised)).join(replacements, self.key, "left_anti")
                 replacements = journal.commit(replacements.unionByName(unchanged), batch_id)
-        replacements.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(
-            self.path
-        )
+        replacements.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", BATCH)
 
     def _changes(self, rows: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
         """The new and changed ``rows``, each with the partition it belongs in."""

@@ -58,6 +58,16 @@ def assemble_job(
     return StreamJob(documents, table.upsert, table.read, home, output_mode="update")
 
 
+def answers_used(documents: DataFrame) -> DataFrame:
+    """For each document of ``assemble_job``: the responses it was made from, its name and its number of credits."""
+    return documents.select(
+        F.col("data.filmId").alias("film_id"),
+        *ANSWER_IDS,
+        F.col("data.nameRu").alias("name"),
+        F.array_size("persons.number").alias("persons"),
+    )
+
+
 def stream_restore_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Stream the snapshot lines into a copy of the collection; returns the films that the copy has gained."""
     films, home = read_films(spark, data_dir), result_folder(spark, output)
@@ -71,10 +81,5 @@ def stream_restore_films(spark: SparkSession, data_dir: str, output: Output = No
 def stream_assemble_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Stream the responses into a table of newly assembled films; returns which answers each was made from."""
     home = result_folder(spark, output)
-    documents = assemble_job(backfill(spark, data_dir, "responses", home), read_films(spark, data_dir), home).catch_up()
-    return documents.select(
-        F.col("data.filmId").alias("film_id"),
-        *ANSWER_IDS,
-        F.col("data.nameRu").alias("name"),
-        F.array_size("persons.number").alias("persons"),
-    )
+    job = assemble_job(backfill(spark, data_dir, "responses", home), read_films(spark, data_dir), home)
+    return answers_used(job.catch_up())

@@ -180,6 +180,7 @@ def _snapshots(rng):
 
     files = {"large": build.framed(*[build.record(300 + number % 90, str(number)) for number in range(120)])}
     files |= {"blank": ["", ""], "bracket": ["["], "empty": build.framed(), "dangling": ["[", '{"count": 0},', "", "]"]}
+    files |= {"miscounted": ["[", '{"count": 2},', build.record(500), "]"]}
     for number in range(70):
         lines = build.framed(*[line() for _ in range(rng.randrange(6))])
         for _ in range(rng.choice([0, 0, 1, 1, 2])):

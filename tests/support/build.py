@@ -95,6 +95,12 @@ def record(film_id, name=None, data=None, **blocks):
     return json.dumps({"data": {"filmId": film_id, "nameRu": name, **(data or {})}, **blocks}, ensure_ascii=False)
 
 
+def whole_film(film_id, name=None):
+    """The payload, reviews and staff responses that make up a film."""
+    bodies = {"film": record(film_id, name), "reviews": reviews_page(all=1), "staff": "[]"}
+    return [response(100 * film_id + at, kind, body, film_id) for at, (kind, body) in enumerate(bodies.items())]
+
+
 def framed(*records):
     """The lines of a sound snapshot file."""
     return ["[", *",\n".join([json.dumps({"count": len(records)}), *records]).split("\n"), "]"]
@@ -117,6 +123,15 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def from_columns(spark, **columns):
+    """A DataFrame of the given columns, their types taken from their values."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+def stored_rows(data_dir, name):
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
 def land(folder, name, rows):
     """Add one Parquet file of ``rows`` to the table ``name``; returns the table's path."""
     table = Path(folder, f"{name}.parquet")

@@ -11,7 +11,9 @@ which keeps its shape only if the text is one complete value. A flawless text is
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from reelmill.functions.evaluation import with_column_once
 STRICT = {"allowSingleQuotes": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _ENVELOPE = "_envelope"
 # Random, so that no text can close the envelope by itself.
 _SEAL = uuid.uuid4().hex[:12]
@@ -53,6 +56,34 @@ def without_trailing_comma(line: Column) -> Column:
     return F.when(line.endswith(","), shortened).otherwise(line)
 
 
+def object_members(text: Column) -> Column:
+    """A well-formed JSON object as an array of ``(name, text)``, where ``text`` is the member's JSON on one line.
+
+    Decoding to strings leaves ``1`` and ``"1"`` alike. A copy in which every string has been given a
+    leading mark tells which values need their quotes back.
+    """
+    entries = F.map_entries(F.from_json(text, "map<string,string>"))
+    marked = F.map_values(F.from_json(F.regexp_replace(text, _STRING, '"#$1"'), "map<string,string>"))
+
+    def member(entry: Column, mark: Column) -> Column:
+        value = F.when(mark.startswith("#"), _quoted(entry["value"])).otherwise(entry["value"])
+        return F.struct(entry["key"].alias("name"), F.coalesce(value, F.lit("null")).alias("text"))
+
+    return F.zip_with(entries, marked, member)
+
+
+def edited_object(text: Column, replace: Mapping[str, Column], drop: Sequence[str] = ()) -> Column:
+    """A JSON object with some members set to the given JSON texts, others dropped, and the rest kept."""
+    kept = F.filter(object_members(text), lambda member: ~member["name"].isin(*replace, *drop))
+    others = F.transform(kept, lambda member: F.concat(_quoted(member["name"]), F.lit(":"), member["text"]))
+    replaced = [F.concat(F.lit(f"{json.dumps(name)}:"), value) for name, value in replace.items()]
+    return F.concat(F.lit("{"), F.concat_ws(",", *replaced, others), F.lit("}"))
+
+
+def _quoted(value: Column) -> Column:
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+
+
 def _with_envelope(rows: DataFrame, text: Column, value_type: DataType) -> DataFrame:
     wrapped = F.concat(F.lit('{"box":{"values":['), text, F.lit(f'],"{_SEAL}":[]}},"closed":true}}'))
     return with_column_once(rows, _ENVELOPE, _parse(wrapped, value_type))

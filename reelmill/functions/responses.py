@@ -86,7 +86,8 @@ def film_links(page: Column) -> Column:
 
 def linked_film_id(href: Column) -> Column:
     """A link's last non-empty segment, if it is a number."""
-    return F.get(F.regexp_extract_all(href, F.lit(r"(?<![^/])([0-9]{1,18}+)/*+\z"), 1), 0).cast("bigint")
+    segment = F.substring_index(F.rtrim(href, F.lit("/")), "/", -1)
+    return F.when(segment.rlike(r"\A[0-9]{1,18}\z"), segment.try_cast("bigint"))
 
 
 def pages_total(page: Column) -> Column:

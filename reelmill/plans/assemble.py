@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import responses as R
 from reelmill.functions.evaluation import with_column_once
-from reelmill.functions.json_text import KEEP_NULLS, with_json_array, with_json_object
+from reelmill.functions.json_text import KEEP_NULLS, edited_object, with_json_array, with_json_object
 from reelmill.operators.joins import fits_broadcast
 from reelmill.plans.crawl import listing_links
 from reelmill.sources import schemas
@@ -48,32 +48,31 @@ def first_answers(requests: DataFrame, *, readable_reviews_only: bool) -> DataFr
     none. This is one aggregation, so retries of one film collapse on the map side, and on a stream it
     is the state that waits for the missing parts.
     """
-    kind, body = F.col("kind"), F.col("body")
-    staff_text = F.when(R.has_status(404), "[]").otherwise(body)
-    decoded = requests.where(R.is_answer())
-    decoded = with_json_object(decoded, "payload", F.when((kind == "film") & R.has_status(200), body), schemas.PAYLOAD)
-    decoded = with_json_array(decoded, "members", F.when(kind == "staff", staff_text), schemas.STAFF_MEMBER)
+    kind, body, items = F.col("kind"), F.col("body"), F.col("items")
+    payload_text = F.when((kind == "film") & R.has_status(200), body)
+    staff_text = F.when(kind == "staff", F.when(R.has_status(404), "[]").otherwise(body))
+    decoded = with_json_object(requests.where(R.is_answer()), "payload", payload_text, schemas.PAYLOAD)
+    decoded = with_json_array(decoded, "members", staff_text, schemas.STAFF_MEMBER)
     decoded = with_column_once(decoded, "items", F.when(kind == "reviews", R.review_items()))
-    decoded = with_column_once(decoded, "block", R.review_block(F.col("items")))
 
-    def first(evidence: str, *content: str) -> Column:
-        return F.min_by(F.struct("response_id", *content), F.when(F.col(evidence).isNotNull(), F.col("response_id")))
+    def first(qualifies: Column, *content: str) -> Column:
+        return F.min_by(F.struct("response_id", *content), F.when(qualifies, F.col("response_id")))
 
     return decoded.groupBy("film_id").agg(
-        first("payload.data", "payload", "body").alias("film"),
-        first("block" if readable_reviews_only else "items", "block").alias("reviews"),
-        first("members", "members").alias("staff"),
+        first(F.col("payload.data").isNotNull(), "payload", "body").alias("film"),
+        first(R.are_readable(items) if readable_reviews_only else items.isNotNull(), "items").alias("reviews"),
+        first(F.col("members").isNotNull(), "members").alias("staff"),
     )
 
 
-def is_complete() -> Column:
-    """Whether a row of ``first_answers`` has all its parts."""
+def has_all_parts() -> Column:
+    """Whether a row of ``first_answers`` is enough for a document."""
     film, reviews, staff = (F.col(part).isNotNull() for part in PARTS)
     return film & reviews & staff
 
 
-def document_columns() -> list[Column]:
-    """The five blocks and the ``raw_json`` of the document that a complete row of ``first_answers`` makes.
+def with_documents(answers: DataFrame) -> DataFrame:
+    """The rows of ``first_answers`` that have all parts, with their document's five blocks and ``raw_json``.
 
     The document carries the id that was asked for, whatever its payload says, so that the next load
     finds it stored.
@@ -85,19 +84,14 @@ def document_columns() -> list[Column]:
         person = member["staffId"].alias("personId")
         return F.struct(film_id.alias("filmId"), person, *details, (index + 1).alias("number"))
 
-    review, persons = F.col("reviews.block"), F.transform("staff.members", credit)
-    members = F.from_json("film.body", "map<string,variant>")
-    data = _with_members(members["data"].cast("map<string,variant>"), {"filmId": film_id.cast("variant")}, "facts")
-    blocks = {"data": data, "review": review, "persons": persons}
-    whole = _with_members(members, {name: F.to_variant_object(block) for name, block in blocks.items()})
-    return [
-        payload["data"].withField("filmId", film_id).alias("data"),
-        payload["rating"].alias("rating"),
-        review.alias("review"),
-        payload["budget"].alias("budget"),
-        persons.alias("persons"),
-        F.to_json(whole, KEEP_NULLS).alias("raw_json"),
-    ]
+    blocks = {
+        "data": payload["data"].withField("filmId", film_id),
+        "rating": payload["rating"],
+        "review": R.review_block(F.col("reviews.items")),
+        "budget": payload["budget"],
+        "persons": F.transform("staff.members", credit),
+    }
+    return answers.where(has_all_parts()).withColumns(blocks).withColumn("raw_json", _whole_document())
 
 
 def load_crawl(
@@ -129,8 +123,8 @@ def load_crawl(
     films = pin(candidates.join(first_answers(requests, readable_reviews_only=True), "film_id", "left"))
 
     reason = F.concat_ws(",", *[F.when(F.col(part).isNull(), f"no_usable_{part}") for part in PARTS])
-    reports.write("unassembled_films", films.where(~is_complete()).select("film_id", reason.alias("reason")))
-    table.write(films.where(is_complete()).select("_id", *document_columns()), clear=clear)
+    reports.write("unassembled_films", films.where(~has_all_parts()).select("film_id", reason.alias("reason")))
+    table.write(with_documents(films), clear=clear)
 
 
 def assemble_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -148,7 +142,9 @@ def assemble_films(spark: SparkSession, data_dir: str, output: Output = None) ->
     )
 
 
-def _with_members(members: Column, replacements: dict[str, Column], *dropped: str) -> Column:
-    """A JSON object, held as a map of variants, with some members set and others removed."""
-    kept = F.map_filter(members, lambda name, _: ~name.isin(*replacements, *dropped))
-    return F.map_concat(F.map_from_arrays(F.lit(list(replacements)), F.array(*replacements.values())), kept)
+def _whole_document() -> Column:
+    """The JSON text of the payload, undeclared members included, less ``data.facts`` and plus review and persons."""
+    payload = F.col("film.body")
+    data = edited_object(F.from_json(payload, "data string")["data"], {"filmId": F.col("film_id").cast("string")}, ["facts"])
+    review = F.coalesce(F.to_json("review", KEEP_NULLS), F.lit("null"))
+    return edited_object(payload, {"data": data, "review": review, "persons": F.to_json("persons", KEEP_NULLS)})

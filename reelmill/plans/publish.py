@@ -15,7 +15,7 @@ from reelmill.plans import correlations, counts, forecasts, profit, ratings
 from reelmill.sources.results import Output, ResultFolder, result_folder
 from reelmill.sources.schemas import LONG, TEXT, struct_of
 from reelmill.sources.storage import child, complete_subfolders, is_complete
-from reelmill.sources.tables import read_films, read_or_empty, read_table, table_path
+from reelmill.sources.tables import read_films, read_or_empty, read_table, table_path, write_parquet
 
 UNKNOWN_DECADE = -1
 
@@ -91,11 +91,11 @@ def publish_all_analyses(
     release is published once it exists.
     """
     release = ResultFolder(result_folder(spark, output).path)
-    frozen, receipts = release.location("_inputs"), ResultFolder(release.location("_receipts"))
+    frozen, receipts = release.location("inputs"), ResultFolder(release.location("receipts"))
     for table in ("films", "rates"):
         if not is_complete(spark, table_path(frozen, table)):
             # Credits are most of the collection's size, and none of these analyses reads them.
-            read_table(spark, data_dir, table).drop("persons").write.parquet(table_path(frozen, table), "overwrite")
+            write_parquet(read_table(spark, data_dir, table).drop("persons"), table_path(frozen, table))
 
     def run(analysis: Analysis) -> str:
         name = analysis.__name__

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmill.operators.ranking import with_ordinal
 from reelmill.sources import schemas
 from reelmill.sources.storage import is_complete
-from reelmill.sources.tables import read_or_empty
+from reelmill.sources.tables import conform, read_or_empty, write_parquet
 
 # ``raw_json`` is the document as it came, with the members that the declared blocks lack.
 # ``file_name`` and ``line_no`` say where a restored document came from.
@@ -57,7 +57,7 @@ class FilmTable:
 
     def write(self, documents: DataFrame, *, clear: bool = False) -> None:
         """Append ``documents``, or with ``clear`` put them in place of all others. Creates the table."""
-        documents.to(STORED_FILMS).write.mode("overwrite" if clear else "append").parquet(self.path)
+        write_parquet(conform(documents, STORED_FILMS), self.path, "overwrite" if clear else "append")
 
 
 def with_next_ids(arrivals: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from reelmill.sources.storage import child
+from reelmill.sources.tables import write_parquet
 from reelmill.sources.workspace import new_folder, pin
 
 # Standard CSV quoting, and no trimming: names that differ in outer spaces are different names.
@@ -34,8 +35,7 @@ class ResultFolder:
         """Write ``rows`` in their order, and return them in a form that is not computed a second time."""
         location = self.location(name)
         if self.format == "parquet":
-            rows.write.mode("overwrite").parquet(location)
-            return rows.sparkSession.read.schema(rows.schema).parquet(location)
+            return write_parquet(rows, location)
         rows = pin(rows)
         cells = _nested_as_json(rows) if self.format == "csv" else rows
         cells.write.mode("overwrite").format(self.format).options(**FORMAT_OPTIONS[self.format]).save(location)

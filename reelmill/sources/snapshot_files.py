@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reelmill.functions.json_text import without_trailing_comma
 from reelmill.operators.ranking import place_in_partition
@@ -26,19 +27,27 @@ _FRAME_LINE = r'\A(?:\[|\]|\{"count": [0-9]+\},?)\z'
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at or below ``path`` as ``(file_name, line_no, line)``.
+    """The text files at or below ``path`` as ``(file_name, line_no, line)``."""
+    return number_lines(scan_lines(spark.read, path))
 
-    A large file is read in parallel blocks. Generated ids number the lines within a block, and a
-    running sum over the file's blocks makes them line numbers. The lines are staged first, since
-    another scan could cut the blocks differently.
-    """
-    scanned = spark.read.text(path, recursiveFileLookup=True).select(
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Each ``line`` with its ``file_name`` and the offset of the ``block`` of the file that it was read in."""
+    return reader.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    lines = stage(scanned, "snapshot-lines")
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Give the unshuffled result of ``scan_lines`` its ``line_no``.
+
+    A large file is read in parallel blocks. Generated ids number the lines within a block, and a
+    running sum over the file's blocks makes them line numbers. The lines are staged first, since
+    another scan could cut the blocks differently.
+    """
+    lines = stage(scanned.withColumn("row_id", F.monotonically_increasing_id()), "snapshot-lines")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     blocks = (
         lines.groupBy("file_name", "block")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# The write option that leaves that marker even where a cluster has turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def child(folder: str, *names: str) -> str:

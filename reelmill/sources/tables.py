@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.sources import schemas
-from reelmill.sources.storage import child, exists
+from reelmill.sources.storage import MARK_SUCCESS, child, exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,9 +43,23 @@ def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rates")
 
 
+def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite", **options: object) -> DataFrame:
+    """Write ``rows`` with the marker that ``is_complete`` looks for, and return the table as stored."""
+    rows.write.options(**options, **MARK_SUCCESS).parquet(path, mode)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its order, those that ``rows`` lacks as nulls."""
+    present = set(rows.columns)
+    return rows.select(
+        *[field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    )
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimiser knows to be empty, so joins against it cost nothing."""
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return conform(spark.range(1).drop("id"), schema).limit(0)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

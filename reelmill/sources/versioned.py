@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill.sources.storage import child, complete_subfolders, is_complete
-from reelmill.sources.tables import empty_table
+from reelmill.sources.tables import conform, empty_table, write_parquet
 
 _PREFIX = "version="
 
@@ -50,7 +50,7 @@ class VersionedTable:
         """Write ``rows`` as the given version, by default the next one, and return them as stored."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        rows.to(self.schema.toNullable()).write.mode("overwrite").parquet(self._location(version))
+        write_parquet(conform(rows, self.schema), self._location(version))
         return self.read(version)
 
     def _location(self, version: int) -> str:

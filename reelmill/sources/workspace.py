@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.sources.storage import child
+from reelmill.sources.tables import write_parquet
 
 WORKSPACE_SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +40,4 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like ``pin``, but as Parquet: later scans prune columns and the planner sees the true size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, new_folder(rows.sparkSession, label), "errorifexists")

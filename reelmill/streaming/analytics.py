@@ -19,12 +19,15 @@ from reelmill.streaming.job import StreamJob, backfill
 
 CORRELATION = struct_of(pairs=LONG, mean_x=DOUBLE, mean_y=DOUBLE, pearson=DOUBLE, rho=DOUBLE)
 
+# Counts are combined on the map side, and the state is some thousands of counters at any scale.
+COUNTER_PARTITIONS = 8
+
 
 def country_year_counts_job(films: DataFrame, home: ResultFolder) -> StreamJob:
     """Films per year and country. The state is one counter for each, however many documents pass."""
     counts = count_by_year_and_country(films)
     table = VersionedTable(films.sparkSession, home.location("country_year_counts"), counts.schema)
-    return StreamJob(counts, table.commit, table.latest, home, output_mode="complete")
+    return StreamJob(counts, table.commit, table.latest, home, "complete", COUNTER_PARTITIONS)
 
 
 def rating_correlation_job(films: DataFrame, home: ResultFolder) -> StreamJob:
@@ -42,7 +45,7 @@ def rating_correlation_job(films: DataFrame, home: ResultFolder) -> StreamJob:
         of_values = pearson_of_cells(stored).select(F.struct("*")).scalar()
         table.commit(spearman_of_cells(stored).withColumn("values", of_values).select("*", "values.*"), batch_id)
 
-    return StreamJob(cells, commit, table.latest, home, output_mode="complete")
+    return StreamJob(cells, commit, table.latest, home, "complete", COUNTER_PARTITIONS)
 
 
 def profit_leaders_job(films: DataFrame, rates: DataFrame, home: ResultFolder, count: int = 5) -> StreamJob:

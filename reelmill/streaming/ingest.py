@@ -13,27 +13,36 @@ from reelmill.plans.backup import as_documents
 from reelmill.plans.snapshots import LINE_KEY, decode_records
 from reelmill.sources.film_table import FilmTable, film_ids, with_next_ids
 from reelmill.sources.results import Output, ResultFolder, result_folder
+from reelmill.sources.schemas import BLOCKS
+from reelmill.sources.snapshot_files import number_lines, scan_lines
 from reelmill.sources.tables import read_films
 from reelmill.sources.upsert_table import UpsertTable
-from reelmill.streaming.job import StreamJob, backfill
+from reelmill.streaming.job import StreamJob, backfill, stream_reader
 
 # The ids of the responses that an assembled document was made from.
 ANSWER_IDS = tuple(f"{part}_response" for part in assemble.PARTS)
 
 
-def restore_job(lines: DataFrame, table: FilmTable, home: ResultFolder) -> StreamJob:
+def append_new_records(lines: DataFrame, table: FilmTable) -> None:
     """Append each snapshot record whose film id is new. Lines are judged alone, without their file's framing.
 
     Ids never expire, so the table itself is the state, and a replayed batch finds its films stored.
     """
+    stored = table.read()
+    records = decode_records(lines).select(F.col("document.data.filmId").alias("film_id"), *LINE_KEY, "line")
+    arrivals = first_per_key(records, ["film_id"], LINE_KEY).join(film_ids(stored), "film_id", "left_anti")
+    table.write(as_documents(with_next_ids(arrivals, stored, LINE_KEY)))
 
-    def commit(batch: DataFrame, _batch_id: int) -> None:
-        stored = table.read()
-        arrivals = first_per_key(batch, ["film_id"], LINE_KEY).join(film_ids(stored), "film_id", "left_anti")
-        table.write(as_documents(with_next_ids(arrivals, stored, LINE_KEY)))
 
-    records = decode_records(lines).select(F.col("document.data.filmId").alias("film_id"), *LINE_KEY, "line")
-    return StreamJob(records, commit, table.read, home)
+def restore_job(lines: DataFrame, table: FilmTable, home: ResultFolder) -> StreamJob:
+    """Restore from a stream of numbered snapshot lines."""
+    return StreamJob(lines, lambda batch, _: append_new_records(batch, table), table.read, home)
+
+
+def restore_files_job(path: str, table: FilmTable, home: ResultFolder, files_per_batch: int | None = None) -> StreamJob:
+    """Restore from the snapshot text files that land at or below ``path``."""
+    scanned = scan_lines(stream_reader(table.spark, files_per_batch), path)
+    return StreamJob(scanned, lambda batch, _: append_new_records(number_lines(batch), table), table.read, home)
 
 
 def assemble_job(
@@ -48,12 +57,9 @@ def assemble_job(
     requests = assemble.film_requests(responses, max_film_id)
     wanted = requests.join(broadcast_if_small(known, at_most=max_film_id + 1), "film_id", "left_anti")
     answer_ids = [F.col(f"{part}.response_id").alias(name) for part, name in zip(assemble.PARTS, ANSWER_IDS)]
-    documents = (
-        assemble.first_answers(wanted, readable_reviews_only=False)
-        .where(assemble.is_complete())
-        .select(F.col("film_id").alias("_id"), *assemble.document_columns(), *answer_ids)
-    )
-    path, journal = home.location("films.parquet"), home.location("_journal")
+    assembled = assemble.with_documents(assemble.first_answers(wanted, readable_reviews_only=False))
+    documents = assembled.select(F.col("film_id").alias("_id"), *BLOCKS, "raw_json", *answer_ids)
+    path, journal = home.location("films.parquet"), home.location("state/journal")
     table = UpsertTable(responses.sparkSession, path, journal, documents.schema, key="_id", revision=ANSWER_IDS)
     return StreamJob(documents, table.upsert, table.read, home, output_mode="update")
 

@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from reelmill.session import settings
 from reelmill.sources import schemas
 from reelmill.sources.results import ResultFolder
 from reelmill.sources.storage import is_complete
-from reelmill.sources.tables import read_table, table_path
+from reelmill.sources.tables import read_table, table_path, write_parquet
 
 BACKFILL_BATCHES = 3
 BACKFILL_FILE_ROWS = 25_000
@@ -23,7 +24,8 @@ class StreamJob:
     """Streaming ``rows``, the step that commits one batch of them, and a reader of the table that results.
 
     After a stop Spark offers the last batch again under the same id, so ``commit`` has to be safe to
-    repeat. Progress is recorded in the ``home`` folder, beside the tables it belongs with.
+    repeat. Progress is recorded in the ``home`` folder, beside the tables it belongs with. Every state
+    partition writes files in every batch, so a job whose state is small says how many it needs.
     """
 
     rows: DataFrame
@@ -31,12 +33,16 @@ class StreamJob:
     result: Callable[[], DataFrame]
     home: ResultFolder
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, such as ``5 minutes``; without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.commit).trigger(**trigger)
-        return writer.option("checkpointLocation", self.home.location("_progress")).start()
+        sizing = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
+        # A query takes its own copy of the settings as it starts.
+        with settings(self.rows.sparkSession, sizing):
+            return writer.option("checkpointLocation", self.home.location("state/progress")).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed since the last run, and return the table."""
@@ -44,10 +50,13 @@ class StreamJob:
         return self.result()
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def read_landing_folder(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``path``, as a stream with the declared schema of ``table``."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schemas.TABLES[table]).options(**limit).parquet(path)
+    return stream_reader(spark, files_per_batch).schema(schemas.TABLES[table]).parquet(path)
 
 
 def backfill(
@@ -59,10 +68,10 @@ def backfill(
     too few of them has its ``columns`` cut into smaller files first, once.
     """
     stored, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    pieces = home.location("_backfill")
+    pieces = home.location("state/backfill")
     if len(stored.inputFiles()) < BACKFILL_BATCHES or is_complete(spark, pieces):
         if not is_complete(spark, pieces):
             rows_per_file = min(math.ceil(stored.count() / BACKFILL_BATCHES), BACKFILL_FILE_ROWS)
-            stored.select(*columns).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(pieces)
+            write_parquet(stored.select(*columns), pieces, maxRecordsPerFile=rows_per_file)
         stored, path = spark.read.schema(stored.schema).parquet(pieces), pieces
     return read_landing_folder(spark, path, table, math.ceil(len(stored.inputFiles()) / BACKFILL_BATCHES))

@@ -44,7 +44,7 @@ def crawl_health_job(responses: DataFrame, home: ResultFolder) -> StreamJob:
         .otherwise("ok")
     )
     judged = responses.select("response_id", _start_of_hour("fetched_at").alias("hour_start"), "kind", state.alias("state"))
-    ledger = VersionedTable(responses.sparkSession, home.location("_responses_seen"), judged.schema)
+    ledger = VersionedTable(responses.sparkSession, home.location("state/responses_seen"), judged.schema)
     table = VersionedTable(responses.sparkSession, home.location("crawl_health"), HEALTH)
     tallies = {"responses": F.lit(1)} | {name: (F.col("state") == name).cast("int") for name in HEALTH_STATES}
     totals = [F.sum(name).alias(name) for name in tallies]
@@ -65,8 +65,8 @@ def crawl_stalls_job(
     retries all day adds only a row per slot. The bursts that the batch can reach are then merged anew.
     """
     spark, attempts = responses.sparkSession, responses.select("response_id", *REQUEST, "fetched_at")
-    ledger = VersionedTable(spark, home.location("_responses_seen"), attempts.schema)
-    slots = VersionedTable(spark, home.location("_attempts_by_slot"), BURSTS)
+    ledger = VersionedTable(spark, home.location("state/responses_seen"), attempts.schema)
+    slots = VersionedTable(spark, home.location("state/attempts_by_slot"), BURSTS)
     table = VersionedTable(spark, home.location("crawl_stalls"), BURSTS)
 
     def commit(batch: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,8 @@ import pytest
 from reelmill.operators import correlation, joins, ranking
 from tests.support import awkward
 from tests.support.build import write_tables
-from tests.support.session import local_session, settings
+from reelmill.session import settings
+from tests.support.session import local_session
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,3 @@
-from contextlib import contextmanager
-
 from reelmill.session import session_builder
 
 # A small young generation keeps the JVM on memory that it has already touched.
@@ -20,18 +18,3 @@ def local_session(fallback_workspace):
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(fallback_workspace))
     return session
-
-
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

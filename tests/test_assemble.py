@@ -57,6 +57,26 @@ def test_a_document_is_whole_and_keeps_undeclared_members(load, table):
     expected = json.loads(payload) | {"review": document["review"], "persons": document["persons"]}
     del expected["data"]["facts"]
     assert json.loads(document["raw_json"]) == expected
+    assert '"rating":7.0' in document["raw_json"]
+
+
+@pytest.mark.parametrize(
+    "payload",
+    [
+        '{"data": {}}',
+        '{\n "data": {\n  "a": "1", "b": 1, "c": "[1]", "d\\"": [\n1], "e": "#\\\\", "f": "", "g": "null", "h": null}}',
+        '{"data": {"nameRu": "а", "nameRu": "б"}, "x": 1, "x": 2}',
+        '{"data": {"nested": {"a": 1, "a": 2}}, "x": {"a": 1, "a": 2}}',
+        '{"data": {"year": 1999, "genres": "нет"}, "rating": {"rating": NaN}, "budget": [], "persons": 1}',
+    ],
+)
+def test_unusual_payloads_are_loaded_whole(load, table, payload):
+    assert load([response(1, "listing", listing_page(1)), response(2, "film", payload, 1), *whole_film(1)]) == [1]
+    (document,) = rows_of(table.read())
+    expected = json.loads(payload, parse_constant=str) | {"review": document["review"], "persons": []}
+    expected["data"]["filmId"] = 1
+    assert json.loads(document["raw_json"], parse_constant=str) == expected
+    assert "\n" not in document["raw_json"]
 
 
 def test_films_are_stored_in_listing_order_and_only_once(load, crawl):

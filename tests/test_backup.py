@@ -14,7 +14,7 @@ from reelmill.sources.snapshot_files import read_snapshot_files
 from reelmill.sources.tables import read_films
 from tests.support.build import film, frame, framed, record, snapshot_lines, stored_rows
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.session import settings
+from reelmill.session import settings
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ from reelmill.catalog import QUERIES
 from reelmill.cli import main
 from tests.support.build import film, listing_page, response, whole_film
 from tests.support.compare import tuples_of
-from tests.support.session import settings
+from reelmill.session import settings
 
 pytestmark = pytest.mark.usefixtures("spark")
 

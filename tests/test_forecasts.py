@@ -69,7 +69,8 @@ def test_coefficients_are_recovered(ar, ma):
         rivals = [np.r_[ar, ma], *(estimates[-1] + shift for shift in product((-0.01, 0, 0.01), repeat=len(ar + ma)))]
         errors = [squared_errors(values, *np.split(rival, [len(ar)])) for rival in rivals]
         assert squared_errors(values, fit["ar"], fit["ma"]) == min(errors)
-        assert (fit["status"], fit["constant"], fit["variance"]) == pytest.approx(("ok", 50, 4), rel=0.1)
+        assert fit["status"] == "ok"
+        assert (fit["constant"], fit["variance"]) == pytest.approx((50, 4), rel=0.1)
     assert np.mean(estimates, axis=0) == pytest.approx([*ar, *ma], abs=0.02)
 
 

@@ -13,9 +13,9 @@ from reelmill.sources.tables import read_films, read_rates, table_path
 from reelmill.sources.upsert_table import UpsertTable
 from reelmill.streaming import analytics, analytics_sql, ingest, ingest_sql, monitoring, monitoring_sql
 from reelmill.streaming.job import read_landing_folder
-from tests.support.build import from_columns, frame, land, record, response, stored_rows, whole_film, write_tables
+from tests.support.build import from_columns, frame, framed, land, record, response, stored_rows, whole_film, write_tables
 from tests.support.compare import assert_matches_sql, run_sql, tuples_of
-from tests.support.session import settings
+from reelmill.session import settings
 
 # Each job's input table, how to make it from the stream, the data folder and its home, and its final result.
 JOBS = {
@@ -97,11 +97,23 @@ def test_the_restore_stream_stores_each_film_once(spark, tables, request):
     assert_each_new_record_id_was_added_once(tuples_of(added.drop("copies")), data_dir)
 
 
+def test_snapshot_text_files_are_restored_as_they_land(spark, tmp_path):
+    def after_landing(name, *records):
+        (tmp_path / "landing" / name).write_text("\n".join(framed(*records)), encoding="utf-8")
+        table = FilmTable(spark, str(tmp_path / "films"))
+        job = ingest.restore_files_job(str(tmp_path / "landing"), table, ResultFolder(str(tmp_path)))
+        return tuples_of(job.catch_up().select("data.filmId", "data.nameRu", "line_no"))
+
+    (tmp_path / "landing").mkdir()
+    assert after_landing("b.json", record(1, "Альфа"), record(1, "Повтор")) == [(1, "Альфа", 3)]
+    assert after_landing("a.json", record(1, "Позже"), record(2, "Бета")) == [(1, "Альфа", 3), (2, "Бета", 4)]
+
+
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, sample_dir, tmp_path):
     for _ in range(2):
         counts = analytics.stream_country_year_counts(spark, sample_dir, tmp_path)
         assert_matches_sql(counts, counts_sql.FILMS_BY_COUNTRY_YEAR, sample_dir)
-        assert len(list((tmp_path / "_progress" / "commits").glob("[0-9]*"))) == 3
+        assert len(list((tmp_path / "state" / "progress" / "commits").glob("[0-9]*"))) == 3
 
 
 def test_a_film_waits_for_its_parts_and_a_late_earlier_answer_corrects_it(spark, tmp_path):

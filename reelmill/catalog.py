@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans import (
     assemble,
@@ -24,7 +24,10 @@ from reelmill.plans import (
     snapshots,
     transfer,
 )
+from reelmill.sources.results import ResultFolder
+from reelmill.sources.tables import read_table, table_path
 from reelmill.streaming import analytics, ingest, monitoring
+from reelmill.streaming.job import StreamJob, read_landing_folder
 
 _ALL = (
     assemble.assemble_films,
@@ -112,3 +115,22 @@ _ALL = (
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _ALL}
+
+# Each live job, the table that it streams, and any tables that it reads whole.
+LIVE_JOBS = {
+    "country-year-counts": (analytics.country_year_counts_job, "films"),
+    "rating-correlation": (analytics.rating_correlation_job, "films"),
+    "profit-leaders": (analytics.profit_leaders_job, "films", "rates"),
+    "crawl-health": (monitoring.crawl_health_job, "responses"),
+    "crawl-stalls": (monitoring.crawl_stalls_job, "responses"),
+    "assemble": (ingest.assemble_job, "responses", "films"),
+}
+
+
+def live_job(
+    spark: SparkSession, name: str, data_dir: str, home: ResultFolder, files_per_batch: int | None = None
+) -> StreamJob:
+    """The named job, fed by the files that land in its table's folder."""
+    make_job, streamed, *whole = LIVE_JOBS[name]
+    rows = read_landing_folder(spark, table_path(data_dir, streamed), streamed, files_per_batch)
+    return make_job(rows, *[read_table(spark, data_dir, table) for table in whole], home)

@@ -10,7 +10,7 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from reelmill.catalog import QUERIES
+from reelmill.catalog import LIVE_JOBS, QUERIES, live_job
 from reelmill.functions.responses import MAX_FILM_ID
 from reelmill.plans.assemble import ListingRange, load_crawl
 from reelmill.plans.backup import FaultySnapshotError, dump, restore
@@ -22,29 +22,7 @@ from reelmill.sources.document_store import SETTING_PREFIX, DocumentStore
 from reelmill.sources.film_table import STORED_FILMS, FilmTable
 from reelmill.sources.results import FORMAT_OPTIONS, ResultFolder
 from reelmill.sources.snapshot_files import read_snapshot_files
-from reelmill.sources.tables import read_films, read_rates, table_path
-from reelmill.streaming import analytics, ingest, monitoring
-from reelmill.streaming.job import read_landing_folder
-
-# Each live job's input table, and how to make the job from its stream, the data folder and its home.
-LIVE_JOBS = {
-    "country-year-counts": ("films", lambda rows, data, home: analytics.country_year_counts_job(rows, home)),
-    "rating-correlation": ("films", lambda rows, data, home: analytics.rating_correlation_job(rows, home)),
-    "profit-leaders": (
-        "films",
-        lambda rows, data, home: analytics.profit_leaders_job(rows, read_rates(rows.sparkSession, data), home),
-    ),
-    "crawl-health": ("responses", lambda rows, data, home: monitoring.crawl_health_job(rows, home)),
-    "crawl-stalls": ("responses", lambda rows, data, home: monitoring.crawl_stalls_job(rows, home)),
-    "assemble": (
-        "responses",
-        lambda rows, data, home: ingest.assemble_job(rows, read_films(rows.sparkSession, data), home),
-    ),
-    "restore": (
-        "snapshot_lines",
-        lambda rows, data, home: ingest.restore_job(rows, FilmTable(rows.sparkSession, table_path(data, "films")), home),
-    ),
-}
+from reelmill.streaming.ingest import restore_files_job
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -129,9 +107,13 @@ def _push(arguments: argparse.Namespace) -> None:
 
 
 def _follow(arguments: argparse.Namespace) -> None:
-    table, make_job = LIVE_JOBS[arguments.job]
-    rows = read_landing_folder(_session(), table_path(arguments.data, table), table, arguments.files_per_batch)
-    make_job(rows, arguments.data, ResultFolder(arguments.home)).start(arguments.every).awaitTermination()
+    job = live_job(_session(), arguments.job, arguments.data, ResultFolder(arguments.home), arguments.files_per_batch)
+    job.start(arguments.every).awaitTermination()
+
+
+def _follow_snapshots(arguments: argparse.Namespace) -> None:
+    table, home = FilmTable(_session(), arguments.table), ResultFolder(arguments.home)
+    restore_files_job(arguments.input, table, home, arguments.files_per_batch).start(arguments.every).awaitTermination()
 
 
 def _configured_store(spark: SparkSession) -> DocumentStore:
@@ -154,11 +136,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    data, table, load = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data, table, load, live = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder that holds films.parquet and the other tables")
     table.add_argument("--table", required=True, help="Parquet folder of the film collection")
     load.add_argument("--reports", required=True, help="folder for what the load refused, and why")
     load.add_argument("--clear", action="store_true", help="replace the stored documents instead of adding to them")
+    live.add_argument("--home", required=True, help="folder for the job's progress and tables")
+    live.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default stop once caught up")
+    live.add_argument("--files-per-batch", type=int)
 
     command("list", _list, "show every report and job with its parameters")
 
@@ -186,9 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     command("pull", _pull, "copy the document store into a new Parquet collection", table)
     command("push", _push, "load the collection into the document store", table)
 
-    follow = command("follow", _follow, "keep a table current while its input lands", data)
+    follow = command("follow", _follow, "keep a table current while its input lands", data, live)
     follow.add_argument("job", choices=sorted(LIVE_JOBS))
-    follow.add_argument("--home", required=True, help="folder for the job's progress and tables")
-    follow.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default stop once caught up")
-    follow.add_argument("--files-per-batch", type=int)
+
+    arrivals = command("follow-snapshots", _follow_snapshots, "load snapshot files as they land", table, live)
+    arrivals.add_argument("--input", required=True, help="folder in which the files land")
     return parser

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Signs that budgets use in place of a currency code. A bare number is in US dollars.
 CURRENCY_SIGNS = {"": "USD", "$": "USD", "€": "EUR", "¥": "JPY", "£": "GBP", "руб.": "RUB"}
@@ -18,7 +19,7 @@ EXCLUDED_CURRENCIES = tuple("UAH COP RUR IRR TWD VEB FIM FRF DEM ATS ITL ARS NGN
 # The takings that make up a film's gross, all in US dollars.
 GROSS_COLUMNS = ("budget.grossWorld", "budget.grossRu", "budget.grossUsa")
 
-MONEY = "decimal(38,8)"
+MONEY = DecimalType(38, 8)
 MAX_AMOUNT_DIGITS = 18
 
 
@@ -37,7 +38,7 @@ def budget_amount(budget: Column) -> Column:
 
 def in_usd(amount: Column, usd_per_unit: Column) -> Column:
     """The exact product: decimals, because single-precision floats lose whole dollars of a large budget."""
-    return (amount.cast(f"decimal({MAX_AMOUNT_DIGITS},0)") * usd_per_unit).cast(MONEY)
+    return (amount.cast(DecimalType(MAX_AMOUNT_DIGITS, 0)) * usd_per_unit).cast(MONEY)
 
 
 def has_gross(columns: Sequence[str] = GROSS_COLUMNS) -> Column:

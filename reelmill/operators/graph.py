@@ -45,16 +45,16 @@ def connected_components(groups: DataFrame) -> DataFrame:
 
 
 def _component_labels(edges: DataFrame) -> DataFrame:
-    """Give connected nodes one ``label``, by contracting the graph until no edge is left.
+    """Give connected nodes one ``label``, by shrinking the graph until no edge is left.
 
-    Each task contracts the edges it holds to one random root per piece. A node that several tasks
+    Each task collapses the edges it holds to one random root per piece. A node that several tasks
     hold links their roots, and those links are the next, smaller graph. Sorting them by node puts
     neighbours together while still splitting a hub, so the passes grow with the logarithm of the
     graph's size, however long its paths are.
     """
     levels = []
     for seed in count():
-        roots = stage(edges.mapInArrow(partial(_contract, seed=seed), "node bigint, root bigint"), "roots")
+        roots = stage(edges.mapInArrow(partial(_collapse, seed=seed), "node bigint, root bigint"), "roots")
         chosen = roots.groupBy("node").agg(F.min("root").alias("label"))
         levels.append(chosen)
         links = roots.join(chosen, "node").where(F.col("root") != F.col("label")).select("root", "label").distinct()
@@ -70,7 +70,7 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     return reduce(refine, reversed(levels))
 
 
-def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Map each node in one partition's edges to the node of its piece with the lowest scrambled id."""
     batches = list(batches)
     if not batches:
@@ -126,6 +126,7 @@ def walk_scores(groups: DataFrame, iterations: int, damping: float) -> DataFrame
     hubs = HotKeys.among(members, "member", "degree")
     links = memberships(groups)
     scores = members.withColumn("score", F.lit(even_share))
+    new_score = (1 - damping) * even_share + damping * F.sum("received")
     for iteration in range(1, iterations + 1):
         shares = scores.select("member", (F.col("score") / F.col("degree")).alias("share"))
         pools = hubs.join(links, shares, spread_by="group").groupBy("group").agg(F.sum("share").alias("pool"))
@@ -134,7 +135,7 @@ def walk_scores(groups: DataFrame, iterations: int, damping: float) -> DataFrame
             .select("members", (F.col("pool") / F.array_size("members")).alias("received"))
             .select(F.explode("members").alias("member"), "received")
             .groupBy("member")
-            .agg(F.count("*").alias("degree"), ((1 - damping) * even_share + damping * F.sum("received")).alias("score"))
+            .agg(F.count("*").alias("degree"), new_score.alias("score"))
         )
         if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
             scores = pin(scores)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,8 +11,9 @@ from pyspark.sql import functions as F
 # A table of a few short columns is broadcast up to this many rows, some tens of megabytes.
 BROADCAST_ROWS = 2_500_000
 
-# A key with more rows than this is split over several tasks.
-ROWS_PER_TASK = 1_000_000
+# A key with more rows than this is split, into enough parts to occupy a large cluster.
+HOT_KEY_ROWS = 50_000
+HOT_KEY_PARTS = 2_048
 
 # Any key after the largest thousand holds under a thousandth of the rows, and joins unsplit.
 MAX_HOT_KEYS = 1_000
@@ -33,18 +33,16 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key`` that are too frequent for one task, and the ``parts`` to split each into."""
+    """The values of ``key`` that are too frequent for one task."""
 
     key: str
     values: tuple = ()
-    parts: int = 1
 
     @classmethod
     def among(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
         """Read the hot keys off a table that has one row, with a row count, per key."""
-        large = counts.select(key, count).where(F.col(count) > ROWS_PER_TASK)
-        sizes = dict(large.orderBy(F.desc(count)).limit(MAX_HOT_KEYS).collect())
-        return cls(key, tuple(sizes), math.ceil(max(sizes.values(), default=1) / ROWS_PER_TASK))
+        largest = counts.where(F.col(count) > HOT_KEY_ROWS).orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
+        return cls(key, tuple(row[key] for row in largest.select(key).collect()))
 
     def join(
         self, many: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner", also_on: Sequence[str] = ()
@@ -57,7 +55,7 @@ class HotKeys:
         keys = [self.key, *also_on]
         if not self.values:
             return many.join(lookup, keys, how)
-        parts = F.when(F.col(self.key).isin(*self.values), self.parts).otherwise(1)
+        parts = F.when(F.col(self.key).isin(*self.values), HOT_KEY_PARTS).otherwise(1)
         spread = many.withColumn("_part", F.pmod(F.hash(spread_by), parts))
         repeated = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         return spread.join(repeated, [*keys, "_part"], how).drop("_part")

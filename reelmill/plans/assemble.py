@@ -108,7 +108,7 @@ def load_crawl(
     The other new films go to the report ``unassembled_films``, with the parts they lack as the reason.
     With ``clear`` the assembled films replace the table's documents.
     """
-    stored = table.read().limit(0) if clear else table.read()
+    stored = table.kept_documents(clear)
     links = listing_links(responses).where(F.col("film_id") <= max_film_id)
     if listing_range is not None:
         links = links.where(listing_range.holds_link())
@@ -144,7 +144,7 @@ def assemble_films(spark: SparkSession, data_dir: str, output: Output = None) ->
 
 def _whole_document() -> Column:
     """The JSON text of the payload, undeclared members included, less ``data.facts`` and plus review and persons."""
-    payload = F.col("film.body")
-    data = edited_object(F.from_json(payload, "data string")["data"], {"filmId": F.col("film_id").cast("string")}, ["facts"])
+    payload, film_id = F.col("film.body"), F.col("film_id").cast("string")
+    data = edited_object(F.from_json(payload, "data string")["data"], {"filmId": film_id}, drop=["facts"])
     review = F.coalesce(F.to_json("review", KEEP_NULLS), F.lit("null"))
     return edited_object(payload, {"data": data, "review": review, "persons": F.to_json("persons", KEEP_NULLS)})

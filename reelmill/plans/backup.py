@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.json_text import KEEP_NULLS, with_json_object
 from reelmill.plans.snapshots import LINE_KEY, SnapshotIndex, decode_records
+from reelmill.session import side_by_side
 from reelmill.sources import schemas
 from reelmill.sources.film_table import FilmTable, film_ids, with_next_ids
 from reelmill.sources.results import Output, ResultFolder, result_folder
@@ -39,12 +40,15 @@ def restore(
     and ``refused_lines`` are written. A faulty file gives its records before the fault, unless the
     restore is ``strict``: then any fault stops it.
     """
-    verdicts = reports.write("snapshot_verdicts", index.verdicts())
-    reports.write("refused_lines", index.refused())
+    verdicts, _, documents = side_by_side(
+        table.spark,
+        lambda: reports.write("snapshot_verdicts", index.verdicts()),
+        lambda: reports.write("refused_lines", index.refused()),
+        lambda: new_documents(index, table.kept_documents(clear)),
+    )
     if strict and (faulty := verdicts.where(F.col("verdict") != "ok").count()):
         raise FaultySnapshotError(f"{faulty} faulty snapshot files; see {reports.location('snapshot_verdicts')}")
-    stored = table.read().limit(0) if clear else table.read()
-    table.write(new_documents(index, stored), clear=clear)
+    table.write(documents, clear=clear)
 
 
 def dump(films: DataFrame, path: str, *, files: int | None = None, overwrite: bool = False) -> None:
@@ -63,8 +67,8 @@ def dump(films: DataFrame, path: str, *, files: int | None = None, overwrite: bo
 def restore_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Restore the snapshots into a copy of the collection; returns the films that the copy has gained."""
     films, results = read_films(spark, data_dir), result_folder(spark, output)
-    table = FilmTable.copy_of(films, results.location("films.parquet"))
-    restore(SnapshotIndex.build(read_snapshot_lines(spark, data_dir)), table, results)
+    index, table = _index_and_copy(read_snapshot_lines(spark, data_dir), films, results)
+    restore(index, table, results)
     return table.added_since(films).select(
         F.col("data.filmId").alias("film_id"),
         *LINE_KEY,
@@ -77,8 +81,7 @@ def restore_films(spark: SparkSession, data_dir: str, output: Output = None) ->
 def rebuild_from_snapshots(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Replace a copy of the collection by the snapshots' films, and log what each file gave."""
     films, results = read_films(spark, data_dir), result_folder(spark, output)
-    table = FilmTable.copy_of(films, results.location("films.parquet"))
-    index = SnapshotIndex.build(read_snapshot_lines(spark, data_dir))
+    index, table = _index_and_copy(read_snapshot_lines(spark, data_dir), films, results)
     restore(index, table, results, clear=True)
 
     offered = index.yielded().groupBy("file_name").agg(F.count("*").alias("records"))
@@ -121,7 +124,15 @@ def merge_snapshots(spark: SparkSession, data_dir: str, output: Output = None) -
     results = result_folder(spark, output)
     table, path = FilmTable(spark, results.location("merged_films")), results.location("snapshot")
     index = SnapshotIndex.build(read_snapshot_lines(spark, data_dir))
-    table.write(new_documents(index, table.read().limit(0)), clear=True)
+    table.write(new_documents(index, table.kept_documents(clear=True)), clear=True)
     dump(table.read(), path, overwrite=True)
     film_id = F.from_json("record", schemas.DOCUMENT_KEY)["data"]["filmId"]
     return read_written_records(spark, path).select(film_id.alias("film_id"), "record")
+
+
+def _index_and_copy(lines: DataFrame, films: DataFrame, results: ResultFolder) -> tuple[SnapshotIndex, FilmTable]:
+    path = results.location("films.parquet")
+    index, table = side_by_side(
+        films.sparkSession, lambda: SnapshotIndex.build(lines), lambda: FilmTable.copy_of(films, path)
+    )
+    return index, table

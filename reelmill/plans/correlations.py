@@ -7,7 +7,7 @@ scatter, its line and its ellipse take ordinal ranks, with ties broken by ``_id`
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +23,9 @@ from reelmill.operators.regression import (
     value_on_line,
     with_rank_distance,
 )
+from reelmill.session import side_by_side
 from reelmill.sources.results import Output, ResultFolder, result_folder
-from reelmill.sources.tables import read_films
+from reelmill.sources.tables import label_table, read_films
 
 MEASURES: dict[str, Callable[[], Column]] = {
     "audience": fields.audience_percent,
@@ -53,16 +54,18 @@ def with_ordinal_ranks(pairs: DataFrame) -> DataFrame:
 def write_correlation(films: DataFrame, analysis: str, results: ResultFolder) -> DataFrame:
     """Write an analysis' scatter with fitted values, its line, its ellipse and its one-row summary."""
     ranks = with_ordinal_ranks(measure_pairs(films, analysis))
-    line = results.write(f"{analysis}_line", fit_line(ranks, "x_ordinal", "y_ordinal"))
-    results.write(f"{analysis}_ranks", ranks.withColumn("fitted", value_on_line(line, "x_ordinal")))
-    results.write(f"{analysis}_ellipse", ellipse_outline(line))
-    summary = spearman(ranks).select(
-        "pairs",
-        "rho",
-        F.round("rho", 2).alias("rho_rounded"),
-        *[line.select(name).scalar().alias(name) for name in ("slope", "intercept")],
+    line, correlation = side_by_side(
+        films.sparkSession,
+        lambda: results.write(f"{analysis}_line", fit_line(ranks, "x_ordinal", "y_ordinal")),
+        lambda: spearman(ranks),
     )
-    return results.write(f"{analysis}_correlation", summary)
+    coefficients = {name: line.select(name).scalar() for name in ("slope", "intercept")}
+    tables = {
+        f"{analysis}_correlation": correlation.withColumns({"rho_rounded": F.round("rho", 2), **coefficients}),
+        f"{analysis}_ranks": ranks.withColumn("fitted", value_on_line(line, "x_ordinal")),
+        f"{analysis}_ellipse": ellipse_outline(line),
+    }
+    return results.write_all(tables)[f"{analysis}_correlation"]
 
 
 def critic_audience_correlation(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -118,22 +121,20 @@ def rank_correlations_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's rho for every two measures, each over the films that have both, from one scan."""
-    names = ["measure_a", "measure_b"]
     couples = list(combinations(sorted(MEASURES), 2))
     values = read_films(spark, data_dir).select(*[measure().alias(name) for name, measure in MEASURES.items()])
     per_couple = F.array(*[F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in couples])
     pairs = values.select(F.posexplode(per_couple).alias("couple", "pair")).select("couple", "pair.*").dropna()
-    labels = spark.range(len(couples), numPartitions=1).toDF("couple")
-    for name, column in zip(names, zip(*couples)):
-        labels = labels.withColumn(name, F.get(F.lit(list(column)), F.col("couple").cast("int")))
+    firsts, seconds = zip(*couples)
+    labels = label_table(spark, couple=range(len(couples)), measure_a=firsts, measure_b=seconds)
     matrix = labels.join(spearman(pairs, ["couple"]), "couple", "left")
-    return matrix.select(*names, F.coalesce("pairs", F.lit(0)).alias("pairs"), "rho")
+    return matrix.select("measure_a", "measure_b", F.coalesce("pairs", F.lit(0)).alias("pairs"), "rho")
 
 
 def _for_both_analyses(films: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ``report`` on each analysis' ordinal ranks, under the analysis' name."""
-    reports = [
-        report(with_ordinal_ranks(measure_pairs(films, analysis))).select(F.lit(analysis).alias("analysis"), "*")
-        for analysis in ANALYSES
-    ]
-    return reduce(DataFrame.union, reports)
+
+    def labelled(analysis: str) -> DataFrame:
+        return report(with_ordinal_ranks(measure_pairs(films, analysis))).select(F.lit(analysis).alias("analysis"), "*")
+
+    return reduce(DataFrame.union, side_by_side(films.sparkSession, *[partial(labelled, name) for name in ANALYSES]))

@@ -211,6 +211,10 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         genres.union(age_limits)
         .groupBy("dimension", "value")
-        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").cast("int").alias("years"))
+        .agg(
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.count("*").cast("int").alias("years"),
+        )
         .withColumn("missing_years", F.col("last_year") - F.col("first_year") + 1 - F.col("years"))
     )

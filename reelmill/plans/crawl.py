@@ -64,8 +64,8 @@ def listing_page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_run_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing entries inside each run's requested range, as the run first saw each page."""
-    listings = usable(read_responses(spark, data_dir), "listing").where(F.col("page").isNotNull())
-    pages = first_per_key(listings.select("run_id", "page", "response_id", _hrefs()), ["run_id", "page"], ["response_id"])
+    listings = usable(read_responses(spark, data_dir), "listing").select("run_id", "page", "response_id", _hrefs())
+    pages = first_per_key(listings.where(F.col("page").isNotNull()), ["run_id", "page"], ["response_id"])
     bounds = ["start_page", "start_film", "end_page", "end_film"]
     links = _each_link(pages.join(read_crawl_runs(spark, data_dir), "run_id"), "run_id", "page", *bounds)
     return links.where(R.in_listing_range(*map(F.col, bounds))).select("run_id", "page", "position", "film_id")
@@ -175,7 +175,11 @@ def crawl_unanswered_requests(spark: SparkSession, data_dir: str, output: Output
     attempts = read_responses(spark, data_dir).select("url", failure.alias("failure")).distinct()
     unanswered = (
         attempts.groupBy("url", "failure.run_id")
-        .agg(F.count("*").alias("attempts"), F.min("failure.fetched_at").alias("first_at"), F.max("failure").alias("last"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min("failure.fetched_at").alias("first_at"),
+            F.max("failure").alias("last"),
+        )
         .groupBy("url")
         .agg(
             F.sum("attempts").alias("attempts"),

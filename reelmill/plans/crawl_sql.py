@@ -42,8 +42,9 @@ review_items AS (
     FROM review_lists),
 reviews AS (
     SELECT response_id, film_ref,
-           len([1 FOR i IN items IF i.value IS NULL OR (i.class IN ('all', 'pos', 'neg', 'neut')
-                                                        AND NOT regexp_full_match(i.value, '[0-9]{{1,9}}'))]) = 0 AS valid,
+           len([1 FOR i IN items IF i.value IS NULL
+                OR (i.class IN ('all', 'pos', 'neg', 'neut') AND NOT regexp_full_match(i.value, '[0-9]{{1,9}}'))
+           ]) = 0 AS valid,
            CASE WHEN valid THEN {_review_value("all", "0")}::INT END AS all_count,
            CASE WHEN valid THEN {_review_value("pos", "0")}::INT END AS positive_count,
            CASE WHEN valid THEN {_review_value("neg", "0")}::INT END AS negative_count,

@@ -54,7 +54,8 @@ def genre_forecast_backtest(spark: SparkSession, data_dir: str, min_points: int
     is_held_out = F.col("year") > LAST_COMPLETE_YEAR - forecasting.HORIZON
     series = forecasting.yearly_series(history.where(~is_held_out), GENRE, "films").where(F.col("points") >= min_points)
     forecasts = forecasting.forecast_steps(forecasting.search_models(series, GENRE), GENRE).drop("year")
-    actuals = history.where(is_held_out).withColumn("step", F.row_number().over(Window.partitionBy(GENRE).orderBy("year")))
+    step = F.row_number().over(Window.partitionBy(GENRE).orderBy("year"))
+    actuals = history.where(is_held_out).withColumn("step", step)
     return actuals.join(forecasts, ["genre", "step"]).select(
         "genre", "year", "step", F.col("films").alias("actual"), F.col("last_count").alias("naive"), *INTERVAL
     )

@@ -131,7 +131,8 @@ def update_counts_after_restore(spark: SparkSession, data_dir: str, output: Outp
     films = read_films(spark, data_dir)
     table = VersionedTable(spark, result_folder(spark, output).location("country_counts"), COUNTRY_COUNTS)
     before = table.read(0) if table.has(0) else add_to_country_counts(table, films)
-    after = add_to_country_counts(table, new_documents(SnapshotIndex.build(read_snapshot_lines(spark, data_dir)), films))
+    restored = new_documents(SnapshotIndex.build(read_snapshot_lines(spark, data_dir)), films)
+    after = add_to_country_counts(table, restored)
     return (
         after.select("country", F.col("films").alias("films_after"))
         .join(before.select("country", F.col("films").alias("films_before")), "country", "left")

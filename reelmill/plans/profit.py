@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import money
 from reelmill.functions.evaluation import with_column_once
-from reelmill.functions.fields import distinct_countries, distinct_genres, distinct_people, film_label
+from reelmill.functions.fields import distinct_countries, distinct_genres, distinct_people, film_label, release_year
 from reelmill.operators.correlation import quantile_codes, spearman
 from reelmill.operators.ranking import top, top_per_group, with_ordinal
-from reelmill.plans.counts import dated
+from reelmill.session import side_by_side
 from reelmill.sources.results import Output, result_folder
-from reelmill.sources.tables import read_films, read_rates
+from reelmill.sources.tables import label_table, read_films, read_rates
 from reelmill.sources.workspace import pin
 
 FRANCHISE = "Мстители"
@@ -24,11 +24,11 @@ def most_profitable_first() -> list[Column]:
     return [F.desc("profit"), F.asc("doc_id")]
 
 
-def with_budget_usd(films: DataFrame, rates: DataFrame) -> DataFrame:
-    """The documents with a budget, plus ``doc_id``, ``currency``, ``amount``, ``outcome`` and ``budget_usd``.
+def convert_budgets(films: DataFrame, rates: DataFrame, **carried: Column) -> DataFrame:
+    """Per document with a budget: doc_id, currency, amount, outcome, budget_usd and the ``carried`` columns.
 
     ``outcome`` is excluded, no_amount, no_rate or converted; only the last has a ``budget_usd``. The
-    rates carry no join hint: Spark broadcasts them after checking their size. Works on a stream too.
+    rates get no join hint: Spark broadcasts them after checking their size. Works on a stream too.
     """
     text = F.col("budget.budget")
     parsed = F.struct(money.budget_currency(text).alias("currency"), money.budget_amount(text).alias("amount"))
@@ -41,41 +41,33 @@ def with_budget_usd(films: DataFrame, rates: DataFrame) -> DataFrame:
     )
     budget_usd = F.when(~is_excluded, money.in_usd(F.col("amount"), F.col("usd_per_unit")))
     return (
-        with_column_once(films.where(text.isNotNull()), "parsed", parsed)
-        .select(*films.columns, F.col("_id").alias("doc_id"), "parsed.*")
+        with_column_once(films.where(text.isNotNull()).withColumns(carried), "parsed", parsed)
+        .select(F.col("_id").alias("doc_id"), "parsed.*", *carried)
         .join(rates, "currency", "left")
-        .withColumns({"outcome": outcome, "budget_usd": budget_usd})
-        .drop("usd_per_unit")
+        .select("doc_id", "currency", "amount", outcome.alias("outcome"), budget_usd.alias("budget_usd"), *carried)
     )
 
 
-def with_profit(films: DataFrame, rates: DataFrame, grosses: Sequence[str] = money.GROSS_COLUMNS) -> DataFrame:
-    """The documents with a converted budget and some known takings, plus their ``gross`` and ``profit``.
+def profits_of(
+    films: DataFrame, rates: DataFrame, grosses: Sequence[str] = money.GROSS_COLUMNS, **carried: Column
+) -> DataFrame:
+    """Per document with a converted budget and known takings: doc_id, ``carried``, budget_usd, gross and profit.
 
     By default the Russian and US takings are added to the world figure. Pass ``grosses`` to count the
     world figure alone.
     """
-    gross = money.total_gross(grosses)
-    converted = with_budget_usd(films.where(money.has_gross(grosses)), rates).where(F.col("outcome") == "converted")
+    budgets = convert_budgets(films.where(money.has_gross(grosses)), rates, gross=money.total_gross(grosses), **carried)
+    gross = F.col("gross")
     # One spare digit keeps the subtraction from giving up a decimal place.
     profit = (gross - F.col("budget_usd").cast("decimal(37,8)")).cast(money.MONEY)
-    return converted.withColumns({"gross": gross.try_cast("bigint"), "profit": profit})
-
-
-def read_profits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_profit(read_films(spark, data_dir), read_rates(spark, data_dir))
-
-
-def rank_by_profit(profits: DataFrame) -> DataFrame:
-    """The full ranking of the result of ``with_profit``, in rank order."""
-    report = profits.select("doc_id", film_label().alias("film"), "budget_usd", "gross", "profit")
-    return with_ordinal(report, "rank", most_profitable_first())
+    return budgets.where(F.col("outcome") == "converted").select(
+        "doc_id", *carried, "budget_usd", gross.try_cast("bigint").alias("gross"), profit.alias("profit")
+    )
 
 
 def budgets_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every budget split into currency and amount and converted to US dollars, or the reason why not."""
-    budgets = with_budget_usd(read_films(spark, data_dir), read_rates(spark, data_dir))
-    return budgets.select("doc_id", "currency", "amount", "outcome", "budget_usd")
+    return convert_budgets(read_films(spark, data_dir), read_rates(spark, data_dir))
 
 
 def currency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,17 +99,28 @@ def currency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def films_by_profit(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def films_by_profit(
+    spark: SparkSession, data_dir: str, output: Output = None, grosses: Sequence[str] = money.GROSS_COLUMNS
+) -> DataFrame:
     """Rank all films by profit, and set aside the budgets that lack an amount or a rate."""
     films, rates, results = read_films(spark, data_dir), read_rates(spark, data_dir), result_folder(spark, output)
-    unconverted = with_budget_usd(films, rates).where(F.col("outcome").isin("no_amount", "no_rate"))
-    results.write("unconverted_budgets", unconverted.select("doc_id", "budget.budget", "currency", "outcome"))
-    return results.write("films_by_profit", rank_by_profit(with_profit(films, rates)))
+    profits = profits_of(films, rates, grosses, film=film_label())
+    unconverted = (
+        convert_budgets(films, rates, text=F.col("budget.budget"))
+        .where(F.col("outcome").isin("no_amount", "no_rate"))
+        .select("doc_id", "text", "currency", "outcome")
+    )
+    ranking, _ = side_by_side(
+        spark,
+        lambda: results.write("films_by_profit", with_ordinal(profits, "rank", most_profitable_first())),
+        lambda: results.write("unconverted_budgets", unconverted),
+    )
+    return ranking
 
 
 def profit_extremes(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The most and the least profitable films."""
-    profits = read_profits(spark, data_dir).select("doc_id", film_label().alias("film"), "profit")
+    profits = _read_profits(spark, data_dir, film=film_label()).select("doc_id", "film", "profit")
     best = top(profits, most_profitable_first(), count).withColumn("side", F.lit("top"))
     worst = top(profits, ["profit", "doc_id"], count).withColumn("side", F.lit("bottom"))
     return best.union(worst).select("side", "rank", "doc_id", "film", "profit")
@@ -127,7 +130,7 @@ def profit_by_title(spark: SparkSession, data_dir: str, title: str = FRANCHISE)
     """The films whose name contains ``title``, ranked among themselves and among all films."""
     name = F.col("data.nameRu")
     # Only the matching names are carried through the sort of all films.
-    profits = read_profits(spark, data_dir).select("doc_id", F.when(name.contains(title), name).alias("name"), "profit")
+    profits = _read_profits(spark, data_dir, name=F.when(name.contains(title), name)).select("doc_id", "name", "profit")
     matches = with_ordinal(profits, "overall_rank", most_profitable_first()).where(F.col("name").isNotNull())
     return with_ordinal(matches, "rank", ["overall_rank"]).select("doc_id", "name", "profit", "rank", "overall_rank")
 
@@ -135,8 +138,9 @@ def profit_by_title(spark: SparkSession, data_dir: str, title: str = FRANCHISE)
 def profit_by_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budgets, takings and profit per genre and year. A film counts in full for each of its genres."""
     return (
-        dated(read_profits(spark, data_dir))
-        .select(F.explode(distinct_genres(keep_blank=True)).alias("genre"), "year", "budget_usd", "gross", "profit")
+        _read_profits(spark, data_dir, year=release_year(), genres=distinct_genres(keep_blank=True))
+        .where(F.col("year").isNotNull())
+        .withColumn("genre", F.explode("genres"))
         .groupBy("genre", "year")
         .agg(
             F.count("*").alias("films"),
@@ -148,9 +152,8 @@ def profit_by_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_profit_by_country(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each country's most profitable films. A co-production competes in full in each of its countries."""
-    entries = read_profits(spark, data_dir).select(
-        F.explode(distinct_countries()).alias("country"), "doc_id", F.col("data.nameRu").alias("name"), "profit"
-    )
+    profits = _read_profits(spark, data_dir, name=F.col("data.nameRu"), countries=distinct_countries())
+    entries = profits.withColumn("country", F.explode("countries"))
     leaders = top_per_group(entries, ["country"], most_profitable_first(), count)
     return leaders.select("country", "rank", "doc_id", "name", "profit")
 
@@ -158,8 +161,8 @@ def top_profit_by_country(spark: SparkSession, data_dir: str, count: int = 5) ->
 def director_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every director's total profit, number of losses and most profitable film."""
     return (
-        read_profits(spark, data_dir)
-        .select(F.explode(distinct_people("DIRECTOR")).alias("person_id"), "doc_id", "profit")
+        _read_profits(spark, data_dir, directors=distinct_people("DIRECTOR"))
+        .withColumn("person_id", F.explode("directors"))
         .groupBy("person_id")
         .agg(
             F.count("*").alias("films"),
@@ -175,7 +178,7 @@ def approx_profit_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     fractions = [percentile / 100 for percentile in range(1, 100)]
     quantiles = F.percentile_approx(F.col("profit").cast("double"), fractions, accuracy)
     return (
-        read_profits(spark, data_dir)
+        _read_profits(spark, data_dir)
         .agg(F.count("*").alias("films"), quantiles.alias("quantiles"))
         .select("films", F.posexplode("quantiles").alias("index", "profit"))
         .select((F.col("index") + 1).alias("percentile"), "films", "profit")
@@ -184,9 +187,12 @@ def approx_profit_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_budget_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations of the budget with takings and with profit, from quantile bins in place of sorts."""
-    amounts = ("budget_usd", "gross", "profit")
-    values = pin(read_profits(spark, data_dir).select(*[F.col(name).cast("double") for name in amounts]))
-    pairs = quantile_codes(values, amounts).unpivot(F.col("budget_usd").alias("x"), ["gross", "profit"], "measure", "y")
-    measures = spark.range(1).select(F.explode(F.lit(["gross", "profit"])).alias("measure"))
-    correlations = measures.join(spearman(pairs, ["measure"]), "measure", "left")
+    measures = ["gross", "profit"]
+    values = pin(_read_profits(spark, data_dir).select(*[F.col(c).cast("double") for c in ("budget_usd", *measures)]))
+    pairs = quantile_codes(values, values.columns).unpivot(F.col("budget_usd").alias("x"), measures, "measure", "y")
+    correlations = label_table(spark, measure=measures).join(spearman(pairs, ["measure"]), "measure", "left")
     return correlations.select("measure", F.coalesce("pairs", F.lit(0)).alias("films"), "rho")
+
+
+def _read_profits(spark: SparkSession, data_dir: str, **carried: Column) -> DataFrame:
+    return profits_of(read_films(spark, data_dir), read_rates(spark, data_dir), **carried)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.fields import decade_of, release_year
 from reelmill.plans import correlations, counts, forecasts, profit, ratings
+from reelmill.session import side_by_side
 from reelmill.sources.results import Output, ResultFolder, result_folder
 from reelmill.sources.schemas import LONG, TEXT, struct_of
 from reelmill.sources.storage import child, complete_subfolders, is_complete
@@ -35,9 +34,6 @@ MAIN_ANALYSES: tuple[Analysis, ...] = (
     ratings.lineage_rating_by_year,
 )
 
-# Analyses run side by side, so that one's small last stages overlap with another's scan.
-CONCURRENT_ANALYSES = 4
-
 MANIFEST = struct_of(analysis=TEXT, table_name=TEXT, row_count=LONG)
 
 
@@ -55,24 +51,22 @@ def flatten(films: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
-def write_by_decade(tables: Mapping[str, DataFrame], folder: str, decades: Iterable[int] | None = None) -> None:
-    """Write each table with a folder per decade: all of it, or just ``decades``, leaving the others untouched."""
-    decades = None if decades is None else list(decades)
-    for name, rows in tables.items():
-        if decades is None:
-            rows.write.option("partitionOverwriteMode", "static").parquet(child(folder, name), "overwrite", "decade")
-        # Naming each folder also empties a decade that has no rows any more, as a dynamic overwrite would not.
-        for decade in decades or []:
-            of_decade = rows.where(F.col("decade") == decade).drop("decade")
-            of_decade.write.parquet(child(folder, name, f"decade={decade}"), "overwrite")
+def write_by_decade(rows: DataFrame, path: str, decades: Sequence[int] | None = None) -> None:
+    """Write a table with a folder per decade: all of it, or just ``decades``, leaving the others untouched."""
+    if decades is None:
+        rows.write.option("partitionOverwriteMode", "static").partitionBy("decade").parquet(path, "overwrite")
+        return
+    # Naming each folder also empties a decade that has no rows any more, as a dynamic overwrite would not.
+    for decade in decades:
+        write_parquet(rows.where(F.col("decade") == decade).drop("decade"), child(path, f"decade={decade}"))
 
 
 def publish_flat_tables(
-    spark: SparkSession, data_dir: str, output: Output = None, decades: Iterable[int] | None = None
+    spark: SparkSession, data_dir: str, output: Output = None, decades: Sequence[int] | None = None
 ) -> DataFrame:
     """Publish flat film, country, genre and credit tables by decade; returns their sizes as written."""
     tables, folder = flatten(read_films(spark, data_dir)), result_folder(spark, output).path
-    write_by_decade(tables, folder, decades)
+    side_by_side(spark, *[partial(write_by_decade, tables[name], child(folder, name), decades) for name in tables])
     written = [
         read_or_empty(spark, child(folder, name), rows.schema).select(F.lit(name).alias("table_name"), "decade", "_id")
         for name, rows in tables.items()
@@ -82,7 +76,7 @@ def publish_flat_tables(
 
 
 def publish_all_analyses(
-    spark: SparkSession, data_dir: str, output: Output = None, analyses: Iterable[Analysis] = MAIN_ANALYSES
+    spark: SparkSession, data_dir: str, output: Output = None, analyses: Sequence[Analysis] = MAIN_ANALYSES
 ) -> DataFrame:
     """Run the main analyses on one state of the collection and publish their tables; returns the manifest.
 
@@ -104,9 +98,8 @@ def publish_all_analyses(
             receipts.write(name, _receipt(spark, name, release.location(name)))
         return receipts.location(name)
 
-    with ThreadPoolExecutor(CONCURRENT_ANALYSES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), analysis) for analysis in analyses]
-    manifest = spark.read.schema(MANIFEST).parquet(*[task.result() for task in running])
+    finished = side_by_side(spark, *[partial(run, analysis) for analysis in analyses])
+    manifest = spark.read.schema(MANIFEST).parquet(*finished)
     return release.write("manifest", manifest.orderBy("analysis", "table_name"))
 
 

@@ -12,8 +12,8 @@ from reelmill.operators.dedupe import first_per_key
 from reelmill.operators.json_profile import profile_json
 from reelmill.plans.snapshots import LINE_KEY, decode_records
 from reelmill.sources import schemas
-from reelmill.sources.inference import infer_schema, override_types
-from reelmill.sources.tables import read_films, read_snapshot_lines
+from reelmill.sources.inference import infer_schema, narrow_to, override_types
+from reelmill.sources.tables import label_table, read_films, read_snapshot_lines
 
 # The values by which a snapshot's record is compared with the stored document.
 COMPARED_FIELDS = {
@@ -54,10 +54,9 @@ def catalogue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("missing", "blank", "malformed", "usable")
     ]
     patterns = read_films(spark, data_dir).groupBy(*[column.alias(name) for name, column in states.items()]).count()
-    every_field = spark.range(1).select(F.explode(F.lit(list(states))).alias("field"))
     return (
         patterns.unpivot("count", list(states), "field", "state")
-        .unionByName(every_field, allowMissingColumns=True)
+        .unionByName(label_table(spark, field=list(states)), allowMissingColumns=True)
         .groupBy("field")
         .agg(*counts)
     )
@@ -72,8 +71,8 @@ def scan_type_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the snapshots' records under an inferred schema, with the takings forced to 64-bit integers."""
     records = decode_records(read_snapshot_lines(spark, data_dir))
     schema = override_types(infer_schema(records, "record"), dict.fromkeys(GROSS_COLUMNS, schemas.LONG))
-    schema = override_types(schema, dict.fromkeys(["data.nameRu", "budget.budget"], schemas.TEXT), only_missing=True)
-    return records.withColumn("typed", F.from_json("record", schema)).select(
+    typed = F.from_json("record", narrow_to(schema, ["data.nameRu", "budget.budget", *GROSS_COLUMNS]))
+    return records.withColumn("typed", typed).select(
         *LINE_KEY,
         F.col("document.data.filmId").alias("film_id"),
         F.col("typed.data.nameRu").cast("string").alias("name"),

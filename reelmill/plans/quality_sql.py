@@ -40,7 +40,8 @@ SELECT * FROM (
         FROM visited v, json_each(node) e WHERE json_type(node) IN ('ARRAY', 'OBJECT'))
     SELECT path,
            CASE WHEN json_type(node) = 'VARCHAR' THEN 'string'
-                WHEN regexp_full_match(node::TEXT, '-?[0-9]+') THEN if(try_cast(node::TEXT AS INT) IS NULL, 'long', 'int')
+                WHEN regexp_full_match(node::TEXT, '-?[0-9]+')
+                THEN if(try_cast(node::TEXT AS INT) IS NULL, 'long', 'int')
                 ELSE lower(coalesce(json_type(node), 'null')) END AS json_type,
            count(*) AS occurrences, count(DISTINCT (file_name, line_no)) AS records
     FROM visited WHERE path IS NOT NULL GROUP BY 1, 2)"""

@@ -103,9 +103,8 @@ def predict_rating_from_creators(spark: SparkSession, data_dir: str, output: Out
     RatingModel.train(films.where(~is_held_out)).save(results.location("rating_model"))
     model = RatingModel.load(spark, results.location("rating_model"))
     predictions = results.write("predicted_ratings", model.predict(films.where(is_held_out)))
-    errors = [
-        F.sqrt(F.avg((F.col(guess) - F.col("actual")) ** 2)).alias(f"{guess}_rmse") for guess in ("predicted", "baseline")
-    ]
+    misses = {guess: F.col(guess) - F.col("actual") for guess in ("predicted", "baseline")}
+    errors = [F.sqrt(F.avg(miss * miss)).alias(f"{guess}_rmse") for guess, miss in misses.items()]
     results.write("rating_model_error", predictions.agg(F.count("*").alias("films"), *errors))
     return predictions
 
@@ -115,7 +114,7 @@ def _traits(films: DataFrame, *columns: Column) -> DataFrame:
     values = {kind: fields.distinct_people(*keys).cast("array<string>") for kind, keys in PROFESSIONS.items()}
     decade = F.coalesce(fields.decade_of(fields.release_year()).cast("string"), F.lit("unknown"))
     values |= {"genre": fields.distinct_genres(), "country": fields.distinct_countries(), "decade": F.array(decade)}
-    documents = films.select(F.col("_id").alias("doc_id"), *columns, *[values[kind].alias(kind) for kind in TRAIT_KINDS])
+    documents = films.select(F.col("_id").alias("doc_id"), *columns, *[values[kind].alias(kind) for kind in values])
     kept = [name for name in documents.columns if name not in TRAIT_KINDS]
     return (
         documents.unpivot(kept, list(TRAIT_KINDS), "kind", "values")

@@ -122,7 +122,10 @@ def _entries(lines: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return with_json_object(lines, "value", without_trailing_comma(line), _HEADER_OR_RECORD).select(
-        *LINE_KEY, shape.alias("shape"), F.col("value.data.filmId").alias("film_id"), F.col("value.count").alias("declared")
+        *LINE_KEY,
+        shape.alias("shape"),
+        F.col("value.data.filmId").alias("film_id"),
+        F.col("value.count").alias("declared"),
     )
 
 

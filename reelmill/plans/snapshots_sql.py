@@ -2,7 +2,8 @@
 
 from reelmill.plans.common_sql import as_json, json_integer
 
-LINES = f"""WITH texts AS (SELECT *, if(line LIKE '%,', line[:-2], line) AS record FROM snapshot_lines WHERE line <> ''),
+LINES = f"""WITH texts AS (
+    SELECT *, if(line LIKE '%,', line[:-2], line) AS record FROM snapshot_lines WHERE line <> ''),
 numbered AS MATERIALIZED (
     SELECT *, {as_json("record")} AS doc, {json_integer("doc", "$.data.filmId")} AS film_id,
            {json_integer("doc", "$.count")} AS header_count,

@@ -1,10 +1,12 @@
-"""The Spark settings the command line runs with. The library itself works in any session."""
+"""Session helpers. The command line runs with ``SETTINGS``; the library itself works in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -37,3 +39,13 @@ def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[N
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent steps at once, so that one's small last stages overlap with another's scan.
+
+    Returns their results in order. If one fails the others still finish, and its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

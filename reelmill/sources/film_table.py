@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmill.operators.ranking import with_ordinal
 from reelmill.sources import schemas
 from reelmill.sources.storage import is_complete
-from reelmill.sources.tables import conform, read_or_empty, write_parquet
+from reelmill.sources.tables import conform, empty_table, read_or_empty, write_parquet
 
 # ``raw_json`` is the document as it came, with the members that the declared blocks lack.
 # ``file_name`` and ``line_no`` say where a restored document came from.
@@ -50,6 +50,10 @@ class FilmTable:
         """The documents stored now; none if the table does not exist yet."""
         return read_or_empty(self.spark, self.path, STORED_FILMS)
 
+    def kept_documents(self, clear: bool) -> DataFrame:
+        """The documents that a load leaves in place: none if it clears the table."""
+        return empty_table(self.spark, STORED_FILMS) if clear else self.read()
+
     def added_since(self, earlier: DataFrame) -> DataFrame:
         """The documents stored after those of ``earlier``, a former state of this table."""
         highest = highest_id(earlier)

@@ -7,11 +7,12 @@ null already, and no later cast brings it back.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 Overrides = Mapping[str, DataType | str]
 
@@ -20,17 +21,30 @@ _VARIANT_WORDS = re.compile(r"`[^`]*`|\b(OBJECT(?=<)|VOID(?=[,>])|DECIMAL(?=\())
 _JSON_WORDS = {"OBJECT": "STRUCT", "VOID": "STRING", "DECIMAL": "DOUBLE"}
 
 
-def override_types(schema: StructType, overrides: Overrides, *, only_missing: bool = False) -> StructType:
+def override_types(schema: StructType, overrides: Overrides) -> StructType:
     """``schema`` with the field at each dotted path given its type, and every other field as it was.
 
     Paths pass through arrays. A field that was never seen is added, along with the structs above it.
     """
     for path, kind in overrides.items():
         wanted = DataType.fromDDL(kind) if isinstance(kind, str) else kind
-        schema = _with_type(schema, path.split("."), wanted, only_missing)
+        schema = _with_type(schema, path.split("."), wanted)
     return schema
 
 
+def narrow_to(schema: StructType, paths: Iterable[str]) -> StructType:
+    """Just the fields of ``schema`` at the dotted ``paths``, which pass through structs only.
+
+    Decoding skips the others, among them any whose name differs only in case and would make a column
+    ambiguous. A field that was never seen is text.
+    """
+
+    def member(kind: DataType, name: str) -> DataType:
+        return kind[name].dataType if isinstance(kind, StructType) and name in kind.names else StringType()
+
+    return override_types(StructType(), {path: reduce(member, path.split("."), schema) for path in paths})
+
+
 def scan_documents(
     spark: SparkSession, source_format: str, overrides: Overrides | None = None, **options: str
 ) -> DataFrame:
@@ -48,11 +62,11 @@ def infer_schema(rows: DataFrame, text: Column | str) -> StructType:
     return DataType.fromDDL(_VARIANT_WORDS.sub(lambda word: _JSON_WORDS.get(word[1], word[0]), described))
 
 
-def _with_type(current: DataType | None, path: Sequence[str], wanted: DataType, only_missing: bool) -> DataType:
+def _with_type(current: DataType | None, path: Sequence[str], wanted: DataType) -> DataType:
     if not path:
-        return current if only_missing and current is not None else wanted
+        return wanted
     if isinstance(current, ArrayType):
-        return ArrayType(_with_type(current.elementType, path, wanted, only_missing))
+        return ArrayType(_with_type(current.elementType, path, wanted))
     types = {field.name: field.dataType for field in current} if isinstance(current, StructType) else {}
-    types[path[0]] = _with_type(types.get(path[0]), path[1:], wanted, only_missing)
+    types[path[0]] = _with_type(types.get(path[0]), path[1:], wanted)
     return StructType([StructField(name, kind) for name, kind in types.items()])

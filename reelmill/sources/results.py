@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from reelmill.session import side_by_side
 from reelmill.sources.storage import child
 from reelmill.sources.tables import write_parquet
 from reelmill.sources.workspace import new_folder, pin
@@ -41,6 +44,11 @@ class ResultFolder:
         cells.write.mode("overwrite").format(self.format).options(**FORMAT_OPTIONS[self.format]).save(location)
         return rows
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``write`` for several tables at once, by name."""
+        spark = next(iter(tables.values())).sparkSession
+        return dict(zip(tables, side_by_side(spark, *[partial(self.write, *table) for table in tables.items()])))
+
 
 Output = ResultFolder | str | None
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,10 +53,13 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite", **options
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema`` in its order, those that ``rows`` lacks as nulls."""
-    present = set(rows.columns)
-    return rows.select(
-        *[field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    )
+    lacking = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    return rows.withColumns(lacking).select(*schema.names)
+
+
+def label_table(spark: SparkSession, **columns: Sequence[str | int]) -> DataFrame:
+    """The fixed row labels of a report, to be joined with figures that may lack some of them."""
+    return spark.range(1).select(F.inline(F.arrays_zip(*[F.lit(list(columns[name])).alias(name) for name in columns])))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.functions.fields import release_year
+from reelmill.functions.money import MONEY
 from reelmill.operators.correlation import count_cells, spearman_of_cells
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.regression import pearson_of_cells
 from reelmill.plans.correlations import measure_pairs
-from reelmill.plans.counts import count_by_year_and_country, dated
-from reelmill.plans.profit import most_profitable_first, with_profit
+from reelmill.plans.counts import count_by_year_and_country
+from reelmill.plans.profit import most_profitable_first, profits_of
 from reelmill.sources.results import Output, ResultFolder, result_folder
-from reelmill.sources.schemas import DOUBLE, LONG, struct_of
+from reelmill.sources.schemas import DOUBLE, INT, LONG, struct_of
 from reelmill.sources.tables import read_rates
 from reelmill.sources.versioned import VersionedTable
 from reelmill.streaming.job import StreamJob, backfill
 
 CORRELATION = struct_of(pairs=LONG, mean_x=DOUBLE, mean_y=DOUBLE, pearson=DOUBLE, rho=DOUBLE)
+LEADERS = struct_of(year=INT, rank=INT, doc_id=LONG, profit=MONEY)
 
 # Counts are combined on the map side, and the state is some thousands of counters at any scale.
 COUNTER_PARTITIONS = 8
@@ -50,11 +53,11 @@ def rating_correlation_job(films: DataFrame, home: ResultFolder) -> StreamJob:
 
 def profit_leaders_job(films: DataFrame, rates: DataFrame, home: ResultFolder, count: int = 5) -> StreamJob:
     """Each year's most profitable films. The leaders so far are all the state that a new batch has to beat."""
-    entries = dated(with_profit(films, rates)).select("year", F.lit(0).alias("rank"), "doc_id", "profit")
-    table = VersionedTable(films.sparkSession, home.location("profit_leaders"), entries.schema)
+    entries = profits_of(films, rates, year=release_year()).select("year", "doc_id", "profit").dropna(subset="year")
+    table = VersionedTable(films.sparkSession, home.location("profit_leaders"), LEADERS)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        contenders = table.latest(before=batch_id).unionByName(batch)
+        contenders = table.latest(before=batch_id).drop("rank").unionByName(batch)
         table.commit(top_per_group(contenders, ["year"], most_profitable_first(), count), batch_id)
 
     return StreamJob(entries, commit, table.latest, home)

@@ -22,6 +22,9 @@ from reelmill.streaming.job import StreamJob, backfill, stream_reader
 # The ids of the responses that an assembled document was made from.
 ANSWER_IDS = tuple(f"{part}_response" for part in assemble.PARTS)
 
+# The state gets a partition per core. The number is fixed at the first start, when few cores may have joined.
+MIN_STATE_PARTITIONS = 8
+
 
 def append_new_records(lines: DataFrame, table: FilmTable) -> None:
     """Append each snapshot record whose film id is new. Lines are judged alone, without their file's framing.
@@ -59,9 +62,10 @@ def assemble_job(
     answer_ids = [F.col(f"{part}.response_id").alias(name) for part, name in zip(assemble.PARTS, ANSWER_IDS)]
     assembled = assemble.with_documents(assemble.first_answers(wanted, readable_reviews_only=False))
     documents = assembled.select(F.col("film_id").alias("_id"), *BLOCKS, "raw_json", *answer_ids)
-    path, journal = home.location("films.parquet"), home.location("state/journal")
-    table = UpsertTable(responses.sparkSession, path, journal, documents.schema, key="_id", revision=ANSWER_IDS)
-    return StreamJob(documents, table.upsert, table.read, home, output_mode="update")
+    spark, path, journal = responses.sparkSession, home.location("films.parquet"), home.location("state/journal")
+    table = UpsertTable(spark, path, journal, documents.schema, key="_id", revision=ANSWER_IDS)
+    partitions = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    return StreamJob(documents, table.upsert, table.read, home, "update", partitions)
 
 
 def answers_used(documents: DataFrame) -> DataFrame:

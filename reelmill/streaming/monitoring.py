@@ -43,7 +43,8 @@ def crawl_health_job(responses: DataFrame, home: ResultFolder) -> StreamJob:
         .when(R.is_site_error(), "site_errors")
         .otherwise("ok")
     )
-    judged = responses.select("response_id", _start_of_hour("fetched_at").alias("hour_start"), "kind", state.alias("state"))
+    hour_start = _start_of_hour("fetched_at").alias("hour_start")
+    judged = responses.select("response_id", hour_start, "kind", state.alias("state"))
     ledger = VersionedTable(responses.sparkSession, home.location("state/responses_seen"), judged.schema)
     table = VersionedTable(responses.sparkSession, home.location("crawl_health"), HEALTH)
     tallies = {"responses": F.lit(1)} | {name: (F.col("state") == name).cast("int") for name in HEALTH_STATES}
@@ -59,7 +60,7 @@ def crawl_health_job(responses: DataFrame, home: ResultFolder) -> StreamJob:
 def crawl_stalls_job(
     responses: DataFrame, home: ResultFolder, max_gap: timedelta = timedelta(seconds=60), min_attempts: int = 3
 ) -> StreamJob:
-    """Bursts in which a run asks for one address at least ``min_attempts`` times, with no longer pause than ``max_gap``.
+    """Bursts in which a run asks for one address ``min_attempts`` times or more, pausing ``max_gap`` at most.
 
     Each batch is reduced to one interval per request and time slot of that length, so a run that
     retries all day adds only a row per slot. The bursts that the batch can reach are then merged anew.

@@ -40,7 +40,7 @@ HARMLESS = [
 def tables(seed):
     rng = random.Random(seed)
     bound = [-1, 0, 1, 1, 2, 3, 60]
-    runs = [build.crawl_run(run, *rng.choices(bound, k=2), rng.choice([None, *bound]), rng.choice(bound)) for run in range(12)]
+    runs = [build.crawl_run(run, *map(rng.choice, [bound, bound, [None, *bound], bound])) for run in range(12)]
     return {"films": _films(rng), "responses": _responses(rng), "crawl_runs": runs, "snapshot_lines": _snapshots(rng)}
 
 
@@ -124,8 +124,9 @@ def _listing(rng):
         '<abbr class="selection-film-item-meta__link" href="{}">',
         '<a class="selection-film-item-meta__link">',
     ]
-    hrefs = ["/film/{}/"] * 6 + ["/film/{}", "/2021/film/{}//", "{}", "/film/x{}/", "/film/{}/cast/", "", "/" + "1" * 19]
-    links = [rng.choice(anchors).format(rng.choice(hrefs).format(rng.choice(FILM_IDS))) for _ in range(rng.randrange(12))]
+    hrefs = ["/film/{}/"] * 6 + ["/film/{}", "/2021/film/{}//", "{}", "/film/x{}/", "/film/{}/cast/", "", "1" * 19]
+    hrefs = [href.format(rng.choice(FILM_IDS)) for href in rng.choices(hrefs, k=rng.randrange(12))]
+    links = [rng.choice(anchors).format(href) for href in hrefs]
     labels = rng.choices(["1", "3", " 2\n", "…", "1234567890"], k=rng.randrange(3))
     return "Фильм</a><br>".join([*links, ""]) + "".join(f'<a class="paginator__page-number">{n}</a>' for n in labels)
 
@@ -159,12 +160,13 @@ def _responses(rng):
         kind = rng.choice(["film", "staff", "reviews"] * 6 + ["listing"] * 3 + ["poster"])
         is_stuck = rng.random() < 0.33
         film_id = 21 if is_stuck else rng.choice(FILM_IDS)
+        refs = [film_id] * 20 + [f"0{film_id}", f"{film_id} ", None]
         responses.append(
             build.response(
                 response_id,
                 kind,
                 rng.choice([_body(rng, kind, film_id)] * 15 + [None, ""]),
-                film_ref=None if kind == "listing" else rng.choice([film_id] * 20 + [f"0{film_id}", f"{film_id} ", None]),
+                film_ref=None if kind == "listing" else rng.choice(refs),
                 status=rng.choice([200] * 15 + [404, 404, 401, 429, 500, None]),
                 page=rng.choice([1, 2, 3, 4, None]) if kind == "listing" else None,
                 run_id=3 if is_stuck else rng.randrange(2, 14),

@@ -30,7 +30,8 @@ def load(spark, table, tmp_path):
 
 @pytest.fixture
 def crawl():
-    pages = [response(1, "listing", listing_page(3, 2, 1), page=1), response(2, "listing", listing_page(4, 3, 5), page=2)]
+    listed = {1: (3, 2, 1), 2: (4, 3, 5)}
+    pages = [response(page, "listing", listing_page(*film_ids), page=page) for page, film_ids in listed.items()]
     return pages + [part for film_id in range(1, 7) for part in whole_film(film_id)]
 
 
@@ -124,7 +125,8 @@ def test_bodies_that_hold_no_film_are_set_aside(spark, data_dir_of, tmp_path):
     bodies = {1: record(1), 2: '{"data": {"fi', 3: '{"message": "нет"}', 4: None}
     responses = [response(number, "film", body, 1) for number, body in bodies.items()]
     film_payloads(spark, data_dir_of(responses=responses * 2 + [response(5, "film", "", 1, status=500)]), tmp_path)
-    assert tuples_of(spark.read.parquet(str(tmp_path / "refused_payloads")).select("response_id", "body", "reason")) == [
+    refused = spark.read.parquet(str(tmp_path / "refused_payloads"))
+    assert tuples_of(refused.select("response_id", "body", "reason")) == [
         (2, bodies[2], "not_a_json_object"),
         (3, bodies[3], "no_data_object"),
         (4, None, "not_a_json_object"),

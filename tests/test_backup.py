@@ -7,6 +7,7 @@ import pytest
 
 from reelmill.plans import backup
 from reelmill.plans.snapshots import SnapshotIndex
+from reelmill.session import settings
 from reelmill.sources.film_table import FilmTable
 from reelmill.sources.results import ResultFolder
 from reelmill.sources.schemas import BLOCKS
@@ -14,7 +15,6 @@ from reelmill.sources.snapshot_files import read_snapshot_files
 from reelmill.sources.tables import read_films
 from tests.support.build import film, frame, framed, record, snapshot_lines, stored_rows
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from reelmill.session import settings
 
 
 @pytest.fixture
@@ -50,7 +50,8 @@ def decoded(text):
 
 
 def test_the_first_new_record_wins_and_a_second_run_adds_nothing(spark, table, reports):
-    index = index_of(spark, b=framed(record(1, "late"), record(3, "third")), a=framed(record(1, "first"), record(2, "old")))
+    earlier, later = framed(record(1, "first"), record(2, "old")), framed(record(1, "late"), record(3, "third"))
+    index = index_of(spark, b=later, a=earlier)
     for _ in range(2):
         backup.restore(index, table, reports)
         assert contents(table) == [(10, 2, "stored"), (11, None, None), (12, 1, "first"), (13, 3, "third")]
@@ -73,14 +74,15 @@ def test_clearing_replaces_the_table_and_can_be_repeated(spark, table, reports):
 
 def test_a_strict_restore_reports_the_faults_and_leaves_the_table_alone(spark, table, reports):
     # The cut-off record is made up for the test.
-    index = index_of(spark, cut=["[", '{"count": 2},', record(5) + ",", '{"data": {"fi'], short=["[", '{"count": 1}', "]"])
+    cut = ["[", '{"count": 2},', record(5) + ",", '{"data": {"fi']
+    index = index_of(spark, cut=cut, short=["[", '{"count": 1}', "]"])
     before = contents(table)
     with pytest.raises(backup.FaultySnapshotError, match="2 faulty"):
         backup.restore(index, table, reports, clear=True, strict=True)
     assert contents(table) == before
     verdicts = spark.read.parquet(reports.location("snapshot_verdicts"))
     assert tuples_of(verdicts) == [("cut", "no_closing", 2, 1, 1), ("short", "count_mismatch", 1, 0, 0)]
-    assert tuples_of(spark.read.parquet(reports.location("refused_lines"))) == [("cut", 4, '{"data": {"fi', "malformed")]
+    assert tuples_of(spark.read.parquet(reports.location("refused_lines"))) == [("cut", 4, cut[3], "malformed")]
 
 
 @pytest.mark.parametrize("job", [backup.restore_films, backup.rebuild_from_snapshots, backup.merge_snapshots])
@@ -131,11 +133,12 @@ def test_a_dump_holds_every_document_in_valid_files(spark, tables, request, tmp_
 def test_partitions_without_rows_leave_no_broken_file(spark, sample_dir, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.maxRecordsPerFile": "100"}):
         backup.dump(read_films(spark, sample_dir), str(tmp_path / "dump"))
-    assert [json.loads(text)[0] for text in snapshot_texts(tmp_path)] == [{"count": read_films(spark, sample_dir).count()}]
+    headers = [json.loads(text)[0] for text in snapshot_texts(tmp_path)]
+    assert headers == [{"count": read_films(spark, sample_dir).count()}]
 
 
 @pytest.mark.parametrize("files", [1, 5])
-def test_restoring_an_ordered_dump_gives_the_first_stored_copy_of_each_film(spark, awkward_dir, tmp_path, reports, files):
+def test_an_ordered_dump_restores_the_first_stored_copy_of_each_film(spark, awkward_dir, tmp_path, reports, files):
     backup.dump(read_films(spark, awkward_dir), str(tmp_path / "dump"), files=files)
     assert len(snapshot_texts(tmp_path / "dump")) == files
 

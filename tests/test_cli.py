@@ -4,9 +4,9 @@ import pytest
 
 from reelmill.catalog import QUERIES
 from reelmill.cli import main
+from reelmill.session import settings
 from tests.support.build import film, listing_page, response, whole_film
 from tests.support.compare import tuples_of
-from reelmill.session import settings
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -37,7 +37,8 @@ def test_a_wrong_parameter_is_explained(empty_dir, setting, complaint):
 
 
 def test_a_crawl_is_loaded_dumped_restored_and_moved_through_a_store(spark, data_dir_of, tmp_path, capsys):
-    crawl = [response(1, "listing", listing_page(1, 2, 3), page=1), *whole_film(1), *whole_film(2, "Бета"), *whole_film(3)]
+    crawl = [response(1, "listing", listing_page(1, 2, 3), page=1)]
+    crawl += [*whole_film(1), *whole_film(2, "Бета"), *whole_film(3)]
     responses, reports = f"{data_dir_of(responses=crawl)}/responses.parquet", f"--reports {tmp_path}/reports"
     run(f"assemble --responses {responses} --table {tmp_path}/films {reports} --start-film 2 --max-film-id 2")
     run(f"dump --table {tmp_path}/films --output {tmp_path}/dump --files 1")

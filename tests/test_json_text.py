@@ -17,7 +17,7 @@ NAMES = st.sampled_from(["data", "filmId", "countries", "country", "persons", "r
 SCALARS = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.sampled_from([7, 1.5, "", "7", "я\n"])
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner), max_leaves=8)
 MEMBERS = st.dictionaries(NAMES, VALUES, max_size=3)
-DOCUMENTS = st.builds(lambda a, b, c, d: {**a, "data": {**b, "filmId": 5, **c}, **d}, MEMBERS, MEMBERS, MEMBERS, MEMBERS)
+DOCUMENTS = st.builds(lambda a, b, c, d: {**a, "data": {**b, "filmId": 5, **c}, **d}, *[MEMBERS] * 4)
 
 
 def parsed(text):
@@ -74,4 +74,5 @@ def test_nothing_may_follow_the_value(spark, tail):
 
 def test_only_one_trailing_comma_is_dropped(spark):
     lines = from_columns(spark, line=["я,", "я,,", "я", ",", "", "я, "])
-    assert [row[0] for row in lines.select(without_trailing_comma(F.col("line"))).collect()] == ["я", "я,", "я", "", "", "я, "]
+    trimmed = lines.select(without_trailing_comma(F.col("line")))
+    assert [row[0] for row in trimmed.collect()] == ["я", "я,", "я", "", "", "я, "]

@@ -4,7 +4,6 @@ import random
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
@@ -24,7 +23,8 @@ def points(spark):
     """A third of the ``x`` values are one value; the others are all different."""
     rng = random.Random(3)
     x = [5.0 if rng.random() < 1 / 3 else rng.uniform(-10, 10) for _ in range(3000)]
-    return from_columns(spark, id=rng.sample(range(10**12), len(x)), x=x, y=[float(round(v + rng.gauss(0, 4))) for v in x])
+    y = [(value + rng.gauss(0, 4)) // 1 for value in x]
+    return from_columns(spark, id=rng.sample(range(10**12), len(x)), x=x, y=y)
 
 
 @pytest.mark.usefixtures("as_if_large")

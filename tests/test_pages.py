@@ -58,7 +58,8 @@ def test_the_page_total_is_the_text_of_the_last_page_link(spark):
     def link(label):
         return f'<a class="paginator__page-number">{label}</a>'
 
-    cases = {link(1) + link("\n 42 "): 42, link("<span>7</span>"): 7, link(5) + link("…"): None, link(""): None, "": None}
+    cases = {link(1) + link("\n 42 "): 42, link("<span>7</span>"): 7}
+    cases |= dict.fromkeys([link(5) + link("…"), link(""), ""])
     assert_cases(spark, R.pages_total(F.col("body")), cases)
 
 

@@ -6,44 +6,33 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmill.catalog import LIVE_JOBS, live_job
 from reelmill.plans import counts_sql, quality_sql
+from reelmill.session import settings
 from reelmill.sources.film_table import FilmTable
 from reelmill.sources.results import ResultFolder
-from reelmill.sources.tables import read_films, read_rates, table_path
+from reelmill.sources.tables import read_films, table_path
 from reelmill.sources.upsert_table import UpsertTable
 from reelmill.streaming import analytics, analytics_sql, ingest, ingest_sql, monitoring, monitoring_sql
 from reelmill.streaming.job import read_landing_folder
-from tests.support.build import from_columns, frame, framed, land, record, response, stored_rows, whole_film, write_tables
+from tests.support.build import framed, from_columns, land, record, response, stored_rows, whole_film, write_tables
 from tests.support.compare import assert_matches_sql, run_sql, tuples_of
-from reelmill.session import settings
 
-# Each job's input table, how to make it from the stream, the data folder and its home, and its final result.
-JOBS = {
-    "counts": (
-        "films",
-        lambda rows, data, home: analytics.country_year_counts_job(rows, home),
-        counts_sql.FILMS_BY_COUNTRY_YEAR,
-    ),
-    "correlation": (
-        "films",
-        lambda rows, data, home: analytics.rating_correlation_job(rows, home),
-        analytics_sql.RATING_CORRELATIONS,
-    ),
-    "leaders": (
-        "films",
-        lambda rows, data, home: analytics.profit_leaders_job(rows, read_rates(rows.sparkSession, data), home),
-        analytics_sql.PROFIT_LEADERS,
-    ),
-    "health": ("responses", lambda rows, data, home: monitoring.crawl_health_job(rows, home), monitoring_sql.CRAWL_HEALTH),
-    "stalls": ("responses", lambda rows, data, home: monitoring.crawl_stalls_job(rows, home), monitoring_sql.CRAWL_STALLS),
-    "assemble": (
-        "responses",
-        lambda rows, data, home: ingest.assemble_job(rows, read_films(rows.sparkSession, data), home),
-        ingest_sql.ASSEMBLED_ANSWERS,
-    ),
+FINAL_RESULTS = {
+    "country-year-counts": counts_sql.FILMS_BY_COUNTRY_YEAR,
+    "rating-correlation": analytics_sql.RATING_CORRELATIONS,
+    "profit-leaders": analytics_sql.PROFIT_LEADERS,
+    "crawl-health": monitoring_sql.CRAWL_HEALTH,
+    "crawl-stalls": monitoring_sql.CRAWL_STALLS,
+    "assemble": ingest_sql.ASSEMBLED_ANSWERS,
 }
 
 
+@pytest.fixture
+def home(tmp_path):
+    return ResultFolder(str(tmp_path / "home"))
+
+
 def run_with_two_failures(job):
     """Fail once after a batch was written but not yet acknowledged, and once before the next is written."""
     for failing_batch, writes_first in ((1, True), (2, False)):
@@ -59,30 +48,26 @@ def run_with_two_failures(job):
     return job.catch_up()
 
 
-def file_by_file(spark, data_dir, table):
-    return read_landing_folder(spark, table_path(str(data_dir), table), table, files_per_batch=1)
-
-
 def assert_each_new_record_id_was_added_once(added, data_dir):
     stored = {document["data"]["filmId"] for document in stored_rows(data_dir, "films")}
-    records = run_sql(quality_sql.RECORDS_WITH_LONG_GROSSES, data_dir).select(["film_id", "file_name", "line_no", "name"])
+    columns = ["film_id", "file_name", "line_no", "name"]
+    records = run_sql(quality_sql.RECORDS_WITH_LONG_GROSSES, data_dir).select(columns)
     assert sorted(row[0] for row in added) == sorted(set(records["film_id"].to_pylist()) - stored)
     assert set(added) <= {tuple(row.values()) for row in records.to_pylist()}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_resumes_without_losing_or_repeating_rows(spark, awkward_dir, tmp_path, name):
-    table, make_job, sql = JOBS[name]
-    job = make_job(file_by_file(spark, awkward_dir, table), awkward_dir, ResultFolder(str(tmp_path)))
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_a_job_resumes_without_losing_or_repeating_rows(spark, awkward_dir, home, name):
+    job = live_job(spark, name, awkward_dir, home, files_per_batch=1)
     if name == "assemble":
         job = replace(job, result=lambda read=job.result: ingest.answers_used(read()))
-    assert_matches_sql(run_with_two_failures(job), sql, awkward_dir)
+    assert_matches_sql(run_with_two_failures(job), FINAL_RESULTS[name], awkward_dir)
 
 
 def test_the_restore_stream_resumes_and_a_replayed_batch_adds_nothing(spark, awkward_dir, tmp_path):
     films = read_films(spark, awkward_dir)
     table = FilmTable.copy_of(films, str(tmp_path / "films"))
-    lines = file_by_file(spark, awkward_dir, "snapshot_lines")
+    lines = read_landing_folder(spark, table_path(awkward_dir, "snapshot_lines"), "snapshot_lines", files_per_batch=1)
     final = run_with_two_failures(ingest.restore_job(lines, table, ResultFolder(str(tmp_path))))
     assert final.count() == final.select("_id").distinct().count()
     added = table.added_since(films).select("data.filmId", "file_name", "line_no", "data.nameRu")
@@ -116,13 +101,13 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, sampl
         assert len(list((tmp_path / "state" / "progress" / "commits").glob("[0-9]*"))) == 3
 
 
-def test_a_film_waits_for_its_parts_and_a_late_earlier_answer_corrects_it(spark, tmp_path):
+def test_a_film_waits_for_its_parts_and_a_late_earlier_answer_corrects_it(spark, tmp_path, home):
     def after_landing(*responses):
         land(tmp_path, "responses", responses)
-        stream, home = file_by_file(spark, tmp_path, "responses"), ResultFolder(str(tmp_path / "home"))
-        ingest.assemble_job(stream, frame(spark, "films", []), home).catch_up()
+        live_job(spark, "assemble", data_dir, home).catch_up()
         return tuples_of(read_films(spark, home.path).select("data.filmId", "data.nameRu"))
 
+    data_dir = write_tables(tmp_path)
     payload, reviews, staff = whole_film(1, "later")
     assert after_landing(payload, staff) == []
     assert after_landing(reviews, *whole_film(2, "other")) == [(1, "later"), (2, "other")]
@@ -142,10 +127,10 @@ def test_a_partition_lost_while_it_was_being_replaced_comes_back_on_replay(spark
     assert tuples_of(table.read()) == [(1, 1), (2, 2), (3, 1)]
 
 
-def test_a_late_response_joins_two_bursts(spark, tmp_path):
+def test_a_late_response_joins_two_bursts(spark, tmp_path, home):
     def after_landing(*seconds):
         land(tmp_path, "responses", [response(second, "film", None, 1) for second in seconds])
-        job = monitoring.crawl_stalls_job(file_by_file(spark, tmp_path, "responses"), ResultFolder(str(tmp_path / "home")))
+        job = live_job(spark, "crawl-stalls", tmp_path, home)
         return sorted((row.ended_at - row.started_at).seconds for row in job.catch_up().collect())
 
     assert after_landing(*range(0, 601, 60), 720, 780, 900, 960) == [600]
@@ -153,15 +138,15 @@ def test_a_late_response_joins_two_bursts(spark, tmp_path):
     assert after_landing(660, 1021) == [960]
 
 
-def test_bursts_are_right_when_batches_move_forward_in_time(spark, tmp_path):
+def test_bursts_are_right_when_batches_move_forward_in_time(spark, tmp_path, home):
     rng = random.Random(9)
-    responses = [response(number, "film", None, rng.randrange(4), second=10 * rng.randrange(1500)) for number in range(1200)]
+    responses = [response(n, "film", None, rng.randrange(4), second=10 * rng.randrange(1500)) for n in range(1200)]
     responses.sort(key=lambda row: row["fetched_at"].timestamp() + rng.uniform(0, 400))
     data_dir = write_tables(tmp_path)
     for start in range(0, len(responses), 200):
         land(tmp_path, "responses", responses[start : start + 205])
-        stream, home = file_by_file(spark, tmp_path, "responses"), ResultFolder(str(tmp_path / "home"))
-        assert_matches_sql(monitoring.crawl_stalls_job(stream, home).catch_up(), monitoring_sql.CRAWL_STALLS, data_dir)
+        stalls = live_job(spark, "crawl-stalls", data_dir, home).catch_up()
+        assert_matches_sql(stalls, monitoring_sql.CRAWL_STALLS, data_dir)
 
 
 def test_the_session_time_zone_does_not_move_responses(spark, data_dir_of):

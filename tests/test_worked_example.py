@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelmill.plans import correlations, counts, profit, ratings
-from reelmill.sources.tables import read_films, read_rates
+from reelmill.sources.tables import read_films
 from tests.support.build import film, write_tables
 from tests.support.compare import tuples_of
 
@@ -76,7 +76,8 @@ def test_only_years_with_further_countries_get_the_others_row(spark, data_dir):
 @pytest.mark.usefixtures("as_if_large")
 def test_age_limit_zero_counts_and_2020_does_not(spark, data_dir, tmp_path):
     counts.films_by_age_limit_year(spark, data_dir, tmp_path)
-    assert as_written(tmp_path / "films_by_age_limit_year") == [(0, 1919, 1), (0, 2019, 1), (12, 1991, 1), (16, 2019, 2)]
+    written = as_written(tmp_path / "films_by_age_limit_year")
+    assert written == [(0, 1919, 1), (0, 2019, 1), (12, 1991, 1), (16, 2019, 2)]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -107,7 +108,7 @@ def test_profit_is_exact_and_unconverted_budgets_are_set_aside(spark, data_dir,
 
 
 def test_the_gross_can_be_the_world_figure_alone(spark, data_dir):
-    profits = profit.with_profit(read_films(spark, data_dir), read_rates(spark, data_dir), ["budget.grossWorld"])
+    profits = profit.films_by_profit(spark, data_dir, grosses=["budget.grossWorld"])
     assert tuples_of(profits.select("doc_id", "profit")) == [(1, Decimal(2_690_439_000)), (4, -2_000_000), (8, 0)]
 
 

@@ -38,6 +38,7 @@ _ALL = (
     correlations.critic_audience_correlation,
     correlations.rating_correlation,
     correlations.rank_pairs,
+    correlations.rank_regression,
     correlations.rank_ellipses,
     correlations.rank_ellipse_outliers,
     correlations.rank_regression_by_country,

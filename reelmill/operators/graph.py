@@ -1,142 +1,86 @@
-"""Graph algorithms over groups of members, where everyone in a group is linked to everyone else in it.
+"""Walks over groups of members, where everyone in a group is linked to everyone else in it.
 
-The input is one row per group: ``group`` (a unique id) and ``members`` (distinct 64-bit ids). Links
-are never spelled out as pairs, so the work grows with the memberships, not with their square.
+Links are never spelled out as pairs, so the work grows with the memberships, not with their square.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import count
+from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import HotKeys, broadcast_if_small
-from reelmill.sources.workspace import pin, stage
-
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from reelmill.operators.joins import HotKeys, fits_broadcast
+from reelmill.sources.workspace import pin
 
 # A lost executor costs at most this many iterations of a walk.
 ITERATIONS_PER_CHECKPOINT = 5
 
 
-def memberships(groups: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class MembershipGraph:
+    """``groups`` has a unique ``group`` id and its distinct ``members``; ``members`` has each one's ``degree``."""
+
+    groups: DataFrame
+    members: DataFrame
+    hubs: HotKeys
+
+    @classmethod
+    def of(cls, groups: DataFrame) -> MembershipGraph:
+        groups = pin(groups)
+        members = pin(_memberships(groups).groupBy("member").agg(F.count("*").alias("degree")))
+        return cls(groups, members, HotKeys.among(members, "member", "degree"))
+
+    def distances(self, sources: DataFrame) -> DataFrame:
+        """The fewest links (``hops``) from any ``member`` of ``sources`` to each member that they reach.
+
+        A breadth-first search that alternates between members and groups. A step can only lead forward
+        or straight back, so it is checked against the step before last and no visited set builds up.
+        """
+        steps = [pin(sources.select("member"))]
+        while size := steps[-1].count():
+            ahead = self._neighbours(steps[-1], size)
+            steps.append(pin(ahead.distinct() if len(steps) == 1 else _distinct_except(ahead, steps[-2])))
+        return reduce(DataFrame.union, [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(steps[::2])])
+
+    def walk_scores(self, iterations: int, damping: float) -> DataFrame:
+        """PageRank of a walk from a member to one of its groups and on to one of that group's members.
+
+        Returns ``member``, ``degree`` and ``score``; scores sum to 1. Between checkpoints the iterations
+        form one plan, in which Spark shuffles the graph once and reuses it.
+        """
+        even_share = 1 / max(self.members.count(), 1)
+        links, scores = _memberships(self.groups), self.members.withColumn("score", F.lit(even_share))
+        new_score = (1 - damping) * even_share + damping * F.sum("received")
+        for iteration in range(1, iterations + 1):
+            shares = scores.select("member", (F.col("score") / F.col("degree")).alias("share"))
+            pools = self.hubs.join(links, shares, spread_by="group").groupBy("group")
+            scores = (
+                self.groups.join(pools.agg(F.avg("share").alias("received")), "group")
+                .select(F.explode("members").alias("member"), "received")
+                .groupBy("member")
+                .agg(F.count("*").alias("degree"), new_score.alias("score"))
+            )
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
+                scores = pin(scores)
+        return scores
+
+    def _neighbours(self, frontier: DataFrame, size: int) -> DataFrame:
+        """The groups of a frontier of members, or the members of one of groups. A short one shuffles nothing."""
+        is_short = fits_broadcast(size)
+        frontier = F.broadcast(frontier) if is_short else frontier
+        if "group" in frontier.columns:
+            return _memberships(self.groups.join(frontier, "group", "left_semi")).select("member")
+        hubs = HotKeys("member") if is_short else self.hubs
+        return hubs.join(_memberships(self.groups), frontier, spread_by="group", how="left_semi").select("group")
+
+
+def _memberships(groups: DataFrame) -> DataFrame:
     return groups.select("group", F.explode("members").alias("member"))
 
 
-def degrees(groups: DataFrame) -> DataFrame:
-    """The number of groups (``degree``) of each ``member``."""
-    return memberships(groups).groupBy("member").agg(F.count("*").alias("degree"))
-
-
-def connected_components(groups: DataFrame) -> DataFrame:
-    """For each ``member``: the lowest id it is connected to (``component``) and that component's ``size``."""
-    labels = pin(_component_labels(groups.select(F.get("members", 0).alias("a"), F.explode("members").alias("b"))))
-    components = pin(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
-    labelled = HotKeys.among(components, "label", "size").join(labels, components, spread_by="node")
-    return labelled.select(F.col("node").alias("member"), "component", "size")
-
-
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """Give connected nodes one ``label``, by shrinking the graph until no edge is left.
-
-    Each task collapses the edges it holds to one random root per piece. A node that several tasks
-    hold links their roots, and those links are the next, smaller graph. Sorting them by node puts
-    neighbours together while still splitting a hub, so the passes grow with the logarithm of the
-    graph's size, however long its paths are.
-    """
-    levels = []
-    for seed in count():
-        roots = stage(edges.mapInArrow(partial(_collapse, seed=seed), "node bigint, root bigint"), "roots")
-        chosen = roots.groupBy("node").agg(F.min("root").alias("label"))
-        levels.append(chosen)
-        links = roots.join(chosen, "node").where(F.col("root") != F.col("label")).select("root", "label").distinct()
-        links = pin(links.toDF("a", "b"))
-        if links.isEmpty():
-            break
-        edges = links.union(links.select("b", "a")).repartitionByRange("a", "b")
-
-    def refine(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-        joined = fine.join(coarse.toDF("label", "final"), "label", "left")
-        return joined.select("node", F.coalesce("final", "label").alias("label"))
-
-    return reduce(refine, reversed(levels))
-
-
-def _collapse(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """Map each node in one partition's edges to the node of its piece with the lowest scrambled id."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = np.concatenate([batch.column(side).to_numpy() for side in (0, 1) for batch in batches])
-    scrambled = ends.view(np.uint64)
-    for odd_factor in np.random.default_rng(seed).integers(1 << 63, size=2, dtype=np.uint64) | np.uint64(1):
-        scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * odd_factor
-    _, first_seen, numbered = np.unique(scrambled, return_index=True, return_inverse=True)
-    nodes, pairs = ends[first_seen], numbered.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while pairs.size:
-        np.minimum.at(parent, pairs.max(axis=0), pairs.min(axis=0))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        pairs = parent[pairs]
-        pairs = pairs[:, pairs[0] != pairs[1]]
-    yield pa.RecordBatch.from_pydict({"node": nodes, "root": nodes[parent]})
-
-
-def distances(groups: DataFrame, sources: DataFrame) -> DataFrame:
-    """The fewest links (``hops``) from any ``member`` of ``sources`` to each member that they reach.
-
-    A breadth-first search that alternates between members and groups. A step can only lead forward
-    or straight back, so it is checked against the step before last and no visited set builds up.
-    Short frontiers are broadcast, which leaves the memberships unshuffled. Pin ``groups`` first.
-    """
-    links = memberships(groups)
-    reached = [pin(sources.select("member"))]
-    frontier, behind = broadcast_if_small(reached[0]), None
-    here, there = "member", "group"
-    while True:
-        ahead = links.join(frontier, here, "left_semi").select(there).distinct()
-        ahead = pin(ahead if behind is None else ahead.join(behind, there, "left_anti"))
-        size = ahead.count()
-        if size == 0:
-            break
-        if there == "member":
-            reached.append(ahead)
-        frontier, behind = broadcast_if_small(ahead, size), frontier
-        here, there = there, here
-    return reduce(DataFrame.union, [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(reached)])
-
-
-def walk_scores(groups: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """PageRank of a walk from a member to one of its groups and on to one of that group's members.
-
-    Returns ``member``, ``degree`` and ``score``; scores sum to 1. Between checkpoints the iterations
-    form one plan, in which Spark shuffles the graph once and reuses it. Pin ``groups`` first.
-    """
-    members = pin(degrees(groups))
-    even_share = 1 / max(members.count(), 1)
-    hubs = HotKeys.among(members, "member", "degree")
-    links = memberships(groups)
-    scores = members.withColumn("score", F.lit(even_share))
-    new_score = (1 - damping) * even_share + damping * F.sum("received")
-    for iteration in range(1, iterations + 1):
-        shares = scores.select("member", (F.col("score") / F.col("degree")).alias("share"))
-        pools = hubs.join(links, shares, spread_by="group").groupBy("group").agg(F.sum("share").alias("pool"))
-        scores = (
-            groups.join(pools, "group")
-            .select("members", (F.col("pool") / F.array_size("members")).alias("received"))
-            .select(F.explode("members").alias("member"), "received")
-            .groupBy("member")
-            .agg(F.count("*").alias("degree"), new_score.alias("score"))
-        )
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
-            scores = pin(scores)
-    return scores
+def _distinct_except(ids: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``subtract`` as a single aggregation, in which the many mentions of a hub collapse before the shuffle."""
+    marked = ids.withColumn("wanted", F.lit(True)).union(unwanted.withColumn("wanted", F.lit(False)))
+    return marked.groupBy(*ids.columns).agg(F.bool_and("wanted").alias("wanted")).where("wanted").drop("wanted")

@@ -34,7 +34,7 @@ def _count_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         occurrences, records = Counter(), Counter()
         for text in batch.column(0).to_pylist():
-            found = _typed_paths(json.loads(text))
+            found = _typed_paths(text)
             occurrences.update(found)
             records.update(set(found))
         if occurrences:
@@ -49,8 +49,12 @@ def _count_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _typed_paths(document: dict) -> list[tuple[str, str]]:
-    found, pending = [], list(document.items())
+def _typed_paths(text: str) -> list[tuple[str, str]]:
+    try:
+        found, pending = [], list(json.loads(text).items())
+    except json.JSONDecodeError:
+        # Spark's parser lets a few spellings of infinity pass, such as +INF, that are not JSON.
+        return []
     while pending:
         path, value = pending.pop()
         json_type = _TYPE_NAMES.get(type(value)) or ("int" if -(2**31) <= value < 2**31 else "long")

@@ -13,7 +13,7 @@ from reelmill.functions.json_text import KEEP_NULLS, edited_object, with_json_ar
 from reelmill.operators.joins import fits_broadcast
 from reelmill.plans.crawl import listing_links
 from reelmill.sources import schemas
-from reelmill.sources.film_table import FilmTable, film_ids, with_next_ids
+from reelmill.sources.film_table import FilmTable, new_arrivals
 from reelmill.sources.results import Output, ResultFolder, result_folder
 from reelmill.sources.tables import read_films, read_responses
 from reelmill.sources.workspace import pin
@@ -108,13 +108,11 @@ def load_crawl(
     The other new films go to the report ``unassembled_films``, with the parts they lack as the reason.
     With ``clear`` the assembled films replace the table's documents.
     """
-    stored = table.kept_documents(clear)
     links = listing_links(responses).where(F.col("film_id") <= max_film_id)
     if listing_range is not None:
         links = links.where(listing_range.holds_link())
     listed = links.groupBy("film_id").agg(F.min(F.struct("response_id", "position")).alias("first_listed"))
-    candidates = with_next_ids(listed.join(film_ids(stored), "film_id", "left_anti"), stored, ["first_listed"])
-    candidates = candidates.select("film_id", "_id")
+    candidates = new_arrivals(listed, table.kept_documents(clear), ["first_listed"]).select("film_id", "_id")
 
     requests = film_requests(responses, max_film_id)
     if fits_broadcast(candidates.count()):
@@ -130,7 +128,7 @@ def load_crawl(
 def assemble_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load the landed crawl into a copy of the collection; returns the films that the copy has gained."""
     films, results = read_films(spark, data_dir), result_folder(spark, output)
-    table = FilmTable.copy_of(films, results.location("films.parquet"))
+    table = FilmTable.working_copy(spark, data_dir, results)
     load_crawl(read_responses(spark, data_dir), table, results)
     return table.added_since(films).select(
         F.col("data.filmId").alias("film_id"),

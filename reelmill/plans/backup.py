@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.json_text import KEEP_NULLS, with_json_object
-from reelmill.plans.snapshots import LINE_KEY, SnapshotIndex, decode_records
+from reelmill.plans.snapshots import LINE_KEY, SnapshotIndex, decode_records, lines_at
 from reelmill.session import side_by_side
 from reelmill.sources import schemas
-from reelmill.sources.film_table import FilmTable, film_ids, with_next_ids
+from reelmill.sources.film_table import FilmTable, film_ids, new_arrivals, read_whole_documents
 from reelmill.sources.results import Output, ResultFolder, result_folder
 from reelmill.sources.snapshot_files import read_written_records, write_snapshot_files
 from reelmill.sources.tables import read_films, read_snapshot_lines
@@ -19,18 +19,13 @@ class FaultySnapshotError(ValueError):
     """A strict restore met a file that is not sound, and left the table as it was."""
 
 
-def as_documents(lines: DataFrame) -> DataFrame:
-    """Record lines that have been given an ``_id``, as rows of the film table."""
-    records = decode_records(lines, schemas.DOCUMENT)
+def new_documents(lines: DataFrame, winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a restore adds to ``stored``, given the place among the ``lines`` of each film id's winning record."""
+    arrivals = new_arrivals(winners, stored, LINE_KEY).select("_id", *LINE_KEY)
+    records = decode_records(lines_at(lines, arrivals), schemas.DOCUMENT)
     return records.select("_id", "document.*", F.col("record").alias("raw_json"), *LINE_KEY)
 
 
-def new_documents(index: SnapshotIndex, stored: DataFrame) -> DataFrame:
-    """What a restore adds to ``stored``: the first record of each film id that it lacks."""
-    arrivals = index.winners().join(film_ids(stored), "film_id", "left_anti").select(*LINE_KEY)
-    return as_documents(index.with_text(with_next_ids(arrivals, stored, LINE_KEY)))
-
-
 def restore(
     index: SnapshotIndex, table: FilmTable, reports: ResultFolder, *, clear: bool = False, strict: bool = False
 ) -> None:
@@ -44,7 +39,7 @@ def restore(
         table.spark,
         lambda: reports.write("snapshot_verdicts", index.verdicts()),
         lambda: reports.write("refused_lines", index.refused()),
-        lambda: new_documents(index, table.kept_documents(clear)),
+        lambda: new_documents(index.lines, index.winners(), table.kept_documents(clear)),
     )
     if strict and (faulty := verdicts.where(F.col("verdict") != "ok").count()):
         raise FaultySnapshotError(f"{faulty} faulty snapshot files; see {reports.location('snapshot_verdicts')}")
@@ -67,7 +62,7 @@ def dump(films: DataFrame, path: str, *, files: int | None = None, overwrite: bo
 def restore_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Restore the snapshots into a copy of the collection; returns the films that the copy has gained."""
     films, results = read_films(spark, data_dir), result_folder(spark, output)
-    index, table = _index_and_copy(read_snapshot_lines(spark, data_dir), films, results)
+    index, table = _index_and_copy(spark, data_dir, results)
     restore(index, table, results)
     return table.added_since(films).select(
         F.col("data.filmId").alias("film_id"),
@@ -81,7 +76,7 @@ def restore_films(spark: SparkSession, data_dir: str, output: Output = None) ->
 def rebuild_from_snapshots(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Replace a copy of the collection by the snapshots' films, and log what each file gave."""
     films, results = read_films(spark, data_dir), result_folder(spark, output)
-    index, table = _index_and_copy(read_snapshot_lines(spark, data_dir), films, results)
+    index, table = _index_and_copy(spark, data_dir, results)
     restore(index, table, results, clear=True)
 
     offered = index.yielded().groupBy("file_name").agg(F.count("*").alias("records"))
@@ -105,7 +100,7 @@ def rebuild_from_snapshots(spark: SparkSession, data_dir: str, output: Output =
 def dump_films(spark: SparkSession, data_dir: str, output: Output = None, files: int | None = None) -> DataFrame:
     """Dump the collection to snapshot files; returns the records as read back from them."""
     path = result_folder(spark, output).location("snapshot")
-    dump(read_films(spark, data_dir), path, files=files, overwrite=True)
+    dump(read_whole_documents(spark, data_dir), path, files=files, overwrite=True)
     records = with_json_object(read_written_records(spark, path), "document", F.col("record"), schemas.DOCUMENT)
     return records.select("record", "document.*").select(
         F.col("data.filmId").alias("film_id"),
@@ -124,15 +119,15 @@ def merge_snapshots(spark: SparkSession, data_dir: str, output: Output = None) -
     results = result_folder(spark, output)
     table, path = FilmTable(spark, results.location("merged_films")), results.location("snapshot")
     index = SnapshotIndex.build(read_snapshot_lines(spark, data_dir))
-    table.write(new_documents(index, table.kept_documents(clear=True)), clear=True)
+    table.write(new_documents(index.lines, index.winners(), table.kept_documents(clear=True)), clear=True)
     dump(table.read(), path, overwrite=True)
     film_id = F.from_json("record", schemas.DOCUMENT_KEY)["data"]["filmId"]
     return read_written_records(spark, path).select(film_id.alias("film_id"), "record")
 
 
-def _index_and_copy(lines: DataFrame, films: DataFrame, results: ResultFolder) -> tuple[SnapshotIndex, FilmTable]:
-    path = results.location("films.parquet")
-    index, table = side_by_side(
-        films.sparkSession, lambda: SnapshotIndex.build(lines), lambda: FilmTable.copy_of(films, path)
+def _index_and_copy(spark: SparkSession, data_dir: str, results: ResultFolder) -> list:
+    return side_by_side(
+        spark,
+        lambda: SnapshotIndex.build(read_snapshot_lines(spark, data_dir)),
+        lambda: FilmTable.working_copy(spark, data_dir, results),
     )
-    return index, table

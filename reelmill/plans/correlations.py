@@ -88,10 +88,14 @@ def rank_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_analyses(read_films(spark, data_dir), scatter)
 
 
+def rank_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordinal ranks' means, covariances and line, with the slope's standard error, in both analyses."""
+    return _for_both_analyses(read_films(spark, data_dir), lambda ranks: fit_line(ranks, "x_ordinal", "y_ordinal"))
+
+
 def rank_ellipses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outline of the covariance ellipse of the ordinal ranks in both analyses."""
-    films = read_films(spark, data_dir)
-    return _for_both_analyses(films, lambda ranks: ellipse_outline(fit_line(ranks, "x_ordinal", "y_ordinal")))
+    return ellipse_outline(rank_regression(spark, data_dir), ["analysis"])
 
 
 def rank_ellipse_outliers(spark: SparkSession, data_dir: str, deviations: float = ELLIPSE_DEVIATIONS) -> DataFrame:

@@ -48,14 +48,21 @@ scores AS (
     FROM ranks JOIN moments USING (analysis) WHERE analysis = 'rating')
 SELECT doc_id, film_id, x_ordinal, y_ordinal, distance FROM scores WHERE distance > 1.96"""
 
+_LINE = """count(x) AS pairs, avg(x) AS mean_x, avg(y) AS mean_y, var_samp(x) AS var_x, var_samp(y) AS var_y,
+       covar_samp(x, y) AS cov_xy, if(count(*) > 1, corr(x, y), NULL) AS r,
+       if(count(*) > 1, regr_slope(y, x), NULL) AS slope, if(count(*) > 1, regr_intercept(y, x), NULL) AS intercept,
+       if(count(*) > 2, sqrt(greatest(0, 1 - r * r) * var_y / (var_x * (count(*) - 2))), NULL) AS slope_stderr"""
+
+RANK_REGRESSION = f"""{RANKS}
+SELECT analysis, {_LINE}
+FROM (SELECT unnest(['rating', 'critic_audience']) AS analysis)
+LEFT JOIN (SELECT analysis, x_ordinal AS x, y_ordinal AS y FROM ranks) USING (analysis) GROUP BY analysis"""
+
 RANK_REGRESSION_BY_COUNTRY = f"""{RANKS},
 points AS (
     SELECT unnest(list_distinct(countries)) AS country, x_ordinal AS x, y_ordinal AS y
     FROM ranks WHERE analysis = 'rating')
-SELECT country, count(*) AS pairs, avg(x) AS mean_x, avg(y) AS mean_y, var_samp(x) AS var_x, var_samp(y) AS var_y,
-       covar_samp(x, y) AS cov_xy, corr(x, y) AS r, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
-       sqrt(greatest(0, 1 - r * r) * var_y / (var_x * (count(*) - 2))) AS slope_stderr
-FROM points WHERE country <> '' GROUP BY country HAVING count(*) >= 3"""
+SELECT country, {_LINE} FROM points WHERE country <> '' GROUP BY country HAVING count(*) >= 3"""
 
 RANK_CORRELATIONS_BY_GENRE = f"""{RANKS},
 by_genre AS (

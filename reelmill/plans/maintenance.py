@@ -14,6 +14,7 @@ from reelmill.plans.counts import country_entries
 from reelmill.plans.crawl import usable
 from reelmill.plans.snapshots import SnapshotIndex
 from reelmill.sources import schemas
+from reelmill.sources.film_table import collection_name, read_whole_documents
 from reelmill.sources.results import Output, result_folder
 from reelmill.sources.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct_of
 from reelmill.sources.tables import read_films, read_responses, read_snapshot_lines
@@ -38,7 +39,8 @@ def dedupe_collection(spark: SparkSession, data_dir: str, output: Output = None)
     Copies are found from the two id columns alone. Whole documents are then joined only on the unique
     ``_id``, and compared only where an id repeats.
     """
-    films, results = read_films(spark, data_dir), result_folder(spark, output)
+    films, results = read_whole_documents(spark, data_dir), result_folder(spark, output)
+    collection = collection_name(spark, data_dir, results)
     film_id, content = F.col("data.filmId").alias("film_id"), F.struct(*schemas.BLOCKS)
     ids = films.select("_id", film_id).where(F.col("film_id").isNotNull())
     groups = ids.groupBy("film_id").agg(F.min("_id").alias("kept_id"), F.count("*").alias("copies"))
@@ -46,8 +48,8 @@ def dedupe_collection(spark: SparkSession, data_dir: str, output: Output = None)
     copies = HotKeys.among(repeated, "film_id", "copies").join(ids, repeated, spread_by="_id")
     surplus = broadcast_if_small(pin(copies.where(F.col("_id") != F.col("kept_id")).select("_id", "kept_id")))
 
-    kept = results.write("films.parquet", films.join(surplus, "_id", "left_anti"))
-    dropped = results.write("dropped_copies", films.join(surplus, "_id"))
+    tables = {collection: films.join(surplus, "_id", "left_anti"), "dropped_copies": films.join(surplus, "_id")}
+    kept, dropped = results.write_all(tables).values()
 
     survivors = broadcast_if_small(repeated.select(F.col("kept_id").alias("_id"), "copies"))
     versions = (
@@ -131,8 +133,8 @@ def update_counts_after_restore(spark: SparkSession, data_dir: str, output: Outp
     films = read_films(spark, data_dir)
     table = VersionedTable(spark, result_folder(spark, output).location("country_counts"), COUNTRY_COUNTS)
     before = table.read(0) if table.has(0) else add_to_country_counts(table, films)
-    restored = new_documents(SnapshotIndex.build(read_snapshot_lines(spark, data_dir)), films)
-    after = add_to_country_counts(table, restored)
+    index = SnapshotIndex.build(read_snapshot_lines(spark, data_dir))
+    after = add_to_country_counts(table, new_documents(index.lines, index.winners(), films))
     return (
         after.select("country", F.col("films").alias("films_after"))
         .join(before.select("country", F.col("films").alias("films_before")), "country", "left")

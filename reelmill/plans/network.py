@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.fields import distinct_people
-from reelmill.operators import graph
+from reelmill.operators.components import connected_components
+from reelmill.operators.graph import MembershipGraph
 from reelmill.sources.tables import read_films
-from reelmill.sources.workspace import pin
 
 
 def crews(films: DataFrame) -> DataFrame:
@@ -19,20 +19,19 @@ def crews(films: DataFrame) -> DataFrame:
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group people into circles connected through shared films, each named by its lowest person id."""
-    return graph.connected_components(crews(read_films(spark, data_dir))).toDF("person_id", "component", "people")
+    return connected_components(crews(read_films(spark, data_dir))).toDF("person_id", "component", "people")
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's degrees of separation from the person with the most films; null if unconnected."""
-    groups = pin(crews(read_films(spark, data_dir)))
-    people = pin(graph.degrees(groups))
-    source = people.orderBy(F.desc("degree"), "member").limit(1).select("member")
-    return people.join(graph.distances(groups, source), "member", "left").select(
+    graph = MembershipGraph.of(crews(read_films(spark, data_dir)))
+    source = graph.members.orderBy(F.desc("degree"), "member").limit(1).select("member")
+    return graph.members.join(graph.distances(source), "member", "left").select(
         F.col("member").alias("person_id"), source.scalar().alias("source_id"), "hops"
     )
 
 
 def person_influence(spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Score people by their centrality: PageRank of a walk from people to their films and back."""
-    scores = graph.walk_scores(pin(crews(read_films(spark, data_dir))), iterations, damping)
-    return scores.toDF("person_id", "films", "score")
+    graph = MembershipGraph.of(crews(read_films(spark, data_dir)))
+    return graph.walk_scores(iterations, damping).toDF("person_id", "films", "score")

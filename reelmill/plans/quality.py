@@ -12,9 +12,11 @@ from reelmill.operators.dedupe import first_per_key
 from reelmill.operators.json_profile import profile_json
 from reelmill.plans.snapshots import LINE_KEY, decode_records
 from reelmill.sources import schemas
-from reelmill.sources.inference import infer_schema, narrow_to, override_types
+from reelmill.sources.inference import Overrides, infer_schema, narrow_to, override_types
 from reelmill.sources.tables import label_table, read_films, read_snapshot_lines
 
+LONG_GROSSES = dict.fromkeys(GROSS_COLUMNS, "bigint")
+
 # The values by which a snapshot's record is compared with the stored document.
 COMPARED_FIELDS = {
     "name": "data.nameRu",
@@ -67,19 +69,19 @@ def snapshot_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_json(decode_records(read_snapshot_lines(spark, data_dir)), "record")
 
 
-def scan_type_override(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_type_override(spark: SparkSession, data_dir: str, overrides: Overrides = LONG_GROSSES) -> DataFrame:
     """Read the snapshots' records under an inferred schema, with the takings forced to 64-bit integers."""
-    records = decode_records(read_snapshot_lines(spark, data_dir))
-    schema = override_types(infer_schema(records, "record"), dict.fromkeys(GROSS_COLUMNS, schemas.LONG))
-    typed = F.from_json("record", narrow_to(schema, ["data.nameRu", "budget.budget", *GROSS_COLUMNS]))
-    return records.withColumn("typed", typed).select(
+    lines = read_snapshot_lines(spark, data_dir)
+    schema = override_types(infer_schema(decode_records(lines), "record"), {"data.filmId": "bigint", **overrides})
+    reported = narrow_to(schema, ["data.filmId", "data.nameRu", "budget.budget", *GROSS_COLUMNS])
+    return decode_records(lines, reported).select(
         *LINE_KEY,
         F.col("document.data.filmId").alias("film_id"),
-        F.col("typed.data.nameRu").cast("string").alias("name"),
-        F.col("typed.budget.budget").cast("string").alias("budget"),
-        F.col("typed.budget.grossWorld").alias("gross_world"),
-        F.col("typed.budget.grossRu").alias("gross_ru"),
-        F.col("typed.budget.grossUsa").alias("gross_usa"),
+        F.col("document.data.nameRu").cast("string").alias("name"),
+        F.col("document.budget.budget").cast("string").alias("budget"),
+        F.col("document.budget.grossWorld").alias("gross_world"),
+        F.col("document.budget.grossRu").alias("gross_ru"),
+        F.col("document.budget.grossUsa").alias("gross_usa"),
     )
 
 

@@ -36,6 +36,11 @@ def decode_records(lines: DataFrame, schema: StructType = schemas.DOCUMENT_KEY)
     return decoded.where(F.col("document.data.filmId").isNotNull())
 
 
+def lines_at(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The pinned ``places`` with the ``line`` at each. Unless they are many, no text is shuffled."""
+    return lines.join(broadcast_if_small(places), LINE_KEY)
+
+
 @dataclass(frozen=True)
 class SnapshotIndex:
     """Snapshot ``lines`` with a few values per line (``entries``) and per file (``frames``).
@@ -90,11 +95,7 @@ class SnapshotIndex:
             .when(at_stop & (F.col("shape") != "closing"), "malformed")
         )
         places = pin(self._framed().select(*LINE_KEY, reason.alias("reason")).dropna())
-        return self.with_text(places).select(*LINE_KEY, "line", "reason")
-
-    def with_text(self, places: DataFrame) -> DataFrame:
-        """Add the ``line`` at each of the pinned ``places``. Unless they are many, no text is shuffled."""
-        return self.lines.join(broadcast_if_small(places), LINE_KEY)
+        return lines_at(self.lines, places).select(*LINE_KEY, "line", "reason")
 
     def _framed(self) -> DataFrame:
         return self.large_files.join(self.entries.where(F.col("shape") != "empty"), self.frames, spread_by="line_no")

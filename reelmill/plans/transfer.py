@@ -9,7 +9,7 @@ from reelmill.functions.json_text import KEEP_NULLS
 from reelmill.operators.ranking import with_ordinal
 from reelmill.sources import schemas
 from reelmill.sources.document_store import DocumentStore
-from reelmill.sources.film_table import highest_id
+from reelmill.sources.film_table import collection_name, highest_id
 from reelmill.sources.results import Output, result_folder
 from reelmill.sources.tables import read_films
 from reelmill.sources.workspace import pin, stage
@@ -46,8 +46,9 @@ def copy_document_store(spark: SparkSession, data_dir: str, output: Output = Non
     """
     films, results = read_films(spark, data_dir), result_folder(spark, output)
     store = DocumentStore.from_settings(spark) or DocumentStore.json_folder(results.location("documents"))
+    collection = collection_name(spark, data_dir, results)
     push_films(films, store)
-    copy = results.write("films.parquet", pull_films(spark, store))
+    copy = results.write(collection, pull_films(spark, store))
 
     def digests(documents: DataFrame, side: str) -> DataFrame:
         digest = F.xxhash64(F.to_json(F.struct(*schemas.BLOCKS), KEEP_NULLS))

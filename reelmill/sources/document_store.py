@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill.sources import schemas
+from reelmill.sources.inference import Overrides, override_types
 
 # Session settings under this prefix name the store: ``format``, and then the connector's options.
 SETTING_PREFIX = "spark.reelmill.store."
@@ -43,5 +44,10 @@ class DocumentStore:
     def read(self, spark: SparkSession, schema: StructType = schemas.FILMS) -> DataFrame:
         return spark.read.format(self.format).options(**self.options).schema(schema).load()
 
+    def read_inferred(self, spark: SparkSession, overrides: Overrides | None = None) -> DataFrame:
+        """Every field that the connector finds, with the types at the dotted paths in ``overrides`` replaced."""
+        inferred = spark.read.format(self.format).options(**self.options).load()
+        return self.read(spark, override_types(inferred.schema, overrides)) if overrides else inferred
+
     def write(self, documents: DataFrame, *, clear: bool = False) -> None:
         documents.write.format(self.format).options(**self.options).mode("overwrite" if clear else "append").save()

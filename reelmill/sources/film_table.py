@@ -8,25 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.operators.joins import fits_broadcast
 from reelmill.operators.ranking import with_ordinal
 from reelmill.sources import schemas
-from reelmill.sources.storage import is_complete
-from reelmill.sources.tables import conform, empty_table, read_or_empty, write_parquet
+from reelmill.sources.results import ResultFolder
+from reelmill.sources.storage import is_complete, is_same_path
+from reelmill.sources.tables import conform, empty_table, read_or_empty, table_path, write_parquet
+from reelmill.sources.workspace import pin
 
 # ``raw_json`` is the document as it came, with the members that the declared blocks lack.
 # ``file_name`` and ``line_no`` say where a restored document came from.
 STORED_FILMS = schemas.struct_of(schemas.FILMS, raw_json=schemas.TEXT, file_name=schemas.TEXT, line_no=schemas.LONG)
 
 
-def film_ids(films: DataFrame) -> DataFrame:
-    """The different non-null ``film_id`` values of a collection."""
-    return films.select(F.col("data.filmId").alias("film_id")).where(F.col("film_id").isNotNull()).distinct()
-
-
-def highest_id(films: DataFrame) -> int | None:
-    return films.agg(F.max("_id")).first()[0]
-
-
 @dataclass(frozen=True)
 class FilmTable:
     """A plain Parquet folder of documents, with one writer at a time.
@@ -39,11 +33,11 @@ class FilmTable:
     path: str
 
     @classmethod
-    def copy_of(cls, films: DataFrame, path: str) -> FilmTable:
-        """The table at ``path``, filled from ``films`` first unless an earlier run has done so."""
-        table = cls(films.sparkSession, path)
-        if not is_complete(table.spark, path):
-            table.write(films.join(table.read(), "_id", "left_anti"))
+    def working_copy(cls, spark: SparkSession, data_dir: str, results: ResultFolder) -> FilmTable:
+        """A table among the ``results`` that starts as a copy of the collection, unless an earlier run made it."""
+        table = cls(spark, results.location(collection_name(spark, data_dir, results)))
+        if not is_complete(spark, table.path):
+            table.write(read_whole_documents(spark, data_dir).join(table.read(), "_id", "left_anti"))
         return table
 
     def read(self) -> DataFrame:
@@ -64,6 +58,40 @@ class FilmTable:
         write_parquet(conform(documents, STORED_FILMS), self.path, "overwrite" if clear else "append")
 
 
-def with_next_ids(arrivals: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add an ``_id`` that goes on from the highest one in ``stored`` and rises in ``order``."""
-    return with_ordinal(arrivals, "_id", order).withColumn("_id", F.col("_id") + (highest_id(stored) or 0))
+def read_whole_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection with the source texts that loads have kept, for jobs that pass documents on."""
+    return spark.read.schema(STORED_FILMS).parquet(table_path(data_dir, "films"))
+
+
+def collection_name(spark: SparkSession, data_dir: str, results: ResultFolder) -> str:
+    """The name of a collection among the ``results``, which makes them a data folder of their own."""
+    if is_same_path(spark, data_dir, results.path):
+        raise ValueError(f"this job writes a collection, which would replace its own input in {data_dir}")
+    return "films.parquet"
+
+
+def film_ids(films: DataFrame) -> DataFrame:
+    """The different non-null ``film_id`` values of a collection."""
+    return films.select(F.col("data.filmId").alias("film_id")).where(F.col("film_id").isNotNull()).distinct()
+
+
+def highest_id(films: DataFrame) -> int | None:
+    return films.agg(F.max("_id")).first()[0]
+
+
+def new_arrivals(arrivals: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Of narrow rows with one ``film_id`` each, those that ``stored`` lacks, pinned.
+
+    Each gets an ``_id``, going on from the highest stored one and rising in ``order``.
+    """
+    highest = highest_id(stored)
+    if highest is not None:
+        arrivals = pin(arrivals)
+        if fits_broadcast(arrivals.count()):
+            # A small load picks its own ids out of the collection, so that the others are never shuffled.
+            wanted = F.broadcast(arrivals.select(F.col("film_id").alias("wanted")))
+            known = F.broadcast(film_ids(stored.join(wanted, F.col("data.filmId") == F.col("wanted"), "left_semi")))
+        else:
+            known = film_ids(stored)
+        arrivals = arrivals.join(known, "film_id", "left_anti")
+    return with_ordinal(arrivals, "_id", order).withColumn("_id", F.col("_id") + (highest or 0))

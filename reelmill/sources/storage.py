@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings, such as a relative path and a full address, name the same place."""
+    resolved = (_resolve(spark, path) for path in (first, second))
+    return len({file_system.makeQualified(location).toString() for file_system, location in resolved}) == 1
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, child(folder, SUCCESS_MARKER))

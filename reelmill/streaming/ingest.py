@@ -9,9 +9,9 @@ from reelmill.functions.responses import MAX_FILM_ID
 from reelmill.operators.dedupe import first_per_key
 from reelmill.operators.joins import broadcast_if_small
 from reelmill.plans import assemble
-from reelmill.plans.backup import as_documents
+from reelmill.plans.backup import new_documents
 from reelmill.plans.snapshots import LINE_KEY, decode_records
-from reelmill.sources.film_table import FilmTable, film_ids, with_next_ids
+from reelmill.sources.film_table import FilmTable, film_ids
 from reelmill.sources.results import Output, ResultFolder, result_folder
 from reelmill.sources.schemas import BLOCKS
 from reelmill.sources.snapshot_files import number_lines, scan_lines
@@ -31,10 +31,8 @@ def append_new_records(lines: DataFrame, table: FilmTable) -> None:
 
     Ids never expire, so the table itself is the state, and a replayed batch finds its films stored.
     """
-    stored = table.read()
-    records = decode_records(lines).select(F.col("document.data.filmId").alias("film_id"), *LINE_KEY, "line")
-    arrivals = first_per_key(records, ["film_id"], LINE_KEY).join(film_ids(stored), "film_id", "left_anti")
-    table.write(as_documents(with_next_ids(arrivals, stored, LINE_KEY)))
+    records = decode_records(lines).select(F.col("document.data.filmId").alias("film_id"), *LINE_KEY)
+    table.write(new_documents(lines, first_per_key(records, ["film_id"], LINE_KEY), table.read()))
 
 
 def restore_job(lines: DataFrame, table: FilmTable, home: ResultFolder) -> StreamJob:
@@ -62,7 +60,7 @@ def assemble_job(
     answer_ids = [F.col(f"{part}.response_id").alias(name) for part, name in zip(assemble.PARTS, ANSWER_IDS)]
     assembled = assemble.with_documents(assemble.first_answers(wanted, readable_reviews_only=False))
     documents = assembled.select(F.col("film_id").alias("_id"), *BLOCKS, "raw_json", *answer_ids)
-    spark, path, journal = responses.sparkSession, home.location("films.parquet"), home.location("state/journal")
+    spark, path, journal = responses.sparkSession, home.location("assembled_films"), home.location("state/journal")
     table = UpsertTable(spark, path, journal, documents.schema, key="_id", revision=ANSWER_IDS)
     partitions = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
     return StreamJob(documents, table.upsert, table.read, home, "update", partitions)
@@ -81,7 +79,7 @@ def answers_used(documents: DataFrame) -> DataFrame:
 def stream_restore_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Stream the snapshot lines into a copy of the collection; returns the films that the copy has gained."""
     films, home = read_films(spark, data_dir), result_folder(spark, output)
-    table = FilmTable.copy_of(films, home.location("films.parquet"))
+    table = FilmTable.working_copy(spark, data_dir, home)
     final = restore_job(backfill(spark, data_dir, "snapshot_lines", home), table, home).catch_up()
     film_id = F.col("data.filmId").alias("film_id")
     added = table.added_since(films).select(film_id, *LINE_KEY, F.col("data.nameRu").alias("name"))

@@ -43,6 +43,7 @@ RESTATED = {
     correlations.critic_audience_correlation: correlations_sql.CRITIC_AUDIENCE_CORRELATION,
     correlations.rating_correlation: correlations_sql.RATING_CORRELATION,
     correlations.rank_pairs: correlations_sql.RANK_PAIRS,
+    correlations.rank_regression: correlations_sql.RANK_REGRESSION,
     correlations.rank_ellipses: correlations_sql.RANK_ELLIPSES,
     correlations.rank_ellipse_outliers: correlations_sql.RANK_ELLIPSE_OUTLIERS,
     correlations.rank_regression_by_country: correlations_sql.RANK_REGRESSION_BY_COUNTRY,

@@ -6,6 +6,7 @@ import math
 import pytest
 
 from reelmill.plans import backup
+from reelmill.plans.maintenance import dedupe_collection
 from reelmill.plans.snapshots import SnapshotIndex
 from reelmill.session import settings
 from reelmill.sources.film_table import FilmTable
@@ -19,8 +20,9 @@ from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = [film(10, film_id=2, name="stored"), film(11, film_id=None)]
-    return FilmTable.copy_of(frame(spark, "films", stored), str(tmp_path / "films"))
+    stored = FilmTable(spark, str(tmp_path / "films"))
+    stored.write(frame(spark, "films", [film(10, film_id=2, name="stored"), film(11, film_id=None)]))
+    return stored
 
 
 @pytest.fixture
@@ -59,7 +61,7 @@ def test_the_first_new_record_wins_and_a_second_run_adds_nothing(spark, table, r
 
 def test_a_restart_completes_a_load_that_was_only_partly_committed(spark, table, reports):
     index = index_of(spark, a=framed(*[record(number, "new") for number in range(1, 7)]))
-    table.write(backup.new_documents(index, table.read()).where("data.filmId IN (3, 6)"))
+    table.write(backup.new_documents(index.lines, index.winners(), table.read()).where("data.filmId IN (3, 6)"))
     backup.restore(index, table, reports)
     doc_ids, film_ids, _ = zip(*contents(table))
     assert len(set(doc_ids)) == 7
@@ -91,6 +93,21 @@ def test_a_job_run_again_on_its_own_output_gives_the_same_result(spark, awkward_
     assert tuples_of(job(spark, awkward_dir, tmp_path)) == first
 
 
+@pytest.mark.parametrize("job", [backup.restore_films, backup.rebuild_from_snapshots, dedupe_collection])
+def test_a_job_refuses_to_write_over_its_own_collection(spark, data_dir_of, job):
+    data_dir = data_dir_of(films=[film(1)])
+    with pytest.raises(ValueError, match="its own input"):
+        job(spark, data_dir, f"file://{data_dir}/")
+    assert len(stored_rows(data_dir, "films")) == 1
+
+
+def test_undeclared_members_survive_a_restore_a_repair_and_a_dump(spark, data_dir_of, tmp_path):
+    text = record(1, extra={"reels": [1, 2]})
+    backup.restore_films(spark, data_dir_of(snapshot_lines=snapshot_lines(a=framed(text))), tmp_path / "restored")
+    dedupe_collection(spark, tmp_path / "restored", tmp_path / "repaired")
+    assert backup.dump_films(spark, tmp_path / "repaired").first().record == text
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     files = {"large": [f"строка {number}" * (number % 7) for number in range(3000)], "small": ["[", "", "]"]}
     for name, lines in files.items():

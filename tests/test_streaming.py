@@ -11,6 +11,7 @@ from reelmill.plans import counts_sql, quality_sql
 from reelmill.session import settings
 from reelmill.sources.film_table import FilmTable
 from reelmill.sources.results import ResultFolder
+from reelmill.sources.schemas import FILMS
 from reelmill.sources.tables import read_films, table_path
 from reelmill.sources.upsert_table import UpsertTable
 from reelmill.streaming import analytics, analytics_sql, ingest, ingest_sql, monitoring, monitoring_sql
@@ -64,11 +65,11 @@ def test_a_job_resumes_without_losing_or_repeating_rows(spark, awkward_dir, home
     assert_matches_sql(run_with_two_failures(job), FINAL_RESULTS[name], awkward_dir)
 
 
-def test_the_restore_stream_resumes_and_a_replayed_batch_adds_nothing(spark, awkward_dir, tmp_path):
+def test_the_restore_stream_resumes_and_a_replayed_batch_adds_nothing(spark, awkward_dir, home):
     films = read_films(spark, awkward_dir)
-    table = FilmTable.copy_of(films, str(tmp_path / "films"))
+    table = FilmTable.working_copy(spark, awkward_dir, home)
     lines = read_landing_folder(spark, table_path(awkward_dir, "snapshot_lines"), "snapshot_lines", files_per_batch=1)
-    final = run_with_two_failures(ingest.restore_job(lines, table, ResultFolder(str(tmp_path))))
+    final = run_with_two_failures(ingest.restore_job(lines, table, home))
     assert final.count() == final.select("_id").distinct().count()
     added = table.added_since(films).select("data.filmId", "file_name", "line_no", "data.nameRu")
     assert_each_new_record_id_was_added_once(tuples_of(added), awkward_dir)
@@ -105,7 +106,8 @@ def test_a_film_waits_for_its_parts_and_a_late_earlier_answer_corrects_it(spark,
     def after_landing(*responses):
         land(tmp_path, "responses", responses)
         live_job(spark, "assemble", data_dir, home).catch_up()
-        return tuples_of(read_films(spark, home.path).select("data.filmId", "data.nameRu"))
+        stored = spark.read.schema(FILMS).parquet(home.location("assembled_films"))
+        return tuples_of(stored.select("data.filmId", "data.nameRu"))
 
     data_dir = write_tables(tmp_path)
     payload, reviews, staff = whole_film(1, "later")

@@ -8,6 +8,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reelmill.catalog import LIVE_JOBS, QUERIES, live_job
@@ -24,6 +25,8 @@ from reelmill.sources.results import FORMAT_OPTIONS, ResultFolder
 from reelmill.sources.snapshot_files import read_snapshot_files
 from reelmill.streaming.ingest import restore_files_job
 
+PATH_PROBLEMS = {"PATH_NOT_FOUND": "does not exist", "PATH_ALREADY_EXISTS": "exists already"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -31,6 +34,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(arguments)
     except FaultySnapshotError as error:
         raise SystemExit(f"nothing was restored: {error}") from None
+    except AnalysisException as error:
+        if error.getCondition() not in PATH_PROBLEMS:
+            raise
+        (path,) = error.getMessageParameters().values()
+        raise SystemExit(f"{path} {PATH_PROBLEMS[error.getCondition()]}") from None
 
 
 def _session() -> SparkSession:

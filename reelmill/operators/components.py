@@ -10,7 +10,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import HotKeys
@@ -40,16 +40,18 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     neighbours together while still splitting a hub, so the passes grow with the logarithm of the
     graph's size, however long its paths are.
     """
+    # Even a hub has only one root per task, so the window's groups are small.
+    of_node = Window.partitionBy("node").orderBy("root")
+    choice = {"label": F.first("root").over(of_node), "is_chosen": F.row_number().over(of_node) == 1}
     levels = []
     for seed in count():
-        roots = stage(edges.mapInArrow(partial(_collapse, seed=seed), "node bigint, root bigint"), "roots")
-        chosen = roots.groupBy("node").agg(F.min("root").alias("label"))
-        levels.append(chosen)
-        links = roots.join(chosen, "node").where(F.col("root") != F.col("label")).select("root", "label").distinct()
-        links = pin(links.toDF("a", "b"))
+        roots = edges.mapInArrow(partial(_collapse, seed=seed), "node bigint, root bigint")
+        roots = stage(roots.withColumns(choice), "roots")
+        levels.append(roots.where("is_chosen").select("node", "label"))
+        links = roots.where(F.col("root") != F.col("label")).select("root", "label").toDF("a", "b")
         if links.isEmpty():
             break
-        edges = links.union(links.select("b", "a")).repartitionByRange("a", "b")
+        edges = links.union(links.select("b", "a")).distinct().repartitionByRange("a", "b")
 
     def refine(coarse: DataFrame, fine: DataFrame) -> DataFrame:
         joined = fine.join(coarse.toDF("label", "final"), "label", "left")

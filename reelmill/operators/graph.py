@@ -11,12 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import HotKeys, fits_broadcast
+from reelmill.operators.joins import HotKeys, broadcast_if_small, fits_broadcast
 from reelmill.sources.workspace import pin
 
 # A lost executor costs at most this many iterations of a walk.
 ITERATIONS_PER_CHECKPOINT = 5
 
+# A search step that uses up this share of the groups removes them, so the long tail scans only the rest.
+PRUNE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class MembershipGraph:
@@ -37,10 +40,19 @@ class MembershipGraph:
 
         A breadth-first search that alternates between members and groups. A step can only lead forward
         or straight back, so it is checked against the step before last and no visited set builds up.
+        A short frontier is broadcast, which leaves the graph unshuffled.
         """
-        steps = [pin(sources.select("member"))]
+        groups, steps = self.groups, [pin(sources.select("member"))]
+        remaining = groups.count()
         while size := steps[-1].count():
-            ahead = self._neighbours(steps[-1], size)
+            frontier = broadcast_if_small(steps[-1], size)
+            if "member" in frontier.columns:
+                hubs = HotKeys("member") if fits_broadcast(size) else self.hubs
+                ahead = hubs.join(_memberships(groups), frontier, spread_by="group", how="left_semi").select("group")
+            else:
+                ahead = _memberships(groups.join(frontier, "group", "left_semi")).select("member")
+                if size > PRUNE_SHARE * remaining:
+                    groups, remaining = pin(groups.join(frontier, "group", "left_anti")), remaining - size
             steps.append(pin(ahead.distinct() if len(steps) == 1 else _distinct_except(ahead, steps[-2])))
         return reduce(DataFrame.union, [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(steps[::2])])
 
@@ -66,15 +78,6 @@ class MembershipGraph:
                 scores = pin(scores)
         return scores
 
-    def _neighbours(self, frontier: DataFrame, size: int) -> DataFrame:
-        """The groups of a frontier of members, or the members of one of groups. A short one shuffles nothing."""
-        is_short = fits_broadcast(size)
-        frontier = F.broadcast(frontier) if is_short else frontier
-        if "group" in frontier.columns:
-            return _memberships(self.groups.join(frontier, "group", "left_semi")).select("member")
-        hubs = HotKeys("member") if is_short else self.hubs
-        return hubs.join(_memberships(self.groups), frontier, spread_by="group", how="left_semi").select("group")
-
 
 def _memberships(groups: DataFrame) -> DataFrame:
     return groups.select("group", F.explode("members").alias("member"))

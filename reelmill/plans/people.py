@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.fields import decade_of, distinct_countries, distinct_people, release_year, site_rating
@@ -16,6 +16,9 @@ from reelmill.sources.workspace import pin
 
 ALL_DECADES = -1
 
+# A film with more directors and more actors than this is crowded: its partnerships far outnumber its credits.
+FEW_PEOPLE = 8
+
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -24,37 +27,47 @@ SKETCH_MERGE_GROUPS = 256
 
 
 def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every credited person's credits, films, main profession, active years and mean rating."""
-    films = read_films(spark, data_dir)
+    """Every credited person's credits, films, main profession, active years and mean rating.
+
+    With a document's credits sorted, a person's first mention stands for the film. That counts distinct
+    films without shuffling a row per person and film.
+    """
     credit = F.arrays_zip(F.col("persons.personId").alias("person_id"), F.col("persons.professionKey").alias("key"))
-    most_credited = F.when(F.col("key").isNotNull(), F.struct(-F.col("count"), "key"))
-    professions = (
-        films.select(F.inline(credit))
+    is_first_mention = ~F.col("credit.person_id").eqNullSafe(F.get("crew", F.col("place") - 1)["person_id"])
+    rating = F.when(F.col("is_first"), F.col("rating"))
+    most_credited = F.when(F.col("key").isNotNull(), F.struct(-F.col("credits"), "key"))
+    return (
+        read_films(spark, data_dir)
+        .select(release_year().alias("year"), site_rating().alias("rating"), F.sort_array(credit).alias("crew"))
+        .select("*", F.posexplode("crew").alias("place", "credit"))
+        .select("credit.*", "year", "rating", is_first_mention.alias("is_first"))
+        .where(F.col("person_id").isNotNull())
         .groupBy("person_id", "key")
-        .count()
-        .groupBy("person_id")
-        .agg(F.sum("count").alias("credits"), F.min(most_credited)["key"].alias("profession"))
-    )
-    filmographies = (
-        films.select(release_year().alias("year"), site_rating().alias("rating"), distinct_people().alias("people"))
-        .withColumn("person_id", F.explode("people"))
-        .groupBy("person_id")
         .agg(
-            F.count("*").alias("films"),
+            F.count("*").alias("credits"),
+            F.count_if("is_first").alias("films"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
-            F.avg("rating").alias("mean_rating"),
+            F.sum(rating).alias("rating_total"),
+            F.count(rating).alias("rated"),
+        )
+        .groupBy("person_id")
+        .agg(
+            F.sum("credits").alias("credits"),
+            F.sum("films").alias("films"),
+            F.min(most_credited)["key"].alias("profession"),
+            F.min("first_year").alias("first_year"),
+            F.max("last_year").alias("last_year"),
+            F.try_divide(F.sum("rating_total"), F.sum("rated")).alias("mean_rating"),
         )
     )
-    careers = professions.join(filmographies, "person_id")
-    return careers.select("person_id", "credits", "films", "profession", "first_year", "last_year", "mean_rating")
 
 
 def director_actor_pairs(spark: SparkSession, data_dir: str, min_films: int = 2) -> DataFrame:
     """Directors and actors who work together repeatedly, and how their joint films are rated.
 
-    Each film id counts once, by its first stored document. Whoever has fewer than ``min_films`` films
-    in a role cannot be in such a pair and is dropped before directors are matched with actors.
+    Each film id counts once, by its first stored document. A film with few directors or few actors has
+    about as many partnerships as credits, and is expanded where it lies. Any others take a longer way.
     """
     documents = (
         read_films(spark, data_dir)
@@ -68,15 +81,12 @@ def director_actor_pairs(spark: SparkSession, data_dir: str, min_films: int = 2)
         )
     )
     films = pin(first_per_key(documents, ["film_id"], ["_id"]))
-
-    def regulars(people: str, person: str, *columns: str) -> DataFrame:
-        credits = films.select("film_id", *columns, F.explode(people).alias(person))
-        counts = pin(credits.groupBy(person).count().where(F.col("count") >= min_films))
-        return HotKeys.among(counts, person, "count").join(credits, counts, spread_by="film_id", how="left_semi")
-
+    is_crowded = (F.array_size("directors") > FEW_PEOPLE) & (F.array_size("actors") > FEW_PEOPLE)
+    casts = films.where(~is_crowded).select(F.explode("directors").alias("director_id"), "actors", "rating")
+    if films.where(is_crowded).count():
+        casts = casts.unionByName(_crowded_casts(films, is_crowded, min_films))
     return (
-        regulars("directors", "director_id", "rating")
-        .join(regulars("actors", "actor_id"), "film_id")
+        casts.withColumn("actor_id", F.explode("actors"))
         .where(F.col("director_id") != F.col("actor_id"))
         .groupBy("director_id", "actor_id")
         .agg(F.count("*").alias("films"), F.avg("rating").alias("mean_rating"))
@@ -132,3 +142,20 @@ def approx_busiest_people(spark: SparkSession, data_dir: str, tolerance: float =
         .select(F.inline("frequent").alias("person_id", "credits"), "total")
         .where(F.col("credits") >= 1.5 * tolerance * F.col("total"))
     )
+
+
+def _crowded_casts(films: DataFrame, is_crowded: Column, min_films: int) -> DataFrame:
+    """Each director of a crowded film beside its actors, with one film's directors dealt over many tasks.
+
+    Whoever has fewer than ``min_films`` films in a role cannot be in a repeated pair, and is left out.
+    """
+
+    def regulars(people: str, person: str) -> DataFrame:
+        credit = F.explode(people).alias(person)
+        counts = pin(films.select(credit).groupBy(person).count().where(F.col("count") >= min_films))
+        credits = films.where(is_crowded).select("film_id", "rating", credit)
+        return HotKeys.among(counts, person, "count").join(credits, counts, spread_by="film_id", how="left_semi")
+
+    actors = regulars("actors", "actor_id").groupBy("film_id").agg(F.collect_list("actor_id").alias("actors"))
+    casts = regulars("directors", "director_id").join(actors, "film_id")
+    return casts.repartition("film_id", "director_id").drop("film_id")

@@ -110,24 +110,28 @@ def predict_rating_from_creators(spark: SparkSession, data_dir: str, output: Out
 
 
 def _traits(films: DataFrame, *columns: Column) -> DataFrame:
-    """``doc_id`` and ``columns`` beside each ``trait``, such as ``genre:драма``. Every document has its decade's."""
+    """``doc_id`` and ``columns`` beside each ``trait``, a 64-bit key, and its ``kind``, a place in ``TRAIT_KINDS``.
+
+    An unknown decade is a trait too, so every document has at least one row.
+    """
     values = {kind: fields.distinct_people(*keys).cast("array<string>") for kind, keys in PROFESSIONS.items()}
     decade = F.coalesce(fields.decade_of(fields.release_year()).cast("string"), F.lit("unknown"))
     values |= {"genre": fields.distinct_genres(), "country": fields.distinct_countries(), "decade": F.array(decade)}
-    documents = films.select(F.col("_id").alias("doc_id"), *columns, *[values[kind].alias(kind) for kind in values])
-    kept = [name for name in documents.columns if name not in TRAIT_KINDS]
+    by_kind = F.array(*[values[kind] for kind in TRAIT_KINDS])
     return (
-        documents.unpivot(kept, list(TRAIT_KINDS), "kind", "values")
+        films.select(F.col("_id").alias("doc_id"), *columns, by_kind.alias("by_kind"))
+        .select("*", F.posexplode("by_kind").alias("kind", "values"))
         .withColumn("value", F.explode("values"))
-        .select(*kept, "kind", F.concat_ws(":", "kind", "value").alias("trait"))
+        .withColumn("trait", F.xxhash64("kind", "value"))
+        .drop("by_kind", "values", "value")
     )
 
 
 def _mean_effects(traits: DataFrame, target: str) -> DataFrame:
     """Per document, its ``target`` and the mean effect of its traits of each kind. Unknown traits have none."""
     effect = F.coalesce("effect", F.lit(0.0))
-    means = [F.coalesce(F.avg(F.when(F.col("kind") == kind, effect)), F.lit(0.0)).alias(kind) for kind in TRAIT_KINDS]
-    return traits.groupBy("doc_id", target).agg(*means)
+    means = [F.avg(F.when(F.col("kind") == index, effect)).alias(kind) for index, kind in enumerate(TRAIT_KINDS)]
+    return traits.groupBy("doc_id", target).agg(*means).fillna(0.0, list(TRAIT_KINDS))
 
 
 def _fit_weights(examples: DataFrame) -> dict[str, float]:

@@ -2,11 +2,9 @@ import os
 
 import pytest
 
-from reelmill.operators import correlation, joins, ranking
-from reelmill.session import settings
 from tests.support import awkward
 from tests.support.build import write_tables
-from tests.support.session import local_session
+from tests.support.session import large_input_paths, local_session
 
 
 @pytest.fixture(scope="session")
@@ -48,12 +46,6 @@ def data_dir_of(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small inputs down the paths that large ones take: several slices, split keys, no broadcasts."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(ranking, "TIE_BLOCK_ROWS", 5)
-    monkeypatch.setattr(correlation, "WINDOW_CELLS", 0)
-    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+def as_if_large(spark):
+    with large_input_paths(spark):
         yield

@@ -1,7 +1,15 @@
-from reelmill.session import session_builder
+from contextlib import contextmanager
 
-# A small young generation keeps the JVM on memory that it has already touched.
-JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+import pytest
+
+from reelmill.operators import correlation, joins, ranking
+from reelmill.plans import people
+from reelmill.session import session_builder, settings
+
+# Many tiny jobs gain nothing from a large heap or from the optimising compiler.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn768m -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+)
 
 
 def local_session(fallback_workspace):
@@ -11,6 +19,7 @@ def local_session(fallback_workspace):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         }
     ).getOrCreate()
@@ -18,3 +27,16 @@ def local_session(fallback_workspace):
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(fallback_workspace))
     return session
+
+
+@contextmanager
+def large_input_paths(spark):
+    """Send small inputs down the paths that large ones take: several slices, split keys, no broadcasts."""
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, large):
+        patch.setattr(joins, "BROADCAST_ROWS", 0)
+        patch.setattr(joins, "HOT_KEY_ROWS", 5)
+        patch.setattr(ranking, "TIE_BLOCK_ROWS", 5)
+        patch.setattr(correlation, "WINDOW_CELLS", 0)
+        patch.setattr(people, "FEW_PEOPLE", 1)
+        yield

@@ -1,4 +1,10 @@
-"""Every report that SQL can state gives the same columns, types and rows as that SQL."""
+"""Every report that SQL can state gives the same columns, types and rows as that SQL.
+
+Each is compared on the sample tables, on empty ones, and on awkward rows spread over many tasks.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -34,6 +40,7 @@ from reelmill.plans import (
 )
 from reelmill.streaming import analytics, analytics_sql, ingest, ingest_sql, monitoring, monitoring_sql
 from tests.support.compare import assert_matches_sql
+from tests.support.session import large_input_paths
 
 RESTATED = {
     assemble.assemble_films: assemble_sql.ASSEMBLED_FILMS,
@@ -106,20 +113,21 @@ RESTATED = {
     monitoring.stream_crawl_stalls: monitoring_sql.CRAWL_STALLS,
 }
 
-each_query = pytest.mark.parametrize("query", RESTATED, ids=lambda query: query.__name__)
-
 
-@each_query
-def test_on_the_sample_tables(spark, query, sample_dir):
-    assert_matches_sql(query(spark, sample_dir), RESTATED[query], sample_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(spark, request):
+    """The selected queries' comparisons on one set of tables, under way a few at a time to save waiting."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    queries = [params["query"] for params in selected if params["comparisons"] == request.param]
 
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), RESTATED[query], data_dir)
 
-@each_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_rows_spread_over_many_tasks(spark, query, awkward_dir):
-    assert_matches_sql(query(spark, awkward_dir), RESTATED[query], awkward_dir)
+    with large_input_paths(spark) if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in queries}
 
 
-@each_query
-def test_on_empty_tables(spark, query, empty_dir):
-    assert_matches_sql(query(spark, empty_dir), RESTATED[query], empty_dir)
+@pytest.mark.parametrize("query", RESTATED, ids=lambda query: query.__name__)
+def test_the_result_equals_the_sql(comparisons, query):
+    comparisons[query].result()

@@ -36,6 +36,13 @@ def test_a_wrong_parameter_is_explained(empty_dir, setting, complaint):
         run(f"run top_countries --data {empty_dir} --set {setting}")
 
 
+def test_a_wrong_path_is_explained(empty_dir, tmp_path):
+    with pytest.raises(SystemExit, match="films.parquet does not exist"):
+        run(f"run top_countries --data {tmp_path}")
+    with pytest.raises(SystemExit, match="exists already"):
+        run(f"dump --table {empty_dir}/films.parquet --output {tmp_path}")
+
+
 def test_a_crawl_is_loaded_dumped_restored_and_moved_through_a_store(spark, data_dir_of, tmp_path, capsys):
     crawl = [response(1, "listing", listing_page(1, 2, 3), page=1)]
     crawl += [*whole_film(1), *whole_film(2, "Бета"), *whole_film(3)]

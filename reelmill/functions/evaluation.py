@@ -13,3 +13,17 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     It cannot do that with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def each(array: str) -> Column:
+    """``explode`` for an array column that was costly to compute.
+
+    Exploding a bare column makes the optimiser add a filter for null and empty arrays, and pushing
+    that filter down computes the array twice more. Exploding an expression adds no filter.
+    """
+    return F.explode(F.coalesce(array, F.array()))
+
+
+def each_with_index(array: str) -> Column:
+    """``posexplode`` for an array column that was costly to compute; see ``each``."""
+    return F.posexplode(F.coalesce(array, F.array()))

@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.evaluation import each
 from reelmill.operators.joins import HotKeys
 from reelmill.sources.workspace import pin, stage
 
@@ -26,7 +27,7 @@ def connected_components(groups: DataFrame) -> DataFrame:
     ``members`` is an array of non-null 64-bit ids. Each is linked only to the first of its group, which
     connects the same people as linking every pair would.
     """
-    labels = pin(_component_labels(groups.select(F.get("members", 0).alias("a"), F.explode("members").alias("b"))))
+    labels = pin(_component_labels(groups.select(F.get("members", 0).alias("a"), each("members").alias("b"))))
     components = pin(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
     labelled = HotKeys.among(components, "label", "size").join(labels, components, spread_by="node")
     return labelled.select(F.col("node").alias("member"), "component", "size")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import fields
+from reelmill.functions.evaluation import each
 from reelmill.operators.correlation import spearman
 from reelmill.operators.ranking import with_average_ranks, with_ordinal
 from reelmill.operators.regression import (
@@ -111,7 +112,7 @@ def rank_ellipse_outliers(spark: SparkSession, data_dir: str, deviations: float
 def rank_regression_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country with three rated films or more, the line of the site's global rank on the external one."""
     pairs = measure_pairs(read_films(spark, data_dir), "rating", fields.distinct_countries().alias("countries"))
-    entries = with_ordinal_ranks(pairs).withColumn("country", F.explode("countries"))
+    entries = with_ordinal_ranks(pairs).withColumn("country", each("countries"))
     return fit_line(entries, "x_ordinal", "y_ordinal", ["country"]).where(F.col("pairs") >= 3)
 
 
@@ -120,7 +121,7 @@ def rank_correlations_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     films = read_films(spark, data_dir)
     genres = fields.distinct_genres(keep_blank=True).alias("genres")
     pairs = [measure_pairs(films, analysis, F.lit(analysis).alias("analysis"), genres) for analysis in ANALYSES]
-    return spearman(reduce(DataFrame.union, pairs).withColumn("genre", F.explode("genres")), ["analysis", "genre"])
+    return spearman(reduce(DataFrame.union, pairs).withColumn("genre", each("genres")), ["analysis", "genre"])
 
 
 def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.evaluation import each_with_index
 from reelmill.functions.fields import LAST_COMPLETE_YEAR, decade_of, distinct_countries, release_year
 from reelmill.operators.ranking import top
 from reelmill.sources.results import Output, result_folder
@@ -156,7 +157,7 @@ def coproduction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     line_ups = read_films(spark, data_dir).groupBy(F.sort_array(distinct_countries()).alias("line_up")).count()
     from_here_on = F.slice("line_up", F.col("index") + 1, F.array_size("line_up"))
     shared = pin(
-        line_ups.select("line_up", "count", F.posexplode("line_up").alias("index", "country_a"))
+        line_ups.select("line_up", "count", each_with_index("line_up").alias("index", "country_a"))
         .select("country_a", F.explode(from_here_on).alias("country_b"), "count")
         .groupBy("country_a", "country_b")
         .agg(F.sum("count").alias("films"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import responses as R
-from reelmill.functions.evaluation import with_column_once
+from reelmill.functions.evaluation import each_with_index, with_column_once
 from reelmill.functions.json_text import with_json_array, with_json_object
 from reelmill.operators.dedupe import first_per_key
 from reelmill.sources import schemas
@@ -120,7 +120,7 @@ def film_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lists.select("response_id", "film_ref", "staff")
         .distinct()
-        .select("response_id", "film_ref", F.posexplode("staff").alias("index", "member"))
+        .select("response_id", "film_ref", each_with_index("staff").alias("index", "member"))
         .select("response_id", F.col("index") + 1, "film_ref", "member.*")
         .toDF("response_id", "number", "film_ref", *details)
     )
@@ -200,6 +200,6 @@ def _hrefs() -> Column:
 
 
 def _each_link(pages: DataFrame, *columns: str) -> DataFrame:
-    links = pages.select(*columns, F.posexplode("hrefs").alias("index", "href"))
+    links = pages.select(*columns, each_with_index("hrefs").alias("index", "href"))
     position = (F.col("index") + 1).alias("position")
     return links.select(*columns, position, "href", R.linked_film_id(F.col("href")).alias("film_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.evaluation import each
 from reelmill.functions.fields import LAST_COMPLETE_YEAR, distinct_countries, distinct_genres
 from reelmill.operators import forecasting
 from reelmill.plans.counts import count_by_genre_and_year, dated
@@ -71,7 +72,7 @@ def country_genre_forecast(
     history = (
         dated(read_films(spark, data_dir), LAST_COMPLETE_YEAR)
         .select("year", distinct_genres().alias("genres"), F.explode(distinct_countries()).alias("country"))
-        .withColumn("genre", F.explode("genres"))
+        .withColumn("genre", each("genres"))
         .groupBy(*COUNTRY_AND_GENRE, "year")
         .agg(F.count("*").alias("films"))
     )

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.functions.evaluation import each, each_with_index
 from reelmill.functions.fields import decade_of, distinct_countries, distinct_people, release_year, site_rating
 from reelmill.operators.dedupe import first_per_key
 from reelmill.operators.joins import HotKeys
@@ -39,7 +40,7 @@ def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_films(spark, data_dir)
         .select(release_year().alias("year"), site_rating().alias("rating"), F.sort_array(credit).alias("crew"))
-        .select("*", F.posexplode("crew").alias("place", "credit"))
+        .select("*", each_with_index("crew").alias("place", "credit"))
         .select("credit.*", "year", "rating", is_first_mention.alias("is_first"))
         .where(F.col("person_id").isNotNull())
         .groupBy("person_id", "key")
@@ -82,7 +83,7 @@ def director_actor_pairs(spark: SparkSession, data_dir: str, min_films: int = 2)
     )
     films = pin(first_per_key(documents, ["film_id"], ["_id"]))
     is_crowded = (F.array_size("directors") > FEW_PEOPLE) & (F.array_size("actors") > FEW_PEOPLE)
-    casts = films.where(~is_crowded).select(F.explode("directors").alias("director_id"), "actors", "rating")
+    casts = films.where(~is_crowded).select(each("directors").alias("director_id"), "actors", "rating")
     if films.where(is_crowded).count():
         casts = casts.unionByName(_crowded_casts(films, is_crowded, min_films))
     return (
@@ -106,8 +107,8 @@ def approx_people_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
             distinct_people().alias("people"),
             distinct_countries().alias("countries"),
         )
-        .withColumn("country", F.explode("countries"))
-        .select("country", "decade", F.posexplode("people").alias("place", "person_id"))
+        .withColumn("country", each("countries"))
+        .select("country", "decade", each_with_index("people").alias("place", "person_id"))
         .groupBy("country", "decade")
         .agg(
             F.count_if(F.col("place") == 0).alias("films"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import money
-from reelmill.functions.evaluation import with_column_once
+from reelmill.functions.evaluation import each, with_column_once
 from reelmill.functions.fields import distinct_countries, distinct_genres, distinct_people, film_label, release_year
 from reelmill.operators.correlation import quantile_codes, spearman
 from reelmill.operators.ranking import top, top_per_group, with_ordinal
@@ -140,7 +140,7 @@ def profit_by_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _read_profits(spark, data_dir, year=release_year(), genres=distinct_genres(keep_blank=True))
         .where(F.col("year").isNotNull())
-        .withColumn("genre", F.explode("genres"))
+        .withColumn("genre", each("genres"))
         .groupBy("genre", "year")
         .agg(
             F.count("*").alias("films"),
@@ -153,7 +153,7 @@ def profit_by_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_profit_by_country(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each country's most profitable films. A co-production competes in full in each of its countries."""
     profits = _read_profits(spark, data_dir, name=F.col("data.nameRu"), countries=distinct_countries())
-    entries = profits.withColumn("country", F.explode("countries"))
+    entries = profits.withColumn("country", each("countries"))
     leaders = top_per_group(entries, ["country"], most_profitable_first(), count)
     return leaders.select("country", "rank", "doc_id", "name", "profit")
 
@@ -162,7 +162,7 @@ def director_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every director's total profit, number of losses and most profitable film."""
     return (
         _read_profits(spark, data_dir, directors=distinct_people("DIRECTOR"))
-        .withColumn("person_id", F.explode("directors"))
+        .withColumn("person_id", each("directors"))
         .groupBy("person_id")
         .agg(
             F.count("*").alias("films"),

@@ -119,11 +119,10 @@ def _traits(films: DataFrame, *columns: Column) -> DataFrame:
     values |= {"genre": fields.distinct_genres(), "country": fields.distinct_countries(), "decade": F.array(decade)}
     by_kind = F.array(*[values[kind] for kind in TRAIT_KINDS])
     return (
-        films.select(F.col("_id").alias("doc_id"), *columns, by_kind.alias("by_kind"))
-        .select("*", F.posexplode("by_kind").alias("kind", "values"))
+        films.select(F.col("_id").alias("doc_id"), *columns, F.posexplode(by_kind).alias("kind", "values"))
         .withColumn("value", F.explode("values"))
         .withColumn("trait", F.xxhash64("kind", "value"))
-        .drop("by_kind", "values", "value")
+        .drop("values", "value")
     )
 
 

@@ -86,5 +86,15 @@ def test_a_top_list_is_cut_before_its_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(profit.top_profit_by_country))
 
 
-def test_a_filtered_record_is_decoded_once(plan):
-    assert plan(quality.snapshot_collection_diff).count("from_json(StructField(box") == 1
+@pytest.mark.parametrize(
+    ("query", "costly_step"),
+    [
+        (quality.snapshot_collection_diff, "from_json(StructField(box"),
+        (crawl.listing_film_links, "regexp_extract_all("),
+        (crawl.crawl_fetch_plan, "regexp_extract_all("),
+        (people.person_careers, "sort_array("),
+        (profit.director_profit, "zip_with("),
+    ],
+)
+def test_a_costly_step_is_not_copied_into_filters(plan, query, costly_step):
+    assert plan(query).count(costly_step) == 1

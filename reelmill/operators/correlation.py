@@ -51,7 +51,7 @@ def quantile_codes(rows: DataFrame, columns: Sequence[str], bins: int = 200) ->
     quantiles = rows.approxQuantile(list(columns), [step / bins for step in range(bins + 1)], 0.1 / bins)
     splits = []
     for values in quantiles:
-        edges = {edge + 0.0 for value in values or [0.0] for edge in (value, math.nextafter(value, math.inf))}
+        edges = {edge for value in values or [0.0] for edge in (value, math.nextafter(value, math.inf))}
         splits.append(sorted({-math.inf, *edges, math.inf}))
     codes = [f"_{name}_code" for name in columns]
     coded = Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=codes).transform(rows)

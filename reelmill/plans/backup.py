@@ -16,7 +16,7 @@ from reelmill.sources.tables import read_films, read_snapshot_lines
 
 
 class FaultySnapshotError(ValueError):
-    """A strict restore met a file that is not sound, and left the table as it was."""
+    """A strict restore met a file that is not sound, or none at all, and left the table as it was."""
 
 
 def new_documents(lines: DataFrame, winners: DataFrame, stored: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def restore(
 
     The table is not touched until every file has been checked and the reports ``snapshot_verdicts``
     and ``refused_lines`` are written. A faulty file gives its records before the fault, unless the
-    restore is ``strict``: then any fault stops it.
+    restore is ``strict``: then any fault stops it, and so does an input without a single line.
     """
     verdicts, _, documents = side_by_side(
         table.spark,
@@ -41,8 +41,10 @@ def restore(
         lambda: reports.write("refused_lines", index.refused()),
         lambda: new_documents(index.lines, index.winners(), table.kept_documents(clear)),
     )
-    if strict and (faulty := verdicts.where(F.col("verdict") != "ok").count()):
-        raise FaultySnapshotError(f"{faulty} faulty snapshot files; see {reports.location('snapshot_verdicts')}")
+    if strict:
+        files, faulty = verdicts.agg(F.count("*"), F.count_if(F.col("verdict") != "ok")).first()
+        if faulty or not files:
+            raise FaultySnapshotError(f"{faulty} faulty of {files} snapshot files read; see {reports.path}")
     table.write(documents, clear=clear)
 
 

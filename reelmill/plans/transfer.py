@@ -17,12 +17,12 @@ from reelmill.sources.workspace import pin, stage
 _TEXT_KEY = schemas.struct_of(_id=schemas.TEXT)
 
 
-def push_films(films: DataFrame, store: DocumentStore, *, clear: bool = False) -> None:
+def push_films(films: DataFrame, store: DocumentStore) -> None:
     """Load into the store the documents whose ``_id`` it lacks, so that a second run adds nothing."""
     # Writing no rows creates a collection that does not exist yet.
-    store.write(films.limit(0), clear=clear)
+    store.append(films.limit(0))
     present = pin(store.read(films.sparkSession, _TEXT_KEY).select(F.col("_id").try_cast("bigint").alias("_id")))
-    store.write(films.join(present, "_id", "left_anti"))
+    store.append(films.join(present, "_id", "left_anti"))
 
 
 def pull_films(spark: SparkSession, store: DocumentStore) -> DataFrame:

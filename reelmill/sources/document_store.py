@@ -49,5 +49,5 @@ class DocumentStore:
         inferred = spark.read.format(self.format).options(**self.options).load()
         return self.read(spark, override_types(inferred.schema, overrides)) if overrides else inferred
 
-    def write(self, documents: DataFrame, *, clear: bool = False) -> None:
-        documents.write.format(self.format).options(**self.options).mode("overwrite" if clear else "append").save()
+    def append(self, documents: DataFrame) -> None:
+        documents.write.format(self.format).options(**self.options).mode("append").save()

@@ -72,7 +72,7 @@ def write_snapshot_files(
     else:
         lines = _framed(rows.repartitionByRange(files, *order) if files else rows, record, order)
     writer = lines.write.mode("overwrite" if overwrite else "errorifexists")
-    writer.option("maxRecordsPerFile", 0).partitionBy("shard").text(path, lineSep="\n")
+    writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").partitionBy("shard").text(path, lineSep="\n")
 
 
 def read_written_records(spark: SparkSession, path: str) -> DataFrame:

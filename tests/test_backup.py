@@ -87,6 +87,14 @@ def test_a_strict_restore_reports_the_faults_and_leaves_the_table_alone(spark, t
     assert tuples_of(spark.read.parquet(reports.location("refused_lines"))) == [("cut", 4, cut[3], "malformed")]
 
 
+def test_a_strict_restore_does_not_clear_the_table_for_an_empty_input(spark, table, reports, tmp_path):
+    (tmp_path / "films.json").touch()
+    index = SnapshotIndex.build(read_snapshot_files(spark, str(tmp_path / "films.json")))
+    with pytest.raises(backup.FaultySnapshotError, match="of 0 snapshot files"):
+        backup.restore(index, table, reports, clear=True, strict=True)
+    assert len(contents(table)) == 2
+
+
 @pytest.mark.parametrize("job", [backup.restore_films, backup.rebuild_from_snapshots, backup.merge_snapshots])
 def test_a_job_run_again_on_its_own_output_gives_the_same_result(spark, awkward_dir, tmp_path, job):
     first = tuples_of(job(spark, awkward_dir, tmp_path))

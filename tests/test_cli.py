@@ -5,7 +5,7 @@ import pytest
 from reelmill.catalog import QUERIES
 from reelmill.cli import main
 from reelmill.session import settings
-from tests.support.build import film, listing_page, response, whole_film
+from tests.support.build import film, framed, listing_page, record, response, whole_film
 from tests.support.compare import tuples_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -63,6 +63,13 @@ def test_a_strict_restore_of_a_faulty_file_exits_with_the_reason(tmp_path):
         run(f"restore --input {tmp_path}/films.json --table {tmp_path}/films --reports {tmp_path}/reports --strict")
 
 
+def test_snapshot_files_are_followed_into_the_table(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "films.json").write_text("\n".join(framed(record(7))))
+    run(f"follow-snapshots --input {tmp_path}/landing --table {tmp_path}/films --home {tmp_path}/home")
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/films").select("data.filmId")) == [(7,)]
+
+
 def test_a_live_job_follows_its_landing_folder(spark, data_dir_of, tmp_path):
     data_dir = data_dir_of(films=[film(1, year="1999", countries=["А"])])
     run(f"follow country-year-counts --data {data_dir} --home {tmp_path}")

@@ -12,6 +12,7 @@ from reelmill.functions.evaluation import with_column_once
 from reelmill.functions.json_text import KEEP_NULLS, edited_object, with_json_array, with_json_object
 from reelmill.operators.joins import fits_broadcast
 from reelmill.plans.crawl import listing_links
+from reelmill.session import side_by_side
 from reelmill.sources import schemas
 from reelmill.sources.film_table import FilmTable, new_arrivals
 from reelmill.sources.results import Output, ResultFolder, result_folder
@@ -121,8 +122,12 @@ def load_crawl(
     films = pin(candidates.join(first_answers(requests, readable_reviews_only=True), "film_id", "left"))
 
     reason = F.concat_ws(",", *[F.when(F.col(part).isNull(), f"no_usable_{part}") for part in PARTS])
-    reports.write("unassembled_films", films.where(~has_all_parts()).select("film_id", reason.alias("reason")))
-    table.write(with_documents(films), clear=clear)
+    unassembled = films.where(~has_all_parts()).select("film_id", reason.alias("reason"))
+    side_by_side(
+        table.spark,
+        lambda: reports.write("unassembled_films", unassembled),
+        lambda: table.write(with_documents(films), clear=clear),
+    )
 
 
 def assemble_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:

@@ -9,7 +9,7 @@ from reelmill.functions.evaluation import each
 from reelmill.functions.fields import LAST_COMPLETE_YEAR, distinct_countries, distinct_genres
 from reelmill.operators import forecasting
 from reelmill.plans.counts import count_by_genre_and_year, dated
-from reelmill.sources.results import Output, result_folder
+from reelmill.sources.results import Output, ResultFolder, result_folder
 from reelmill.sources.tables import read_films
 from reelmill.sources.workspace import pin
 
@@ -27,9 +27,7 @@ def genre_forecast(spark: SparkSession, data_dir: str, output: Output = None) ->
     results = result_folder(spark, output)
     history = count_by_genre_and_year(read_films(spark, data_dir)).orderBy("genre", "year")
     series = forecasting.yearly_series(results.write("genre_history", history), GENRE, "films")
-    models = pin(forecasting.search_models(series, GENRE))
-    results.write("genre_models", forecasting.describe_models(models, GENRE))
-    return results.write("genre_forecast", forecasting.forecast_steps(models, GENRE))
+    return _write_forecast(forecasting.search_models(series, GENRE), GENRE, results)
 
 
 def genre_forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,15 @@ def country_genre_forecast(
         .agg(F.count("*").alias("films"))
     )
     series = forecasting.yearly_series(history, COUNTRY_AND_GENRE, "films").where(F.col("points") >= min_points)
-    models = pin(forecasting.search_models(series, COUNTRY_AND_GENRE, max_order=max_order))
-    results = result_folder(spark, output)
-    results.write("country_genre_models", forecasting.describe_models(models, COUNTRY_AND_GENRE))
-    return results.write("country_genre_forecast", forecasting.forecast_steps(models, COUNTRY_AND_GENRE))
+    models = forecasting.search_models(series, COUNTRY_AND_GENRE, max_order=max_order)
+    return _write_forecast(models, COUNTRY_AND_GENRE, result_folder(spark, output))
+
+
+def _write_forecast(models: DataFrame, keys: list[str], results: ResultFolder) -> DataFrame:
+    """Write the tables ``<keys>_forecast`` and ``<keys>_models``, and return the first."""
+    models, prefix = pin(models), "_".join(keys)
+    tables = {
+        f"{prefix}_forecast": forecasting.forecast_steps(models, keys),
+        f"{prefix}_models": forecasting.describe_models(models, keys),
+    }
+    return results.write_all(tables)[f"{prefix}_forecast"]

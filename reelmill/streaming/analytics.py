@@ -22,15 +22,12 @@ from reelmill.streaming.job import StreamJob, backfill
 CORRELATION = struct_of(pairs=LONG, mean_x=DOUBLE, mean_y=DOUBLE, pearson=DOUBLE, rho=DOUBLE)
 LEADERS = struct_of(year=INT, rank=INT, doc_id=LONG, profit=MONEY)
 
-# Counts are combined on the map side, and the state is some thousands of counters at any scale.
-COUNTER_PARTITIONS = 8
-
 
 def country_year_counts_job(films: DataFrame, home: ResultFolder) -> StreamJob:
     """Films per year and country. The state is one counter for each, however many documents pass."""
     counts = count_by_year_and_country(films)
     table = VersionedTable(films.sparkSession, home.location("country_year_counts"), counts.schema)
-    return StreamJob(counts, table.commit, table.latest, home, "complete", COUNTER_PARTITIONS)
+    return StreamJob(counts, table.commit, table.latest, home, "complete", _counter_partitions(films.sparkSession))
 
 
 def rating_correlation_job(films: DataFrame, home: ResultFolder) -> StreamJob:
@@ -48,7 +45,7 @@ def rating_correlation_job(films: DataFrame, home: ResultFolder) -> StreamJob:
         of_values = pearson_of_cells(stored).select(F.struct("*")).scalar()
         table.commit(spearman_of_cells(stored).withColumn("values", of_values).select("*", "values.*"), batch_id)
 
-    return StreamJob(cells, commit, table.latest, home, "complete", COUNTER_PARTITIONS)
+    return StreamJob(cells, commit, table.latest, home, "complete", _counter_partitions(films.sparkSession))
 
 
 def profit_leaders_job(films: DataFrame, rates: DataFrame, home: ResultFolder, count: int = 5) -> StreamJob:
@@ -80,3 +77,8 @@ def stream_profit_leaders(spark: SparkSession, data_dir: str, output: Output = N
     home = result_folder(spark, output)
     films = backfill(spark, data_dir, "films", home, ["_id", "data", "budget"])
     return profit_leaders_job(films, read_rates(spark, data_dir), home).catch_up()
+
+
+def _counter_partitions(spark: SparkSession) -> int:
+    """The state is some thousands of counters at any scale; only the partial counts that feed it grow."""
+    return max(4, spark.sparkContext.defaultParallelism // 16)

@@ -12,7 +12,7 @@ JVM_OPTIONS = (
 )
 
 
-def local_session(fallback_workspace):
+def local_session(fallback_workspace, extra_settings=None):
     builder = session_builder("reelmill-tests").master("local[*]")
     session = builder.config(
         map={
@@ -21,6 +21,7 @@ def local_session(fallback_workspace):
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
+            **(extra_settings or {}),
         }
     ).getOrCreate()
     session.sparkContext.setLogLevel("OFF")

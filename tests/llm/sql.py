@@ -1,0 +1,10 @@
+import duckdb
+
+from tests.support.compare import assert_same_rows, rows_of
+
+
+def assert_matches_sql(rows, sql, data_dir):
+    """``rows`` equal the result of DuckDB SQL over the documents in ``data_dir``."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{data_dir}/documents.parquet')")
+        assert_same_rows(rows_of(rows), connection.sql(sql).to_arrow_table().to_pylist())

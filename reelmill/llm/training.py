@@ -49,18 +49,20 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def fit_ridge_logistic(features: np.ndarray, labels: np.ndarray, l2: float) -> tuple[np.ndarray, float]:
-    """Weights and intercept for dense features, by Newton steps that are halved until the loss falls."""
+def fit_ridge_logistic(
+    features: np.ndarray, labels: np.ndarray, l2: float, offset: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, float]:
+    """Weights and intercept to add to the logits ``offset``, by Newton steps that are halved until the loss falls."""
     design = np.column_stack([features, np.ones(len(features))])
     penalty = np.append(np.full(features.shape[1], l2), 0.01)
 
     def loss(at: np.ndarray) -> float:
-        logits = design @ at
+        logits = offset + design @ at
         return (np.logaddexp(0, logits) - labels * logits).sum() + penalty @ at**2 / 2
 
     weights, gain = np.zeros(len(penalty)), np.inf
     while gain > _TOLERANCE:
-        chances = sigmoid(design @ weights)
+        chances = sigmoid(offset + design @ weights)
         scaled = design * np.sqrt(chances * (1 - chances))[:, None]
         step = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), design.T @ (chances - labels) + penalty * weights)
         while (gain := loss(weights) - loss(weights - step)) < 0:

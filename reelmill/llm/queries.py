@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm.corpus import read_documents, read_labels
+from reelmill.llm.boilerplate_lines import drop_boilerplate_lines
+from reelmill.llm.corpus import read_documents, read_labels, read_pages, whole_text
 from reelmill.llm.exact_dedup import exact_duplicates
+from reelmill.llm.main_text import extract_main_text, train_block_labeller
 from reelmill.llm.mixing import plan_mix
 from reelmill.llm.packing import PackingRules, pack_documents
+from reelmill.llm.page_blocks import visible_lines
+from reelmill.llm.personal_data import KINDS, find_personal_data
+from reelmill.llm.quality import QualityModel, document_views
 from reelmill.llm.simhash import near_duplicates
 from reelmill.llm.tokenizing import ID_TYPE
 from reelmill.llm.toxicity import ToxicityModel, score_toxicity
@@ -31,17 +36,38 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.drop("text_hash").orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the rules find, and all spans, learnt ones too."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    by_rule = F.filter("spans", lambda span: span.by_rule)
+    found = find_personal_data(read_documents(spark, data_dir)).documents
+    digest = F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count_of, KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with the CRC-32 of its token ids."""
-    sequences = pack_documents(read_documents(spark, data_dir), rules=PACKING_RULES)
-    return piece_checksums(sequences)
+    return piece_checksums(pack_documents(read_documents(spark, data_dir), rules=PACKING_RULES))
 
 
 def piece_checksums(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed ``sequences``, with a checksum of the ids that lie at its place."""
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
-    return pieces.select("doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32(ids).alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's visible lines, less those that its host repeats on more than one page in fifty."""
+    pages = read_pages(spark, data_dir).select("page_id", "url", visible_lines(whole_text("html")).alias("text"))
+    return drop_boilerplate_lines(pages, ratio=0.02, min_pages=3)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +82,19 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments or markup."""
+    pages = read_pages(spark, data_dir)
+    return extract_main_text(pages, train_block_labeller(pages))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by either view and by both, and whether its label was held out."""
+    views = document_views(read_documents(spark, data_dir))
+    model = QualityModel.co_train(views, training_labels(spark, data_dir))
+    return model.score(views).withColumn("held_out", is_held_out())
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that it reaches in steps of at most two bits."""
     groups = near_duplicates(read_documents(spark, data_dir), shingle_words=3, max_distance=2)

@@ -7,7 +7,6 @@ megabytes. Both follow from the data alone, so the sequences do not depend on th
 
 from __future__ import annotations
 
-import os
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -134,8 +133,7 @@ def _shard_of(positions: DataFrame) -> Column:
 
 
 def _pack_shards(batches: Iterator[pa.RecordBatch], shared: Broadcast, rules: PackingRules) -> Iterator[pa.RecordBatch]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    # A worker keeps a broadcast value from task to task, and with it the words that it has tokenised.
+    # A worker keeps a broadcast value from task to task, so it loads the vocabulary once.
     if "encoder" not in shared.value:
         shared.value["encoder"] = WordwiseEncoder(shared.value["vocabulary"])
     next_id = 0

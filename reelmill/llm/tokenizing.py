@@ -1,7 +1,11 @@
-"""Tokenise many texts with a byte-level BPE vocabulary, asking the tokenizer about each different word once.
+"""Tokenise many texts with a byte-level BPE vocabulary, encoding each different word once.
 
 Such a tokenizer never merges a visible character with white space that follows it. Texts can therefore be
 cut there, and the ids of the parts, end to end, are exactly the ids of the whole.
+
+The ids are those of the ``tokenizers`` library. For words in Latin, Greek and Cyrillic, ``tiktoken`` applies
+the same merges several times faster. Added tokens, and scripts on which the two libraries' Unicode tables
+might differ, are left to ``tokenizers``.
 """
 
 from __future__ import annotations
@@ -9,23 +13,20 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from reelmill.llm.batches import bounded_spans
-
 ID_TYPE = np.dtype("<u4")
 
-# How many words a worker remembers, each of at most this many characters: about 150 MB.
-KNOWN_WORDS = 1_000_000
-KNOWN_WORD_LENGTH = 32
-
-_CHARACTERS_PER_CALL = 1 << 16
+# How a byte-level tokenizer splits a text before merging, and the bytes that its vocabulary writes as they are.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class Tokens(NamedTuple):
@@ -45,6 +46,9 @@ def read_vocabulary(path: str | None = None) -> str:
     spans_words = any(token["rstrip"] or len(token["content"].split()) != 1 for token in parts["added_tokens"])
     if not splits_words or spans_words or splitter["add_prefix_space"] or parts["normalizer"]:
         raise ValueError("only byte-level tokenizers that split at words and add or normalise nothing are supported")
+    merged_ids = [parts["model"]["vocab"]["".join(pair).replace(" ", "")] for pair in parts["model"]["merges"]]
+    if merged_ids != sorted(set(merged_ids)):
+        raise ValueError("only vocabularies that number their tokens in the order of merging are supported")
     return definition
 
 
@@ -53,7 +57,12 @@ class WordwiseEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.added_tokens = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        # The other bytes are written as the characters from U+0100 on.
+        to_byte = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE)), 0x100))
+        ordinary = (item for item in self.tokenizer.get_vocab().items() if item[0] not in self.added_tokens)
+        ranks = {token.translate(to_byte).encode("latin-1"): rank for token, rank in ordinary}
+        self.merger = Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: Sequence[bytes]) -> Tokens:
         """Tokenise UTF-8 texts. A sentence ends before a line break, and at ``.``, ``!`` or ``?`` before a space."""
@@ -70,20 +79,17 @@ class WordwiseEncoder:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
         words = words.dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        _, offsets, ids = encoded.take(words.indices).buffers()
-        ids_before = np.frombuffer(offsets, np.int64, len(cuts)) // ID_TYPE.itemsize
+        encoded = self._ids_of(words.dictionary).take(words.indices)
+        ids, ids_before = encoded.values.to_numpy().astype(ID_TYPE), encoded.offsets.to_numpy().astype(np.int64)
         ends_sentence = starts_line[cuts] | np.isin(last[cuts], list(b".!?"))
-        ids = np.frombuffer(ids, ID_TYPE, ids_before[-1])
         return Tokens(ids, ids_before[np.searchsorted(cuts, text_ends)], ids_before[ends_sentence])
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        new = [word for word, ids in zip(words, found) if ids is None]
-        fresh = {}
-        for start, end in bounded_spans(np.fromiter(map(len, new), np.int64), _CHARACTERS_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(new[start:end], add_special_tokens=False)
-            fresh.update(zip(new[start:end], [np.array(each.ids, ID_TYPE).tobytes() for each in encodings]))
-        short = (item for item in fresh.items() if len(item[0]) <= KNOWN_WORD_LENGTH)
-        self.known.update(islice(short, KNOWN_WORDS - len(self.known)))
-        return [fresh[word] if ids is None else ids for word, ids in zip(words, found)]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.invert(pc.match_substring_regex(words, r"[^\x00-\x{052F}]"))
+        for token in self.added_tokens:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, token))
+        encoded = (
+            self.merger.encode_ordinary(word) if plain else self.tokenizer.encode(word, add_special_tokens=False).ids
+            for word, plain in zip(words.to_numpy(False), is_plain.to_numpy(False))
+        )
+        return pa.array(encoded, pa.list_(pa.uint32()), size=len(words))

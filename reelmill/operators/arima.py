@@ -37,7 +37,10 @@ KPSS_FIVE_PERCENT = 0.463
 MAX_INVERSE_ROOT = 0.99
 # A first forecast further than this many of the series' largest changes from its last value is not believed.
 MAX_FIRST_JUMP = 3
-MAX_ITERATIONS = 20
+# A fit has converged when a step lowers the squared error by no more than this share.
+TOLERANCE = 1e-4
+# A guard against endless loops. A fit that reaches it is reported as not converged, and never used.
+SAFETY_STOP = 10_000
 
 
 def arima_fit(values: Column, p: Column, q: Column, horizon: int) -> Column:
@@ -68,9 +71,14 @@ def _fit(values: np.ndarray, p: int, q: int, horizon: int) -> dict:
     changes = np.diff(values, d)
     # Twice differenced, a constant would be a parabola.
     constant = changes.mean() if d < 2 else 0.0
-    ar, ma, residuals = _least_squares(changes - constant, p, q)
-
     size, parameters = len(changes), p + q + (d < 2)
+    if size <= parameters + 2:
+        # The corrected criterion is not defined.
+        return {"status": "too_short", "d": d}
+    if (fitted := _least_squares(changes - constant, p, q)) is None:
+        return {"status": "not_converged", "d": d}
+
+    ar, ma, residuals = fitted
     squares = max(residuals @ residuals, 1e-12)
     variance = squares / (size - parameters)
     aicc = size * (np.log(2 * np.pi * squares / size) + 1) + 2 * (parameters + 1) * size / (size - parameters - 2)
@@ -110,11 +118,11 @@ def _is_level(series: np.ndarray) -> bool:
     return np.sum(centred.cumsum() ** 2) <= KPSS_FIVE_PERCENT * size**2 * long_run_variance
 
 
-def _least_squares(series: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """AR and MA coefficients and the residuals, by Levenberg-Marquardt steps from white noise."""
+def _least_squares(series: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """AR and MA coefficients and the residuals, by Levenberg-Marquardt steps from white noise until they settle."""
     coefficients, residuals, undo_ma = np.zeros(p + q), series, np.ones(1)
     damping = 1e-3
-    for _ in range(MAX_ITERATIONS if p + q else 0):
+    for _ in range(SAFETY_STOP):
         squares = residuals @ residuals
         slopes = np.hstack([_lags(_filtered(undo_ma, series), p), _lags(_filtered(undo_ma, residuals), q)])
         curvature = slopes.T @ slopes + damping * (squares + 1e-12) * np.eye(p + q)
@@ -128,9 +136,9 @@ def _least_squares(series: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.n
             damping *= 10
             continue
         coefficients, residuals, undo_ma, damping = trial, trial_residuals, trial_undo, damping / 3
-        if gain <= 1e-4 * squares:
-            break
-    return coefficients[:p], coefficients[p:], residuals
+        if gain <= TOLERANCE * squares:
+            return coefficients[:p], coefficients[p:], residuals
+    return None
 
 
 def _lags(series: np.ndarray, count: int) -> np.ndarray:

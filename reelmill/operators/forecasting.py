@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.arima import MIN_POINTS, arima_fit
+from reelmill.operators.arima import arima_fit
 
 HORIZON = 10
 MAX_ORDER = 5
-POINTS_PER_COEFFICIENT = 5
 # Half the width of a 95% interval, in standard errors.
 Z_95 = 1.959964
 
@@ -61,18 +60,16 @@ def drift_model(horizon: int = HORIZON) -> Column:
 def candidate_models(
     series: DataFrame, keys: Sequence[str], horizon: int = HORIZON, max_order: int = MAX_ORDER
 ) -> DataFrame:
-    """One fitted ``model`` per series and order ``(p, q)`` that the series is long enough for.
+    """One ``model`` per series and order ``(p, q)``; its status says whether it could be fitted.
 
     The grid is made of rows, so the search spreads over the cluster even with few series. The rows are
     small and slow, which is why their partition count is not left to their size.
     """
     orders = F.explode(F.sequence(F.lit(0), F.lit(max_order)))
-    points, p, q = F.col("points"), F.col("p"), F.col("q")
-    affordable = F.when(points >= MIN_POINTS, points / POINTS_PER_COEFFICIENT).otherwise(0)
+    p, q = F.col("p"), F.col("q")
     return (
         series.withColumn("p", orders)
         .withColumn("q", orders)
-        .where(p + q <= affordable)
         .repartition(series.sparkSession.sparkContext.defaultParallelism, *keys, "p", "q")
         .withColumn("fit", arima_fit(F.col("counts"), p, q, horizon))
         .select(*keys, *_SUMMARY, F.col("fit").withField("p", p).withField("q", q).alias("model"))

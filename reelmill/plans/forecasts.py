@@ -61,12 +61,9 @@ def genre_forecast_backtest(spark: SparkSession, data_dir: str, min_points: int
 
 
 def country_genre_forecast(
-    spark: SparkSession, data_dir: str, output: Output = None, min_points: int = 10, max_order: int = 2
+    spark: SparkSession, data_dir: str, output: Output = None, min_points: int = 10
 ) -> DataFrame:
-    """Forecast every country's output in every genre; also writes each series' model.
-
-    Most of these series are a few films a year, too noisy for the high orders that whole genres get.
-    """
+    """Forecast every country's output in every genre; also writes each series' model."""
     history = (
         dated(read_films(spark, data_dir), LAST_COMPLETE_YEAR)
         .select("year", distinct_genres().alias("genres"), F.explode(distinct_countries()).alias("country"))
@@ -75,7 +72,7 @@ def country_genre_forecast(
         .agg(F.count("*").alias("films"))
     )
     series = forecasting.yearly_series(history, COUNTRY_AND_GENRE, "films").where(F.col("points") >= min_points)
-    models = forecasting.search_models(series, COUNTRY_AND_GENRE, max_order=max_order)
+    models = forecasting.search_models(series, COUNTRY_AND_GENRE)
     return _write_forecast(models, COUNTRY_AND_GENRE, result_folder(spark, output))
 
 

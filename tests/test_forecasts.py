@@ -156,3 +156,21 @@ def test_held_out_years_do_not_reach_the_backtest(spark, sample_dir, data_dir_of
     runs = [sample_dir, data_dir_of(films=stored_rows(sample_dir, "films") + boom)]
     plain, with_boom = (tuples_of(forecasts.genre_forecast_backtest(spark, run).drop("actual")) for run in runs)
     assert plain == with_boom
+
+
+def test_every_genre_is_searched_over_the_whole_grid(spark, sample_dir):
+    candidates = forecasts.genre_model_orders(spark, sample_dir).where("status != 'drift'").toPandas()
+    assert set(candidates.groupby("genre").size()) == {36}
+    assert "not_converged" not in set(candidates.status)
+
+
+def test_an_order_is_fitted_whenever_its_score_is_defined():
+    values = np.random.default_rng(0).normal(size=10)
+    assert "aicc" in arima.fit_candidate(values, 3, 3, horizon=1)
+    assert arima.fit_candidate(values, 4, 3, horizon=1)["status"] == "too_short"
+
+
+def test_a_fit_that_is_stopped_early_is_not_usable(monkeypatch):
+    monkeypatch.setattr(arima, "SAFETY_STOP", 1)
+    values = np.sin(np.arange(60)) + np.random.default_rng(0).normal(size=60) / 4
+    assert arima.fit_candidate(values, 2, 2, horizon=1)["status"] == "not_converged"

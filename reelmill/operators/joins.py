@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A table of a few short columns is broadcast up to this many rows, some tens of megabytes.
+# A table of a few numbers per row is broadcast up to this many rows, some tens of megabytes.
+# Every ``ROW_BYTES`` of text count as another row.
 BROADCAST_ROWS = 2_500_000
+ROW_BYTES = 24
 
 # A key with more rows than this is split, into enough parts to occupy a large cluster.
 HOT_KEY_ROWS = 50_000
@@ -24,11 +26,15 @@ def fits_broadcast(row_count: int) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Mark a narrow table for broadcast if it is short enough; otherwise its joins shuffle.
+    """Mark a narrow table for broadcast if it is small enough; otherwise its joins shuffle.
 
-    ``at_most`` is a known bound on the number of rows. Without one they are counted, so pin them first.
+    ``at_most`` is a known bound on the rows of a table of numbers. Without one the rows and the bytes of
+    their texts are counted, so pin them first.
     """
-    return F.broadcast(rows) if fits_broadcast(rows.count() if at_most is None else at_most) else rows
+    if at_most is None:
+        text_bytes = [F.zeroifnull(F.sum(F.octet_length(name))) for name, kind in rows.dtypes if kind == "string"]
+        at_most = rows.select(F.count("*") + sum(text_bytes, F.lit(0)) / ROW_BYTES).first()[0]
+    return F.broadcast(rows) if fits_broadcast(at_most) else rows
 
 
 @dataclass(frozen=True)

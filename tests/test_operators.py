@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import functions as F
 
-from reelmill.operators import regression
+from reelmill.operators import joins, regression
 from reelmill.operators.correlation import count_cells, quantile_codes, spearman
 from reelmill.operators.joins import HotKeys
 from reelmill.operators.ranking import SLICE, sorted_slices, with_average_ranks, with_ordinal
@@ -118,3 +118,10 @@ def test_a_split_join_balances_its_tasks(spark):
     counts = many.groupBy("key").count()
     joined = HotKeys.among(counts, "key", "count").join(many, counts, "id")
     assert joined.groupBy(F.spark_partition_id()).agg(F.count("id").alias("n")).agg(F.max("n")).first()[0] < 600
+
+
+def test_long_texts_count_against_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    short, long = (from_columns(spark, key=[1, 2], name=["x" * length] * 2) for length in (5, 500))
+    assert joins.broadcast_if_small(short) is not short
+    assert joins.broadcast_if_small(long) is long

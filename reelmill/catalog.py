@@ -57,7 +57,9 @@ _ALL = (
     counts.films_by_genre_year,
     counts.dimension_values,
     crawl.classify_responses,
+    crawl.crawl_site_errors,
     crawl.listing_film_links,
+    crawl.listed_film_titles,
     crawl.listing_page_totals,
     crawl.listing_run_window,
     crawl.review_counts,

@@ -1,72 +1,177 @@
-"""Pick known elements out of ordinary, non-XML web pages with JVM regular expressions.
+"""Pick known elements out of ordinary, non-XML web pages, in the JVM.
 
-Tag and attribute names match in any case; attributes may come in any order, with either quote style
-or none, and with line breaks between them. A class matches only as the attribute's whole value. All
+A page is read once, token by token from its start, so what stands inside a comment, a script, a style sheet
+or an attribute value is never taken for markup. Tag and attribute names match in any case; attributes may
+come in any order, with either quote style or none. A class matches only as the attribute's whole value. All
 repetition is possessive, so long pages neither backtrack nor exhaust the stack.
 """
 
 from __future__ import annotations
 
+import json
+from html import unescape
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.evaluation import let
+
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+>"
-_ANY_TAG = rf"</?[A-Za-z][^\s/>]*+{_TAG_END}"
 _CAPTURED_VALUE = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?+"""
-_NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
 
-# Lists inside a list item are followed this many levels down.
-_LIST_NESTING = 8
+# The tokens of a page: text, and markup. A script or a style sheet is one token, with its content.
+_TEXT = r"[^<]++|<(?![!?]|/?[A-Za-z])"
+_RAW = "|".join(rf"<(?i:{tag}){_NAME_END}(?s:.*?)(?:</(?i:{tag})\s*+>|\z)" for tag in ("script", "style"))
+_MARKUP = rf"(?><!--(?s:.*?)(?:-->|\z)|{_RAW}|</?[A-Za-z][^\s/>]*+{_TAG_END}|<[!?][^>]*+>)"
+
+# Elements without content, and those that keep an ``li`` inside a list item from ending that item.
+_VOID = "area base br col embed hr img input link meta param script source style track wbr".split()
+_CONTAINERS = "article aside blockquote div dl form menu nav ol section table ul".split()
+
+# The named character references of HTML 4, and the numbers that browsers read as Windows-1252.
+_CHARACTERS = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"}
+_CHARACTERS |= {f"#{code}": unescape(f"&#{code};") for code in range(0x80, 0xA0)}
+
+_LIST_STATE = """open array<struct<name: string, wanted: boolean, item: int>>,
+                 items array<struct<css_class: string, value: string>>"""
 
 
 def has_element(page: Column, tag: str, css_class: str) -> Column:
     """Whether the page has such an element. Most pages are settled by the substring test alone."""
-    return page.contains(css_class) & _markup(page).rlike(_opening(tag, css_class) + _TAG_END)
+    return page.contains(css_class) & page.rlike(_next(_opening(tag, css_class)) + _TAG_END)
 
 
 def attribute_values(page: Column, tag: str, css_class: str, attribute: str) -> Column:
     """The attribute, as written, of each such element that has it, in page order."""
-    pattern = f"{_opening(tag, css_class)}(?={_up_to(attribute)}{_CAPTURED_VALUE}){_TAG_END}"
-    return F.regexp_extract_all(_markup(page), F.lit(pattern), 1)
+    opening = f"{_opening(tag, css_class)}(?={_up_to(attribute)})"
+    return _captures(page, f"{_next(opening)}(?={_up_to(attribute)}{_CAPTURED_VALUE}){_TAG_END}")
+
+
+def elements(page: Column, tag: str, css_class: str) -> Column:
+    """The source of each such element, as far as the next start or end tag of its name."""
+    return _captures(page, f"{_skip_to(_opening(tag, css_class))}({_element(tag, ended_by=tag)})")
+
+
+def attribute_of(element: Column, attribute: str) -> Column:
+    """An attribute, as written, of one of ``elements``; null without it."""
+    return F.get(_captures(element, rf"\A<[^\s/>]++{_up_to(attribute)}{_CAPTURED_VALUE}"), 0)
+
+
+def text_of(element: Column) -> Column:
+    """All decoded text inside one of ``elements``, at any depth."""
+    return F.array_join(F.transform(F.split(element, _MARKUP), _decoded), "")
+
+
+def leading_text(element: Column) -> Column:
+    """The decoded text of one of ``elements`` before any other markup; null if there is none."""
+    return let(F.get(_captures(element, rf"\A{_MARKUP}((?:{_TEXT})++)"), 0), _decoded)
+
+
+def list_items(page: Column, css_class: str, value_tag: str) -> Column:
+    """For the ``li`` children of every ``ul`` of a class: their ``css_class``, and their first ``value_tag``'s text.
+
+    The tags from the first such list on are folded over a stack of open elements, so lists may nest to any
+    depth. End tags may be left out.
+    """
+    rest = F.regexp_extract(page, rf"{_skip_to(_opening('ul', css_class))}((?s:.*+))", 1)
+    tags = _captures(rest, rf"\G(?:{_TEXT})*+({_element(value_tag, ended_by=f'{value_tag}|li|[uo]l')}|{_MARKUP})")
+
+    def step(state: Column, tag: Column) -> Column:
+        is_wanted = tag.rlike(rf"\A{_opening('ul', css_class)}")
+        name = F.lower(F.regexp_extract(tag, r"\A</?([A-Za-z][^\s/>]*)", 1))
+
+        def after(name: Column) -> Column:
+            return (
+                F.when(name.isin("", *_VOID), state)
+                .when(tag.startswith("</"), state.withField("open", _closed(state["open"], name)))
+                .when(name == value_tag, _with_value(state, text_of(tag)))
+                .when(name == "li", _with_item(state, attribute_of(tag, "class")))
+                .otherwise(_with_element(state, name, is_wanted))
+            )
+
+        return F.when((F.size(state["open"]) > 0) | is_wanted, let(name, after)).otherwise(state)
+
+    return F.aggregate(tags, F.from_json(F.lit('{"open": [], "items": []}'), _LIST_STATE), step)["items"]
 
 
-def last_text(page: Column, tag: str, css_class: str) -> Column:
-    """The text of the last such element; null without one."""
-    return _text(F.try_element_at(_contents(_markup(page), tag, css_class), F.lit(-1)))
+def _opened(stack: Column, name: Column, wanted: Column, item: Column) -> Column:
+    """A stack has its innermost element first. ``item`` is the number of the list item that an element is."""
+    return F.array_prepend(stack, F.struct(name.alias("name"), wanted.alias("wanted"), item.cast("int").alias("item")))
 
 
-def list_items(page: Column, css_class: str) -> Column:
-    """The source of the ``li`` children of every ``ul`` of a class. End tags may be left out."""
-    nested = _nested_list(_LIST_NESTING)
-    whole_list = f"(?={_opening('ul', css_class)}{_TAG_END}({_run_until('[uo]l', nested)}))"
-    item = _opening("li") + _TAG_END + _run_until("li|[uo]l", nested)
-    lists = F.regexp_extract_all(_markup(page), F.lit(whole_list), 1)
-    return F.flatten(F.transform(lists, lambda content: F.regexp_extract_all(content, F.lit(item), 0)))
+def _closed(stack: Column, name: Column) -> Column:
+    """The stack without the innermost element of that name and all inside it, if there is one."""
+    return F.slice(stack, F.array_position(stack["name"], name).cast("int") + 1, F.size(stack))
 
 
-def own_class(element: Column) -> Column:
-    """The class of an element from ``list_items``; empty without one."""
-    return F.regexp_extract(element, rf"\A<[^\s/>]++{_up_to('class')}{_CAPTURED_VALUE}", 1)
+def _in_item(state: Column) -> Column:
+    return F.get(state["open"], 0)["name"].eqNullSafe("li")
 
 
-def first_text(element: Column, tag: str) -> Column:
-    """The text of the first ``tag`` inside an element from ``list_items``; null without one."""
-    return _text(F.get(_contents(element, tag), 0))
+def _with_element(state: Column, name: Column, is_wanted: Column) -> Column:
+    opened = state.withField("open", _opened(state["open"], name, is_wanted, F.lit(None)))
+    return F.when(_in_item(state) & ~name.isin(_CONTAINERS), state).otherwise(opened)
 
 
-def _markup(page: Column) -> Column:
-    """The page without comments, scripts and style sheets, where tags are only text."""
-    return F.regexp_replace(page, _NOT_MARKUP, "")
+def _with_item(state: Column, css_class: Column) -> Column:
+    def inside(parents: Column) -> Column:
+        items, is_child = state["items"], parents[0]["wanted"]
+        item = F.struct(F.coalesce(css_class, F.lit("")).alias("css_class"), F.lit(None).cast("string").alias("value"))
+        opened = _opened(parents, F.lit("li"), F.lit(False), F.when(is_child, F.size(items)))
+        items = F.when(is_child, F.array_append(items, item)).otherwise(items)
+        return state.withField("open", opened).withField("items", items)
 
+    return let(F.when(_in_item(state), _closed(state["open"], F.lit("li"))).otherwise(state["open"]), inside)
 
-def _text(content: Column) -> Column:
-    return F.regexp_replace(content, _ANY_TAG, "")
 
+def _with_value(state: Column, text: Column) -> Column:
+    def filled(item: Column, number: Column) -> Column:
+        is_open = F.array_contains(state["open"]["item"], number)
+        return item.withField("value", F.coalesce(item["value"], F.when(is_open, text)))
 
-def _contents(markup: Column, tag: str, css_class: str | None = None) -> Column:
-    return F.regexp_extract_all(markup, F.lit(f"{_opening(tag, css_class)}{_TAG_END}({_run_until(tag)})"), 1)
+    return state.withField("items", F.transform(state["items"], filled))
+
+
+def _decoded(text: Column) -> Column:
+    """Decode character references, once. Unknown and unterminated ones stay as they are."""
+
+    def character(name: Column) -> Column:
+        in_hex = F.conv(F.regexp_extract(name, r"\A#[xX]0*([0-9A-Fa-f]{1,6})\z", 1), 16, 10)
+        code = F.coalesce(in_hex, F.regexp_extract(name, r"\A#([0-9]+)\z", 1)).try_cast("int")
+        is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        numbered = F.when(is_character, F.decode(F.unhex(F.format_string("0000feff%08x", code)), "UTF-32"))
+        known = F.from_json(F.lit(json.dumps(_CHARACTERS)), "map<string, string>")
+        return F.coalesce(F.try_element_at(known, F.coalesce(F.concat(F.lit("#"), code), name)), numbered)
+
+    def piece(source: Column) -> Column:
+        found = let(F.regexp_extract(source, r"\A&(#?\w++);", 1), character)
+        return F.coalesce(F.concat(found, F.substr(source, F.instr(source, ";") + 1)), source)
+
+    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), piece), "")).otherwise(text)
+
+
+def _captures(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
+
+
+def _tokens_before(stop: str) -> str:
+    return f"(?:{_TEXT}|(?!{stop}){_MARKUP})*+"
+
+
+def _skip_to(opening: str) -> str:
+    """Whole tokens, from the start or the previous match on, until ``opening`` comes."""
+    return rf"\G{_tokens_before(opening)}(?={opening})"
+
+
+def _next(opening: str) -> str:
+    return rf"\G{_tokens_before(opening)}{opening}"
+
+
+def _element(tag: str, ended_by: str) -> str:
+    return f"{_opening(tag)}{_TAG_END}{_tokens_before(f'</?(?i:{ended_by}){_NAME_END}')}"
 
 
 def _opening(tag: str, css_class: str | None = None) -> str:
@@ -82,14 +187,3 @@ def _up_to(attribute: str) -> str:
     """Skip whole attributes as far as the end of this one's name."""
     name = rf"[\s/]*+(?i:{attribute})(?=[\s/>=])"
     return f"(?:(?!{name}){_ATTRIBUTE})*+{name}"
-
-
-def _run_until(tags: str, passing_over: str | None = None) -> str:
-    """Everything before the next start or end of one of ``tags``."""
-    steps = ["[^<]++", f"<(?!/?(?i:{tags}){_NAME_END})", passing_over]
-    return f"(?:{'|'.join(filter(None, steps))})*+"
-
-
-def _nested_list(levels: int) -> str:
-    inner = _nested_list(levels - 1) if levels > 1 else None
-    return rf"{_opening('[uo]l')}{_run_until('[uo]l', inner)}(?:</(?i:[uo]l)\s*+>|\z)"

@@ -30,6 +30,10 @@ REVIEW_RATIO_CLASS = "perc"
 FILMS_PER_PAGE = 50
 MAX_FILM_ID = 2_000_000
 
+# The digits that always fit 64 and 32 bits. Reports stop there; loads take numbers of any length.
+LONG_DIGITS = 18
+INT_DIGITS = 9
+
 
 def has_status(status: int) -> Column:
     """False, not null, for a connection that failed."""
@@ -48,6 +52,11 @@ def is_site_error() -> Column:
     return F.col("kind").isin(*PAGE_KINDS) & html.has_element(F.col("body"), "h1", ERROR_TITLE_CLASS)
 
 
+def error_message() -> Column:
+    """What the title of a site error's page says; null if it has no text."""
+    return html.leading_text(F.get(html.elements(F.col("body"), "h1", ERROR_TITLE_CLASS), 0))
+
+
 def is_usable() -> Column:
     """The site sends its captchas and error pages with status 200, so the status alone does not tell."""
     return has_content() & ~is_captcha() & ~is_site_error()
@@ -84,15 +93,23 @@ def film_links(page: Column) -> Column:
     return html.attribute_values(page, "a", FILM_LINK_CLASS, "href")
 
 
-def linked_film_id(href: Column) -> Column:
-    """A link's last non-empty segment, if it is a number."""
+def titled_film_links(page: Column) -> Column:
+    """The ``href`` and the decoded ``title`` of each of a listing's film anchors, in page order."""
+    return F.transform(
+        html.elements(page, "a", FILM_LINK_CLASS),
+        lambda link: F.struct(html.attribute_of(link, "href").alias("href"), html.text_of(link).alias("title")),
+    )
+
+
+def linked_film_id(href: Column, max_digits: int | None = LONG_DIGITS) -> Column:
+    """A link's last non-empty segment, if it is a 64-bit number of at most ``max_digits`` digits."""
     segment = F.substring_index(F.rtrim(href, F.lit("/")), "/", -1)
-    return F.when(segment.rlike(r"\A[0-9]{1,18}\z"), segment.try_cast("bigint"))
+    return F.when(_is_number(segment, max_digits), segment.try_cast("bigint"))
 
 
 def pages_total(page: Column) -> Column:
     """The number on the paginator's last link; null if it has none."""
-    label = html.last_text(page, "a", PAGE_NUMBER_CLASS)
+    label = html.text_of(F.try_element_at(html.elements(page, "a", PAGE_NUMBER_CLASS), F.lit(-1)))
     return F.get(F.regexp_extract_all(label, F.lit(r"(?U)\A\s*([0-9]{1,9})\s*\z"), 1), 0).cast("int")
 
 
@@ -116,24 +133,24 @@ def in_listing_range(start_page: Column, start_film: Column, end_page: Column, e
 def review_items() -> Column:
     """The ``(css_class, value)`` items of a reviews response. A film without a reviews page has none."""
     page = F.when(has_status(404), "").otherwise(F.col("body"))
-    return F.transform(
-        html.list_items(page, REVIEW_LIST_CLASS),
-        lambda item: F.struct(html.own_class(item).alias("css_class"), html.first_text(item, "b").alias("value")),
-    )
+    return html.list_items(page, REVIEW_LIST_CLASS, "b")
 
 
-def are_readable(items: Column) -> Column:
-    """Whether every review item has a value, and every count is a number."""
+def are_readable(items: Column, max_digits: int | None = INT_DIGITS) -> Column:
+    """Whether every review item has a value, and every count is a number of at most ``max_digits`` digits."""
 
     def is_readable(item: Column) -> Column:
         is_count = item["css_class"].isin(*REVIEW_COUNT_CLASSES)
-        return item["value"].isNotNull() & (~is_count | item["value"].rlike(r"\A[0-9]{1,9}\z"))
+        return item["value"].isNotNull() & (~is_count | _is_number(item["value"], max_digits))
 
     return F.forall(items, is_readable)
 
 
-def review_block(items: Column) -> Column:
-    """A document's ``review`` struct, or null if the items are not readable. Of a repeated class the last wins."""
+def review_block(items: Column, max_digits: int | None = INT_DIGITS) -> Column:
+    """A document's ``review`` struct, or null if the items are not readable.
+
+    Of a repeated class the last wins. A count beyond 32 bits is null.
+    """
 
     def value_of(css_class: str, default: str) -> Column:
         matching = F.filter(items, lambda item: item["css_class"] == css_class)
@@ -141,4 +158,8 @@ def review_block(items: Column) -> Column:
 
     counts = [value_of(css_class, "0").try_cast("int").alias(name) for css_class, name in REVIEW_COUNT_CLASSES.items()]
     ratio = value_of(REVIEW_RATIO_CLASS, "").alias("reviewAllPositiveRatio")
-    return F.when(are_readable(items), F.struct(*counts, ratio))
+    return F.when(are_readable(items, max_digits), F.struct(*counts, ratio))
+
+
+def _is_number(text: Column, max_digits: int | None) -> Column:
+    return text.rlike(rf"\A[0-9]{{1,{max_digits or ''}}}\z")

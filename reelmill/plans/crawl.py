@@ -30,8 +30,12 @@ def usable(responses: DataFrame, kind: str) -> DataFrame:
 
 def listing_links(responses: DataFrame) -> DataFrame:
     """One row per film link on a usable listing: response_id, page, position (from 1), href and film_id."""
-    pages = usable(responses, "listing").select("response_id", "page", _hrefs()).distinct()
-    return _each_link(pages, "response_id", "page")
+    return _each_link(_link_pages(responses).distinct(), "response_id", "page")
+
+
+def landed_links(responses: DataFrame) -> DataFrame:
+    """``listing_links`` for loads: ids may have any number of digits, and a page that landed twice counts twice."""
+    return _each_link(_link_pages(responses), "response_id", "page", max_digits=None)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +43,26 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_responses(spark, data_dir).select("response_id", "kind", R.outcome().alias("outcome")).distinct()
 
 
+def crawl_site_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the site said on each error page that it sent in place of a listing or of reviews."""
+    errors = read_responses(spark, data_dir).where(R.has_content() & ~R.is_captcha() & R.is_site_error())
+    return errors.select("response_id", "run_id", "url", "fetched_at", R.error_message().alias("message")).distinct()
+
+
 def listing_film_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film links of every listing page, in page order, with their film ids."""
     return listing_links(read_responses(spark, data_dir)).select("response_id", "position", "page", "href", "film_id")
 
 
+def listed_film_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed film's title, from the first link to it, also for films that the crawl cannot load."""
+    links = F.posexplode(R.titled_film_links(F.col("body"))).alias("position", "link")
+    listed = usable(read_responses(spark, data_dir), "listing").select("response_id", links)
+    film_id = R.linked_film_id(F.col("link.href")).alias("film_id")
+    titles = listed.select(film_id, "response_id", "position", "link.title").dropna(subset="film_id")
+    return first_per_key(titles, ["film_id"], ["response_id", "position"]).drop("position")
+
+
 def listing_page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's page total, its number of links, and whether it is the page that ends its run."""
     body, page = F.col("body"), F.col("page")
@@ -199,7 +218,11 @@ def _hrefs() -> Column:
     return R.film_links(F.col("body")).alias("hrefs")
 
 
-def _each_link(pages: DataFrame, *columns: str) -> DataFrame:
+def _link_pages(responses: DataFrame) -> DataFrame:
+    return usable(responses, "listing").select("response_id", "page", _hrefs())
+
+
+def _each_link(pages: DataFrame, *columns: str, max_digits: int | None = R.LONG_DIGITS) -> DataFrame:
     links = pages.select(*columns, each_with_index("hrefs").alias("index", "href"))
     position = (F.col("index") + 1).alias("position")
-    return links.select(*columns, position, "href", R.linked_film_id(F.col("href")).alias("film_id"))
+    return links.select(*columns, position, "href", R.linked_film_id(F.col("href"), max_digits).alias("film_id"))

@@ -15,6 +15,13 @@ def _review_value(css_class: str, default: str) -> str:
     return f"coalesce([i.value FOR i IN items IF i.class = '{css_class}'][-1], '{default}')"
 
 
+def _decoded(text: str) -> str:
+    """Only the references that escaping a text produces."""
+    for name, character in {"quot": '"', "lt": "<", "gt": ">", "amp": "&"}.items():
+        text = f"replace({text}, '&{name};', '{character}')"
+    return text
+
+
 LANDED = rf"""WITH distinct_responses AS (SELECT DISTINCT * FROM responses),
 landed AS MATERIALIZED (
     SELECT *, kind IN ('listing', 'reviews') AND contains(body, 'captcha') AS captcha,
@@ -73,6 +80,21 @@ FROM landed"""
 
 LISTING_FILM_LINKS = f"{LANDED} SELECT response_id, position, page, href, film_id FROM links"
 
+SITE_ERROR_MESSAGES = f"""{LANDED}
+SELECT response_id, run_id, url, fetched_at, nullif({_decoded("title")}, '') AS message
+FROM (SELECT *, regexp_extract(body, '{_tag("h1", "error-message__title")}([^<]*)', 1) AS title FROM landed)
+WHERE status = 200 AND broken AND NOT captcha"""
+
+LISTED_FILM_TITLES = rf"""{LANDED},
+anchors AS (
+    SELECT response_id, generate_subscripts(found, 1) AS position, unnest(found) AS a
+    FROM (SELECT *, regexp_extract_all(body, '(?s){_tag("a", "selection-film-item-meta__link")}.*?(?:</a>|$)') AS found
+          FROM listings))
+SELECT try_cast(regexp_extract({_attribute("a", "href")}, '(?:^|/)([0-9]{{1,18}})/*$', 1) AS BIGINT) AS film_id,
+       response_id, {_decoded("regexp_replace(a, '<[^>]*>', '', 'g')")} AS title
+FROM anchors WHERE film_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY response_id, position) = 1"""
+
 LISTING_PAGE_TOTALS = rf"""{LANDED},
 labelled AS (
     SELECT *, regexp_extract_all(body, '(?s){_tag("a", "paginator__page-number")}(.*?)</a>', 1)[-1] AS label

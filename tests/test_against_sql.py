@@ -69,7 +69,9 @@ RESTATED = {
     counts.films_by_genre_year: counts_sql.FILMS_BY_GENRE_YEAR,
     counts.dimension_values: counts_sql.DIMENSION_VALUES,
     crawl.classify_responses: crawl_sql.RESPONSE_OUTCOMES,
+    crawl.crawl_site_errors: crawl_sql.SITE_ERROR_MESSAGES,
     crawl.listing_film_links: crawl_sql.LISTING_FILM_LINKS,
+    crawl.listed_film_titles: crawl_sql.LISTED_FILM_TITLES,
     crawl.listing_page_totals: crawl_sql.LISTING_PAGE_TOTALS,
     crawl.listing_run_window: crawl_sql.LISTING_RUN_WINDOW,
     crawl.review_counts: crawl_sql.REVIEW_COUNTS,

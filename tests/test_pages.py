@@ -1,5 +1,8 @@
 """Extraction from untidy HTML. The pages are made up for the test."""
 
+import random
+from html.parser import HTMLParser
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +90,89 @@ def test_very_long_pages_are_read_to_their_end(spark, filler):
     page = f'{padding}<ul class="resp_type"><li class="all">{padding}<b>8</b></ul>{padding}<a class="{LINK}" href="/9">'
     found = F.struct(R.review_block(R.review_items())["reviewAllCount"], R.film_links(F.col("body")))
     assert evaluate(spark, found, [page]) == [(8, ["/9"])]
+
+
+def test_markup_inside_an_attribute_hides_nothing(spark):
+    page = f'<a class="{LINK}" href="/1"><img alt="<!--" title="<script>"><a class="{LINK}" href="/2">'
+    quoted = f"""<img alt='<a class="{LINK}" href="/no">'>"""
+    assert_cases(spark, R.film_links(F.col("body")), {page: ["/1", "/2"], quoted: []})
+
+
+def test_items_are_read_at_any_depth_with_their_references_decoded(spark):
+    deep = "<ul><li>" * 50 + "</ul>" * 50
+    cases = {
+        f'<li class="pos"><b>2</b>{deep}</li><li class="all"><b>7</b>': (7, 2, 0, 0, ""),
+        '<li class="all"><b>&#49;0</b><li class="perc"><b>66.67&#37;</b>': (10, 0, 0, 0, "66.67%"),
+        '<div><li class="pos">no value</li></div><li class="all"><b>1</b><div><li>nor here</div>': (1, 0, 0, 0, ""),
+    }
+    cases = {f'<ul class="resp_type">{items}</ul>': block for items, block in cases.items()}
+    assert_cases(spark, R.review_block(R.review_items()), cases)
+    assert_cases(spark, R.pages_total(F.col("body")), {'<a class="paginator__page-number">&nbsp;42</a>': 42})
+
+
+def test_an_error_message_is_the_decoded_text_before_any_child(spark):
+    cases = {
+        " Сбой &amp;lt; &laquo;5 < 6&raquo; </h1>ещё": " Сбой &lt; «5 < 6» ",
+        "&#x1F600;&#0001071;&#151;&#xFEFF;<!-- x -->нет": "😀Я—﻿",
+        "&bogus; &amp &#; &#x110000; &#99999999999; &#xD800;": "&bogus; &amp &#; &#x110000; &#99999999999; &#xD800;",
+        '<i>нет</i></h1><h1 class="error-message__title">второй': None,
+    }
+    title = '<h1 class="error-message__title">'
+    assert_cases(spark, R.error_message(), {title + content: message for content, message in cases.items()})
+
+
+class PlainReading(HTMLParser):
+    """The links and review items of a page whose elements are all closed, by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.path, self.links, self.items = [("", None, [])], [], []
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs):
+        attrs, found = dict(attrs), []
+        if (tag, attrs.get("class")) == ("a", LINK):
+            self.links.append(found := [attrs.get("href"), ""])
+        elif tag == "li" and self.path[-1][:2] == ("ul", "resp_type"):
+            self.items.append(found := [attrs.get("class", ""), None])
+        elif tag == "b":
+            found = [item for name, _, item in self.path if name == "li" and item and item[1] is None]
+            for item in found:
+                item[1] = ""
+        if tag not in ("br", "img"):
+            self.path.append((tag, attrs.get("class"), found))
+
+    def handle_endtag(self, tag):
+        self.path.pop()
+
+    def handle_data(self, data):
+        for tag, _, found in self.path:
+            for entry in {"a": [found] if found else [], "b": found}.get(tag, []):
+                entry[1] += data
+
+
+def random_page(rng, tags=("ul", "ul", "ol", "div", "a", "b", "i"), depth=4):
+    parts = []
+    for _ in range(rng.randint(1, 3)):
+        decoy = rng.choice([f"<a class={LINK} href=/no>", "<ul class=resp_type><li>", "</ul>", "<!--", "<b>"])
+        leaves = ["7", " я ", "&lt;b&gt;", "&#x41;&copy;", "1 < 2", "<br>", f"<!--{decoy}-->", f'<img alt="{decoy}">']
+        parts.append(rng.choice(leaves + [f"<script>{decoy}</script>"] * ("div" in tags)))
+        if depth:
+            tag, quote = rng.choice(tags), rng.choice(['"', "'", ""])
+            css_class = rng.choice([{"a": LINK, "ul": "resp_type"}.get(tag, "all")] * 3 + ["other"])
+            attributes = rng.sample([f"class={quote}{css_class}{quote}", f"href='/{depth}'", f'title="{decoy}"'], 2)
+            lists = dict.fromkeys(["ul", "ol"], ("li", "li", "li", "div")) | {"div": ("li", "ul", "a", "b")}
+            inner = random_page(rng, (lists | {"li": ("ul", "div", "a", "b", "b")}).get(tag, ("i",)), depth - 1)
+            parts.append("<{} {}>{}</{}>".format(rng.choice([tag, tag.upper()]), "\n".join(attributes), inner, tag))
+    return "".join(parts)
+
+
+def test_generated_pages_read_as_the_standard_parser_reads_them(spark):
+    rng = random.Random(3)
+    pages = [random_page(rng) for _ in range(600)]
+    expected = [PlainReading(page) for page in pages]
+    assert sum(len(reading.items) for reading in expected) > 500 < sum(len(reading.links) for reading in expected)
+    found = F.struct(R.titled_film_links(F.col("body")), R.film_links(F.col("body")), R.review_items())
+    for reading, (links, hrefs, items) in zip(expected, evaluate(spark, found, pages)):
+        assert (list(map(list, links)), list(map(list, items))) == (reading.links, reading.items)
+        assert hrefs == [href for href, _ in reading.links if href is not None]

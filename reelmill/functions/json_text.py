@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
-from reelmill.functions.evaluation import with_column_once
+from reelmill.functions.evaluation import let, with_column_once
 
 STRICT = {"allowSingleQuotes": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Spark's parser takes +INF, -INF and +Infinity for numbers, which other JSON readers refuse.
+_ODD_INFINITY = rf'\A(?:[^"+-]++|{_STRING}|\+(?!I)|-(?!INF))*+[+-]I'
 _ENVELOPE = "_envelope"
 # Random, so that no text can close the envelope by itself.
 _SEAL = uuid.uuid4().hex[:12]
@@ -80,13 +82,34 @@ def edited_object(text: Column, replace: Mapping[str, Column], drop: Sequence[st
     return F.concat(F.lit("{"), F.concat_ws(",", *replaced, others), F.lit("}"))
 
 
+def without_member(text: Column, name: str) -> Column:
+    """A JSON object without a top-level member. If it has none, or a flat one first, the rest stays as written."""
+    flat_value = rf'{_STRING}|[\w.+-]++|\{{(?:[^{{}}"]++|{_STRING})*+\}}'
+    leading = rf"\A\s*+\{{\s*+\Q{json.dumps(name)}\E\s*+:\s*+(?:{flat_value})\s*+,?+\s*+"
+
+    def elsewhere(rest: Column) -> Column:
+        may_have_it = rest.contains(json.dumps(name)) | rest.contains("\\u00")
+        has_it = may_have_it & F.array_contains(F.json_object_keys(rest), name)
+        return F.when(has_it, edited_object(rest, {}, drop=[name])).otherwise(rest)
+
+    return let(F.regexp_replace(text, leading, "{"), elsewhere)
+
+
+def with_leading_member(text: Column, name: str, value: Column) -> Column:
+    """A JSON object with a string member put before its others, which stay as written."""
+    rest = F.regexp_replace(text, r"\A\s*+\{\s*+", "")
+    comma = F.when(text.rlike(r"\A\s*+\{\s*+\}"), "").otherwise(",")
+    return F.concat(F.lit(f"{{{json.dumps(name)}:"), _quoted(value), comma, rest)
+
+
 def _quoted(value: Column) -> Column:
     return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
 
 
 def _with_envelope(rows: DataFrame, text: Column, value_type: DataType) -> DataFrame:
+    is_refused = (text.contains("+I") | text.contains("-INF")) & text.rlike(_ODD_INFINITY)
     wrapped = F.concat(F.lit('{"box":{"values":['), text, F.lit(f'],"{_SEAL}":[]}},"closed":true}}'))
-    return with_column_once(rows, _ENVELOPE, _parse(wrapped, value_type))
+    return with_column_once(rows, _ENVELOPE, _parse(F.when(~is_refused, wrapped), value_type))
 
 
 def _parse(wrapped: Column, value_type: DataType) -> Column:

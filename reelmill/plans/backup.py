@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_text import KEEP_NULLS, with_json_object
+from reelmill.functions.json_text import KEEP_NULLS, with_json_object, without_member
 from reelmill.plans.snapshots import LINE_KEY, SnapshotIndex, decode_records, lines_at
 from reelmill.session import side_by_side
 from reelmill.sources import schemas
@@ -26,39 +26,52 @@ def new_documents(lines: DataFrame, winners: DataFrame, stored: DataFrame) -> Da
     return records.select("_id", "document.*", F.col("record").alias("raw_json"), *LINE_KEY)
 
 
+def check_snapshots(index: SnapshotIndex, reports: ResultFolder, strict: bool) -> None:
+    """Write the reports ``snapshot_verdicts`` and ``refused_lines``. If ``strict``, raise on any fault or no file."""
+    written = reports.write_all({"snapshot_verdicts": index.verdicts(), "refused_lines": index.refused()})
+    if strict:
+        files, faulty = written["snapshot_verdicts"].agg(F.count("*"), F.count_if(F.col("verdict") != "ok")).first()
+        if faulty or not files:
+            raise FaultySnapshotError(f"{faulty} faulty of {files} snapshot files read; see {reports.path}")
+
+
 def restore(
-    index: SnapshotIndex, table: FilmTable, reports: ResultFolder, *, clear: bool = False, strict: bool = False
+    index: SnapshotIndex,
+    table: FilmTable,
+    reports: ResultFolder,
+    *,
+    clear: bool = False,
+    strict: bool = False,
+    force: bool = False,
 ) -> None:
     """Load snapshots into ``table``: beside its documents, or with ``clear`` in their place.
 
-    The table is not touched until every file has been checked and the reports ``snapshot_verdicts``
-    and ``refused_lines`` are written. A faulty file gives its records before the fault, unless the
-    restore is ``strict``: then any fault stops it, and so does an input without a single line.
+    The table is not touched until ``check_snapshots`` is through. A faulty file gives its records before
+    the fault, unless the restore is ``strict``. To replace the table's documents by none takes ``force``.
     """
-    verdicts, _, documents = side_by_side(
+    _, documents = side_by_side(
         table.spark,
-        lambda: reports.write("snapshot_verdicts", index.verdicts()),
-        lambda: reports.write("refused_lines", index.refused()),
+        lambda: check_snapshots(index, reports, strict),
         lambda: new_documents(index.lines, index.winners(), table.kept_documents(clear)),
     )
-    if strict:
-        files, faulty = verdicts.agg(F.count("*"), F.count_if(F.col("verdict") != "ok")).first()
-        if faulty or not files:
-            raise FaultySnapshotError(f"{faulty} faulty of {files} snapshot files read; see {reports.path}")
-    table.write(documents, clear=clear)
+    table.write(documents, clear=clear, force=force)
+
+
+def record_text(films: DataFrame) -> Column:
+    """A document as JSON without ``_id``: the source text if it kept one, so that undeclared members survive."""
+    declared = F.to_json(F.struct(*schemas.BLOCKS), KEEP_NULLS)
+    if "raw_json" not in films.columns:
+        return declared
+    return F.when(F.col("raw_json").isNull(), declared).otherwise(without_member(F.col("raw_json"), "_id"))
 
 
 def dump(films: DataFrame, path: str, *, files: int | None = None, overwrite: bool = False) -> None:
-    """Write every document, without its ``_id``, into snapshot files; ``files=1`` gives a single one.
+    """Write the ``record_text`` of every document into snapshot files; ``files=1`` gives a single one.
 
-    A document that kept its source text is written as that text, so undeclared members survive.
     Documents without a film id come last, because a restore reads no further than the first of them.
     """
-    record = F.to_json(F.struct(*schemas.BLOCKS), KEEP_NULLS)
-    if "raw_json" in films.columns:
-        record = F.coalesce("raw_json", record)
     documents = films.withColumn("lacks_id", F.col("data.filmId").isNull())
-    write_snapshot_files(documents, record, ["lacks_id", "_id"], path, files, overwrite)
+    write_snapshot_files(documents, record_text(films), ["lacks_id", "_id"], path, files, overwrite)
 
 
 def restore_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -79,7 +92,7 @@ def rebuild_from_snapshots(spark: SparkSession, data_dir: str, output: Output =
     """Replace a copy of the collection by the snapshots' films, and log what each file gave."""
     films, results = read_films(spark, data_dir), result_folder(spark, output)
     index, table = _index_and_copy(spark, data_dir, results)
-    restore(index, table, results, clear=True)
+    restore(index, table, results, clear=True, force=True)
 
     offered = index.yielded().groupBy("file_name").agg(F.count("*").alias("records"))
     loaded = (
@@ -121,8 +134,8 @@ def merge_snapshots(spark: SparkSession, data_dir: str, output: Output = None) -
     results = result_folder(spark, output)
     table, path = FilmTable(spark, results.location("merged_films")), results.location("snapshot")
     index = SnapshotIndex.build(read_snapshot_lines(spark, data_dir))
-    table.write(new_documents(index.lines, index.winners(), table.kept_documents(clear=True)), clear=True)
-    dump(table.read(), path, overwrite=True)
+    table.write(new_documents(index.lines, index.winners(), table.kept_documents(clear=True)), clear=True, force=True)
+    write_snapshot_files(table.read(), F.col("raw_json"), ["_id"], path, overwrite=True)
     film_id = F.from_json("record", schemas.DOCUMENT_KEY)["data"]["filmId"]
     return read_written_records(spark, path).select(film_id.alias("film_id"), "record")
 

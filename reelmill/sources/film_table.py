@@ -14,13 +14,17 @@ from reelmill.sources import schemas
 from reelmill.sources.results import ResultFolder
 from reelmill.sources.storage import is_complete, is_same_path
 from reelmill.sources.tables import conform, empty_table, read_or_empty, table_path, write_parquet
-from reelmill.sources.workspace import pin
+from reelmill.sources.workspace import pin, stage
 
 # ``raw_json`` is the document as it came, with the members that the declared blocks lack.
 # ``file_name`` and ``line_no`` say where a restored document came from.
 STORED_FILMS = schemas.struct_of(schemas.FILMS, raw_json=schemas.TEXT, file_name=schemas.TEXT, line_no=schemas.LONG)
 
 
+class NothingToLoadError(ValueError):
+    """A clearing load had no document to put in place of the stored ones, and left them as they were."""
+
+
 @dataclass(frozen=True)
 class FilmTable:
     """A plain Parquet folder of documents, with one writer at a time.
@@ -53,9 +57,21 @@ class FilmTable:
         highest = highest_id(earlier)
         return self.read() if highest is None else self.read().where(F.col("_id") > highest)
 
-    def write(self, documents: DataFrame, *, clear: bool = False) -> None:
-        """Append ``documents``, or with ``clear`` put them in place of all others. Creates the table."""
-        write_parquet(conform(documents, STORED_FILMS), self.path, "overwrite" if clear else "append")
+    def write(self, documents: DataFrame, *, clear: bool = False, force: bool = False) -> None:
+        """Append ``documents``, or with ``clear`` make them the ``staged_replacement`` of all. Creates the table."""
+        documents = conform(documents, STORED_FILMS)
+        if clear:
+            write_parquet(staged_replacement(documents, self.read(), force), self.path, "overwrite")
+        else:
+            write_parquet(documents, self.path, "append")
+
+
+def staged_replacement(documents: DataFrame, stored: DataFrame, force: bool) -> DataFrame:
+    """Build ``documents`` in full before ``stored`` is given up for them. Only ``force`` gives up some for none."""
+    staged = stage(documents, "replacement")
+    if not force and staged.isEmpty() and not stored.isEmpty():
+        raise NothingToLoadError("the input holds no loadable document, and clearing would leave an empty collection")
+    return staged
 
 
 def read_whole_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +98,14 @@ def highest_id(films: DataFrame) -> int | None:
 def new_arrivals(arrivals: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Of narrow rows with one ``film_id`` each, those that ``stored`` lacks, pinned.
 
-    Each gets an ``_id``, going on from the highest stored one and rising in ``order``.
+    Each gets an ``_id``, going on from the highest stored one and rising in ``order``. ``stored`` is read once.
     """
-    highest = highest_id(stored)
-    if highest is not None:
-        arrivals = pin(arrivals)
-        if fits_broadcast(arrivals.count()):
-            # A small load picks its own ids out of the collection, so that the others are never shuffled.
-            wanted = F.broadcast(arrivals.select(F.col("film_id").alias("wanted")))
-            known = F.broadcast(film_ids(stored.join(wanted, F.col("data.filmId") == F.col("wanted"), "left_semi")))
-        else:
-            known = film_ids(stored)
-        arrivals = arrivals.join(known, "film_id", "left_anti")
-    return with_ordinal(arrivals, "_id", order).withColumn("_id", F.col("_id") + (highest or 0))
+    arrivals, film_id = pin(arrivals), F.col("data.filmId")
+    if fits_broadcast(arrivals.count()):
+        # A small load picks its own ids out of the collection, and all others collapse into one row.
+        matched = stored.join(F.broadcast(arrivals.select("film_id")), film_id == F.col("film_id"), "left")
+        known = F.broadcast(pin(matched.groupBy("film_id").agg(F.max("_id").alias("_id"))))
+    else:
+        known = pin(stored.groupBy(film_id.alias("film_id")).agg(F.max("_id").alias("_id")))
+    numbered = with_ordinal(arrivals.join(known, "film_id", "left_anti"), "_id", order)
+    return numbered.withColumn("_id", F.col("_id") + (highest_id(known) or 0))

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from reelmill.plans import backup
+from reelmill.plans import backup, snapshots
 from reelmill.plans.maintenance import dedupe_collection
 from reelmill.plans.snapshots import SnapshotIndex
 from reelmill.session import settings
@@ -184,3 +184,22 @@ def test_undeclared_members_survive_any_number_of_round_trips(spark, tmp_path, r
         backup.dump(table.read(), str(tmp_path / trip), files=1)
         assert snapshot_texts(tmp_path / trip) == ["\n".join(framed(*records)) + "\n"]
         index = SnapshotIndex.build(read_snapshot_files(spark, str(tmp_path / trip)))
+
+
+def test_a_dump_drops_a_restored_key_and_a_merge_keeps_it(spark, data_dir_of, tmp_path):
+    records = ['{"_id": {"$oid": "a1"}, "data": {"filmId": 1, "_id": 5}}', '{"data": {"filmId": 2}, "\\u005fid": 9}']
+    data_dir = data_dir_of(snapshot_lines=snapshot_lines(a=framed(*records)))
+    assert tuples_of(backup.merge_snapshots(spark, data_dir)) == list(enumerate(records, 1))
+    backup.restore_films(spark, data_dir, tmp_path)
+    dumped = [json.loads(row.record) for row in backup.dump_films(spark, str(tmp_path)).orderBy("film_id").collect()]
+    assert dumped == [{"data": {"filmId": 1, "_id": 5}}, {"data": {"filmId": 2}}]
+
+
+@pytest.mark.parametrize("number", ["+INF", "-INF", "+Infinity"])
+def test_a_line_with_a_number_that_is_not_json_is_no_record(spark, data_dir_of, number):
+    # The broken record is made up for the test.
+    sound, broken = record(1, f'"{number}', x=-1e100), '{"data": {"filmId": 2}, "x": %s}' % number
+    data_dir = data_dir_of(snapshot_lines=snapshot_lines(a=framed(sound, broken)))
+    assert backup.merge_snapshots(spark, data_dir).collect() == [(1, sound)]
+    assert tuples_of(snapshots.validate_snapshots(spark, data_dir).select("verdict")) == [("bad_record",)]
+    assert ("a", 4, broken, "malformed") in tuples_of(snapshots.snapshot_quarantine(spark, data_dir))

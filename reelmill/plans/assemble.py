@@ -6,12 +6,13 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmill.functions import responses as R
 from reelmill.functions.evaluation import with_column_once
 from reelmill.functions.json_text import KEEP_NULLS, edited_object, with_json_array, with_json_object
-from reelmill.operators.joins import fits_broadcast
-from reelmill.plans.crawl import listing_links
+from reelmill.operators.joins import broadcast_if_small, fits_broadcast
+from reelmill.plans.crawl import landed_links
 from reelmill.session import side_by_side
 from reelmill.sources import schemas
 from reelmill.sources.film_table import FilmTable, new_arrivals
@@ -43,37 +44,45 @@ def film_requests(responses: DataFrame, max_film_id: int) -> DataFrame:
 
 
 def first_answers(requests: DataFrame, *, readable_reviews_only: bool) -> DataFrame:
-    """Per ``film_id``, the answer with the lowest ``response_id`` for each of ``PARTS``, or null.
+    """Per ``film_id`` and ``kind``, the lowest ``response_id`` that answers the request.
 
     A payload must hold a data object. For reviews and staff, "not found" is an answer too, meaning
-    none. This is one aggregation, so retries of one film collapse on the map side, and on a stream it
-    is the state that waits for the missing parts.
+    none. Bodies are only tested, where they are read, so retries collapse on the map side as bare numbers.
     """
-    kind, body, items = F.col("kind"), F.col("body"), F.col("items")
-    payload_text = F.when((kind == "film") & R.has_status(200), body)
-    staff_text = F.when(kind == "staff", F.when(R.has_status(404), "[]").otherwise(body))
-    decoded = with_json_object(requests.where(R.is_answer()), "payload", payload_text, schemas.PAYLOAD)
-    decoded = with_json_array(decoded, "members", staff_text, schemas.STAFF_MEMBER)
-    decoded = with_column_once(decoded, "items", F.when(kind == "reviews", R.review_items()))
+    decoded = _decoded(requests.where(R.is_answer()), schemas.DOCUMENT_KEY, schemas.struct_of(staffId=schemas.LONG))
+    is_review = F.col("kind") == "reviews"
+    if readable_reviews_only:
+        is_review &= R.are_readable(R.review_items(), max_digits=None)
+    answers = decoded.where(F.col("payload.data").isNotNull() | F.col("members").isNotNull() | is_review)
+    return answers.groupBy("film_id", "kind").agg(F.min("response_id").alias("response_id"))
 
-    def first(qualifies: Column, *content: str) -> Column:
-        return F.min_by(F.struct("response_id", *content), F.when(qualifies, F.col("response_id")))
 
-    return decoded.groupBy("film_id").agg(
-        first(F.col("payload.data").isNotNull(), "payload", "body").alias("film"),
-        first(R.are_readable(items) if readable_reviews_only else items.isNotNull(), "items").alias("reviews"),
-        first(F.col("members").isNotNull(), "members").alias("staff"),
-    )
+def chosen_responses(requests: DataFrame, answers: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The ``requests`` that the pinned ``answers`` name. Unless those are very many, no body is shuffled."""
+    return requests.join(broadcast_if_small(answers.select("response_id"), at_most), "response_id", "left_semi")
+
+
+def gather_parts(chosen: DataFrame) -> DataFrame:
+    """Per ``film_id``, each of ``PARTS`` decoded from the first of the ``chosen`` responses of its kind, or null."""
+    decoded = _decoded(chosen, schemas.PAYLOAD, schemas.STAFF_MEMBER)
+    decoded = with_column_once(decoded, "items", F.when(F.col("kind") == "reviews", R.review_items()))
+
+    def first(part: str, *content: str) -> Column:
+        response_id = F.when(F.col("kind") == part, F.col("response_id"))
+        return F.min_by(F.struct("response_id", *content), response_id).alias(part)
+
+    parts = first("film", "payload", "body"), first("reviews", "items"), first("staff", "members")
+    return decoded.groupBy("film_id").agg(*parts)
 
 
 def has_all_parts() -> Column:
-    """Whether a row of ``first_answers`` is enough for a document."""
+    """Whether a row of ``gather_parts`` is enough for a document."""
     film, reviews, staff = (F.col(part).isNotNull() for part in PARTS)
     return film & reviews & staff
 
 
 def with_documents(answers: DataFrame) -> DataFrame:
-    """The rows of ``first_answers`` that have all parts, with their document's five blocks and ``raw_json``.
+    """The rows of ``gather_parts`` that have all parts, with their document's five blocks and ``raw_json``.
 
     The document carries the id that was asked for, whatever its payload says, so that the next load
     finds it stored.
@@ -88,7 +97,7 @@ def with_documents(answers: DataFrame) -> DataFrame:
     blocks = {
         "data": payload["data"].withField("filmId", film_id),
         "rating": payload["rating"],
-        "review": R.review_block(F.col("reviews.items")),
+        "review": R.review_block(F.col("reviews.items"), max_digits=None),
         "budget": payload["budget"],
         "persons": F.transform("staff.members", credit),
     }
@@ -103,30 +112,32 @@ def load_crawl(
     listing_range: ListingRange | None = None,
     max_film_id: int = R.MAX_FILM_ID,
     clear: bool = False,
+    force: bool = False,
 ) -> None:
     """Add to ``table`` every listed film that it lacks and whose parts have all landed.
 
-    The other new films go to the report ``unassembled_films``, with the parts they lack as the reason.
-    With ``clear`` the assembled films replace the table's documents.
+    The other new films go to the report ``unassembled_films``, with the parts they lack as the reason, and
+    the last ``site_error`` that came in place of their reviews. With ``clear`` the assembled films replace
+    the table's documents; to replace them by none takes ``force``.
     """
-    links = listing_links(responses).where(F.col("film_id") <= max_film_id)
+    links = landed_links(responses).where(F.col("film_id") <= max_film_id)
     if listing_range is not None:
         links = links.where(listing_range.holds_link())
     listed = links.groupBy("film_id").agg(F.min(F.struct("response_id", "position")).alias("first_listed"))
     candidates = new_arrivals(listed, table.kept_documents(clear), ["first_listed"]).select("film_id", "_id")
 
-    requests = film_requests(responses, max_film_id)
-    if fits_broadcast(candidates.count()):
-        # Spares parsing the bodies of unwanted films. With more candidates that would take a shuffle of all bodies.
-        requests = requests.join(F.broadcast(candidates), "film_id", "left_semi")
-    films = pin(candidates.join(first_answers(requests, readable_reviews_only=True), "film_id", "left"))
+    requests, wanted = film_requests(responses, max_film_id), candidates.count()
+    # Spares testing the bodies of unwanted films. With more candidates that would take a shuffle of all bodies.
+    asked = requests.join(F.broadcast(candidates), "film_id", "left_semi") if fits_broadcast(wanted) else requests
+    answers = first_answers(asked, readable_reviews_only=True)
+    answers = pin(answers.join(broadcast_if_small(candidates, wanted), "film_id", "left_semi"))
 
-    reason = F.concat_ws(",", *[F.when(F.col(part).isNull(), f"no_usable_{part}") for part in PARTS])
-    unassembled = films.where(~has_all_parts()).select("film_id", reason.alias("reason"))
+    documents = with_documents(gather_parts(chosen_responses(requests, answers, len(PARTS) * wanted)))
+    documents = documents.join(broadcast_if_small(candidates, wanted), "film_id")
     side_by_side(
         table.spark,
-        lambda: reports.write("unassembled_films", unassembled),
-        lambda: table.write(with_documents(films), clear=clear),
+        lambda: reports.write("unassembled_films", _unassembled(candidates, answers, asked)),
+        lambda: table.write(documents, clear=clear, force=force),
     )
 
 
@@ -145,6 +156,26 @@ def assemble_films(spark: SparkSession, data_dir: str, output: Output = None) ->
     )
 
 
+def _decoded(answers: DataFrame, payload: StructType, staff_member: StructType) -> DataFrame:
+    """Add the ``payload`` of each film response and the ``members`` of each staff response."""
+    kind, body = F.col("kind"), F.col("body")
+    payloads = with_json_object(answers, "payload", F.when((kind == "film") & R.has_status(200), body), payload)
+    staff_text = F.when(kind == "staff", F.when(R.has_status(404), "[]").otherwise(body))
+    return with_json_array(payloads, "members", staff_text, staff_member)
+
+
+def _unassembled(candidates: DataFrame, answers: DataFrame, requests: DataFrame) -> DataFrame:
+    errors = requests.where(R.has_content() & ~R.is_captcha() & R.is_site_error())
+    errors = errors.select("film_id", F.struct("response_id", R.error_message().alias("message")).alias("error"))
+    facts = candidates.unionByName(answers, allowMissingColumns=True).unionByName(errors, allowMissingColumns=True)
+    lacking = [F.when(F.count_if(F.col("kind") == part) == 0, f"no_usable_{part}") for part in PARTS]
+    films = facts.groupBy("film_id").agg(
+        F.when(F.count("_id") > 0, F.concat_ws(",", *lacking)).alias("reason"),
+        F.max("error")["message"].alias("site_error"),
+    )
+    return films.where(F.col("reason") != "")
+
+
 def _whole_document() -> Column:
     """The JSON text of the payload, undeclared members included, less ``data.facts`` and plus review and persons."""
     payload, film_id = F.col("film.body"), F.col("film_id").cast("string")

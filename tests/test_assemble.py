@@ -114,8 +114,8 @@ def test_incomplete_films_are_reported_and_loaded_once_their_parts_land(spark, l
     blocked += [response(3, "reviews", "captcha", 2), response(4, "staff", None, 2, status=404)]
     assert load(blocked) == [1]
     assert tuples_of(spark.read.parquet(str(tmp_path / "unassembled_films"))) == [
-        (2, "no_usable_reviews"),
-        (3, "no_usable_film,no_usable_reviews,no_usable_staff"),
+        (2, "no_usable_reviews", None),
+        (3, "no_usable_film,no_usable_reviews,no_usable_staff", None),
     ]
     assert load(blocked + whole_film(2) + whole_film(3)) == [1, 2, 3]
 
@@ -131,3 +131,25 @@ def test_bodies_that_hold_no_film_are_set_aside(spark, data_dir_of, tmp_path):
         (3, bodies[3], "no_data_object"),
         (4, None, "not_a_json_object"),
     ]
+
+
+def test_ids_and_counts_may_have_any_number_of_digits(load, table):
+    counts = [response(10 + n, "reviews", reviews_page(all=count), n) for n, count in ((1, 10**9), (2, 2**31))]
+    listing = response(1, "listing", listing_page(1, 2, f"{3:019}", "9" * 30), page=1)
+    assert load([listing, *counts, *whole_film(1), *whole_film(2), *whole_film(3)]) == [1, 2, 3]
+    assert tuples_of(table.read().select("data.filmId", "review.reviewAllCount")) == [(1, 10**9), (2, None), (3, 1)]
+
+
+def test_the_report_gives_what_the_site_said_last(spark, load, tmp_path):
+    errors = [response(n, "reviews", f'<h1 class="error-message__title">Сбой &#8470;{n}</h1>', 1) for n in (2, 3)]
+    payload, _, staff = whole_film(1)
+    assert load([response(1, "listing", listing_page(1), page=1), *errors, payload, staff]) == []
+    assert tuples_of(spark.read.parquet(str(tmp_path / "unassembled_films"))) == [(1, "no_usable_reviews", "Сбой №3")]
+
+
+def test_a_failure_while_the_replacements_are_built_leaves_the_table_readable(spark, table):
+    table.write(frame(spark, "films", [film(1)]))
+    failing = spark.range(5).selectExpr("if(id < 3, id, raise_error('disk full')) AS _id")
+    with pytest.raises(Exception, match="disk full"):
+        table.write(failing, clear=True)
+    assert tuples_of(table.read().select("data.filmId")) == [(1,)]

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from reelmill.plans import correlations, counts, crawl, people, profit, quality, ratings
+from reelmill.plans import assemble, correlations, counts, crawl, people, profit, quality, ratings
 from reelmill.session import settings
+from reelmill.sources.tables import read_responses
 
 
 def plan_of(rows):
@@ -56,6 +57,8 @@ def test_filters_reach_the_scan(plan, query, pushed):
     [
         counts.films_by_genre_year,
         crawl.listing_film_links,
+        crawl.listed_film_titles,
+        crawl.crawl_site_errors,
         crawl.review_counts,
         crawl.film_staff,
         profit.director_profit,
@@ -98,3 +101,14 @@ def test_a_top_list_is_cut_before_its_shuffle(plan):
 )
 def test_a_costly_step_is_not_copied_into_filters(plan, query, costly_step):
     assert plan(query).count(costly_step) == 1
+
+
+def test_answers_are_chosen_by_a_hash_aggregate_that_sees_no_body(plan):
+    text = plan(lambda *given: assemble.first_answers(requests_in(*given), readable_reviews_only=True))
+    choosing, _ = text.split("Filter", 1)
+    assert "partial_min(response_id" in choosing
+    assert not re.search("body|payload|Sort", choosing)
+
+
+def requests_in(spark, data_dir):
+    return assemble.film_requests(read_responses(spark, data_dir), max_film_id=100)

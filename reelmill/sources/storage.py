@@ -35,6 +35,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, SUCCESS_MARKER))
 
 
+def subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly below ``folder`` that match a glob ``pattern``."""
+    file_system, location = _resolve(spark, child(folder, pattern))
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def file_stamp(spark: SparkSession, path: str) -> str | None:
+    """A file's size and time of change; ``None`` for a folder."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else None
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly below ``folder`` whose writes ran to their end."""
     file_system, pattern = _resolve(spark, child(folder, "*", SUCCESS_MARKER))

@@ -38,8 +38,6 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         journal = VersionedTable(self.spark, self.journal_path, self._stored_schema())
         if journal.has(batch_id):
-            # A stream saves its state only as its batch is read, so the batch is read even though it is not needed.
-            rows.write.format("noop").mode("append").save()
             replacements = journal.read(batch_id)
         else:
             earlier = self._partitions().where(F.col(BATCH) < batch_id)

@@ -12,18 +12,22 @@ from reelmill.plans import assemble
 from reelmill.plans.backup import new_documents
 from reelmill.plans.snapshots import LINE_KEY, decode_records
 from reelmill.sources.film_table import FilmTable, film_ids
+from reelmill.sources.ledger import Ledger
 from reelmill.sources.results import Output, ResultFolder, result_folder
-from reelmill.sources.schemas import BLOCKS
+from reelmill.sources.schemas import BLOCKS, FILMS, LONG, TEXT, struct_of
 from reelmill.sources.snapshot_files import number_lines, scan_lines
 from reelmill.sources.tables import read_films
 from reelmill.sources.upsert_table import UpsertTable
+from reelmill.sources.workspace import pin
 from reelmill.streaming.job import StreamJob, backfill, stream_reader
 
 # The ids of the responses that an assembled document was made from.
 ANSWER_IDS = tuple(f"{part}_response" for part in assemble.PARTS)
 
-# The state gets a partition per core. The number is fixed at the first start, when few cores may have joined.
-MIN_STATE_PARTITIONS = 8
+ASSEMBLED = struct_of(FILMS, raw_json=TEXT, **dict.fromkeys(ANSWER_IDS, LONG))
+
+# The film ids whose answers share a folder of the ledger.
+FILM_ID_RANGE = 250_000
 
 
 def append_new_records(lines: DataFrame, table: FilmTable) -> None:
@@ -51,19 +55,33 @@ def assemble_job(
 ) -> StreamJob:
     """Write a document for each film that ``stored`` lacks, as soon as its three parts have come.
 
-    The state holds each film's best answers, so it has at most a row per id up to ``max_film_id``. It
-    never expires: an answer with a lower response id still corrects the document, however late it is.
+    The stream keeps no state in memory. Each film's best answers so far lie in a Parquet ledger, by range of
+    film id. They never expire: an answer with a lower response id still corrects the document, however late.
     """
+    spark = responses.sparkSession
     known = film_ids(stored).where(F.col("film_id").between(0, max_film_id))
-    requests = assemble.film_requests(responses, max_film_id)
+    requests = assemble.film_requests(responses, max_film_id).select("film_id", "kind", "response_id", "status", "body")
     wanted = requests.join(broadcast_if_small(known, at_most=max_film_id + 1), "film_id", "left_anti")
-    answer_ids = [F.col(f"{part}.response_id").alias(name) for part, name in zip(assemble.PARTS, ANSWER_IDS)]
-    assembled = assemble.with_documents(assemble.first_answers(wanted, readable_reviews_only=False))
-    documents = assembled.select(F.col("film_id").alias("_id"), *BLOCKS, "raw_json", *answer_ids)
-    spark, path, journal = responses.sparkSession, home.location("assembled_films"), home.location("state/journal")
-    table = UpsertTable(spark, path, journal, documents.schema, key="_id", revision=ANSWER_IDS)
-    partitions = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-    return StreamJob(documents, table.upsert, table.read, home, "update", partitions)
+    ledger = Ledger(spark, home.location("state/answers"), requests.schema, F.floor(F.col("film_id") / FILM_ID_RANGE))
+
+    def documents_from(answers: DataFrame) -> DataFrame:
+        answer_ids = [F.col(f"{part}.response_id").alias(name) for part, name in zip(assemble.PARTS, ANSWER_IDS)]
+        assembled = assemble.with_documents(assemble.gather_parts(answers))
+        return assembled.select(F.col("film_id").alias("_id"), *BLOCKS, "raw_json", *answer_ids)
+
+    path, journal = home.location("assembled_films"), home.location("state/journal")
+    table = UpsertTable(spark, path, journal, ASSEMBLED, key="_id", revision=ANSWER_IDS)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        offered = pin(assemble.first_answers(batch, readable_reviews_only=False))
+        ranges = ledger.parts_of(offered)
+        held = ledger.read(ranges, batch_id).groupBy("film_id", "kind").agg(F.min("response_id").alias("held"))
+        better = pin(offered.join(held, ["film_id", "kind"], "left").where("held IS NULL OR response_id < held"))
+        ledger.add(assemble.chosen_responses(batch, better), batch_id)
+        changed = broadcast_if_small(better.select("film_id").distinct(), at_most=max_film_id + 1)
+        table.upsert(documents_from(ledger.read(ranges, batch_id + 1).join(changed, "film_id", "left_semi")), batch_id)
+
+    return StreamJob(wanted, commit, table.read, home)
 
 
 def answers_used(documents: DataFrame) -> DataFrame:

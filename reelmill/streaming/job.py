@@ -12,9 +12,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from reelmill.session import settings
 from reelmill.sources import schemas
 from reelmill.sources.results import ResultFolder
-from reelmill.sources.storage import is_complete
+from reelmill.sources.storage import child, complete_subfolders, file_stamp, is_complete, total_bytes
 from reelmill.sources.tables import read_table, table_path, write_parquet
 
+BATCH_BYTES_SETTING = "spark.reelmill.stream.batchBytes"
+BATCH_BYTES_PER_CORE = 128 << 20
+
 BACKFILL_BATCHES = 3
 BACKFILL_FILE_ROWS = 25_000
 
@@ -50,8 +53,17 @@ class StreamJob:
         return self.result()
 
 
-def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+def batch_bytes(spark: SparkSession) -> int:
+    """The input that one batch takes at most, unless a single file is larger."""
+    one_wave = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or one_wave)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose batches are bounded: by ``batch_bytes``, or else by the given number of files."""
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes(spark)}
+    # Left to itself, Spark ignores a file that is dated a week before the newest one.
+    return spark.readStream.options(**bound, maxFileAge="36500d")
 
 
 def read_landing_folder(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,16 +74,20 @@ def read_landing_folder(spark: SparkSession, path: str, table: str, files_per_ba
 def backfill(
     spark: SparkSession, data_dir: str, table: str, home: ResultFolder, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """A stored table as a stream of several batches.
+    """A stored table as a stream whose batches stay within ``batch_bytes``, and within a third of the table.
 
-    A folder of files is streamed where it lies. A stream cannot take part of a file, so a table with
-    too few of them has its ``columns`` cut into smaller files first, once.
+    A folder is streamed where it lies, however many files it has, so files that land later always arrive. A
+    table that is one bare file cannot gain any, and a stream cannot take part of a file, so its ``columns``
+    are cut into a folder of pieces first, once.
     """
     stored, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    pieces = home.location("state/backfill")
-    if len(stored.inputFiles()) < BACKFILL_BATCHES or is_complete(spark, pieces):
-        if not is_complete(spark, pieces):
+    stamp, cuts = file_stamp(spark, path), home.location("state/backfill")
+    if set(complete_subfolders(spark, cuts)) - {stamp}:
+        raise ValueError(f"{path} has been replaced since {home.path} began to follow it; start in a new folder")
+    if stamp:
+        path = child(cuts, stamp)
+        if not is_complete(spark, path):
             rows_per_file = min(math.ceil(stored.count() / BACKFILL_BATCHES), BACKFILL_FILE_ROWS)
-            write_parquet(stored.select(*columns), pieces, maxRecordsPerFile=rows_per_file)
-        stored, path = spark.read.schema(stored.schema).parquet(pieces), pieces
-    return read_landing_folder(spark, path, table, math.ceil(len(stored.inputFiles()) / BACKFILL_BATCHES))
+            write_parquet(stored.select(*columns), path, maxRecordsPerFile=rows_per_file)
+    size = min(batch_bytes(spark), total_bytes(spark, path) // BACKFILL_BATCHES + 1)
+    return stream_reader(spark).option("maxBytesPerTrigger", size).schema(stored.schema).parquet(path)

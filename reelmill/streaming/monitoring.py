@@ -2,21 +2,25 @@
 
 A response may land twice, or days late, and must count exactly once. A watermark would drop the late
 ones and a state store without one would grow for ever. So the ids seen so far lie in a Parquet
-ledger, of which a batch reads only the range of ids that it holds itself.
+ledger by day of fetching, of which a batch opens only its own days and reads only its own range of ids.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import responses as R
 from reelmill.operators.sequences import merge_intervals
+from reelmill.sources.ledger import Ledger
 from reelmill.sources.results import Output, ResultFolder, result_folder
-from reelmill.sources.schemas import LONG, TEXT, TIMESTAMP, struct_of
+from reelmill.sources.schemas import INT, LONG, TEXT, TIMESTAMP, struct_of
+from reelmill.sources.storage import child
+from reelmill.sources.tables import read_or_empty, write_parquet
 from reelmill.sources.versioned import VersionedTable
+from reelmill.sources.workspace import pin
 from reelmill.streaming.job import StreamJob, backfill
 
 HEALTH_STATES = ("absent", "throttled", "failed", "captchas", "site_errors", "ok")
@@ -25,12 +29,17 @@ HEALTH = struct_of(hour_start=TIMESTAMP, kind=TEXT, responses=LONG, **dict.fromk
 REQUEST = ["run_id", "url"]
 BURSTS = struct_of(run_id=LONG, url=TEXT, started_at=TIMESTAMP, ended_at=TIMESTAMP, attempts=LONG)
 
+_EPOCH = datetime(1970, 1, 1)
 
-def admit_new(ledger: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+
+def admit_new(ledger: Ledger, batch: DataFrame, batch_id: int) -> DataFrame:
     """The batch's responses that no earlier batch brought, once each, as now recorded in the ledger."""
-    lowest, highest = batch.agg(F.min("response_id"), F.max("response_id")).first()
-    seen = ledger.accumulated(before=batch_id).where(F.col("response_id").between(lowest, highest))
-    return ledger.commit(batch.distinct().join(seen, "response_id", "left_anti"), batch_id)
+    batch = pin(batch.distinct())
+    lowest, highest, days = batch.agg(F.min("response_id"), F.max("response_id"), F.collect_set(ledger.part)).first()
+    seen = ledger.read(days, before=batch_id).where(F.col("response_id").between(lowest, highest))
+    new = pin(batch.join(seen, "response_id", "left_anti"))
+    ledger.add(new, batch_id)
+    return new
 
 
 def crawl_health_job(responses: DataFrame, home: ResultFolder) -> StreamJob:
@@ -45,7 +54,7 @@ def crawl_health_job(responses: DataFrame, home: ResultFolder) -> StreamJob:
     )
     hour_start = _start_of_hour("fetched_at").alias("hour_start")
     judged = responses.select("response_id", hour_start, "kind", state.alias("state"))
-    ledger = VersionedTable(responses.sparkSession, home.location("state/responses_seen"), judged.schema)
+    ledger = Ledger(responses.sparkSession, home.location("state/responses_seen"), judged.schema, _day("hour_start"))
     table = VersionedTable(responses.sparkSession, home.location("crawl_health"), HEALTH)
     tallies = {"responses": F.lit(1)} | {name: (F.col("state") == name).cast("int") for name in HEALTH_STATES}
     totals = [F.sum(name).alias(name) for name in tallies]
@@ -64,28 +73,43 @@ def crawl_stalls_job(
 
     Each batch is reduced to one interval per request and time slot of that length, so a run that
     retries all day adds only a row per slot. The bursts that the batch can reach are then merged anew.
+    The table has a folder for each day on which bursts ended, and only days that changed are rewritten.
     """
     spark, attempts = responses.sparkSession, responses.select("response_id", *REQUEST, "fetched_at")
-    ledger = VersionedTable(spark, home.location("state/responses_seen"), attempts.schema)
-    slots = VersionedTable(spark, home.location("state/attempts_by_slot"), BURSTS)
-    table = VersionedTable(spark, home.location("crawl_stalls"), BURSTS)
+    ledger = Ledger(spark, home.location("state/responses_seen"), attempts.schema, _day("fetched_at"))
+    slots = Ledger(spark, home.location("state/attempts_by_slot"), BURSTS, _day("ended_at"))
+    # A stall is entered with sign 1, and with sign -1 once it has grown into another.
+    changes = Ledger(spark, home.location("state/stall_changes"), struct_of(BURSTS, sign=INT), _day("ended_at"))
+    table = home.location("crawl_stalls")
+
+    def net(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*BURSTS.names).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
+
+    def ending_from(source: Ledger, time: datetime, before: int) -> DataFrame:
+        days = [day for day in source.stored_parts() if day >= (time - _EPOCH).days]
+        return source.read(days, before).where(F.col("ended_at") >= _literal(time))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        added = slots.commit(_by_slot(admit_new(ledger, batch, batch_id), max_gap), batch_id)
-        stalls = table.latest(before=batch_id)
+        added = pin(_by_slot(admit_new(ledger, batch, batch_id), max_gap))
+        if (first := _earliest(added)) is None:
+            return
+        slots.add(added, batch_id)
 
         # A burst that ended before ``reach`` is beyond this batch. One that ended later is either a
         # known stall, whose start is stored, or has too few attempts to have begun much earlier.
-        reach = _earliest(added, "started_at") - F.lit(max_gap)
-        reopened = stalls.where(F.col("ended_at") >= reach).join(added, REQUEST, "left_semi")
-        since = F.least(reach - F.lit(max_gap * min_attempts), _earliest(reopened, "started_at"))
+        reach = first - max_gap
+        reopened = pin(net(ending_from(changes, reach, batch_id).join(added, REQUEST, "left_semi")))
+        since = min(reach - max_gap * min_attempts, _earliest(reopened) or reach)
 
-        recent = slots.accumulated(before=batch_id + 1).where(F.col("ended_at") >= since)
-        bursts = merge_intervals(recent.join(added, REQUEST, "left_semi"), REQUEST, max_gap, "attempts")
-        renewed = bursts.where((F.col("ended_at") >= reach) & (F.col("attempts") >= min_attempts))
-        table.commit(stalls.join(reopened, [*REQUEST, "started_at"], "left_anti").unionByName(renewed), batch_id)
+        recent = ending_from(slots, since, batch_id + 1).join(added, REQUEST, "left_semi")
+        bursts = merge_intervals(recent, REQUEST, max_gap, "attempts").withColumn("sign", F.lit(1))
+        renewed = bursts.where((F.col("ended_at") >= _literal(reach)) & (F.col("attempts") >= min_attempts))
+        entries = pin(net(renewed.unionByName(reopened.withColumn("sign", F.lit(-1)))))
+        changes.add(entries, batch_id)
+        days = changes.parts_of(entries)
+        _replace_days(table, pin(net(changes.read(days, batch_id + 1)).drop("sign")), days)
 
-    return StreamJob(attempts, commit, table.latest, home)
+    return StreamJob(attempts, commit, lambda: read_or_empty(spark, table, BURSTS).select(*BURSTS.names), home)
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -107,12 +131,30 @@ def _start_of_hour(time: str) -> Column:
 
 
 def _by_slot(attempts: DataFrame, length: timedelta) -> DataFrame:
-    seconds = (F.col("fetched_at") - F.lit("1970-01-01").cast(TIMESTAMP)).cast("decimal(20,6)")
+    seconds = (F.col("fetched_at") - _literal(_EPOCH)).cast("decimal(20,6)")
     return attempts.groupBy(*REQUEST, F.floor(seconds / length.total_seconds()).alias("slot")).agg(
         F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("attempts")
     )
 
 
-def _earliest(rows: DataFrame, time: str) -> Column:
-    """The lowest time as a literal, which lets Parquet skip whole files; null without rows."""
-    return F.lit(rows.agg(F.min(time).cast("string")).first()[0]).cast(TIMESTAMP)
+def _day(time: str) -> Column:
+    """The number of a zoneless time's day, from 1970."""
+    return F.unix_date(F.col(time).cast("date"))
+
+
+def _literal(time: datetime) -> Column:
+    """Passed as text, which no session's zone can shift."""
+    return F.lit(time.isoformat()).cast(TIMESTAMP)
+
+
+def _earliest(bursts: DataFrame) -> datetime | None:
+    return bursts.agg(F.min("started_at")).first()[0]
+
+
+def _replace_days(table: str, stalls: DataFrame, days: list[int]) -> None:
+    """Make ``stalls`` the content of the folders of ``days``, also of those that have none left."""
+    dated = stalls.withColumn("day", F.col("ended_at").cast("date"))
+    dated.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", "day")
+    filled = {day for (day,) in dated.select("day").distinct().collect()}
+    for day in {_EPOCH.date() + timedelta(days=number) for number in days} - filled:
+        write_parquet(stalls.limit(0), child(table, f"day={day}"))

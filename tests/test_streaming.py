@@ -1,22 +1,37 @@
 """Streaming jobs end at the batch answer, however they are batched, stopped and resumed."""
 
+import os
 import random
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmill.catalog import LIVE_JOBS, live_job
 from reelmill.plans import counts_sql, quality_sql
-from reelmill.session import settings
+from reelmill.session import settings, side_by_side
 from reelmill.sources.film_table import FilmTable
 from reelmill.sources.results import ResultFolder
 from reelmill.sources.schemas import FILMS
 from reelmill.sources.tables import read_films, table_path
 from reelmill.sources.upsert_table import UpsertTable
 from reelmill.streaming import analytics, analytics_sql, ingest, ingest_sql, monitoring, monitoring_sql
-from reelmill.streaming.job import read_landing_folder
-from tests.support.build import framed, from_columns, land, record, response, stored_rows, whole_film, write_tables
+from reelmill.streaming.job import BATCH_BYTES_SETTING, read_landing_folder
+from tests.support.build import (
+    arrow_table,
+    film,
+    framed,
+    from_columns,
+    land,
+    record,
+    response,
+    stored_rows,
+    whole_film,
+    write_tables,
+)
 from tests.support.compare import assert_matches_sql, run_sql, tuples_of
 
 FINAL_RESULTS = {
@@ -158,3 +173,69 @@ def test_the_session_time_zone_does_not_move_responses(spark, data_dir_of):
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         assert_matches_sql(monitoring.stream_crawl_health(spark, data_dir), monitoring_sql.CRAWL_HEALTH, data_dir)
         assert_matches_sql(monitoring.stream_crawl_stalls(spark, data_dir), monitoring_sql.CRAWL_STALLS, data_dir)
+
+
+NAMED_STREAMS = {
+    analytics.stream_country_year_counts: ("films", counts_sql.FILMS_BY_COUNTRY_YEAR),
+    analytics.stream_rating_correlation: ("films", analytics_sql.RATING_CORRELATIONS),
+    analytics.stream_profit_leaders: ("films", analytics_sql.PROFIT_LEADERS),
+    monitoring.stream_crawl_health: ("responses", monitoring_sql.CRAWL_HEALTH),
+    monitoring.stream_crawl_stalls: ("responses", monitoring_sql.CRAWL_STALLS),
+    ingest.stream_assemble_films: ("responses", ingest_sql.ASSEMBLED_ANSWERS),
+    ingest.stream_restore_films: ("snapshot_lines", None),
+}
+
+
+@pytest.mark.parametrize("query", NAMED_STREAMS, ids=lambda query: query.__name__)
+def test_a_stream_begun_on_one_two_or_three_files_takes_in_a_later_one(spark, awkward_tables, tmp_path, query):
+    table, sql = NAMED_STREAMS[query]
+    early, late = awkward_tables[table][::2], awkward_tables[table][1::2]
+
+    def check(files):
+        data_dir = write_tables(tmp_path / f"data-{files}", files, **awkward_tables | {table: early})
+        query(spark, data_dir, tmp_path / f"home-{files}")
+        land(data_dir, table, late)
+        result = query(spark, data_dir, tmp_path / f"home-{files}")
+        if sql:
+            assert_matches_sql(result, sql, data_dir)
+        else:
+            assert_each_new_record_id_was_added_once(tuples_of(result.drop("copies")), data_dir)
+
+    side_by_side(spark, *[partial(check, files) for files in (1, 2, 3)])
+
+
+def test_a_bare_file_that_was_replaced_is_not_silently_ignored(spark, tmp_path):
+    pq.write_table(arrow_table("films", [film(1)]), tmp_path / "films.parquet")
+    analytics.stream_country_year_counts(spark, str(tmp_path), tmp_path / "home")
+    pq.write_table(arrow_table("films", [film(1), film(2)]), tmp_path / "films.parquet")
+    with pytest.raises(ValueError, match="has been replaced"):
+        analytics.stream_country_year_counts(spark, str(tmp_path), tmp_path / "home")
+
+
+def test_batches_are_bounded_in_bytes_and_no_file_is_too_old(spark, data_dir_of, tmp_path):
+    films = [film(number, year="1999", countries=["А"]) for number in range(6)]
+    data_dir = data_dir_of(files=5, films=films[:5])
+    with settings(spark, {BATCH_BYTES_SETTING: 1}):
+        analytics.stream_country_year_counts(spark, data_dir, tmp_path)
+    assert len(list((tmp_path / "state" / "progress" / "commits").glob("[0-9]*"))) == 5
+    os.utime(os.path.join(land(data_dir, "films", films[5:]), "part-005.parquet"), (1e9, 1e9))
+    assert tuples_of(analytics.stream_country_year_counts(spark, data_dir, tmp_path)) == [(1999, "А", 6)]
+
+
+def test_a_late_batch_opens_only_its_own_days_of_the_ledger(spark, tmp_path, home):
+    responses = [response(number, "film", "", 1, second=number % 3 * 86_400) for number in range(9)]
+    land(tmp_path, "responses", responses[:6])
+    live_job(spark, "crawl-health", tmp_path, home).catch_up()
+    first, _, third = sorted(Path(home.location("state/responses_seen")).glob("part=*"))
+    # The other days' files are spoilt for the test, so that opening one would fail the batch.
+    for file in [*first.glob("*/part-*"), *third.glob("*/part-*")]:
+        file.write_text("spoilt")
+    land(tmp_path, "responses", [responses[1], responses[7]])
+    health = live_job(spark, "crawl-health", tmp_path, home).catch_up()
+    assert [row.responses for row in health.orderBy("hour_start").collect()] == [2, 3, 2]
+
+
+def test_a_stall_that_grows_past_midnight_leaves_its_former_day(spark, tmp_path, home):
+    for seconds, attempts in (((86_330, 86_360, 86_390), 3), ((86_420,), 4)):
+        land(tmp_path, "responses", [response(second, "film", None, 1) for second in seconds])
+        assert tuples_of(live_job(spark, "crawl-stalls", tmp_path, home).catch_up().select("attempts")) == [(attempts,)]

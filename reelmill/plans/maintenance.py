@@ -14,7 +14,7 @@ from reelmill.plans.counts import country_entries
 from reelmill.plans.crawl import usable
 from reelmill.plans.snapshots import SnapshotIndex
 from reelmill.sources import schemas
-from reelmill.sources.film_table import collection_name, read_whole_documents
+from reelmill.sources.film_table import collection_name, film_ids, read_whole_documents
 from reelmill.sources.results import Output, result_folder
 from reelmill.sources.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct_of
 from reelmill.sources.tables import read_films, read_responses, read_snapshot_lines
@@ -24,13 +24,12 @@ from reelmill.sources.workspace import pin
 # The columns of the ratings table, and the fields of the rating block that they hold.
 RATING_FIELDS = {"rating": "rating.rating", "rating_imdb": "rating.ratingImdb", "critics": "rating.ratingFilmCritics"}
 
-# ``fetched_at`` and ``response_id`` date a row's values; ``action`` is what their payload did to the row.
+# ``fetched_at`` and ``response_id`` date a row's values; ``action`` is what payloads have done to the row.
 RATINGS = struct_of(
     film_id=LONG, rating=DOUBLE, rating_imdb=DOUBLE, critics=TEXT, fetched_at=TIMESTAMP, response_id=LONG, action=TEXT
 )
 
-# ``counted_to`` is the highest ``_id`` behind a count.
-COUNTRY_COUNTS = struct_of(country=TEXT, films=LONG, counted_to=LONG)
+COUNTRY_COUNTS = struct_of(country=TEXT, films=LONG)
 
 
 def dedupe_collection(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -80,22 +79,15 @@ def merge_ratings(table: VersionedTable, responses: DataFrame) -> DataFrame:
     """Commit a version of the ratings table with each film's newest payload merged in.
 
     A payload counts only if it was fetched after the values that a row holds, so responses may be
-    merged late, in any order, or twice.
+    merged late, in any order, or twice. A row's ``action`` compares it with the table's first version.
     """
-    recency = ["fetched_at", "response_id"]
-    newest = last_per_key(rating_observations(responses), ["film_id"], recency)
-
-    def packed(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-        values, date = F.struct(*RATING_FIELDS).alias(side), F.struct(*recency).alias(f"{side}_date")
-        return rows.select("film_id", values, date, *columns)
-
-    old, new = F.col("old"), F.col("new")
-    wins = new.isNotNull() & (old.isNull() | (F.col("new_date") > F.col("old_date")))
-    action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    row = F.when(wins, F.struct("new.*", "new_date.*", action.alias("action")))
-    row = row.otherwise(F.struct("old.*", "old_date.*", "action"))
-    merged = packed(table.latest(), "old", "action").join(packed(newest, "new"), "film_id", "full")
-    return table.commit(merged.select("film_id", row.alias("row")).select("film_id", "row.*"))
+    known = table.latest().drop("action").unionByName(rating_observations(responses))
+    # Rows that no payload has dated yet come first.
+    newest = last_per_key(known, ["film_id"], ["fetched_at", "response_id"])
+    values, start = F.struct(*RATING_FIELDS), F.col("start")
+    action = F.when(start.isNull(), "inserted").when(values != start, "updated").otherwise("unchanged")
+    first = table.read(*table.versions()[:1]).where("action != 'inserted'").select("film_id", values.alias("start"))
+    return table.commit(newest.join(first, "film_id", "left").withColumn("action", action))
 
 
 def upsert_latest_ratings(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -114,27 +106,30 @@ def rating_history(spark: SparkSession, data_dir: str, output: Output = None) ->
     return result_folder(spark, output).write("rating_history", history)
 
 
-def add_to_country_counts(table: VersionedTable, documents: DataFrame) -> DataFrame:
+def add_to_country_counts(table: VersionedTable, counted: VersionedTable, documents: DataFrame) -> DataFrame:
     """Commit a version of the country counts that includes ``documents``.
 
-    ``_id`` rises with every load, so documents at or below the highest one counted are in the table
-    already and are skipped. Pass one load's documents or the whole collection, any number of times.
+    The first version counts all that it is given. Each version records its film ids in ``counted``, and later
+    ones count only ids that are new, so any load's documents may be passed any number of times.
     """
-    counts = table.latest()
-    counted_to = counts.agg(F.max("counted_to")).first()[0]
-    fresh = documents if counted_to is None else documents.where(F.col("_id") > counted_to)
-    entries = country_entries(fresh, F.lit(1).alias("films"), F.col("_id").alias("counted_to"))
-    totals = counts.unionByName(entries).groupBy("country")
-    return table.commit(totals.agg(F.sum("films").alias("films"), F.max("counted_to").alias("counted_to")))
+    version = max(table.versions(), default=-1) + 1
+    if version:
+        known, film_id = counted.accumulated(before=version), F.col("data.filmId")
+        documents = documents.select("data").where(film_id.isNotNull())
+        documents = pin(documents.join(known, film_id == known["film_id"], "left_anti"))
+    counted.commit(film_ids(documents), version)
+    totals = table.latest().unionByName(country_entries(documents, F.lit(1).alias("films"))).groupBy("country")
+    return table.commit(totals.agg(F.sum("films").alias("films")), version)
 
 
 def update_counts_after_restore(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Bring stored country counts up to date from just the films that restoring the snapshots adds."""
-    films = read_films(spark, data_dir)
-    table = VersionedTable(spark, result_folder(spark, output).location("country_counts"), COUNTRY_COUNTS)
-    before = table.read(0) if table.has(0) else add_to_country_counts(table, films)
+    films, results = read_films(spark, data_dir), result_folder(spark, output)
+    table = VersionedTable(spark, results.location("country_counts"), COUNTRY_COUNTS)
+    counted = VersionedTable(spark, results.location("counted_films"), struct_of(film_id=LONG))
+    before = table.read(0) if table.has(0) else add_to_country_counts(table, counted, films)
     index = SnapshotIndex.build(read_snapshot_lines(spark, data_dir))
-    after = add_to_country_counts(table, new_documents(index.lines, index.winners(), films))
+    after = add_to_country_counts(table, counted, new_documents(index.lines, index.winners(), films))
     return (
         after.select("country", F.col("films").alias("films_after"))
         .join(before.select("country", F.col("films").alias("films_before")), "country", "left")

@@ -16,11 +16,11 @@ from reelmill.functions.responses import MAX_FILM_ID
 from reelmill.plans.assemble import ListingRange, load_crawl
 from reelmill.plans.backup import FaultySnapshotError, dump, restore
 from reelmill.plans.snapshots import SnapshotIndex
-from reelmill.plans.transfer import pull_films, push_films
+from reelmill.plans.transfer import back_up_store, pull_films, push_films, restore_to_store
 from reelmill.session import session_builder
 from reelmill.sources import schemas
 from reelmill.sources.document_store import SETTING_PREFIX, DocumentStore
-from reelmill.sources.film_table import STORED_FILMS, FilmTable
+from reelmill.sources.film_table import STORED_FILMS, FilmTable, NothingToLoadError
 from reelmill.sources.results import FORMAT_OPTIONS, ResultFolder
 from reelmill.sources.snapshot_files import read_snapshot_files
 from reelmill.streaming.ingest import restore_files_job
@@ -34,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(arguments)
     except FaultySnapshotError as error:
         raise SystemExit(f"nothing was restored: {error}") from None
+    except NothingToLoadError as error:
+        raise SystemExit(f"nothing was changed: {error}; pass --force if that is meant") from None
     except AnalysisException as error:
         if error.getCondition() not in PATH_PROBLEMS:
             raise
@@ -86,6 +88,7 @@ def _assemble(arguments: argparse.Namespace) -> None:
         listing_range=ListingRange(**bounds) if bounds else None,
         max_film_id=arguments.max_film_id,
         clear=arguments.clear,
+        force=arguments.force,
     )
     _print_size(spark, arguments.table)
 
@@ -94,7 +97,7 @@ def _restore(arguments: argparse.Namespace) -> None:
     spark = _session()
     index = SnapshotIndex.build(read_snapshot_files(spark, arguments.input))
     table, reports = FilmTable(spark, arguments.table), ResultFolder(arguments.reports)
-    restore(index, table, reports, clear=arguments.clear, strict=arguments.strict)
+    restore(index, table, reports, clear=arguments.clear, strict=arguments.strict, force=arguments.force)
     _print_size(spark, arguments.table)
 
 
@@ -111,7 +114,20 @@ def _pull(arguments: argparse.Namespace) -> None:
 
 def _push(arguments: argparse.Namespace) -> None:
     spark = _session()
-    push_films(spark.read.schema(schemas.FILMS).parquet(arguments.table), _configured_store(spark))
+    films = spark.read.schema(STORED_FILMS).parquet(arguments.table)
+    push_films(films, _configured_store(spark), clear=arguments.clear, force=arguments.force)
+
+
+def _back_up_store(arguments: argparse.Namespace) -> None:
+    spark = _session()
+    back_up_store(spark, _configured_store(spark), ResultFolder(arguments.output), arguments.files)
+
+
+def _restore_store(arguments: argparse.Namespace) -> None:
+    spark = _session()
+    store, reports = _configured_store(spark), ResultFolder(arguments.reports)
+    index = SnapshotIndex.build(read_snapshot_files(spark, arguments.input))
+    restore_to_store(index, store, reports, clear=arguments.clear, strict=arguments.strict, force=arguments.force)
 
 
 def _follow(arguments: argparse.Namespace) -> None:
@@ -144,14 +160,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    data, table, load, live = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, table, load, mode, snapshots, live = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder that holds films.parquet and the other tables")
     table.add_argument("--table", required=True, help="Parquet folder of the film collection")
     load.add_argument("--reports", required=True, help="folder for what the load refused, and why")
-    load.add_argument("--clear", action="store_true", help="replace the stored documents instead of adding to them")
+    mode.add_argument("--clear", action="store_true", help="replace the stored documents instead of adding to them")
+    mode.add_argument("--force", action="store_true", help="with --clear: replace them even by no documents")
+    snapshots.add_argument("--input", required=True, help="a snapshot file, a folder of them, or a glob")
+    snapshots.add_argument("--strict", action="store_true", help="load nothing if any file is faulty")
     live.add_argument("--home", required=True, help="folder for the job's progress and tables")
     live.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default stop once caught up")
-    live.add_argument("--files-per-batch", type=int)
+    live.add_argument("--files-per-batch", type=int, help="by default a batch is bounded in bytes")
 
     command("list", _list, "show every report and job with its parameters")
 
@@ -162,22 +181,25 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
-    assemble = command("assemble", _assemble, "load the films of a landed crawl", table, load)
+    assemble = command("assemble", _assemble, "load the films of a landed crawl", table, load, mode)
     assemble.add_argument("--responses", required=True, help="Parquet table of landed responses")
     assemble.add_argument("--max-film-id", type=int, default=MAX_FILM_ID)
     for bound in fields(ListingRange):
         assemble.add_argument(f"--{bound.name.replace('_', '-')}", type=int)
 
-    restoring = command("restore", _restore, "load snapshot files", table, load)
-    restoring.add_argument("--input", required=True, help="a snapshot file, a folder of them, or a glob")
-    restoring.add_argument("--strict", action="store_true", help="load nothing if any file is faulty")
+    command("restore", _restore, "load snapshot files", table, load, mode, snapshots)
 
     dumping = command("dump", _dump, "write the collection as snapshot files", table)
     dumping.add_argument("--output", required=True, help="a folder that does not exist yet")
     dumping.add_argument("--files", type=int, help="number of files, in insertion order; 1 for a single file")
 
     command("pull", _pull, "copy the document store into a new Parquet collection", table)
-    command("push", _push, "load the collection into the document store", table)
+    command("push", _push, "load the collection into the document store", table, mode)
+    command("restore-store", _restore_store, "load snapshot files into the document store", load, mode, snapshots)
+
+    saving = command("backup-store", _back_up_store, "save the document store as a table and as snapshot files")
+    saving.add_argument("--output", required=True, help="folder for the table and the snapshot")
+    saving.add_argument("--files", type=int, help="number of snapshot files")
 
     follow = command("follow", _follow, "keep a table current while its input lands", data, live)
     follow.add_argument("job", choices=sorted(LIVE_JOBS))

@@ -72,9 +72,9 @@ def snapshot_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_type_override(spark: SparkSession, data_dir: str, overrides: Overrides = LONG_GROSSES) -> DataFrame:
     """Read the snapshots' records under an inferred schema, with the takings forced to 64-bit integers."""
     lines = read_snapshot_lines(spark, data_dir)
-    schema = override_types(infer_schema(decode_records(lines), "record"), {"data.filmId": "bigint", **overrides})
-    reported = narrow_to(schema, ["data.filmId", "data.nameRu", "budget.budget", *GROSS_COLUMNS])
-    return decode_records(lines, reported).select(
+    inferred = infer_schema(decode_records(lines), "record")
+    reported = narrow_to(inferred, ["data.filmId", "data.nameRu", "budget.budget", *GROSS_COLUMNS])
+    return decode_records(lines, override_types(reported, {"data.filmId": "bigint", **overrides})).select(
         *LINE_KEY,
         F.col("document.data.filmId").alias("film_id"),
         F.col("document.data.nameRu").cast("string").alias("name"),

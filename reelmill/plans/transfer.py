@@ -1,66 +1,112 @@
-"""Move the collection between a document database and the Parquet table that the analyses read."""
+"""Move whole documents between a document database, the Parquet collection and snapshot files.
+
+A store has keys of its own, so no ``_id`` ever decides what is loaded: documents are matched on their film id.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_text import KEEP_NULLS
+from reelmill.functions.json_text import KEEP_NULLS, with_json_object, without_member
+from reelmill.operators.joins import HotKeys
 from reelmill.operators.ranking import with_ordinal
+from reelmill.plans.backup import check_snapshots, dump, new_documents, record_text
+from reelmill.plans.snapshots import SnapshotIndex
+from reelmill.session import settings
 from reelmill.sources import schemas
-from reelmill.sources.document_store import DocumentStore
-from reelmill.sources.film_table import collection_name, highest_id
-from reelmill.sources.results import Output, result_folder
-from reelmill.sources.tables import read_films
-from reelmill.sources.workspace import pin, stage
+from reelmill.sources.document_store import KEYED_DOCUMENT, DocumentStore
+from reelmill.sources.film_table import collection_name, highest_id, read_whole_documents, staged_replacement
+from reelmill.sources.results import Output, ResultFolder, result_folder
+from reelmill.sources.tables import empty_table
+from reelmill.sources.workspace import stage
 
-_TEXT_KEY = schemas.struct_of(_id=schemas.TEXT)
 
+def push_films(films: DataFrame, store: DocumentStore, *, clear: bool = False, force: bool = False) -> None:
+    """Load the documents whose film id the store lacks, or with ``clear`` put them all in place of its own.
 
-def push_films(films: DataFrame, store: DocumentStore) -> None:
-    """Load into the store the documents whose ``_id`` it lacks, so that a second run adds nothing."""
-    # Writing no rows creates a collection that does not exist yet.
-    store.append(films.limit(0))
-    present = pin(store.read(films.sparkSession, _TEXT_KEY).select(F.col("_id").try_cast("bigint").alias("_id")))
-    store.append(films.join(present, "_id", "left_anti"))
+    Documents without a film id are matched on their declared fields, so a second run adds nothing. Replacing
+    a filled store by no documents takes ``force``.
+    """
+    store.create(films.sparkSession)
+    stored = store.read(films.sparkSession, schemas.DOCUMENT)
+    texts = films.select(F.col("_id").alias("position"), record_text(films).alias("text"), _identity())
+    if clear:
+        store.write_texts(staged_replacement(texts, stored, force), clear=True)
+    else:
+        store.write_texts(stage(texts.join(stored.select(_identity()).distinct(), "identity", "left_anti"), "new"))
 
 
 def pull_films(spark: SparkSession, store: DocumentStore) -> DataFrame:
-    """One scan of the store, as a collection.
+    """One scan of the store, as a collection whose ``raw_json`` holds each whole document but its key.
 
     Integer keys are kept. Others, such as object ids, which rise with time, are numbered after them in
     their own order.
     """
-    documents = stage(store.read(spark, schemas.struct_of(_TEXT_KEY, schemas.DOCUMENT)), "store-scan")
+    decoded = with_json_object(store.read_texts(spark), "document", F.col("text"), KEYED_DOCUMENT)
+    whole = F.when(F.col("document").isNotNull(), without_member(F.col("text"), "_id"))
+    whole = whole.otherwise(F.raise_error("the store holds something that is no JSON document"))
+    documents = stage(decoded.select("document.*", whole.alias("raw_json")), "store-scan")
     keyed = documents.withColumns({"key": F.col("_id"), "_id": F.col("_id").try_cast("bigint")})
     numeric, other = keyed.where(F.col("_id").isNotNull()), keyed.where(F.col("_id").isNull())
     numbered = with_ordinal(other, "_id", ["key"]).withColumn("_id", F.col("_id") + (highest_id(numeric) or 0))
     return numeric.unionByName(numbered).drop("key")
 
 
+def back_up_store(spark: SparkSession, store: DocumentStore, results: ResultFolder, files: int | None = None) -> str:
+    """Save the store, which is only read, as a table of every inferred field and as snapshot files.
+
+    Returns the folder of the snapshot. It holds every document once, exactly as stored but for its key.
+    """
+    # Members may differ only in case.
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        results.write("documents_by_field", store.read_inferred(spark, {"_id": "string"}))
+    dump(pull_films(spark, store), results.location("snapshot"), files=files, overwrite=True)
+    return results.location("snapshot")
+
+
+def restore_to_store(
+    index: SnapshotIndex,
+    store: DocumentStore,
+    reports: ResultFolder,
+    *,
+    clear: bool = False,
+    strict: bool = False,
+    force: bool = False,
+) -> None:
+    """Check snapshots as a restore does, then push the first record of each film id into the store."""
+    check_snapshots(index, reports, strict)
+    winners = new_documents(index.lines, index.winners(), empty_table(index.lines.sparkSession, schemas.FILMS))
+    push_films(winners, store, clear=clear, force=force)
+
+
 def copy_document_store(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load the collection into the document store, copy the store back to Parquet, and compare the two.
 
     The store is the one that the session's settings name, or else a JSON folder in the output. One row
-    per document says whether it is ``intact``, ``differs``, is ``missing`` or is ``only_in_store``.
+    per document says whether it came back ``intact``, is ``missing``, or is ``only_in_store``.
     """
-    films, results = read_films(spark, data_dir), result_folder(spark, output)
+    films, results = read_whole_documents(spark, data_dir), result_folder(spark, output)
     store = DocumentStore.from_settings(spark) or DocumentStore.json_folder(results.location("documents"))
     collection = collection_name(spark, data_dir, results)
     push_films(films, store)
     copy = results.write(collection, pull_films(spark, store))
 
-    def digests(documents: DataFrame, side: str) -> DataFrame:
-        digest = F.xxhash64(F.to_json(F.struct(*schemas.BLOCKS), KEEP_NULLS))
-        return documents.select("_id", F.struct("data.filmId", digest.alias("digest")).alias(side))
-
-    sent, received = F.col("sent"), F.col("received")
-    state = (
-        F.when(received.isNull(), "missing")
-        .when(sent.isNull(), "only_in_store")
-        .when(sent == received, "intact")
-        .otherwise("differs")
-    )
-    compared = digests(films, "sent").join(digests(copy, "received"), "_id", "full")
-    film_id = F.coalesce(sent, received)["filmId"]
-    return compared.select(F.col("_id").alias("doc_id"), film_id.alias("film_id"), state.alias("state"))
+    def digests(documents: DataFrame, was_sent: bool) -> DataFrame:
+        ids = F.col("_id").alias("doc_id"), F.col("data.filmId").alias("film_id")
+        return documents.select(*ids, _digest().alias("digest"), F.lit(was_sent).alias("was_sent"))
+
+    both = stage(digests(films, True).union(digests(copy, False)), "digests")
+    tallies = both.groupBy("digest").agg(F.count("*").alias("copies"), F.count_if("was_sent").alias("sent"))
+    compared = HotKeys.among(tallies, "digest", "copies").join(both, tallies, spread_by="doc_id")
+    came_back = F.col("copies") >= 2 * F.col("sent")
+    state = F.when(~F.col("was_sent"), "only_in_store").when(came_back, "intact").otherwise("missing")
+    return compared.where("was_sent or sent = 0").select("doc_id", "film_id", state.alias("state"))
+
+
+def _digest() -> Column:
+    return F.md5(F.to_json(F.struct(*schemas.BLOCKS), KEEP_NULLS))
+
+
+def _identity() -> Column:
+    return F.coalesce(F.col("data.filmId").cast("string"), _digest()).alias("identity")

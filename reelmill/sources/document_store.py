@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmill.functions.json_text import with_leading_member
 from reelmill.sources import schemas
-from reelmill.sources.inference import Overrides, override_types
+from reelmill.sources.inference import Overrides, infer_schema, override_types, widened
+from reelmill.sources.tables import empty_table
 
 # Session settings under this prefix name the store: ``format``, and then the connector's options.
 SETTING_PREFIX = "spark.reelmill.store."
 
+KEYED_DOCUMENT = schemas.struct_of(schemas.struct_of(_id=schemas.TEXT), schemas.DOCUMENT)
+
+# The options that make a connector look at all documents, not at a sample, when it infers their schema.
+_INFER_FROM_ALL = {
+    "mongodb": {"sampleSize": str(2**31 - 1)},
+    "orc": {"mergeSchema": "true"},
+    "parquet": {"mergeSchema": "true"},
+}
+
 
 @dataclass(frozen=True)
 class DocumentStore:
@@ -31,7 +44,7 @@ class DocumentStore:
     @classmethod
     def json_folder(cls, path: str) -> DocumentStore:
         """One JSON document per line, the form that document databases import and export."""
-        return cls("json", {"path": path, "ignoreNullFields": "false"})
+        return cls("json", {"path": path})
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> DocumentStore | None:
@@ -41,13 +54,42 @@ class DocumentStore:
             raise ValueError(f"{SETTING_PREFIX}format is not set")
         return cls(options.pop("format"), options) if options else None
 
-    def read(self, spark: SparkSession, schema: StructType = schemas.FILMS) -> DataFrame:
+    def create(self, spark: SparkSession) -> None:
+        """Make the collection if it does not exist, by writing no rows to it."""
+        self._write(empty_table(spark, KEYED_DOCUMENT), "append")
+
+    def read(self, spark: SparkSession, schema: StructType | str = schemas.FILMS) -> DataFrame:
         return spark.read.format(self.format).options(**self.options).schema(schema).load()
 
     def read_inferred(self, spark: SparkSession, overrides: Overrides | None = None) -> DataFrame:
         """Every field that the connector finds, with the types at the dotted paths in ``overrides`` replaced."""
-        inferred = spark.read.format(self.format).options(**self.options).load()
+        inferred = spark.read.format(self.format).options(**_INFER_FROM_ALL.get(self.format, {}) | self.options).load()
         return self.read(spark, override_types(inferred.schema, overrides)) if overrides else inferred
 
-    def append(self, documents: DataFrame) -> None:
-        documents.write.format(self.format).options(**self.options).mode("append").save()
+    def read_texts(self, spark: SparkSession) -> DataFrame:
+        """Each whole document as JSON ``text``.
+
+        A JSON folder gives it as written. Other connectors give typed rows, in which a null member and an
+        absent one look alike, so both are left out.
+        """
+        if self.format == "json":
+            return replace(self, format="text").read(spark, "text string").where(F.trim("text") != "")
+        return self.read_inferred(spark).select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("text"))
+
+    def write_texts(self, documents: DataFrame, *, clear: bool = False) -> None:
+        """Store each JSON ``text`` under a new key, beside the stored documents or with ``clear`` in their place.
+
+        Keys rise with the time of the load and then with the documents' unique ``position``.
+        """
+        unsigned_position = F.col("position").bitwiseXOR(F.lit(-(2**63)))
+        key = F.format_string(f"k{time.time_ns():016x}%016x", unsigned_position)
+        texts = documents.select(with_leading_member(F.col("text"), "_id", key).alias("text"))
+        mode = "overwrite" if clear else "append"
+        if self.format == "json":
+            replace(self, format="text")._write(texts, mode)
+        else:
+            schema = widened(KEYED_DOCUMENT, infer_schema(texts, "text"))
+            self._write(texts.select(F.inline(F.array(F.from_json("text", schema)))), mode)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows.write.format(self.format).options(**self.options).mode(mode).save()

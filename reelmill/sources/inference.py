@@ -45,6 +45,17 @@ def narrow_to(schema: StructType, paths: Iterable[str]) -> StructType:
     return override_types(StructType(), {path: reduce(member, path.split("."), schema) for path in paths})
 
 
+def widened(declared: DataType, inferred: DataType | None) -> DataType:
+    """The ``declared`` type with the fields, at any depth, that only the ``inferred`` one has."""
+    if isinstance(declared, ArrayType) and isinstance(inferred, ArrayType):
+        return ArrayType(widened(declared.elementType, inferred.elementType))
+    if not (isinstance(declared, StructType) and isinstance(inferred, StructType)):
+        return declared
+    seen = {field.name: field.dataType for field in inferred}
+    shared = [StructField(field.name, widened(field.dataType, seen.get(field.name))) for field in declared]
+    return StructType(shared + [field for field in inferred if field.name not in declared.names])
+
+
 def infer_schema(rows: DataFrame, text: Column | str) -> StructType:
     """The schema of a column of JSON objects, from every row. A field of clashing types becomes a variant."""
     described = rows.agg(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]

@@ -1,5 +1,8 @@
 """The command line, from a landed crawl to a report and through a backup."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 from reelmill.catalog import QUERIES
@@ -74,3 +77,25 @@ def test_a_live_job_follows_its_landing_folder(spark, data_dir_of, tmp_path):
     data_dir = data_dir_of(films=[film(1, year="1999", countries=["А"])])
     run(f"follow country-year-counts --data {data_dir} --home {tmp_path}")
     assert tuples_of(spark.read.parquet(f"{tmp_path}/country_year_counts/version=0")) == [(1999, "А", 1)]
+
+
+@pytest.mark.parametrize("command", ["restore --input {}/junk.txt", "assemble --responses {}/responses.parquet"])
+def test_useless_input_clears_a_table_only_by_force(spark, data_dir_of, tmp_path, command):
+    # The captcha page and the junk file are made up for the test.
+    data_dir = data_dir_of(films=[film(1)], responses=[response(1, "listing", "captcha", page=1)])
+    Path(data_dir, "junk.txt").write_text("junk")
+    clearing = f"{command.format(data_dir)} --table {data_dir}/films.parquet --reports {tmp_path} --clear"
+    with pytest.raises(SystemExit, match="nothing was changed"):
+        run(clearing)
+    assert spark.read.parquet(f"{data_dir}/films.parquet").count() == 1
+    run(f"{clearing} --force")
+    assert spark.read.parquet(f"{data_dir}/films.parquet").count() == 0
+
+
+def test_snapshots_go_into_a_store_and_come_back_as_its_backup(spark, tmp_path):
+    (tmp_path / "films.json").write_text("\n".join(framed(record(7, extra={"a": None}))))
+    with settings(spark, {"spark.reelmill.store.format": "json", "spark.reelmill.store.path": f"{tmp_path}/store"}):
+        run(f"restore-store --input {tmp_path}/films.json --reports {tmp_path}/reports --strict")
+        run(f"backup-store --output {tmp_path}/backup --files 1")
+    [file] = (tmp_path / "backup" / "snapshot").glob("*/part-*")
+    assert json.loads(file.read_text()) == json.loads((tmp_path / "films.json").read_text())

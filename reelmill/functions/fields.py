@@ -68,11 +68,13 @@ def distinct_genres(*, keep_blank: bool = False) -> Column:
     return distinct_names("data.genres.genre", keep_blank=keep_blank)
 
 
-def distinct_people(*professions: str) -> Column:
-    """The different person ids in the credits: of everyone, or of those in one of ``professions``."""
-    ids = F.col("persons.personId")
-    if professions:
-        ids = F.zip_with(ids, "persons.professionKey", lambda person, key: F.when(key.isin(*professions), person))
+def distinct_people(*professions: str, others: bool = False) -> Column:
+    """The different person ids in the credits: all, or those in ``professions``, or with ``others`` those not."""
+
+    def if_wanted(person: Column, key: Column) -> Column:
+        return F.when(key.isin(*professions).eqNullSafe(True) != others, person)
+
+    ids = F.zip_with("persons.personId", "persons.professionKey", if_wanted) if professions else "persons.personId"
     return F.array_except(ids, F.array(F.lit(None).cast("bigint")))
 
 

@@ -54,7 +54,9 @@ def flatten(films: DataFrame) -> dict[str, DataFrame]:
 def write_by_decade(rows: DataFrame, path: str, decades: Sequence[int] | None = None) -> None:
     """Write a table with a folder per decade: all of it, or just ``decades``, leaving the others untouched."""
     if decades is None:
-        rows.write.option("partitionOverwriteMode", "static").partitionBy("decade").parquet(path, "overwrite")
+        # Without the rebalance every task would write a small file to every decade.
+        writer = rows.hint("rebalance", "decade").write.option("partitionOverwriteMode", "static")
+        writer.partitionBy("decade").parquet(path, "overwrite")
         return
     # Naming each folder also empties a decade that has no rows any more, as a dynamic overwrite would not.
     for decade in decades:

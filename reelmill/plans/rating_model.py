@@ -22,13 +22,9 @@ from reelmill.sources.storage import child
 from reelmill.sources.tables import read_films
 from reelmill.sources.workspace import pin
 
-PROFESSIONS = {
-    "director": ("DIRECTOR",),
-    "actor": ("ACTOR",),
-    "writer": ("WRITER",),
-    "crew": ("PRODUCER", "OPERATOR", "COMPOSER", "DESIGN", "EDITOR"),
-}
-TRAIT_KINDS = (*PROFESSIONS, "genre", "country", "decade")
+# Every credit with another profession, or with none, counts as crew.
+PROFESSIONS = {"director": "DIRECTOR", "actor": "ACTOR", "writer": "WRITER"}
+TRAIT_KINDS = (*PROFESSIONS, "crew", "genre", "country", "decade")
 
 # An effect is shrunk as if this many average films had the trait as well.
 PRIOR_FILMS = 3
@@ -114,7 +110,9 @@ def _traits(films: DataFrame, *columns: Column) -> DataFrame:
 
     An unknown decade is a trait too, so every document has at least one row.
     """
-    values = {kind: fields.distinct_people(*keys).cast("array<string>") for kind, keys in PROFESSIONS.items()}
+    people = {kind: fields.distinct_people(key) for kind, key in PROFESSIONS.items()}
+    people["crew"] = fields.distinct_people(*PROFESSIONS.values(), others=True)
+    values = {kind: ids.cast("array<string>") for kind, ids in people.items()}
     decade = F.coalesce(fields.decade_of(fields.release_year()).cast("string"), F.lit("unknown"))
     values |= {"genre": fields.distinct_genres(), "country": fields.distinct_countries(), "decade": F.array(decade)}
     by_kind = F.array(*[values[kind] for kind in TRAIT_KINDS])

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.llm.corpus import kept_documents, read_documents, stage_texts
 from reelmill.llm.exact_dedup import exact_duplicates
 from reelmill.llm.mixing import in_training_order, plan_mix
-from reelmill.llm.packing import pack_documents, stored_position
-from reelmill.llm.queries import CURRICULUM, PACKING_RULES, piece_checksums, training_labels
+from reelmill.llm.packing import pack_documents, pieces_of, stored_position
+from reelmill.llm.queries import CURRICULUM, PACKING_RULES, training_labels
 from reelmill.llm.simhash import near_duplicates
 from reelmill.llm.toxicity import ToxicityModel, without_toxic
 
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows, repeats included, packed in their stored order, or by id if they are not stored."""
-    return piece_checksums(pack_documents(docs, stored_position(docs), PACKING_RULES))
+    """All rows, repeats included, as pieces with their token ids: in stored order, or by id if not stored."""
+    return pieces_of(pack_documents(docs, stored_position(docs), PACKING_RULES))
 
 
 STAGES = [

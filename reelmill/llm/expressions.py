@@ -1,21 +1,36 @@
-"""Building blocks for array expressions whose cost must stay in proportion to the length of a text."""
+"""Where a regular expression matches, in the JVM and at a cost in proportion to the length of the text."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.evaluation import let
+
 _SUM_BLOCK = 256
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. A lambda would otherwise compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def located_matches(text: Column, pattern: str) -> Column:
+    """The leftmost non-overlapping matches: ``value``, ``start``, ``end`` and the text ``before`` and ``after``."""
+
+    def located(values: Column, gaps: Column) -> Column:
+        ends = _running_sums(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)))
+        return F.transform(
+            ends,
+            lambda end, at: F.struct(
+                values[at].alias("value"),
+                (end - F.length(values[at])).alias("start"),
+                end.alias("end"),
+                gaps[at].alias("before"),
+                gaps[at + 1].alias("after"),
+            ),
+        )
+
+    both = let(text, lambda whole: F.array(F.regexp_extract_all(whole, F.lit(pattern), 0), F.split(whole, pattern)))
+    return let(both, lambda parts: located(parts[0], parts[1]))
 
 
-def running_sums(numbers: Column) -> Column:
+def _running_sums(numbers: Column) -> Column:
     """The sum up to and including each element. Appending copies an array, so it is done in short blocks."""
 
     def from_start(values: Column, start: Column) -> Column:

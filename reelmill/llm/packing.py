@@ -84,6 +84,14 @@ def pack_documents(
     return sequences.select("sequence_id", length.alias("length"), ids.alias("ids"), "pieces")
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed ``sequences``, with the ``ids`` that lie at its place and their CRC-32."""
+    ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", ids)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def stored_position(documents: DataFrame) -> Column | None:
     """The order in which Spark wrote the rows of a Parquet table, or ``None`` if they are not read from one."""
     try:

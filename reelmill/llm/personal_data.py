@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.evaluation import let
 from reelmill.llm.corpus import document_id, whole_text
-from reelmill.llm.expressions import let, running_sums
+from reelmill.llm.expressions import located_matches
 from reelmill.operators.joins import HotKeys
 from reelmill.sources.workspace import stage
 
@@ -153,33 +154,14 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, threshold: float) -> tuple[Da
             return patterns, instances
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches: ``value``, ``start``, ``end`` and the text ``before`` and ``after``."""
-
-    def located(values: Column, gaps: Column) -> Column:
-        ends = running_sums(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)))
-        return F.transform(
-            ends,
-            lambda end, at: F.struct(
-                values[at].alias("value"),
-                (end - F.length(values[at])).alias("start"),
-                end.alias("end"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
-            ),
-        )
-
-    both = let(text, lambda whole: F.array(F.regexp_extract_all(whole, F.lit(pattern), 0), F.split(whole, pattern)))
-    return let(both, lambda parts: located(parts[0], parts[1]))
-
-
 def _if_it_has(text: Column, sign: str) -> Column:
     return F.when(text.rlike(sign), text).otherwise("")
 
 
 def _rule_spans(text: Column, name: str) -> Column:
     kind = KINDS[name]
-    valid = F.filter(_matches(_if_it_has(text, kind.sign), kind.rule), lambda match: kind.is_valid(match["value"]))
+    matches = located_matches(_if_it_has(text, kind.sign), kind.rule)
+    valid = F.filter(matches, lambda match: kind.is_valid(match["value"]))
     spans = F.transform(valid, lambda match: F.struct(F.lit(name), match["start"], match["end"], F.lit(1), F.lit(True)))
     return spans.cast("array<struct<kind: string, start: int, end: int, confidence: double, by_rule: boolean>>")
 
@@ -203,7 +185,7 @@ def _mentions(text: Column) -> Column:
         wordings = let(before, lambda preceding: patterns(preceding, after))
         return match.withField("patterns", wordings).dropFields("before", "after")
 
-    candidates = _matches(_if_it_has(text, r"[0-9@_\[(]"), _CANDIDATE)
+    candidates = located_matches(_if_it_has(text, r"[0-9@_\[(]"), _CANDIDATE)
     return F.transform(F.filter(candidates, lambda match: F.length(match["value"]) >= SHORTEST_IDENTIFIER), mention)
 
 

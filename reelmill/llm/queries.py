@@ -10,12 +10,12 @@ from reelmill.llm.corpus import read_documents, read_labels, read_pages, whole_t
 from reelmill.llm.exact_dedup import exact_duplicates
 from reelmill.llm.main_text import extract_main_text, train_block_labeller
 from reelmill.llm.mixing import plan_mix
-from reelmill.llm.packing import PackingRules, pack_documents
+from reelmill.llm.packing import PackingRules, pack_documents, pieces_of
 from reelmill.llm.page_blocks import visible_lines
 from reelmill.llm.personal_data import KINDS, find_personal_data
 from reelmill.llm.quality import QualityModel, document_views
 from reelmill.llm.simhash import near_duplicates
-from reelmill.llm.tokenizing import ID_TYPE
+from reelmill.llm.sketches import BottomK
 from reelmill.llm.toxicity import ToxicityModel, score_toxicity
 from reelmill.llm.training import is_held_out
 
@@ -53,15 +53,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with the CRC-32 of its token ids."""
-    return piece_checksums(pack_documents(read_documents(spark, data_dir), rules=PACKING_RULES))
-
-
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed ``sequences``, with a checksum of the ids that lie at its place."""
-    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
-    checksum = F.crc32(ids).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces_of(pack_documents(read_documents(spark, data_dir), rules=PACKING_RULES)).drop("ids")
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +62,11 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_boilerplate_lines(pages, ratio=0.02, min_pages=3)
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch of five-word shingles, and how many different shingles it has."""
+    return BottomK().of_documents(read_documents(spark, data_dir))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and whether its label was held out of training."""
     documents = read_documents(spark, data_dir)

@@ -4,16 +4,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmill.sources.schemas import TABLES
-
 
 def run_sql(sql, data_dir):
     """The Arrow result of DuckDB SQL over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -10,17 +10,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 from html import escape
+from itertools import compress
 
-from reelmill.llm.block_features import (
-    ARTICLE,
-    ARTICLE_NAMES,
-    FURNITURE,
-    FURNITURE_NAMES,
-    MAIN,
-    MAIN_NAMES,
-    containers,
-    tag_paths,
-)
+from reelmill.llm.block_features import ARTICLE, ARTICLE_NAMES, FURNITURE, FURNITURE_NAMES, MAIN, MAIN_NAMES, Outline
 from reelmill.llm.page_blocks import Page, split_page
 
 # Some HTML, and the label of each of its blocks.
@@ -28,23 +20,44 @@ Fragment = tuple[str, list[bool]]
 
 
 def weak_labels(page: Page) -> list[bool]:
-    """Outside page furniture: the blocks marked as article, or else as main, or else the wordiest container's."""
-    [paths] = tag_paths([page])
-    for meaning in (ARTICLE, MAIN):
-        if any(labels := [path & (meaning | FURNITURE) == meaning for path in paths]):
-            return labels
-    owners, prose = containers(page), Counter()
-    for owner, path, block in zip(owners, paths, page.blocks):
-        prose[owner] += 0 if path & FURNITURE else len(block.text) - block.linked
-    wordiest = [owner for owner, size in prose.most_common(1) if size > 0]
-    return [owner in wordiest and not path & FURNITURE for owner, path in zip(owners, paths)]
+    """The blocks outside furniture that the best available sign points to.
+
+    The signs are, in turn: marks for an article, a container with a headline and more, marks for the main
+    content, and the container with the most prose.
+    """
+    outline = Outline(page)
+    is_open = [not path & FURNITURE for path in outline.paths]
+    sizes = Counter(compress(outline.containers, is_open))
+    wordiest = max(sizes, key=outline.prose.get, default=None)
+    headed = {own for own in outline.headed if sizes[own] > 1 and 4 * outline.prose[own] >= outline.prose[wordiest]}
+    signs = [
+        [path & ARTICLE and not teaser for path, teaser in zip(outline.paths, _in_teasers(page, is_open))],
+        [container in headed for container in outline.containers],
+        [path & MAIN for path in outline.paths],
+        [container == wordiest and outline.prose[wordiest] for container in outline.containers],
+    ]
+    labellings = ([bool(mark) and free for mark, free in zip(marks, is_open)] for marks in signs)
+    return next(filter(any, labellings), [False] * len(is_open))
+
+
+def _in_teasers(page: Page, is_open: list[bool]) -> list[bool]:
+    """Whether each block lies in an ``article`` element that is neither the longest nor has a headline."""
+    outermost, sizes = [0], Counter()
+    for number, element in enumerate(page.elements[1:], 1):
+        outermost.append(outermost[element.parent] or number * (element.tag == "article"))
+    for block in compress(page.blocks, is_open):
+        sizes[outermost[block.element]] += len(block.text)
+    leading = {0, max(sizes, key=sizes.get, default=0)}
+    leading.update(article for article, element in zip(outermost, page.elements) if element.tag == "h1")
+    return [outermost[block.element] not in leading for block in page.blocks]
 
 
 def in_another_layout(article: list[str], rng: random.Random) -> tuple[Page, list[bool]]:
     """Some of an article's blocks amid random furniture made of the same words, and every block's label."""
     first = rng.randrange(len(article))
     article = article[first : first + rng.randint(1, 12)]
-    words, silence = " ".join(article).split(), rng.choice([0, 0, 0.3, 1])
+    words, silence = " ".join(article).split(), rng.choice([0, 0.3, 1])
+    box, line = rng.choice(["div"] * 4 + ["section", "td"]), rng.choice(["p"] * 4 + ["div"])
 
     def phrase(shortest: int, longest: int) -> str:
         return escape(" ".join(rng.choices(words, k=rng.randint(shortest, longest))))
@@ -62,7 +75,7 @@ def in_another_layout(article: list[str], rng: random.Random) -> tuple[Page, lis
 
     def section(parts: list[Fragment], tags: list[str], names: list[str], may_be_silent: bool = True) -> Fragment:
         if may_be_silent and rng.random() < silence:
-            return wrap(parts)
+            return wrap([wrap([wrap(parts, "td")], "tr")], "table") if box == "td" else wrap(parts, box)
         return wrap(parts, rng.choice(tags)) if rng.random() < 0.5 else wrap(parts, name=rng.choice(names))
 
     def links() -> list[Fragment]:
@@ -77,20 +90,25 @@ def in_another_layout(article: list[str], rng: random.Random) -> tuple[Page, lis
         tag = "div" if silence else rng.choice(["div", "article"])
         return [*perhaps(leaf("h3", phrase(1, 3))), *[wrap(post, tag) for post in posts]]
 
+    def teasers() -> list[Fragment]:
+        stories = [[leaf("h3", f"<a>{phrase(2, 12)}</a>"), leaf("p", phrase(3, 25))] for _ in range(rng.randint(2, 4))]
+        tag = rng.choice(["div", "article"])
+        return [wrap(story, tag) for story in stories]
+
     def furniture(makers: list, most: int, may_be_silent: bool = True) -> list[Fragment]:
         tags, chosen = ["aside", "footer", "form", "header", "nav"], rng.choices(makers, k=rng.randint(0, most))
         return [section(make(), tags, FURNITURE_NAMES, may_be_silent) for make in chosen]
 
     def paragraph(text: str) -> Fragment:
         linked = f"{text} <a>{phrase(1, 4)}</a>" if rng.random() < 0.2 else text
-        plain = leaf(rng.choice(["p"] * 6 + ["blockquote", "div", "h2", "pre"]), linked, True)
+        plain = leaf(rng.choice([line] * 7 + ["blockquote", "h2", "pre"]), linked, True)
         outer, inner = rng.choice([("ul", "li"), ("table", "td"), ("section", "p")])
         return plain if rng.random() < 0.8 else wrap([leaf(inner, linked, True)], outer)
 
     body = perhaps(leaf("h1", phrase(1, 12), True), 0.8)
     for text in article:
         body += [paragraph(escape(text)), *furniture([links, notice, comments], int(rng.random() < 0.2), False)]
-    middle = [section(body, ["article"], ARTICLE_NAMES + MAIN_NAMES), *furniture([links, notice, comments], 2)]
+    middle = [section(body, ["article"], ARTICLE_NAMES + MAIN_NAMES), *furniture([links, notice, comments, teasers], 3)]
     if rng.random() < 0.4:
         middle = [section([*furniture([links, notice], 1), *middle], ["main"], MAIN_NAMES)]
     html, labels = wrap([*furniture([links, notice], 3), *middle, *furniture([links, notice], 3)], "body")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 from zlib import crc32
 
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from reelmill.llm.page_blocks import Page
 
-PATH_SIZE, WORD_SIZE, MEASURES = 96, 32, 7
+PATH_SIZE, WORD_SIZE, MEASURES = 96, 32, 8
 FEATURE_SIZE = PATH_SIZE + WORD_SIZE + MEASURES
 
 # The first places of a path vector are kept for what tags and names mean. The rest are shared by hash.
@@ -43,28 +43,58 @@ _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.
 _ABOUT_LAYOUT = frozenset("has layout no with without".split())
 
 
-def tag_paths(pages: Sequence[Page]) -> list[list[int]]:
-    """For each block of each page, the bits of all tags and names from the root down to it."""
-    bits_of, result = cache(_element_bits), []
-    for page in pages:
-        paths = [0]
-        for tag, attributes, parent in page.elements[1:]:
-            paths.append(paths[parent] & ~(FURNITURE if tag == "main" else 0) | bits_of(tag, attributes))
-        result.append([paths[block.element] for block in page.blocks])
-    return result
-
-
-def containers(page: Page) -> list[int]:
-    """For each block, the nearest element above it that is more than a paragraph, heading or list."""
-    nearest = []
-    for number, element in enumerate(page.elements):
-        nearest.append(nearest[element.parent] if element.tag in _TEXT_PARTS else number)
-    return [nearest[block.element] for block in page.blocks]
+class Outline:
+    """Where each block of a page stands.
+
+    ``containers`` has each block's nearest element that is more than a paragraph, heading or list, and ``prose``
+    the characters outside links per container. ``paths`` has the bits of all tags and names above each block.
+    """
+
+    def __init__(self, page: Page, bits_of: Callable[[str, str], int] | None = None):
+        self.page, elements, blocks = page, page.elements, page.blocks
+        contents = Counter([element.parent for element in elements] * 2 + [block.element for block in blocks])
+        nearest, twins = [0], Counter(elements)
+        for number, element in enumerate(elements[1:], 1):
+            is_like_paragraph = contents[number] == 1 and (not element.attributes or twins[element] > 1)
+            nearest.append(nearest[element.parent] if element.tag in _TEXT_PARTS or is_like_paragraph else number)
+        self.containers, self.prose = [nearest[block.element] for block in blocks], Counter()
+        for container, block in zip(self.containers, blocks):
+            self.prose[container] += max(len(block.text) - block.linked, 0)
+        self.headed = {nearest[number] for number, element in enumerate(elements) if element.tag == "h1"}
+
+        # Wrappers are often named after the furniture beside the article, and a headline may sit in a header.
+        paths, most = [0], max(self.prose.values(), default=0)
+        for number, (tag, attributes, parent) in enumerate(elements[1:], 1):
+            own = (bits_of or _element_bits)(tag, attributes)
+            is_article = number in self.headed and (own & (ARTICLE | MAIN) or self.prose[number] == most)
+            starts_afresh = tag == "main" or is_article or (tag == "h1" and paths[parent] & ARTICLE)
+            paths.append(paths[parent] & ~(FURNITURE if starts_afresh else 0) | own)
+        self.paths = [paths[block.element] for block in blocks]
+
+    def measures(self) -> list[tuple]:
+        """``MEASURES`` numbers of about 0 to 1 for each block."""
+        total, most = self.prose.total() + 1, max(self.prose.values(), default=0)
+        neighbours = zip(self.containers, [-1, *self.containers], [*self.containers[1:], -1])
+        return [
+            (
+                len(text).bit_length() / 8,
+                min(linked / len(text), 1),
+                text[-1] in ".!?",
+                container != before,
+                container != after,
+                container in self.headed,
+                self.prose[container] / total,
+                self.prose[container] == most,
+            )
+            for (text, _, linked), (container, before, after) in zip(self.page.blocks, neighbours)
+        ]
 
 
 def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     """One row of ``FEATURE_SIZE`` numbers for each block of each page."""
-    packed = b"".join(path.to_bytes(PATH_SIZE // 8, "little") for paths in tag_paths(pages) for path in paths)
+    bits_of = cache(_element_bits)
+    outlines = [Outline(page, bits_of) for page in pages]
+    packed = b"".join(path.to_bytes(PATH_SIZE // 8, "little") for outline in outlines for path in outline.paths)
     paths = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").reshape(-1, PATH_SIZE)
     emphasis = np.where(np.arange(PATH_SIZE) < _MEANINGS, 2, 0.25).astype(np.float32)
 
@@ -75,7 +105,7 @@ def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     cells = pc.list_parent_indices(split).to_numpy() * WORD_SIZE + slots[words.indices.to_numpy()]
     counts = np.bincount(cells, minlength=len(texts) * WORD_SIZE).reshape(-1, WORD_SIZE)
 
-    measures = np.array([row for page in pages for row in _measures(page)]).reshape(-1, MEASURES)
+    measures = np.array([row for outline in outlines for row in outline.measures()]).reshape(-1, MEASURES)
     return np.concatenate([paths * emphasis, counts / counts.sum(1, keepdims=True), measures], 1, dtype=np.float32)
 
 
@@ -87,22 +117,3 @@ def _element_bits(tag: str, attributes: str) -> int:
     for name in [f"<{tag}>", *names]:
         bits |= _NAME_MEANINGS.get(name, 0) | 1 << _MEANINGS + crc32(name.encode()) % (PATH_SIZE - _MEANINGS)
     return bits
-
-
-def _measures(page: Page) -> list[tuple]:
-    owners, sizes = containers(page), Counter()
-    for owner, block in zip(owners, page.blocks):
-        sizes[owner] += len(block.text)
-    total, largest = sizes.total(), max(sizes.values(), default=0)
-    return [
-        (
-            len(text).bit_length() / 8,
-            min(linked / len(text), 1),
-            text[-1] in ".!?",
-            owner != before,
-            owner != after,
-            sizes[owner] / total,
-            sizes[owner] == largest,
-        )
-        for (text, _, linked), owner, before, after in zip(page.blocks, owners, [-1, *owners], [*owners[1:], -1])
-    ]

@@ -29,7 +29,7 @@ _BATCH_BYTES = 4 << 20
 
 
 def train_block_labeller(
-    pages: DataFrame, sample_pages: int = 300, sample_blocks: int = 64, layouts: int = 1_500, steps: int = 400
+    pages: DataFrame, sample_pages: int = 300, sample_blocks: int = 64, layouts: int = 1_500, steps: int = 600
 ) -> BiLstm:
     """Train on at most ``sample_pages`` pages, and on about ``layouts`` rearrangements of their articles.
 

@@ -27,6 +27,11 @@ LAYOUTS = {
     f"<div class='right-sidebar'><p>{OTHER}</div></div><div class='cookie_notice'>{OTHER}</div>",
     "inside": f"<article><h1>{TITLE}</h1><p>{FIRST}</p><div class='ad'>{OTHER}</div><p>{SECOND}</p>"
     f"<form><label>Mail</label></form><section id='comments'><article><p>{FIRST}</article></section></article>",
+    "headline": f"<article><header><h1>{TITLE}</h1>By Nobody</header><p>{FIRST}<p>{SECOND}<footer>Tags</article>",
+    "wrapped": f"<form><div class='content-sidebar-wrap'><div>{BODY}</div><div class='sidebar'>{OTHER}</div></form>",
+    "teasers": f"<article>{BODY}</article><section>{f'<article><h3><a>{TITLE}</a></h3><p>{OTHER}</article>' * 3}",
+    "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>All rights reserved</table>",
+    "divs": f"<div>{MENU}</div><div><h1>{TITLE}</h1><div>{FIRST}</div><div>{SECOND}</div></div><div>Bye</div>",
     "bare": f"<body><div class='x1'>{MENU}</div><div class='k9'>{BODY}</div><div class='q'>{MENU}</div>"
     "<div class='zz'>All rights reserved</div></body>",
 }

@@ -65,8 +65,9 @@ def pack_documents(
     ``doc_tokens`` ids of ``doc_id``, from ``start`` in the document, at ``offset`` in the sequence.
 
     Null and empty texts are the end id alone, and long texts span as many sequences as they need. Null
-    positions come last; ties are ordered by id, then text. Repeated rows are each packed. Other columns are
-    ignored, and no rows give no rows. ``vocabulary`` is a file for ``read_vocabulary``.
+    positions come last. Ties are ordered by id, then text, after being dealt to shards by hash if they fill
+    several. Repeated rows are each packed. Other columns are ignored, and no rows give no rows. ``vocabulary``
+    is a file for ``read_vocabulary``.
     """
     position = (F.col("doc_id") if position is None else position).cast("bigint")
     position = F.coalesce(position, F.lit(np.iinfo(np.int64).max)).alias("position")
@@ -74,7 +75,7 @@ def pack_documents(
     tasks = shuffle_partitions(rows)
     sharded = rows.withColumn("shard", _shard_of(rows.select("position")))
     sharded = sharded.repartitionById(tasks, F.col("shard") % tasks)
-    ordered = sharded.sortWithinPartitions("position", F.asc_nulls_last("doc_id"), "text").drop("position")
+    ordered = sharded.sortWithinPartitions("shard", "position", F.asc_nulls_last("doc_id"), "text").drop("position")
 
     shared = rows.sparkSession.sparkContext.broadcast({"vocabulary": read_vocabulary(vocabulary)})
     sequences = ordered.mapInArrow(partial(_pack_shards, shared=shared, rules=rules), _SEQUENCES)
@@ -129,15 +130,16 @@ def choose_cuts(places: Sequence[int], penalties: Sequence[int], window: int) ->
 
 
 def _shard_of(positions: DataFrame) -> Column:
-    """The number of the shard that a ``position`` lies in."""
+    """The number of a row's shard. A ``position`` with which several shards begin is spread over all of them."""
     shard_rows = max(SHARD_ROWS, -(-positions.count() // MAX_SHARDS))
     firsts = with_ordinal(positions, "ordinal", ["position"]).where((F.col("ordinal") - 1) % shard_rows == 0)
-    firsts = positions.sparkSession.sparkContext.broadcast(np.unique(firsts.toArrow()["position"].to_numpy()))
+    firsts = positions.sparkSession.sparkContext.broadcast(np.sort(firsts.toArrow()["position"].to_numpy()))
 
-    def shards(values: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(firsts.value, values.to_numpy(), "right") - 1, pa.int32())
+    def shards(values: pa.Array, hashes: pa.Array) -> pa.Array:
+        first, after = (np.searchsorted(firsts.value, values.to_numpy(), side) for side in ("left", "right"))
+        return pa.array(after - 1 - hashes.to_numpy() % np.maximum(after - first, 1), pa.int32())
 
-    return F.arrow_udf(shards, "int")("position")
+    return F.arrow_udf(shards, "int")("position", F.xxhash64("doc_id", "text"))
 
 
 def _pack_shards(batches: Iterator[pa.RecordBatch], shared: Broadcast, rules: PackingRules) -> Iterator[pa.RecordBatch]:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from reelmill.llm import queries, queries_sql
 from reelmill.llm.corpus import kept_documents
 from reelmill.llm.exact_dedup import HashIndex, exact_duplicates
-from tests.llm.sql import assert_matches_sql
 from tests.llm.support import document, frame, odd_documents, prose, words_of
-from tests.support.compare import rows_of, tuples_of
+from tests.support.compare import assert_matches_sql, rows_of, tuples_of
 
 
 def brute_force(rows):

@@ -95,6 +95,14 @@ def test_order_holds_across_shards_and_stretches_whatever_the_partitioning(spark
     assert len({row["sequence_id"] for row in sequences}) == len(sequences)
 
 
+def test_rows_that_share_one_position_are_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 10)
+    rows = [document(number if number < 5 else None, prose(number, 3)) for number in range(200)]
+    shards = [[piece["doc_id"] for piece in row["pieces"]] for row in in_order(pack_documents(frame(spark, rows)))]
+    assert sum(shards, []) == [row["doc_id"] for row in rows]
+    assert max(map(len, shards)) < 25
+
+
 def test_a_stored_table_is_packed_in_the_order_it_was_written(spark, tmp_path):
     rows = frame(spark, [document(number, prose(number, 5)) for number in range(40)])
     assert stored_position(rows) is None

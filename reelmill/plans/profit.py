@@ -57,6 +57,10 @@ def profits_of(
     world figure alone.
     """
     budgets = convert_budgets(films.where(money.has_gross(grosses)), rates, gross=money.total_gross(grosses), **carried)
+    return _less_budgets(budgets, *carried)
+
+
+def _less_budgets(budgets: DataFrame, *carried: str) -> DataFrame:
     gross = F.col("gross")
     # One spare digit keeps the subtraction from giving up a decimal place.
     profit = (gross - F.col("budget_usd").cast("decimal(37,8)")).cast(money.MONEY)
@@ -104,12 +108,10 @@ def films_by_profit(
 ) -> DataFrame:
     """Rank all films by profit, and set aside the budgets that lack an amount or a rate."""
     films, rates, results = read_films(spark, data_dir), read_rates(spark, data_dir), result_folder(spark, output)
-    profits = profits_of(films, rates, grosses, film=film_label())
-    unconverted = (
-        convert_budgets(films, rates, text=F.col("budget.budget"))
-        .where(F.col("outcome").isin("no_amount", "no_rate"))
-        .select("doc_id", "text", "currency", "outcome")
-    )
+    gross = F.when(money.has_gross(grosses), money.total_gross(grosses))
+    budgets = pin(convert_budgets(films, rates, film=film_label(), gross=gross, text=F.col("budget.budget")))
+    profits = _less_budgets(budgets.dropna(subset="gross"), "film")
+    unconverted = budgets.where("outcome IN ('no_amount', 'no_rate')").select("doc_id", "text", "currency", "outcome")
     ranking, _ = side_by_side(
         spark,
         lambda: results.write("films_by_profit", with_ordinal(profits, "rank", most_profitable_first())),

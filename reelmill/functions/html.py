@@ -62,7 +62,7 @@ def attribute_of(element: Column, attribute: str) -> Column:
 
 def text_of(element: Column) -> Column:
     """All decoded text inside one of ``elements``, at any depth."""
-    return F.array_join(F.transform(F.split(element, _MARKUP), _decoded), "")
+    return F.array_join(F.transform(_captures(element, rf"\G{_MARKUP}*+((?:{_TEXT})++)"), _decoded), "")
 
 
 def leading_text(element: Column) -> Column:
@@ -80,7 +80,7 @@ def list_items(page: Column, css_class: str, value_tag: str) -> Column:
     tags = _captures(rest, rf"\G(?:{_TEXT})*+({_element(value_tag, ended_by=f'{value_tag}|li|[uo]l')}|{_MARKUP})")
 
     def step(state: Column, tag: Column) -> Column:
-        is_wanted = tag.rlike(rf"\A{_opening('ul', css_class)}")
+        is_wanted = tag.contains(css_class) & tag.rlike(rf"\A{_opening('ul', css_class)}")
         name = F.lower(F.regexp_extract(tag, r"\A</?([A-Za-z][^\s/>]*)", 1))
 
         def after(name: Column) -> Column:

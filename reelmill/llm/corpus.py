@@ -13,6 +13,9 @@ from reelmill.sources.workspace import new_folder, stage
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -70,5 +73,15 @@ def stage_texts(rows: DataFrame, label: str) -> DataFrame:
     return write_parquet(rows, new_folder(rows.sparkSession, label), "errorifexists", compression="zstd")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session already names a limit.
+
+    Spark's own limit suits narrow rows. With whole texts, the JVM and every Python worker would each hold, and
+    keep, several buffers of 64 MB outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

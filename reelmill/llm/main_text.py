@@ -20,7 +20,7 @@ from reelmill.llm.batches import small_batches
 from reelmill.llm.bilstm import BiLstm
 from reelmill.llm.block_examples import in_another_layout, weak_labels
 from reelmill.llm.block_features import FEATURE_SIZE, block_vectors
-from reelmill.llm.corpus import whole_text
+from reelmill.llm.corpus import limit_arrow_batches, whole_text
 from reelmill.llm.page_blocks import split_page
 from reelmill.llm.training import bounded_sample
 from reelmill.sources.workspace import pin
@@ -52,6 +52,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     it goes. Null ids and addresses are passed on, and repeated rows each get the same text. Other columns are
     ignored, and no rows give no rows.
     """
+    limit_arrow_batches(pages.sparkSession)
     given = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), whole_text("html").alias("html"))
     extracted = given.mapInArrow(partial(_extract, labeller=labeller), "page_id bigint, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

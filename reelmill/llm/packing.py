@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import ranges
-from reelmill.llm.corpus import document_id, shuffle_partitions, whole_text
+from reelmill.llm.corpus import document_id, limit_arrow_batches, shuffle_partitions, whole_text
 from reelmill.llm.tokenizing import ID_TYPE, Tokens, WordwiseEncoder, read_vocabulary
 from reelmill.operators.ranking import with_ordinal
 
@@ -69,6 +69,7 @@ def pack_documents(
     several. Repeated rows are each packed. Other columns are ignored, and no rows give no rows. ``vocabulary``
     is a file for ``read_vocabulary``.
     """
+    limit_arrow_batches(documents.sparkSession)
     position = (F.col("doc_id") if position is None else position).cast("bigint")
     position = F.coalesce(position, F.lit(np.iinfo(np.int64).max)).alias("position")
     rows = documents.select(position, document_id(), whole_text().cast("binary").alias("text"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import small_batches
-from reelmill.llm.corpus import document_id, stage_texts, whole_text
+from reelmill.llm.corpus import document_id, limit_arrow_batches, stage_texts, whole_text
 from reelmill.llm.training import fit_ridge_logistic, known_labels, labelled_sample, lot
 from reelmill.sources.workspace import stage
 
@@ -114,6 +114,7 @@ def document_views(documents: DataFrame) -> DataFrame:
     replaced by the text's length. Repeated rows get equal views, and so equal scores. Other columns are
     ignored, and no rows give no rows.
     """
+    limit_arrow_batches(documents.sparkSession)
     text, names = whole_text(), [whole_text(name).cast("binary").alias(name) for name in ("text", "lang", "source")]
     n_chars = F.greatest(F.coalesce(F.col("n_chars").cast("bigint"), F.length(text)), F.lit(0))
     given = documents.select(document_id(), *names, n_chars.alias("n_chars"))

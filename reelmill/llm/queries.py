@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.boilerplate_lines import drop_boilerplate_lines
-from reelmill.llm.corpus import read_documents, read_labels, read_pages, whole_text
+from reelmill.llm.corpus import limit_arrow_batches, read_documents, read_labels, read_pages, whole_text
 from reelmill.llm.exact_dedup import exact_duplicates
 from reelmill.llm.main_text import extract_main_text, train_block_labeller
 from reelmill.llm.mixing import plan_mix
@@ -58,6 +58,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's visible lines, less those that its host repeats on more than one page in fifty."""
+    limit_arrow_batches(spark)
     pages = read_pages(spark, data_dir).select("page_id", "url", visible_lines(whole_text("html")).alias("text"))
     return drop_boilerplate_lines(pages, ratio=0.02, min_pages=3)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelmill.llm.batches import bounded_spans, ranges
-from reelmill.llm.corpus import document_id, text_hash, whole_text
+from reelmill.llm.corpus import document_id, limit_arrow_batches, text_hash, whole_text
 from reelmill.operators.components import connected_components
 from reelmill.operators.joins import HotKeys, broadcast_if_small
 from reelmill.sources.workspace import stage
@@ -48,6 +48,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     share the smallest id, the lowest ``text_hash`` is kept; repeated rows get the same answer. Other columns
     are ignored, and no rows give no rows.
     """
+    limit_arrow_batches(documents.sparkSession)
     signed = documents.select(document_id(), simhash(whole_text(), shingle_words).alias("fingerprint"), text_hash())
     signed = stage(signed, "simhashes")
     claim = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "text_hash")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import bounded_spans, ranges, small_batches
-from reelmill.llm.corpus import document_id, whole_text
+from reelmill.llm.corpus import document_id, limit_arrow_batches, whole_text
 from reelmill.llm.training import fit_sparse_logistic, known_labels, labelled_sample, sigmoid
 from reelmill.sources.workspace import pin, stage
 
@@ -35,8 +35,8 @@ MIN_EVIDENCE = 5.4
 SMOOTHING = 4.0
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_COUNT_BYTES = 1 << 20
-_SCORE_BYTES = 4 << 20
+_COUNT_BYTES = 1 << 19
+_SCORE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ class ToxicityModel:
         Null labels are ignored, and an id counts once. With no labels, or one class only, the model gives
         every text the smoothed share of toxic labels: 0.5 when there are none.
         """
+        limit_arrow_batches(documents.sparkSession)
         texts = documents.select(document_id(), whole_text().alias("text"))
         sample = pin(labelled_sample(texts, known_labels(labels, "toxic"), sample_rows))
         ngrams, ratios = _log_count_ratios(sample, vocabulary_size)
@@ -92,12 +93,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     Only the text is looked at, so repeated rows score alike and a null text scores like an empty one. Other
     columns are ignored, and no rows give no rows.
     """
+    limit_arrow_batches(documents.sparkSession)
     scored = documents.select(document_id(), model.score(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, for which ``score_toxicity`` predicts 0."""
+    limit_arrow_batches(documents.sparkSession)
     return documents.where(model.score(whole_text()) < threshold)
 
 

@@ -55,7 +55,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     distinct = signed.groupBy("fingerprint").agg(F.min(claim).alias("first"), F.count("*").alias("rows"))
     distinct = stage(distinct, "distinct-simhashes")
 
-    links = near_links(distinct.select("fingerprint"), max_distance)
+    # Staged, because a task that ran both Python steps would keep two Python workers.
+    links = stage(near_links(distinct.select("fingerprint"), max_distance), "links")
     members = connected_components(links.select(F.array("low", "high").alias("members")))
     members = stage(members.withColumnRenamed("member", "fingerprint").join(distinct, "fingerprint"), "members")
     groups = members.groupBy("component").agg(F.min("first").alias("keeper"), F.count("*").alias("size"))

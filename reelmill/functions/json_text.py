@@ -89,7 +89,7 @@ def without_member(text: Column, name: str) -> Column:
 
     def elsewhere(rest: Column) -> Column:
         may_have_it = rest.contains(json.dumps(name)) | rest.contains("\\u00")
-        has_it = may_have_it & F.array_contains(F.json_object_keys(rest), name)
+        has_it = may_have_it & F.map_contains_key(F.from_json(rest, "map<string,string>"), name)
         return F.when(has_it, edited_object(rest, {}, drop=[name])).otherwise(rest)
 
     return let(F.regexp_replace(text, leading, "{"), elsewhere)

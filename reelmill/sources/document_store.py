@@ -6,11 +6,13 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.functions.json_text import with_leading_member
+from reelmill.session import settings
 from reelmill.sources import schemas
 from reelmill.sources.inference import Overrides, infer_schema, override_types, widened
 from reelmill.sources.tables import empty_table
@@ -63,8 +65,16 @@ class DocumentStore:
 
     def read_inferred(self, spark: SparkSession, overrides: Overrides | None = None) -> DataFrame:
         """Every field that the connector finds, with the types at the dotted paths in ``overrides`` replaced."""
-        inferred = spark.read.format(self.format).options(**_INFER_FROM_ALL.get(self.format, {}) | self.options).load()
-        return self.read(spark, override_types(inferred.schema, overrides)) if overrides else inferred
+        reader = spark.read.format(self.format).options(**_INFER_FROM_ALL.get(self.format, {}) | self.options)
+        try:
+            schema = reader.load().schema
+        except AnalysisException as error:
+            if (self.format, error.getCondition()) != ("json", "COLUMN_ALREADY_EXISTS"):
+                raise
+            # Spark's JSON reader gives up when a single document repeats a member.
+            with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+                schema = infer_schema(self.read_texts(spark), "text")
+        return self.read(spark, override_types(schema, overrides or {}))
 
     def read_texts(self, spark: SparkSession) -> DataFrame:
         """Each whole document as JSON ``text``.
@@ -83,7 +93,8 @@ class DocumentStore:
         """
         unsigned_position = F.col("position").bitwiseXOR(F.lit(-(2**63)))
         key = F.format_string(f"k{time.time_ns():016x}%016x", unsigned_position)
-        texts = documents.select(with_leading_member(F.col("text"), "_id", key).alias("text"))
+        one_line = F.regexp_replace("text", "[\r\n]", " ")
+        texts = documents.select(with_leading_member(one_line, "_id", key).alias("text"))
         mode = "overwrite" if clear else "append"
         if self.format == "json":
             replace(self, format="text")._write(texts, mode)

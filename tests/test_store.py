@@ -9,6 +9,7 @@ from reelmill.plans.snapshots import SnapshotIndex
 from reelmill.sources.document_store import DocumentStore
 from reelmill.sources.film_table import NothingToLoadError
 from reelmill.sources.results import ResultFolder
+from reelmill.sources.snapshot_files import read_written_records
 from tests.support.build import film, frame, framed, record, snapshot_lines
 from tests.support.compare import tuples_of
 
@@ -68,6 +69,15 @@ def test_a_backup_holds_every_document_exactly_and_every_field(spark, store, fol
     assert tuples_of(votes.select("rating.votes").dropna()) == [(2**70,)]
 
 
+def test_repeated_members_and_line_breaks_do_not_stop_a_backup(spark, tmp_path):
+    store = DocumentStore.json_folder(str(tmp_path / "untidy"))
+    restore(spark, store, tmp_path / "untidy", framed('{"data":\r{"filmId": 1}, "_id": 2, "a": 1, "a": 2}'))
+    restore(spark, store, tmp_path / "untidy", framed('{"data": {"filmId": 2, "b": 1, "b": 2}}'))
+    dumped = read_written_records(spark, transfer.back_up_store(spark, store, ResultFolder(str(tmp_path / "backup"))))
+    expected = [{"data": {"filmId": 1}, "a": 2}, {"data": {"filmId": 2, "b": 2}}]
+    assert keyless(json.loads(row.record) for row in dumped.collect()) == keyless(expected)
+
+
 def test_snapshots_are_appended_once_or_replace_everything(spark, store, folder):
     lines = framed(record(2, "Снимок"), record(5, "Первый", _id=7, extra=[None]), record(5, "Повтор"))
     for _ in range(2):

@@ -156,10 +156,10 @@ def _features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
 def _with_buried_copies(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, marks: np.ndarray
 ) -> list[np.ndarray]:
-    """Add each toxic row as it looks amid endless harmless text, so that the fit does not let length hide an insult."""
+    """Add each toxic row with n-grams as it looks amid endless harmless text, so that length cannot hide an insult."""
     is_toxic = marks[rows] == 1
-    new_rows = len(marks) + np.cumsum(marks)[rows[is_toxic]] - 1
-    copies = new_rows, columns[is_toxic], np.full(len(new_rows), 0.5), marks[marks == 1]
+    originals, places = np.unique(rows[is_toxic], return_inverse=True)
+    copies = len(marks) + places, columns[is_toxic], np.full(len(places), 0.5), marks[originals]
     return [np.append(*parts) for parts in zip((rows, columns, values, marks), copies)]
 
 

@@ -34,6 +34,9 @@ POSITIONS = range(8)
 # A shard with more fingerprints than this is split by longer anchors.
 CROWDED_SHARD = 256
 
+# The links that one task holds in memory and collapses into groups.
+LINKS_PER_TASK = 1_000_000
+
 # How many shingles vote, and how many pairs are tallied, at a time.
 _VOTE_BLOCK = 1 << 15
 _TALLY_BLOCK = 1 << 21
@@ -57,7 +60,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
 
     # Staged, because a task that ran both Python steps would keep two Python workers.
     links = stage(near_links(distinct.select("fingerprint"), max_distance), "links")
-    members = connected_components(links.select(F.array("low", "high").alias("members")))
+    links = links.select(F.array("low", "high").alias("members")).repartition(links.count() // LINKS_PER_TASK + 1)
+    members = connected_components(links)
     members = stage(members.withColumnRenamed("member", "fingerprint").join(distinct, "fingerprint"), "members")
     groups = members.groupBy("component").agg(F.min("first").alias("keeper"), F.count("*").alias("size"))
     keepers = HotKeys.among(groups, "component", "size").join(members, groups, spread_by="fingerprint")

@@ -141,6 +141,9 @@ def _decoded(text: Column) -> Column:
     def character(name: Column) -> Column:
         in_hex = F.conv(F.regexp_extract(name, r"\A#[xX]0*([0-9A-Fa-f]{1,6})\z", 1), 16, 10)
         code = F.coalesce(in_hex, F.regexp_extract(name, r"\A#([0-9]+)\z", 1)).try_cast("int")
+        return let(code, lambda number: looked_up(name, number))
+
+    def looked_up(name: Column, code: Column) -> Column:
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         numbered = F.when(is_character, F.decode(F.unhex(F.format_string("0000feff%08x", code)), "UTF-32"))
         known = F.from_json(F.lit(json.dumps(_CHARACTERS)), "map<string, string>")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,7 @@ def is_site_error() -> Column:
     return F.col("kind").isin(*PAGE_KINDS) & html.has_element(F.col("body"), "h1", ERROR_TITLE_CLASS)
 
 
+@cache
 def error_message() -> Column:
     """What the title of a site error's page says; null if it has no text."""
     return html.leading_text(F.get(html.elements(F.col("body"), "h1", ERROR_TITLE_CLASS), 0))
@@ -130,6 +133,7 @@ def in_listing_range(start_page: Column, start_film: Column, end_page: Column, e
     return (here >= first) & (end_page.isNull() | (here <= last))
 
 
+@cache
 def review_items() -> Column:
     """The ``(css_class, value)`` items of a reviews response. A film without a reviews page has none."""
     page = F.when(has_status(404), "").otherwise(F.col("body"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import astuple, dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from reelmill.operators.joins import broadcast_if_small, fits_broadcast
 from reelmill.plans.crawl import landed_links
 from reelmill.session import side_by_side
 from reelmill.sources import schemas
-from reelmill.sources.film_table import FilmTable, new_arrivals
+from reelmill.sources.film_table import FilmTable, film_ids, new_arrivals
 from reelmill.sources.results import Output, ResultFolder, result_folder
 from reelmill.sources.tables import read_films, read_responses
 from reelmill.sources.workspace import pin
@@ -43,6 +44,12 @@ def film_requests(responses: DataFrame, max_film_id: int) -> DataFrame:
     return requests.withColumn("film_id", R.requested_film_id()).where(F.col("film_id") <= max_film_id)
 
 
+def unstored(requests: DataFrame, stored: DataFrame, max_film_id: int) -> DataFrame:
+    """The ``film_requests`` about films that ``stored`` lacks."""
+    known = film_ids(stored).where(F.col("film_id").between(0, max_film_id))
+    return requests.join(broadcast_if_small(known, at_most=max_film_id + 1), "film_id", "left_anti")
+
+
 def first_answers(requests: DataFrame, *, readable_reviews_only: bool) -> DataFrame:
     """Per ``film_id`` and ``kind``, the lowest ``response_id`` that answers the request.
 
@@ -58,7 +65,7 @@ def first_answers(requests: DataFrame, *, readable_reviews_only: bool) -> DataFr
 
 
 def chosen_responses(requests: DataFrame, answers: DataFrame, at_most: int | None = None) -> DataFrame:
-    """The ``requests`` that the pinned ``answers`` name. Unless those are very many, no body is shuffled."""
+    """The ``requests`` that ``answers`` name. Unless those are very many, no body is shuffled."""
     return requests.join(broadcast_if_small(answers.select("response_id"), at_most), "response_id", "left_semi")
 
 
@@ -124,19 +131,21 @@ def load_crawl(
     if listing_range is not None:
         links = links.where(listing_range.holds_link())
     listed = links.groupBy("film_id").agg(F.min(F.struct("response_id", "position")).alias("first_listed"))
-    candidates = new_arrivals(listed, table.kept_documents(clear), ["first_listed"]).select("film_id", "_id")
-
-    requests, wanted = film_requests(responses, max_film_id), candidates.count()
-    # Spares testing the bodies of unwanted films. With more candidates that would take a shuffle of all bodies.
-    asked = requests.join(F.broadcast(candidates), "film_id", "left_semi") if fits_broadcast(wanted) else requests
-    answers = first_answers(asked, readable_reviews_only=True)
-    answers = pin(answers.join(broadcast_if_small(candidates, wanted), "film_id", "left_semi"))
+    stored, requests = table.kept_documents(clear), film_requests(responses, max_film_id)
+    # Spares testing the bodies of stored films. With a higher id limit that would take a shuffle of all bodies.
+    asked = unstored(requests, stored, max_film_id) if fits_broadcast(max_film_id + 1) else requests
+    candidates, answers = side_by_side(
+        table.spark,
+        lambda: new_arrivals(listed, stored, ["first_listed"]).select("film_id", "_id"),
+        lambda: pin(first_answers(asked, readable_reviews_only=True)),
+    )
 
-    documents = with_documents(gather_parts(chosen_responses(requests, answers, len(PARTS) * wanted)))
-    documents = documents.join(broadcast_if_small(candidates, wanted), "film_id")
+    wanted = broadcast_if_small(candidates, at_most=max_film_id + 1)
+    chosen = chosen_responses(requests, answers.join(wanted, "film_id", "left_semi"), len(PARTS) * candidates.count())
+    documents = with_documents(gather_parts(chosen)).join(wanted, "film_id")
     side_by_side(
         table.spark,
-        lambda: reports.write("unassembled_films", _unassembled(candidates, answers, asked)),
+        lambda: reports.write("unassembled_films", _unassembled(candidates, answers, requests)),
         lambda: table.write(documents, clear=clear, force=force),
     )
 
@@ -176,6 +185,7 @@ def _unassembled(candidates: DataFrame, answers: DataFrame, requests: DataFrame)
     return films.where(F.col("reason") != "")
 
 
+@cache
 def _whole_document() -> Column:
     """The JSON text of the payload, undeclared members included, less ``data.facts`` and plus review and persons."""
     payload, film_id = F.col("film.body"), F.col("film_id").cast("string")

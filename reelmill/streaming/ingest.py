@@ -11,7 +11,7 @@ from reelmill.operators.joins import broadcast_if_small
 from reelmill.plans import assemble
 from reelmill.plans.backup import new_documents
 from reelmill.plans.snapshots import LINE_KEY, decode_records
-from reelmill.sources.film_table import FilmTable, film_ids
+from reelmill.sources.film_table import FilmTable
 from reelmill.sources.ledger import Ledger
 from reelmill.sources.results import Output, ResultFolder, result_folder
 from reelmill.sources.schemas import BLOCKS, FILMS, LONG, TEXT, struct_of
@@ -59,9 +59,7 @@ def assemble_job(
     film id. They never expire: an answer with a lower response id still corrects the document, however late.
     """
     spark = responses.sparkSession
-    known = film_ids(stored).where(F.col("film_id").between(0, max_film_id))
     requests = assemble.film_requests(responses, max_film_id).select("film_id", "kind", "response_id", "status", "body")
-    wanted = requests.join(broadcast_if_small(known, at_most=max_film_id + 1), "film_id", "left_anti")
     ledger = Ledger(spark, home.location("state/answers"), requests.schema, F.floor(F.col("film_id") / FILM_ID_RANGE))
 
     def documents_from(answers: DataFrame) -> DataFrame:
@@ -81,7 +79,7 @@ def assemble_job(
         changed = broadcast_if_small(better.select("film_id").distinct(), at_most=max_film_id + 1)
         table.upsert(documents_from(ledger.read(ranges, batch_id + 1).join(changed, "film_id", "left_semi")), batch_id)
 
-    return StreamJob(wanted, commit, table.read, home)
+    return StreamJob(assemble.unstored(requests, stored, max_film_id), commit, table.read, home)
 
 
 def answers_used(documents: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Operators that turn a crawled text corpus into training data for language models.
 
 Nothing else in the library depends on this package. Every operator reads only the columns that it
-names, so other columns, whatever they are called, have no effect. A null text counts as empty, a null
-id is an id like any other and sorts last, and an empty table gives an empty result.
+names, so other columns, whatever they are called, have no effect. A null text counts as empty, a row
+without an id still gets its result, and an empty table gives an empty result.
 """
 
 import sys

@@ -52,10 +52,11 @@ class Outline:
 
     def __init__(self, page: Page, bits_of: Callable[[str, str], int] | None = None):
         self.page, elements, blocks = page, page.elements, page.blocks
-        contents = Counter([element.parent for element in elements] * 2 + [block.element for block in blocks])
+        parents, block_counts = {element.parent for element in elements}, Counter(block.element for block in blocks)
         nearest, twins = [0], Counter(elements)
         for number, element in enumerate(elements[1:], 1):
-            is_like_paragraph = contents[number] == 1 and (not element.attributes or twins[element] > 1)
+            is_one_block = block_counts[number] == 1 and number not in parents
+            is_like_paragraph = is_one_block and (not element.attributes or twins[element] > 1)
             nearest.append(nearest[element.parent] if element.tag in _TEXT_PARTS or is_like_paragraph else number)
         self.containers, self.prose = [nearest[block.element] for block in blocks], Counter()
         for container, block in zip(self.containers, blocks):

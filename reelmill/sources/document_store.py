@@ -50,8 +50,8 @@ class DocumentStore:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> DocumentStore | None:
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTING_PREFIX): value for key, value in settings if key.startswith(SETTING_PREFIX)}
+        given = spark.conf.getAll.items()
+        options = {key.removeprefix(SETTING_PREFIX): value for key, value in given if key.startswith(SETTING_PREFIX)}
         if options and "format" not in options:
             raise ValueError(f"{SETTING_PREFIX}format is not set")
         return cls(options.pop("format"), options) if options else None

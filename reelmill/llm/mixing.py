@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.evaluation import let
 from reelmill.llm.corpus import WORD, document_id, keyed_documents, text_hash, whole_text
-from reelmill.operators.joins import broadcast_if_small
 from reelmill.operators.ranking import with_ordinal
 from reelmill.sources.workspace import stage
 
@@ -78,7 +77,7 @@ def in_training_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
     keyed = keyed_documents(documents, _source())
     if not draws.groupBy("row").count().where("count > 1").isEmpty():
         keyed = keyed.groupBy("row").agg(F.min_by("document", F.to_json("document")).alias("document"))
-    mixed = keyed.join(broadcast_if_small(draws.select("row", F.explode("positions").alias("position"))), "row")
+    mixed = keyed.join(draws.select("row", F.explode("positions").alias("position")), "row")
     return mixed.repartitionByRange("position", "row").sortWithinPartitions("position", "row").select("document.*")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import SPACES, document_id, shuffle_partitions, text_hash, whole_text
+from reelmill.llm.twins import number_frequent_twins
 from reelmill.sources.storage import child
 from reelmill.sources.tables import write_parquet
 from reelmill.sources.workspace import new_folder, stage
@@ -50,13 +51,13 @@ class HashIndex:
         content = reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit("")), SPACES, text).cast("binary")
         # Members sort by their claim to stay.
         claim = [(-F.length(text)).alias("shortness"), F.col("doc_id").isNull().alias("has_no_id"), document_id()]
-        rows = documents.select(content.alias("content"), F.struct(*claim, text_hash()).alias("member"))
+        rows = documents.select(document_id(), content.alias("content"), F.struct(*claim, text_hash()).alias("member"))
         rows = rows.withColumn("key", F.shiftrightunsigned(hash_of(F.col("content")), 64 - KEY_BITS))
 
         directory, depth = _grow_directory(rows, bucket_bytes, owners)
         directory = write_parquet(directory, child(folder, "directory"), "errorifexists")
-        routed = rows.withColumn("slot", _slot(depth)).join(F.broadcast(directory), "slot", "left")
-        owner = (F.col("first_owner") + F.pmod(F.hash("member"), F.col("owners"))) % owners
+        routed = number_frequent_twins(rows).withColumn("slot", _slot(depth)).join(F.broadcast(directory), "slot", "left")
+        owner = (F.col("first_owner") + F.pmod(F.hash("member", "twin"), F.col("owners"))) % owners
         owned = routed.select(
             owner.cast("int").alias("owner"), "key", (F.col("owners") > 1).alias("overflows"), "content", "member"
         ).repartitionById(owners, "owner")

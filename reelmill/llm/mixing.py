@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.evaluation import let
 from reelmill.llm.corpus import WORD, document_id, keyed_documents, text_hash, whole_text
+from reelmill.llm.twins import number_twins
+from reelmill.operators.joins import HotKeys
 from reelmill.operators.ranking import with_ordinal
 from reelmill.sources.workspace import stage
 
@@ -44,15 +46,15 @@ def plan_mix(
     size 0 and are never drawn. Repeated rows count separately. The result depends on ``seed``, not on
     partitioning; other columns are ignored, and no rows give no rows.
     """
-    shuffled = F.xxhash64("doc_id", "text_hash", F.lit(seed))
+    shuffled = F.xxhash64("doc_id", "text_hash", "twin", F.lit(seed))
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     sized = documents.select(document_id(), text_hash(), F.struct(_source()).alias("origin"), size.alias("size"))
-    sized = stage(sized, "sizes").withColumn("lane", F.shiftright(shuffled, 64 - LANE_BITS))
+    sized = stage(number_twins(sized), "sizes").withColumn("lane", F.shiftright(shuffled, 64 - LANE_BITS))
 
     lanes = sized.groupBy("origin", "lane").agg(F.sum("size").alias("size"))
     lanes = lanes.select("origin", "lane", _size_before(["origin"], ["lane"]).alias("lane_start"))
     lanes = lanes.join(_source_targets(sized, schedules, budget, max_epochs), "origin")
-    start = F.col("lane_start") + _size_before(["origin", "lane"], [shuffled, "doc_id"])
+    start = F.col("lane_start") + _size_before(["origin", "lane"], [shuffled, "doc_id", "twin"])
     streamed = sized.join(lanes, ["origin", "lane"]).withColumn("middle", start + F.col("size") / 2)
 
     # The stream repeats epoch after epoch, and a copy is drawn if its middle word lies within the target.
@@ -73,11 +75,13 @@ def in_training_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
     Rows equal in id, text and source share their draws, and one of them stands for all.
     """
     row = F.struct("doc_id", "text_hash", "source").alias("row")
-    draws = stage(plan.select(row, "positions"), "draws")
+    planned, key = stage(plan.select(row, "positions"), "draws"), F.xxhash64("row").alias("key")
+    repeated = stage(planned.groupBy(key).count().where("count > 1"), "repeated")
     keyed = keyed_documents(documents, _source())
-    if not draws.groupBy("row").count().where("count > 1").isEmpty():
+    if not repeated.isEmpty():
         keyed = keyed.groupBy("row").agg(F.min_by("document", F.to_json("document")).alias("document"))
-    mixed = keyed.join(draws.select("row", F.explode("positions").alias("position")), "row")
+    draws = planned.select("row", key, F.explode("positions").alias("position"))
+    mixed = HotKeys.among(repeated, "key", "count").join(draws, keyed.select("*", key), "position", also_on=["row"])
     return mixed.repartitionByRange("position", "row").sortWithinPartitions("position", "row").select("document.*")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from reelmill.llm.batches import ranges
 from reelmill.llm.corpus import document_id, limit_arrow_batches, shuffle_partitions, whole_text
 from reelmill.llm.tokenizing import ID_TYPE, Tokens, WordwiseEncoder, read_vocabulary
+from reelmill.llm.twins import number_frequent_twins
 from reelmill.operators.ranking import with_ordinal
 
 # Shards hold this many rows, or more if their first positions would otherwise be too many to broadcast.
@@ -74,7 +75,7 @@ def pack_documents(
     position = F.coalesce(position, F.lit(np.iinfo(np.int64).max)).alias("position")
     rows = documents.select(position, document_id(), whole_text().cast("binary").alias("text"))
     tasks = shuffle_partitions(rows)
-    sharded = rows.withColumn("shard", _shard_of(rows.select("position")))
+    sharded = number_frequent_twins(rows).withColumn("shard", _shard_of(rows.select("position"))).drop("twin")
     sharded = sharded.repartitionById(tasks, F.col("shard") % tasks)
     ordered = sharded.sortWithinPartitions("shard", "position", F.asc_nulls_last("doc_id"), "text").drop("position")
 
@@ -140,7 +141,7 @@ def _shard_of(positions: DataFrame) -> Column:
         first, after = (np.searchsorted(firsts.value, values.to_numpy(), side) for side in ("left", "right"))
         return pa.array(after - 1 - hashes.to_numpy() % np.maximum(after - first, 1), pa.int32())
 
-    return F.arrow_udf(shards, "int")("position", F.xxhash64("doc_id", "text"))
+    return F.arrow_udf(shards, "int")("position", F.xxhash64("doc_id", "text", "twin"))
 
 
 def _pack_shards(batches: Iterator[pa.RecordBatch], shared: Broadcast, rules: PackingRules) -> Iterator[pa.RecordBatch]:

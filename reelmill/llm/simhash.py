@@ -53,7 +53,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     """
     limit_arrow_batches(documents.sparkSession)
     signed = documents.select(document_id(), simhash(whole_text(), shingle_words).alias("fingerprint"), text_hash())
-    signed = stage(signed, "simhashes")
+    signed = stage(signed.withColumn("row", F.monotonically_increasing_id()), "simhashes")
     claim = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "text_hash")
     distinct = signed.groupBy("fingerprint").agg(F.min(claim).alias("first"), F.count("*").alias("rows"))
     distinct = stage(distinct, "distinct-simhashes")
@@ -68,7 +68,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     keepers = distinct.join(keepers.select("fingerprint", "keeper"), "fingerprint", "left")
     keepers = stage(keepers.select("fingerprint", F.coalesce("keeper", "first").alias("keeper")), "keepers")
 
-    grouped = HotKeys.among(distinct, "fingerprint", "rows").join(signed, keepers, spread_by="doc_id")
+    grouped = HotKeys.among(distinct, "fingerprint", "rows").join(signed, keepers, spread_by="row")
     kept = (claim == F.col("keeper")).alias("kept")
     return grouped.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), kept, "text_hash")
 

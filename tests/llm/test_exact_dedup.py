@@ -73,6 +73,13 @@ def test_a_huge_group_of_copies_is_shared_between_owners(spark, tmp_path, as_if_
     assert answers(index.verdicts()) == brute_force(rows)
 
 
+def test_a_flood_of_identical_rows_is_shared_between_owners(spark, tmp_path, as_if_large):
+    rows = [document(7, prose(0, 10))] * 400 + [document(number, prose(number, 10)) for number in range(50)]
+    index = HashIndex.build(frame(spark, rows), str(tmp_path), bucket_bytes=4_000)
+    assert index.entries.agg(F.max(F.size("members"))).first()[0] < 100
+    assert answers(index.verdicts()) == brute_force(rows)
+
+
 def test_odd_rows_each_get_a_verdict_and_one_of_each_group_is_kept(odd):
     verdicts = exact_duplicates(odd)
     assert answers(verdicts) == brute_force(odd_documents())

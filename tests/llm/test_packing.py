@@ -103,6 +103,14 @@ def test_rows_that_share_one_position_are_spread_over_shards(spark, monkeypatch)
     assert max(map(len, shards)) < 25
 
 
+def test_a_flood_of_identical_rows_is_spread_over_shards(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 10)
+    rows = [document(1, "Once more.")] * 200
+    sequences = in_order(pack_documents(frame(spark, rows)))
+    assert sum(unpadded(sequences), []) == ids_of("Once more.") * 200
+    assert max(len(row["pieces"]) for row in sequences) < 25
+
+
 def test_a_stored_table_is_packed_in_the_order_it_was_written(spark, tmp_path):
     rows = frame(spark, [document(number, prose(number, 5)) for number in range(40)])
     assert stored_position(rows) is None

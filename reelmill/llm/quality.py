@@ -15,12 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import small_batches
 from reelmill.llm.corpus import document_id, limit_arrow_batches, stage_texts, whole_text
 from reelmill.llm.training import fit_ridge_logistic, known_labels, labelled_sample, lot
+from reelmill.operators.ranking import top_per_group
 from reelmill.sources.workspace import stage
 
 WORD_SLOTS, PAIR_SLOTS, LANGUAGE_SLOTS, SOURCE_SLOTS, SHAPE_MEASURES = 128, 251, 16, 32, 14
@@ -84,13 +86,9 @@ class QualityModel:
         lessons = {view: [seeds] for view in VIEWS}
         classifiers = {view: _fit_calibrated(view, lessons[view], held_back) for view in VIEWS}
         for turn in range(rounds):
-            chances = {view: _logistic(classifiers[view].of_column(view)) for view in VIEWS}
-            sure = {view: F.when(own >= confidence, 1).when(own <= 1 - confidence, 0) for view, own in chances.items()}
-            for teacher, pupil in zip(VIEWS, reversed(VIEWS)):
-                # Where the pupil is just as sure of the opposite, nothing is taught.
-                label = F.nullif(sure[teacher], 1 - sure[pupil])
-                judged = unlabelled.select(pupil, label.alias("label"), lot(F.lit(turn), "doc_id").alias("lot"))
-                lessons[pupil].append(_draw(judged.dropna(), quotas))
+            drawn = _draw(unlabelled.withColumn("lot", lot(F.lit(turn), "doc_id")), classifiers, confidence, quotas)
+            for view in VIEWS:
+                lessons[view].append(drawn.filter(pc.field("pupil") == view))
             classifiers = {view: _fit_calibrated(view, lessons[view], held_back) for view in VIEWS}
 
         logits = np.column_stack([classifiers[view](_matrix(held_back[view], view)) for view in VIEWS])
@@ -160,12 +158,30 @@ def _logistic(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def _draw(judged: DataFrame, quotas: list[float]) -> pa.Table:
-    """About ``quotas[label]`` rows of each label, by lot, so that pseudo-labels keep the balance of the classes."""
-    counts = dict(judged.groupBy("label").count().collect())
-    rates = F.lit([float(quota / counts.get(label, 1)) for label, quota in enumerate(quotas)])
-    drawn = judged.where(F.col("lot") < rates[F.col("label")])
-    return drawn.orderBy(*reversed(judged.columns)).limit(round(2 * sum(quotas))).toArrow()
+def _pseudo_labelled(views: DataFrame, classifiers: dict[str, Linear], confidence: float) -> DataFrame:
+    """Each row of ``views`` once for every ``pupil`` whose other view is sure of its ``label``."""
+    chances = {view: _logistic(classifiers[view].of_column(view)) for view in VIEWS}
+    sure = {view: F.when(own >= confidence, 1).when(own <= 1 - confidence, 0) for view, own in chances.items()}
+    # Where the pupil is just as sure of the opposite, nothing is taught.
+    offers = [
+        F.struct(F.lit(pupil).alias("pupil"), F.nullif(sure[teacher], 1 - sure[pupil]).alias("label"))
+        for teacher, pupil in zip(VIEWS, reversed(VIEWS))
+    ]
+    return views.select("*", F.inline(F.array(*offers))).where(F.col("label").isNotNull())
+
+
+def _draw(pool: DataFrame, classifiers: dict[str, Linear], confidence: float, quotas: list[float]) -> pa.Table:
+    """For each ``pupil``, about ``quotas[label]`` rows of each label, which keeps the balance of the classes.
+
+    One pass judges the whole ``pool`` and counts. Only rows whose ``lot`` may then win are judged a second time.
+    """
+    counts = _pseudo_labelled(pool, classifiers, confidence).groupBy("pupil", "label").count().collect()
+    rates = {(pupil, label): float(quotas[label] / count) for pupil, label, count in counts}
+    cases = [F.when((F.col("pupil") == pupil) & (F.col("label") == label), own) for (pupil, label), own in rates.items()]
+    likely = _pseudo_labelled(pool.where(F.col("lot") < max(rates.values(), default=0)), classifiers, confidence)
+    winners = likely.where(F.col("lot") < F.coalesce(*cases, F.lit(0)))
+    drawn = top_per_group(winners, ["pupil"], ["lot", "label", *VIEWS], round(2 * sum(quotas)))
+    return drawn.toArrow().sort_by("rank")
 
 
 def _fit_calibrated(view: str, lessons: list[pa.Table], held_back: pa.Table) -> Linear:

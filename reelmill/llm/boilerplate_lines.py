@@ -15,8 +15,8 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]
 def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.02, min_pages: int = 3) -> DataFrame:
     """Drop from each ``text`` the lines that over ``ratio`` of its host's pages have, and ``min_pages`` at least.
 
-    Lines end at line feeds, and are compared by a 64-bit hash after trimming white space. A line counts once
-    per page, and blank lines always stay. Hosts are compared without case, user or port.
+    Lines end at line feeds. They are trimmed of white space and compared, within their host only, by a 64-bit
+    hash. A line counts once per page, and blank lines always stay. Hosts are compared without case, user or port.
 
     Returns, for every row: ``page_id``, ``url``, ``host``, the remaining ``text``, the former ``n_lines`` and
     ``n_dropped``. A null text is one empty line. A page whose address is null or names no host belongs to no
@@ -31,10 +31,12 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.02, min_pages: int
     sited = pages.where(F.col("host").isNotNull()).withColumn("site", F.xxhash64("host"))
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
     lines = sited.select("row", "site", F.posexplode(trimmed).alias("place", "line")).where("line != ''")
-    lines = stage(lines.withColumn("line", F.xxhash64("site", "line")), "lines")
+    lines = stage(lines.withColumn("line", _line_hash()), "lines")
 
     boilerplate = stage(_boilerplate(lines, sited.groupBy("site").count(), ratio, min_pages), "boilerplate")
-    dropped = HotKeys.among(boilerplate, "line", "pages").join(lines, boilerplate, spread_by="row", how="left_semi")
+    # One site has few boilerplate lines. Among those of all sites, some would share a hash with a line of prose.
+    frequent = HotKeys.among(boilerplate, "line", "pages")
+    dropped = frequent.join(lines, boilerplate, spread_by="row", how="left_semi", also_on=["site"])
     dropped = dropped.groupBy("row").agg(F.collect_list("place").alias("dropped"))
     places = F.coalesce("dropped", F.array())
     marked = pages.join(dropped, "row", "left").withColumn("lines", F.split("text", "\n"))
@@ -48,13 +50,18 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.02, min_pages: int
     )
 
 
+def _line_hash() -> Column:
+    """Differs from site to site, so that a line which the whole web uses is no hot key."""
+    return F.xxhash64("site", "line")
+
+
 def _boilerplate(lines: DataFrame, sites: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """Each boilerplate ``line`` with the number of ``pages`` that have it."""
+    """Each boilerplate ``line`` of each ``site``, with the number of ``pages`` that have it."""
     sites = stage(sites, "sites")
     counts = lines.groupBy("site", "line").agg(F.count_distinct("row").alias("pages"))
     repeated = counts.where(F.col("pages") >= min_pages)
     shares = HotKeys.among(sites, "site", "count").join(repeated, sites, spread_by="line")
-    return shares.where(F.col("pages") / F.col("count") > ratio).select("line", "pages")
+    return shares.where(F.col("pages") / F.col("count") > ratio).select("site", "line", "pages")
 
 
 def _without(lines: Column, places: Column) -> Column:

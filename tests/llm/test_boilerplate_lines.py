@@ -1,7 +1,9 @@
 from collections import Counter
 from urllib.parse import urlsplit
 
-from reelmill.llm import queries
+from pyspark.sql import functions as F
+
+from reelmill.llm import boilerplate_lines, queries
 from reelmill.llm.boilerplate_lines import drop_boilerplate_lines
 from reelmill.llm.page_blocks import split_page
 from tests.llm.support import stored_rows, with_clashing_columns
@@ -41,6 +43,12 @@ def test_a_line_is_judged_by_its_share_of_its_own_host(spark):
     assert cleaned(spark, small + large, ratio=0.5, min_pages=2) == Counter(expected + [(n, t, 0) for n, _, t in large])
 
 
+def test_a_hash_shared_with_the_boilerplate_of_another_host_drops_nothing(spark, monkeypatch):
+    monkeypatch.setattr(boilerplate_lines, "_line_hash", lambda: F.length("line"))
+    rows = [*[(1, "http://a.example", "Menu")] * 3, (2, "http://b.example", "Poem")]
+    assert cleaned(spark, rows) == {(1, "", 1): 3, (2, "Poem", 0): 1}
+
+
 def test_odd_rows_each_come_back(spark):
     long = "\n".join(f"line {number}\nMenu" for number in range(50_000))
     rows = [

@@ -95,6 +95,13 @@ def in_another_layout(article: list[str], rng: random.Random) -> tuple[Page, lis
         tag = rng.choice(["div", "article"])
         return [wrap(story, tag) for story in stories]
 
+    def masthead() -> list[Fragment]:
+        return [leaf("h1", rng.choice(["<a>{}</a>", "{}"]).format(phrase(1, 3))), *links()]
+
+    def headline() -> Fragment:
+        title = leaf(rng.choice(["h1", "h1", "h1", "h2"]), phrase(1, 12), True)
+        return wrap([title, *perhaps(*notice())], "header", "entry-header") if rng.random() < 0.2 else title
+
     def furniture(makers: list, most: int, may_be_silent: bool = True) -> list[Fragment]:
         tags, chosen = ["aside", "footer", "form", "header", "nav"], rng.choices(makers, k=rng.randint(0, most))
         return [section(make(), tags, FURNITURE_NAMES, may_be_silent) for make in chosen]
@@ -105,11 +112,13 @@ def in_another_layout(article: list[str], rng: random.Random) -> tuple[Page, lis
         outer, inner = rng.choice([("ul", "li"), ("table", "td"), ("section", "p")])
         return plain if rng.random() < 0.8 else wrap([leaf(inner, linked, True)], outer)
 
-    body = perhaps(leaf("h1", phrase(1, 12), True), 0.8)
+    body = []
     for text in article:
         body += [paragraph(escape(text)), *furniture([links, notice, comments], int(rng.random() < 0.2), False)]
+    body = [*perhaps(headline(), 0.8), *([section(body, ["div"], MAIN_NAMES)] if rng.random() < 0.2 else body)]
     middle = [section(body, ["article"], ARTICLE_NAMES + MAIN_NAMES), *furniture([links, notice, comments, teasers], 3)]
     if rng.random() < 0.4:
         middle = [section([*furniture([links, notice], 1), *middle], ["main"], MAIN_NAMES)]
-    html, labels = wrap([*furniture([links, notice], 3), *middle, *furniture([links, notice], 3)], "body")
+    top = [*furniture([masthead], int(rng.random() < 0.5)), *furniture([links, notice], 3)]
+    html, labels = wrap([*top, *middle, *furniture([links, notice], 3)], "body")
     return split_page(html), labels

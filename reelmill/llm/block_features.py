@@ -18,23 +18,28 @@ PATH_SIZE, WORD_SIZE, MEASURES = 96, 32, 8
 FEATURE_SIZE = PATH_SIZE + WORD_SIZE + MEASURES
 
 # The first places of a path vector are kept for what tags and names mean. The rest are shared by hash.
-FURNITURE, ARTICLE, MAIN, HEADING = 1, 2, 4, 8
-_MEANINGS = 4
+FURNITURE, ARTICLE, MAIN, HEADING, HEADER = 1, 2, 4, 8, 16
+_MEANINGS = 5
 
-FURNITURE_TAGS = "aside button dialog footer form header label menu nav select svg".split()
+FURNITURE_TAGS = "aside button desc dialog footer form header label menu nav select text".split()
 FURNITURE_NAMES = (
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright discussion foot footer gdpr header legal login masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo rail recommended related replies"
-    " reply responses search share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr header legal"
+    " login masthead menu modal nav navigation newsletter notice pager pagination popup promo rail recommended related"
+    " replies reply responses search share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 ).split()
 ARTICLE_NAMES = "article entry post story".split()
 MAIN_NAMES = "content main".split()
 
 _TAG_MEANINGS = dict.fromkeys(FURNITURE_TAGS, FURNITURE) | {f"h{level}": HEADING for level in range(1, 7)}
-_TAG_MEANINGS |= {"article": ARTICLE, "main": MAIN}
+_TAG_MEANINGS |= {"article": ARTICLE, "main": MAIN, "header": FURNITURE | HEADER}
 _NAME_MEANINGS = dict.fromkeys(FURNITURE_NAMES, FURNITURE) | dict.fromkeys(ARTICLE_NAMES, ARTICLE)
-_NAME_MEANINGS |= dict.fromkeys(MAIN_NAMES, MAIN)
+_NAME_MEANINGS |= dict.fromkeys(MAIN_NAMES, MAIN) | {"header": FURNITURE | HEADER}
+
+# Names run together, as in "sitefooter" and "commentlist".
+_PLACES = "area|bar|block|bottom|box|container|list|main|page|section|site|top|wrap|wrapper"
+_JOINED_FURNITURE = re.compile(f"(?:{_PLACES})?(?:{'|'.join(FURNITURE_NAMES)}){{1,2}}(?:{_PLACES})?")
+_HIDING = re.compile(r"display\s*:\s*none|\shidden(?=\s*(?:=|/|\Z)|\s+[\w-]+\s*=)", re.IGNORECASE)
 
 # Elements that make up a text, as opposed to those that contain one.
 _TEXT_PARTS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -63,15 +68,25 @@ class Outline:
             self.prose[container] += max(len(block.text) - block.linked, 0)
         self.headed = {nearest[number] for number, element in enumerate(elements) if element.tag == "h1"}
 
-        # Wrappers are often named after the furniture beside the article, and a headline may sit in a header.
-        paths, most = [0], max(self.prose.values(), default=0)
-        for number, (tag, attributes, parent) in enumerate(elements[1:], 1):
-            own = (bits_of or _element_bits)(tag, attributes)
-            is_article = number in self.headed and (own & (ARTICLE | MAIN) or self.prose[number] == most)
-            starts_afresh = tag == "main" or is_article or (tag == "h1" and paths[parent] & ARTICLE)
-            paths.append(paths[parent] & ~(FURNITURE if starts_afresh else 0) | own)
+        bits = [0, *((bits_of or _element_bits)(tag, attributes) for tag, attributes, _ in elements[1:])]
+        for wrapper in _wrappers(page, bits):
+            bits[wrapper] &= ~FURNITURE
+        paths = self._inherited(bits)
         self.paths = [paths[block.element] for block in blocks]
 
+    def _inherited(self, bits: list[int]) -> list[int]:
+        """Each element's bits with its ancestors'. An article is no furniture, nor is a headline in its header."""
+        paths, in_own_header, most = [0], [False], max(self.prose.values(), default=0)
+        for number, (tag, _, parent) in enumerate(self.page.elements[1:], 1):
+            own, above = bits[number], paths[parent]
+            is_own_header = own & HEADER and (above | own) & (ARTICLE | MAIN) and not above & FURNITURE
+            in_own_header.append(is_own_header or (in_own_header[parent] and not own & FURNITURE))
+            is_article = number in self.headed and (own & (ARTICLE | MAIN) or self.prose[number] == most)
+            is_headline = (tag == "h1" and above & ARTICLE) or (tag in ("h1", "h2") and in_own_header[parent])
+            starts_afresh = tag == "main" or is_article or is_headline
+            paths.append(above & ~(FURNITURE if starts_afresh else 0) | own)
+        return paths
+
     def measures(self) -> list[tuple]:
         """``MEASURES`` numbers of about 0 to 1 for each block."""
         total, most = self.prose.total() + 1, max(self.prose.values(), default=0)
@@ -110,11 +125,41 @@ def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     return np.concatenate([paths * emphasis, counts / counts.sum(1, keepdims=True), measures], 1, dtype=np.float32)
 
 
+def _wrappers(page: Page, bits: list[int]) -> list[int]:
+    """The elements that are marked as furniture but hold the article, as ``sidebar-right`` or a page-wide form may.
+
+    Each mark opens a zone, which reaches down to the next marks. The article is taken to be in the wordiest of the
+    zones around a headline and the page's own. If none of those has prose, a sign of main content is enough.
+    """
+    zones, around_headline, prose = [0], {0}, Counter()
+    for number, (tag, _, parent) in enumerate(page.elements[1:], 1):
+        zones.append(number if bits[number] & FURNITURE else zones[parent])
+        zone = zones[parent] if tag == "h1" else 0
+        while zone not in around_headline:
+            around_headline.add(zone)
+            zone = zones[page.elements[zone].parent]
+    for text, element, linked in page.blocks:
+        prose[zones[element]] += max(len(text) - linked, 0)
+
+    def may_wrap(zone: int) -> bool:
+        tag = page.elements[zone].tag
+        return prose[zone] > 0 and not bits[zone] & HEADER and (tag == "form" or tag not in FURNITURE_TAGS)
+
+    signed = {zone for zone, own in zip(zones, bits) if own & (ARTICLE | MAIN) and not own & FURNITURE}
+    candidates = sorted(filter(may_wrap, around_headline)) or sorted(filter(may_wrap, () if 0 in signed else signed))
+    wrappers, zone = [], max(candidates, key=prose.get, default=0)
+    while zone:
+        wrappers.append(zone)
+        zone = zones[page.elements[zone].parent]
+    return wrappers
+
+
 def _element_bits(tag: str, attributes: str) -> int:
     classes = [] if tag in ("html", "body", "main") else " ".join(_NAMING.findall(attributes)).split()
     spelled = [[word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)] for name in classes]
     names = [word for words in spelled if _ABOUT_LAYOUT.isdisjoint(words) for word in words]
-    bits = _TAG_MEANINGS.get(tag, 0)
+    is_hidden = tag not in ("html", "body") and _HIDING.search(attributes)
+    bits = _TAG_MEANINGS.get(tag, 0) | (FURNITURE if is_hidden or any(map(_JOINED_FURNITURE.fullmatch, names)) else 0)
     for name in [f"<{tag}>", *names]:
         bits |= _NAME_MEANINGS.get(name, 0) | 1 << _MEANINGS + crc32(name.encode()) % (PATH_SIZE - _MEANINGS)
     return bits

@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tags that do not interrupt a block, and block-level tags that have no content.
+# Tags that do not interrupt a block, those of pictures among them, and block-level tags that have no content.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+    " strike strong sub sup time tt u var wbr"
+    " circle defs ellipse g line path picture polygon polyline rect source svg symbol use".split()
 )
-_VOID = frozenset("area base br col embed hr input link meta param source track".split())
+_VOID = frozenset("area base br col embed hr input link meta param track".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}

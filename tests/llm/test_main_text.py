@@ -19,7 +19,8 @@ from tests.llm.support import PAGES, frame, prose, stored_rows, with_clashing_co
 from tests.support.compare import tuples_of
 
 TITLE, FIRST, SECOND, OTHER = prose(1, 6), prose(2, 70), prose(3, 40), prose(4, 25)
-BODY = f"<h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}</p>"
+PARAGRAPHS = f"<p>{FIRST}<p>{SECOND}</p>"
+BODY = f"<h1>{TITLE}</h1>{PARAGRAPHS}"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>All news</a><li><a href='/about'>About</a></ul>"
 LAYOUTS = {
     "tags": f"<header>{MENU}</header><main><article>{BODY}</article><aside><p>{OTHER}</aside></main><footer>Bye",
@@ -34,6 +35,22 @@ LAYOUTS = {
     "divs": f"<div>{MENU}</div><div><h1>{TITLE}</h1><div>{FIRST}</div><div>{SECOND}</div></div><div>Bye</div>",
     "bare": f"<body><div class='x1'>{MENU}</div><div class='k9'>{BODY}</div><div class='q'>{MENU}</div>"
     "<div class='zz'>All rights reserved</div></body>",
+    "topics": f"<div class=menu>{MENU}</div><article class='post category-legal tag-social'><header><h1>{TITLE}</h1>"
+    f"</header><div class='entry-content'>{PARAGRAPHS}</div></article><div class=footer>Bye</div>",
+    "states": f"<nav>{MENU}</nav><div class='post comments-open'><div class=title><h1>{TITLE}</h1></div>"
+    f"<div class=text>{PARAGRAPHS}</div></div><footer>Bye",
+    "columns": f"<div class='site sidebar-right'><div class=nav>{MENU}</div><article><header><h1>{TITLE}</h1></header>"
+    f"<div class=body>{PARAGRAPHS}</div></article><div id=sidebar><p>{OTHER}</div></div>",
+    "page form": f"<form><div id=header>{MENU}</div><div id=content><h2>{TITLE}</h2>{PARAGRAPHS}</div>"
+    f"<div id=footer>{OTHER}</div></form>",
+    "hidden": f"<article><h1>{TITLE}</h1><p>{FIRST}<div hidden>{OTHER}</div><div style='display: none'>{OTHER}</div>"
+    f"<p style='overflow: hidden'>{SECOND}</article>",
+    "long comments": f"<article>{BODY}</article><div id=comments>{f'<div class=content><p>{prose(5, 300)}</div>' * 5}",
+    "joined names": f"<div id=main><div class=commentary>{BODY}</div><ol class=commentlist>{f'<li><p>{OTHER}' * 3}</ol>"
+    f"<div class=cookiebanner>{OTHER}</div></div><div id=sitefooter>{OTHER}</div>",
+    "header in main": f"<header>{MENU}</header><main><header><h1>{TITLE}</h1></header>{PARAGRAPHS}</main><footer>Bye",
+    "site name": f"<div class=a><h1><a>Site</a></h1>{MENU}</div><div class=b><h2>{TITLE}</h2>{PARAGRAPHS}</div>",
+    "second level": f"<header><h1>Site</h1>{MENU}</header><article><header><h2>{TITLE}</h2></header>{PARAGRAPHS}",
 }
 
 
@@ -62,6 +79,11 @@ def test_the_article_is_found_in_layouts_that_the_sample_lacks(spark, labeller,
     assert extracted.first()["text"] == f"{TITLE} {FIRST} {SECOND}"
 
 
+def test_a_page_of_furniture_alone_has_no_main_text(spark, labeller):
+    page = f"<header><h1>Site</h1><p>{OTHER}</header><nav>{MENU}</nav><div class=ad>{FIRST}</div><footer>{SECOND}"
+    assert extract_main_text(pages_of(spark, [(1, "u", page)]), labeller).first()["text"] == ""
+
+
 def test_blocks_of_fresh_layouts_are_labelled_better_with_their_context_than_alone(labeller):
     rng = random.Random(1)
     article = [prose(number, rng.randint(3, 80)) for number in range(50)]
@@ -93,6 +115,7 @@ def test_gradients_match_finite_differences():
         ("<p>x &amp;lt; &#1078;&nbsp;&copy; 1 < 2", ["x &lt; ж © 1 < 2"]),
         ('<img alt="<!--" title=\'a>b\'>one<!-- <p>no --><SCRIPT>"</p>"</script >two', ["onetwo"]),
         ("<title>no</title></div><div>yes<style>never closed", ["yes"]),
+        ("<p>an<svg><title>icon</title><path d='M0'/></svg>other", ["another"]),
         ('kept<a href="cut off', ["kept"]),
     ],
 )

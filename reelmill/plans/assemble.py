@@ -111,6 +111,56 @@ def with_documents(answers: DataFrame) -> DataFrame:
     return answers.where(has_all_parts()).withColumns(blocks).withColumn("raw_json", _whole_document())
 
 
+@dataclass(frozen=True)
+class CrawlIndex:
+    """A crawl's film ``requests``, the listed ``candidates`` that are not stored yet, and their first ``answers``.
+
+    Only ids are kept, and bodies are fetched for the chosen answers alone.
+    """
+
+    requests: DataFrame
+    candidates: DataFrame
+    answers: DataFrame
+
+    @classmethod
+    def build(
+        cls,
+        responses: DataFrame,
+        stored: DataFrame,
+        listing_range: ListingRange | None = None,
+        max_film_id: int = R.MAX_FILM_ID,
+    ) -> CrawlIndex:
+        def candidates() -> DataFrame:
+            links = landed_links(responses).where(F.col("film_id") <= max_film_id)
+            if listing_range is not None:
+                links = links.where(listing_range.holds_link())
+            listed = links.groupBy("film_id").agg(F.min(F.struct("response_id", "position")).alias("first_listed"))
+            return new_arrivals(listed, stored, ["first_listed"]).select("film_id", "_id")
+
+        def answers() -> DataFrame:
+            # Spares testing the bodies of stored films. With a higher id limit that would take a shuffle of all bodies.
+            asked = unstored(requests, stored, max_film_id) if fits_broadcast(max_film_id + 1) else requests
+            return pin(first_answers(asked, readable_reviews_only=True))
+
+        requests = film_requests(responses, max_film_id)
+        return cls(requests, *side_by_side(responses.sparkSession, candidates, answers))
+
+    def documents(self) -> DataFrame:
+        """The document of each candidate whose parts have all landed."""
+        count = self.candidates.count()
+        wanted = broadcast_if_small(self.candidates, at_most=count)
+        chosen = chosen_responses(self.requests, self.answers.join(wanted, "film_id", "left_semi"), len(PARTS) * count)
+        return with_documents(gather_parts(chosen)).join(wanted, "film_id")
+
+    def load(self, table: FilmTable, reports: ResultFolder, *, clear: bool = False, force: bool = False) -> None:
+        """Write the documents and the report, as ``load_crawl`` describes."""
+        side_by_side(
+            table.spark,
+            lambda: reports.write("unassembled_films", _unassembled(self.candidates, self.answers, self.requests)),
+            lambda: table.write(self.documents(), clear=clear, force=force),
+        )
+
+
 def load_crawl(
     responses: DataFrame,
     table: FilmTable,
@@ -127,34 +177,20 @@ def load_crawl(
     the last ``site_error`` that came in place of their reviews. With ``clear`` the assembled films replace
     the table's documents; to replace them by none takes ``force``.
     """
-    links = landed_links(responses).where(F.col("film_id") <= max_film_id)
-    if listing_range is not None:
-        links = links.where(listing_range.holds_link())
-    listed = links.groupBy("film_id").agg(F.min(F.struct("response_id", "position")).alias("first_listed"))
-    stored, requests = table.kept_documents(clear), film_requests(responses, max_film_id)
-    # Spares testing the bodies of stored films. With a higher id limit that would take a shuffle of all bodies.
-    asked = unstored(requests, stored, max_film_id) if fits_broadcast(max_film_id + 1) else requests
-    candidates, answers = side_by_side(
-        table.spark,
-        lambda: new_arrivals(listed, stored, ["first_listed"]).select("film_id", "_id"),
-        lambda: pin(first_answers(asked, readable_reviews_only=True)),
-    )
-
-    wanted = broadcast_if_small(candidates, at_most=max_film_id + 1)
-    chosen = chosen_responses(requests, answers.join(wanted, "film_id", "left_semi"), len(PARTS) * candidates.count())
-    documents = with_documents(gather_parts(chosen)).join(wanted, "film_id")
-    side_by_side(
-        table.spark,
-        lambda: reports.write("unassembled_films", _unassembled(candidates, answers, requests)),
-        lambda: table.write(documents, clear=clear, force=force),
-    )
+    index = CrawlIndex.build(responses, table.kept_documents(clear), listing_range, max_film_id)
+    index.load(table, reports, clear=clear, force=force)
 
 
 def assemble_films(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load the landed crawl into a copy of the collection; returns the films that the copy has gained."""
     films, results = read_films(spark, data_dir), result_folder(spark, output)
-    table = FilmTable.working_copy(spark, data_dir, results)
-    load_crawl(read_responses(spark, data_dir), table, results)
+    stored = FilmTable.preview_of_copy(spark, data_dir, results)
+    index, table = side_by_side(
+        spark,
+        lambda: CrawlIndex.build(read_responses(spark, data_dir), stored),
+        lambda: FilmTable.working_copy(spark, data_dir, results),
+    )
+    index.load(table, results)
     return table.added_since(films).select(
         F.col("data.filmId").alias("film_id"),
         F.col("data.nameRu").alias("name"),

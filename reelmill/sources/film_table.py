@@ -44,6 +44,12 @@ class FilmTable:
             table.write(read_whole_documents(spark, data_dir).join(table.read(), "_id", "left_anti"))
         return table
 
+    @classmethod
+    def preview_of_copy(cls, spark: SparkSession, data_dir: str, results: ResultFolder) -> DataFrame:
+        """The documents that ``working_copy`` will hold, for work that need not wait for the copying."""
+        table = cls(spark, results.location(collection_name(spark, data_dir, results)))
+        return table.read() if is_complete(spark, table.path) else read_whole_documents(spark, data_dir)
+
     def read(self) -> DataFrame:
         """The documents stored now; none if the table does not exist yet."""
         return read_or_empty(self.spark, self.path, STORED_FILMS)

@@ -56,7 +56,8 @@ class HashIndex:
 
         directory, depth = _grow_directory(rows, bucket_bytes, owners)
         directory = write_parquet(directory, child(folder, "directory"), "errorifexists")
-        routed = number_frequent_twins(rows).withColumn("slot", _slot(depth)).join(F.broadcast(directory), "slot", "left")
+        slotted = number_frequent_twins(rows).withColumn("slot", _slot(depth))
+        routed = slotted.join(F.broadcast(directory), "slot", "left")
         owner = (F.col("first_owner") + F.pmod(F.hash("member", "twin"), F.col("owners"))) % owners
         owned = routed.select(
             owner.cast("int").alias("owner"), "key", (F.col("owners") > 1).alias("overflows"), "content", "member"

@@ -177,7 +177,7 @@ def _draw(pool: DataFrame, classifiers: dict[str, Linear], confidence: float, qu
     """
     counts = _pseudo_labelled(pool, classifiers, confidence).groupBy("pupil", "label").count().collect()
     rates = {(pupil, label): float(quotas[label] / count) for pupil, label, count in counts}
-    cases = [F.when((F.col("pupil") == pupil) & (F.col("label") == label), own) for (pupil, label), own in rates.items()]
+    cases = [F.when((F.col("pupil") == view) & (F.col("label") == label), own) for (view, label), own in rates.items()]
     likely = _pseudo_labelled(pool.where(F.col("lot") < max(rates.values(), default=0)), classifiers, confidence)
     winners = likely.where(F.col("lot") < F.coalesce(*cases, F.lit(0)))
     drawn = top_per_group(winners, ["pupil"], ["lot", "label", *VIEWS], round(2 * sum(quotas)))

@@ -12,12 +12,15 @@ from reelmill.sources.workspace import stage
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
 
 
-def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.02, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.005, min_pages: int = 3) -> DataFrame:
     """Drop from each ``text`` the lines that over ``ratio`` of its host's pages have, and ``min_pages`` at least.
 
     Lines end at line feeds. They are trimmed of white space and compared, within their host only, by a 64-bit
     hash. A line counts once per page, and blank lines always stay. Hosts are compared without case, user or port.
 
+    Furniture that rotates over ``n`` variants is on one page in ``n``, so ``ratio`` must lie well below that
+    share. On a small host, where a page or two exceed ``ratio``, it is ``min_pages`` that protects the prose.
+
     Returns, for every row: ``page_id``, ``url``, ``host``, the remaining ``text``, the former ``n_lines`` and
     ``n_dropped``. A null text is one empty line. A page whose address is null or names no host belongs to no
     site and keeps everything. Repeated rows count as separate pages, so remove recrawls first. A line at

@@ -57,10 +57,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's visible lines, less those that its host repeats on more than one page in fifty."""
+    """Each page's visible lines, less those that its host repeats on more than one page in 200, and three at least."""
     limit_arrow_batches(spark)
     pages = read_pages(spark, data_dir).select("page_id", "url", visible_lines(whole_text("html")).alias("text"))
-    return drop_boilerplate_lines(pages, ratio=0.02, min_pages=3)
+    return drop_boilerplate_lines(pages, ratio=0.005, min_pages=3)
 
 
 def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:

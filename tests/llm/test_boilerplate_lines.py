@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.llm import boilerplate_lines, queries
 from reelmill.llm.boilerplate_lines import drop_boilerplate_lines
 from reelmill.llm.page_blocks import split_page
-from tests.llm.support import stored_rows, with_clashing_columns
+from tests.llm.support import stored_rows, with_clashing_columns, write_corpus
 from tests.support.compare import tuples_of
 
 
@@ -22,7 +22,7 @@ def test_the_query_matches_brute_force(spark, large_sample_dir, as_if_large):
     ]
     totals = Counter(host for _, host, _ in pages)
     counts = Counter((host, line) for _, host, lines in pages for line in set(lines))
-    boilerplate = {key for key, count in counts.items() if count >= 3 and count / totals[key[0]] > 0.02}
+    boilerplate = {key for key, count in counts.items() if count >= 3 and count / totals[key[0]] > 0.005}
     expected = [
         (page_id, host, "\n".join(line for line in lines if (host, line) not in boilerplate), len(lines))
         for page_id, host, lines in pages
@@ -31,6 +31,19 @@ def test_the_query_matches_brute_force(spark, large_sample_dir, as_if_large):
     assert boilerplate and Counter(tuples_of(result)) == Counter(expected)
 
 
+def test_rotating_furniture_leaves_a_large_host_and_articles_stay(spark, tmp_path):
+    # The pages are made up for the test. Furniture rotates over 60 variants, and five pages share each quotation.
+    articles = [f"Story {n}\nQuotation {n // 5}" for n in range(3_000)]
+    texts = [f"Menu {n % 60}\nAdvert {n % 60}\n{article}\nFooter {n % 60}" for n, article in enumerate(articles)]
+    rows = [(n, f"http://large.example/{n}", text) for n, text in enumerate(texts)]
+    expected = Counter((n, article, 3) for n, article in enumerate(articles))
+    assert cleaned(spark, rows) == expected
+
+    pages = [{"page_id": n, "url": url, "html": text.replace("\n", "<p>")} for n, url, text in rows]
+    result = queries.pages_without_boilerplate(spark, write_corpus(tmp_path, pages=pages))
+    assert Counter(tuples_of(result.select("page_id", "text", "n_dropped"))) == expected
+
+
 def test_a_line_is_judged_by_its_share_of_its_own_host(spark):
     small = [
         (1, "http://Small.example/a", "Menu\none\n\n Menu\r\nHalf"),

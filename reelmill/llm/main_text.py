@@ -28,17 +28,15 @@ from reelmill.sources.workspace import pin
 _BATCH_BYTES = 4 << 20
 
 
-def train_block_labeller(
-    pages: DataFrame, sample_pages: int = 300, sample_blocks: int = 64, layouts: int = 1_500, steps: int = 600
-) -> BiLstm:
+def train_block_labeller(pages: DataFrame, sample_pages: int = 300, layouts: int = 1_500, steps: int = 600) -> BiLstm:
     """Train on at most ``sample_pages`` pages, and on about ``layouts`` rearrangements of their articles.
 
-    Of a longer page, training uses ``sample_blocks`` blocks, half from either end. The same pages always give
+    Each page is one sequence of all its blocks, as it is when text is extracted. The same pages always give
     the same model. If they have no visible text the model stays untrained.
     """
     texts = pages.select(whole_text("html").alias("html"), "page_id").where("html != ''")
     sample = pin(bounded_sample(texts, ["page_id", "html"], sample_pages))
-    make = partial(_examples, layouts=-(-layouts // max(sample.count(), 1)), blocks=sample_blocks)
+    make = partial(_examples, layouts=-(-layouts // max(sample.count(), 1)))
     made = sample.mapInArrow(make, "vectors binary, labels binary").collect()
     examples = [(np.frombuffer(x, np.float32).reshape(-1, FEATURE_SIZE), np.frombuffer(y, bool)) for x, y in made]
     return BiLstm.untrained(FEATURE_SIZE).trained(examples, steps)
@@ -58,16 +56,14 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _examples(batches: Iterator[pa.RecordBatch], layouts: int, blocks: int) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Iterator[pa.RecordBatch], layouts: int) -> Iterator[pa.RecordBatch]:
     for html in (html.as_py() for batch in batches for html in batch["html"]):
         original, rng = split_page(html), random.Random(html)
         marks = weak_labels(original)
         article = [block.text for block in compress(original.blocks, marks)]
         variants = [in_another_layout(article, rng) for _ in range(layouts if article else 0)]
         for page, labels in [(original, marks), *variants] if marks else []:
-            places = np.arange(len(labels))
-            used = np.minimum(places, places[::-1]) < blocks // 2
-            vectors, labels = block_vectors([page])[used], np.array(labels)[used]
+            vectors, labels = block_vectors([page]), np.array(labels)
             yield pa.record_batch({"vectors": [vectors.tobytes()], "labels": [labels.tobytes()]})
 
 

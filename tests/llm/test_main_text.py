@@ -94,6 +94,20 @@ def test_blocks_of_fresh_layouts_are_labelled_better_with_their_context_than_alo
     assert in_context.mean() > max(0.97, alone.mean())
 
 
+def test_an_article_amid_long_menus_is_learnt_from_its_own_page(spark):
+    pages = pages_of(spark, [(1, "u", f"<nav>{MENU * 30}</nav><article>{BODY}</article><footer>{MENU * 30}</footer>")])
+    labeller = train_block_labeller(pages, layouts=0, steps=40)
+    assert extract_main_text(pages, labeller).first()["text"] == f"{TITLE} {FIRST} {SECOND}"
+
+
+def test_a_long_page_is_trained_on_as_one_whole_sequence(spark, monkeypatch):
+    page = f"<nav>{MENU * 20}</nav><article>{PARAGRAPHS * 1_000}</article><footer>{MENU * 20}</footer>"
+    monkeypatch.setattr(BiLstm, "trained", lambda self, examples, steps: examples)
+    [(vectors, labels)] = train_block_labeller(pages_of(spark, [(1, "u", page)]), layouts=0)
+    assert labels.tolist() == [False] * 60 + [True] * 2_000 + [False] * 60
+    assert np.array_equal(vectors, block_vectors([split_page(page)]))
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     model, inputs, labels = BiLstm.untrained(3, 4, 2), rng.normal(size=(9, 3)), rng.integers(2, size=9)

@@ -49,29 +49,23 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        labels: DataFrame,
-        sample_rows: int = 20_000,
-        vocabulary_size: int = 4_096,
-        penalty: float = 0.3,
+        cls, documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, penalty: float = 0.3
     ) -> ToxicityModel:
         """Learn ``labels.toxic`` from the whole texts of at most ``sample_rows`` labelled documents.
 
+        Every n-gram with more than ``MIN_EVIDENCE`` takes part in the fit, where ``penalty`` zeroes the idle ones.
         Null labels are ignored, and an id counts once. With no labels, or one class only, the model gives
         every text the smoothed share of toxic labels: 0.5 when there are none.
         """
         limit_arrow_batches(documents.sparkSession)
         texts = documents.select(document_id(), whole_text().alias("text"))
         sample = pin(labelled_sample(texts, known_labels(labels, "toxic"), sample_rows))
-        ngrams, ratios = _log_count_ratios(sample, vocabulary_size)
-
-        schema = "doc_id bigint, label int, columns array<int>, values array<float>"
-        vectors = sample.mapInArrow(partial(_vectorise, vocabulary=ngrams), schema).toArrow().sort_by("doc_id")
-        rows = pc.list_parent_indices(vectors["columns"]).to_numpy()
-        columns, values = (pc.list_flatten(vectors[name]).to_numpy() for name in ("columns", "values"))
-        rows, columns, values, marks = _with_buried_copies(rows, columns, values, vectors["label"].to_numpy())
-        weights, intercept = fit_sparse_logistic(rows, columns, values * ratios[columns], marks, len(ngrams), penalty)
+        ngrams, ratios = _log_count_ratios(sample)
+
+        rows, columns, values, marks = _with_buried_copies(*_sample_matrix(sample, ngrams))
+        pa.default_memory_pool().release_unused()
+        values *= ratios[columns]
+        weights, intercept = fit_sparse_logistic(rows, columns, values, marks, len(ngrams), penalty)
         return cls(ngrams[weights != 0], (weights * ratios)[weights != 0], intercept)
 
     def score(self, text: Column) -> Column:
@@ -104,8 +98,8 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
     return documents.where(model.score(whole_text()) < threshold)
 
 
-def _log_count_ratios(sample: DataFrame, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that tell the classes apart best, sorted, and the log of each one's toxic over its clean rate."""
+def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that tell the classes apart, sorted, and the log of each one's toxic over its clean rate."""
     counts = sample.mapInArrow(_count_ngrams, "ngram bigint, toxic bigint, clean bigint").groupBy("ngram")
     counts = stage(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "ngram-counts")
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
@@ -115,9 +109,9 @@ def _log_count_ratios(sample: DataFrame, vocabulary_size: int) -> tuple[np.ndarr
     both = F.col("toxic") + F.col("clean")
     evidence = sum(F.zeroifnull(F.col(name) * F.log(F.col(name) / (both * share))) for name, share in shares.items())
     toxic_rate, clean_rate = (F.col(name) / share + SMOOTHING for name, share in shares.items())
-    best = counts.where(evidence > MIN_EVIDENCE).orderBy(evidence.desc(), "ngram").limit(vocabulary_size)
-    best = best.select("ngram", F.log(toxic_rate / clean_rate).alias("ratio")).toArrow().sort_by("ngram")
-    return best["ngram"].to_numpy(), best["ratio"].to_numpy()
+    telling = counts.where(evidence > MIN_EVIDENCE)
+    telling = telling.select("ngram", F.log(toxic_rate / clean_rate).alias("ratio")).toArrow().sort_by("ngram")
+    return telling["ngram"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +126,15 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({"ngram": ngrams, "toxic": toxic, "clean": clean})
 
 
+def _sample_matrix(sample: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sample's sparse matrix in order of id, as rows, columns and values, and each row's label."""
+    schema = "doc_id bigint, label int, columns array<int>, values array<float>"
+    vectors = sample.mapInArrow(partial(_vectorise, vocabulary=vocabulary), schema).toArrow().sort_by("doc_id")
+    rows = pc.list_parent_indices(vectors["columns"]).to_numpy().astype(np.int32)
+    columns, values = (pc.list_flatten(vectors[name]).to_numpy() for name in ("columns", "values"))
+    return rows, columns, values, vectors["label"].to_numpy()
+
+
 def _vectorise(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", _COUNT_BYTES):
         rows, columns, values = _features(batch["text"], vocabulary)
@@ -159,7 +162,7 @@ def _with_buried_copies(
     """Add each toxic row with n-grams as it looks amid endless harmless text, so that length cannot hide an insult."""
     is_toxic = marks[rows] == 1
     originals, places = np.unique(rows[is_toxic], return_inverse=True)
-    copies = len(marks) + places, columns[is_toxic], np.full(len(places), 0.5), marks[originals]
+    copies = len(marks) + places.astype(rows.dtype), columns[is_toxic], np.full(len(places), 0.5), marks[originals]
     return [np.append(*parts) for parts in zip((rows, columns, values, marks), copies)]
 
 

@@ -79,8 +79,7 @@ def fit_sparse_logistic(
     The intercept sees half a row of each class besides, which keeps it finite when a class is absent.
     """
     order = np.argsort(columns, kind="stable")
-    rows, columns, values = rows[order], columns[order], values[order]
-    starts = np.searchsorted(columns, np.arange(width + 1))
+    starts = np.searchsorted(columns[order], np.arange(width + 1))
     weights, margins, loss = np.zeros(width), np.zeros(len(labels)), np.inf
     intercept = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     while True:
@@ -88,7 +87,8 @@ def fit_sparse_logistic(
         intercept += np.clip((labels.sum() + 0.5 - chances.sum()) / (chances @ (1 - chances)), -1, 1)
         slopes = np.bincount(columns, values * (sigmoid(margins + intercept) - labels)[rows], width)
         for column in np.flatnonzero((abs(slopes) > penalty) | (weights != 0)):
-            at, x = rows[starts[column] : starts[column + 1]], values[starts[column] : starts[column + 1]]
+            cells = order[starts[column] : starts[column + 1]]
+            at, x = rows[cells], values[cells]
             chances = sigmoid(margins[at] + intercept)
             curvature = (x * x) @ (chances * (1 - chances))
             pull = curvature * weights[column] - x @ (chances - labels[at])

@@ -1,5 +1,7 @@
 import math
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -41,7 +43,7 @@ def test_held_out_documents_are_classified_well(spark, large_sample_dir):
 
 def test_ratios_equal_those_of_plainly_counted_ngrams(spark):
     sample = frame(spark, INSULTED).selectExpr("text", "int(doc_id % 4 = 0) AS label")
-    _, ratios = toxicity._log_count_ratios(sample, 10_000)
+    _, ratios = toxicity._log_count_ratios(sample)
     toxic, clean = Counter(), Counter()
     for row in INSULTED:
         (clean if row["doc_id"] % 4 else toxic).update(set(plain_ngrams(row["text"])))
@@ -63,6 +65,18 @@ def test_insults_are_found_when_inflected_and_at_the_end_of_a_long_text(spark, m
     assert tuples_of(scored.select("doc_id", "predicted")) == [(0, 0), (1, 1), (2, 1)]
 
 
+def test_a_rarer_insult_counts_beside_hundreds_of_commoner_ones(spark):
+    # The insults are made up for the test. The commoner ones have about 10,000 n-grams between them.
+    rng = random.Random(0)
+    common = " ".join("".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(300))
+    insults = [common] * 30 + ["wretched snarkwit"] * 20 + [""] * 550
+    documents = [document(n, f"{prose(n % 10)} {insult}") for n, insult in enumerate(insults)]
+    marks = [{"doc_id": n, "toxic": int(bool(insult))} for n, insult in enumerate(insults)]
+    model = ToxicityModel.fit(frame(spark, documents), frame(spark, marks, LABELS))
+    unseen = frame(spark, [document(0, prose(500)), document(1, f"{prose(500)} wretched snarkwit")])
+    assert tuples_of(score_toxicity(unseen, model).select("doc_id", "predicted")) == [(0, 0), (1, 1)]
+
+
 def test_odd_rows_are_all_scored_and_kept(odd, model):
     scores = [row["score"] for row in rows_of(score_toxicity(odd, model))]
     assert len(scores) == len(odd_documents()) and all(0 <= score < 0.7 for score in scores)

@@ -16,7 +16,7 @@ from reelmill.plans.snapshots import SnapshotIndex
 from reelmill.session import settings
 from reelmill.sources import schemas
 from reelmill.sources.document_store import KEYED_DOCUMENT, DocumentStore
-from reelmill.sources.film_table import collection_name, highest_id, read_whole_documents, staged_replacement
+from reelmill.sources.film_table import collection_name, film_ids, highest_id, read_whole_documents, staged_replacement
 from reelmill.sources.results import Output, ResultFolder, result_folder
 from reelmill.sources.tables import empty_table
 from reelmill.sources.workspace import stage
@@ -29,12 +29,10 @@ def push_films(films: DataFrame, store: DocumentStore, *, clear: bool = False, f
     a filled store by no documents takes ``force``.
     """
     store.create(films.sparkSession)
-    stored = store.read(films.sparkSession, schemas.DOCUMENT)
-    texts = films.select(F.col("_id").alias("position"), record_text(films).alias("text"), _identity())
-    if clear:
-        store.write_texts(staged_replacement(texts, stored, force), clear=True)
-    else:
-        store.write_texts(stage(texts.join(stored.select(_identity()).distinct(), "identity", "left_anti"), "new"))
+    stored, texts = store.read(films.sparkSession, schemas.DOCUMENT), _texts(films)
+    if not (clear or stored.isEmpty()):
+        texts = texts.join(stored.select(_identity()).distinct(), "identity", "left_anti")
+    _load(texts, store, clear, force)
 
 
 def pull_films(spark: SparkSession, store: DocumentStore) -> DataFrame:
@@ -76,18 +74,23 @@ def restore_to_store(
 ) -> None:
     """Check snapshots as a restore does, then push the first record of each film id into the store."""
     check_snapshots(index, reports, strict)
-    winners = new_documents(index.lines, index.winners(), empty_table(index.lines.sparkSession, schemas.FILMS))
-    push_films(winners, store, clear=clear, force=force)
+    spark, winners = index.lines.sparkSession, index.winners()
+    store.create(spark)
+    if not clear:
+        # Matching before the texts are fetched keeps them out of this join.
+        winners = winners.join(film_ids(store.read(spark, schemas.DOCUMENT_KEY)), "film_id", "left_anti")
+    _load(_texts(new_documents(index.lines, winners, empty_table(spark, schemas.FILMS))), store, clear, force)
 
 
 def copy_document_store(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load the collection into the document store, copy the store back to Parquet, and compare the two.
 
-    The store is the one that the session's settings name, or else a JSON folder in the output. One row
-    per document says whether it came back ``intact``, is ``missing``, or is ``only_in_store``.
+    The store is the one that the session's settings name, or else a compressed JSON folder in the output.
+    One row per document says whether it came back ``intact``, is ``missing``, or is ``only_in_store``.
     """
     films, results = read_whole_documents(spark, data_dir), result_folder(spark, output)
-    store = DocumentStore.from_settings(spark) or DocumentStore.json_folder(results.location("documents"))
+    folder = DocumentStore.json_folder(results.location("documents"), compressed=True)
+    store = DocumentStore.from_settings(spark) or folder
     collection = collection_name(spark, data_dir, results)
     push_films(films, store)
     copy = results.write(collection, pull_films(spark, store))
@@ -104,6 +107,18 @@ def copy_document_store(spark: SparkSession, data_dir: str, output: Output = Non
     return compared.where("was_sent or sent = 0").select("doc_id", "film_id", state.alias("state"))
 
 
+def _texts(films: DataFrame) -> DataFrame:
+    return films.select(F.col("_id").alias("position"), record_text(films).alias("text"), _identity())
+
+
+def _load(texts: DataFrame, store: DocumentStore, clear: bool, force: bool) -> None:
+    """Build ``texts`` in full before a filled store is touched. An empty one has nothing to lose, and needs no copy."""
+    stored = store.read(texts.sparkSession, schemas.DOCUMENT_KEY)
+    if not stored.isEmpty():
+        texts = staged_replacement(texts, stored, force) if clear else stage(texts, "new")
+    store.write_texts(texts, clear=clear)
+
+
 def _digest() -> Column:
     return F.md5(F.to_json(F.struct(*schemas.BLOCKS), KEEP_NULLS))
 

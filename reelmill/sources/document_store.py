@@ -29,6 +29,10 @@ _INFER_FROM_ALL = {
     "parquet": {"mergeSchema": "true"},
 }
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# Tasks cannot share a gzip file, so a writer begins another after this many documents.
+DOCUMENTS_PER_GZIP_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class DocumentStore:
@@ -44,9 +48,14 @@ class DocumentStore:
         return cls("mongodb", {"connection.uri": uri, "database": database, "collection": collection})
 
     @classmethod
-    def json_folder(cls, path: str) -> DocumentStore:
-        """One JSON document per line, the form that document databases import and export."""
-        return cls("json", {"path": path})
+    def json_folder(cls, path: str, *, compressed: bool = False) -> DocumentStore:
+        """One JSON document per line, the form that document databases import and export.
+
+        Plain JSON takes about ten times the room of the Parquet collection; ``compressed`` writes gzip files
+        instead. Either way both kinds of file are read.
+        """
+        packing = {**_FAST_GZIP, "maxRecordsPerFile": str(DOCUMENTS_PER_GZIP_FILE)} if compressed else {}
+        return cls("json", {"path": path, **packing})
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> DocumentStore | None:

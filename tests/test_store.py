@@ -1,11 +1,14 @@
 """Whole documents to and from a store with keys of its own. The documents and object ids are made up."""
 
+import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelmill.plans import transfer
-from reelmill.plans.snapshots import SnapshotIndex
+from reelmill.plans import backup, transfer
+from reelmill.plans.snapshots import SnapshotIndex, lines_at
+from reelmill.sources import document_store, workspace
 from reelmill.sources.document_store import DocumentStore
 from reelmill.sources.film_table import NothingToLoadError
 from reelmill.sources.results import ResultFolder
@@ -102,3 +105,54 @@ def test_undeclared_members_survive_a_connector_with_typed_rows(spark, tmp_path)
     whole = record(1, "Альфа", {"slogan": "Вперёд"}, persons=[{"personId": 2, "photo": "a.png"}], awards=[3])
     restore(spark, store, tmp_path / "typed", framed(whole))
     assert [json.loads(row.raw_json) for row in transfer.pull_films(spark, store).collect()] == [json.loads(whole)]
+
+
+def test_a_compressed_folder_gains_whole_documents_in_bounded_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(document_store, "DOCUMENTS_PER_GZIP_FILE", 3)
+    store = DocumentStore.json_folder(str(folder), compressed=True)
+    records = [record(film_id, "Снимок", extra=[None]) for film_id in range(3, 43)]
+    for _ in range(2):
+        restore(spark, store, folder, framed(record(2, "Повтор"), *records))
+    sizes = [len(gzip.decompress(file.read_bytes()).splitlines()) for file in folder.glob("part-*")]
+    assert (sum(sizes), max(sizes)) == (40, 3)
+    held = [json.loads(row.text) for row in store.read_texts(spark).collect()]
+    assert keyless(held) == keyless([*DOCUMENTS, *map(json.loads, records)])
+
+
+def test_the_default_store_takes_a_fraction_of_the_room_of_its_texts(spark, data_dir_of, tmp_path):
+    data_dir = data_dir_of(films=[film(number, film_id=number) for number in range(500)])
+    states = transfer.copy_document_store(spark, data_dir, str(tmp_path)).groupBy("state").count()
+    assert tuples_of(states) == [("intact", 500)]
+    text_bytes = spark.read.text(str(tmp_path / "documents")).agg(F.sum(F.octet_length("value"))).first()[0]
+    assert sum(file.stat().st_size for file in (tmp_path / "documents").iterdir()) < text_bytes / 4
+
+
+@pytest.mark.parametrize("clear", [False, True])
+def test_an_empty_store_is_filled_without_a_staged_copy(spark, tmp_path, monkeypatch, clear):
+    monkeypatch.setattr(workspace, "new_folder", lambda _, label: str(tmp_path / "workspace" / label))
+    films = frame(spark, "films", [film(7, film_id=3), film(8, film_id=2), film(9, film_id=2)])
+    transfer.push_films(films, DocumentStore.json_folder(str(tmp_path / "new")), clear=clear)
+    assert sorted(document["data"]["filmId"] for document in held_in(tmp_path / "new")) == [2, 2, 3]
+    assert not (tmp_path / "workspace").exists()
+
+
+def test_a_filled_store_outlives_a_replacement_that_fails(spark, store, folder):
+    films = frame(spark, "films", [film(7, film_id=3)]).repartition(2)
+    unreadable = films.withColumn("raw_json", F.when(F.col("_id") == 7, F.raise_error("unreadable")).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        transfer.push_films(unreadable, store, clear=True, force=True)
+    assert held_in(folder) == DOCUMENTS
+
+
+def test_an_append_fetches_no_text_of_a_stored_film(spark, store, folder, monkeypatch):
+    fetched = []
+
+    def watched(lines, places):
+        found = lines_at(lines, places)
+        fetched.extend(json.loads(row.line.rstrip(","))["data"]["filmId"] for row in found.collect())
+        return found
+
+    monkeypatch.setattr(backup, "lines_at", watched)
+    restore(spark, store, folder, framed(record(1), record(5), record(2)))
+    assert fetched == [5]
+    assert [document["data"]["filmId"] for document in held_in(folder)] == [1, 2, None, 5]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ BATCH_BYTES_PER_CORE = 128 << 20
 BACKFILL_BATCHES = 3
 BACKFILL_FILE_ROWS = 25_000
 
+# Streams start one at a time, or one would take another's passing settings for the session's own.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,7 +48,7 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.commit).trigger(**trigger)
         sizing = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
         # A query takes its own copy of the settings as it starts.
-        with settings(self.rows.sparkSession, sizing):
+        with _STARTING, settings(self.rows.sparkSession, sizing):
             return writer.option("checkpointLocation", self.home.location("state/progress")).start()
 
     def catch_up(self) -> DataFrame:

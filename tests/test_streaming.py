@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelmill.catalog import LIVE_JOBS, live_job
 from reelmill.plans import counts_sql, quality_sql
@@ -19,7 +21,7 @@ from reelmill.sources.schemas import FILMS
 from reelmill.sources.tables import read_films, table_path
 from reelmill.sources.upsert_table import UpsertTable
 from reelmill.streaming import analytics, analytics_sql, ingest, ingest_sql, monitoring, monitoring_sql
-from reelmill.streaming.job import BATCH_BYTES_SETTING, read_landing_folder
+from reelmill.streaming.job import BATCH_BYTES_SETTING, StreamJob, read_landing_folder
 from tests.support.build import (
     arrow_table,
     film,
@@ -239,3 +241,18 @@ def test_a_stall_that_grows_past_midnight_leaves_its_former_day(spark, tmp_path,
     for seconds, attempts in (((86_330, 86_360, 86_390), 3), ((86_420,), 4)):
         land(tmp_path, "responses", [response(second, "film", None, 1) for second in seconds])
         assert tuples_of(live_job(spark, "crawl-stalls", tmp_path, home).catch_up().select("attempts")) == [(attempts,)]
+
+
+def test_streams_started_at_once_keep_their_own_partitions_and_the_session_its(spark, tmp_path, monkeypatch):
+    partitions = "spark.sql.shuffle.partitions"
+
+    def slow_start(_writer):
+        time.sleep(0.5)
+        return spark.conf.get(partitions)
+
+    monkeypatch.setattr(DataStreamWriter, "start", slow_start)
+    rows, home = read_landing_folder(spark, str(tmp_path), "films"), ResultFolder(str(tmp_path))
+    jobs = [StreamJob(rows, lambda *_: None, lambda: rows, home, state_partitions=count) for count in (2, 3, None)]
+    with settings(spark, {partitions: 8}):
+        assert side_by_side(spark, *[job.start for job in jobs]) == ["2", "3", "8"]
+        assert spark.conf.get(partitions) == "8"

@@ -70,12 +70,14 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a non-null text is toxic. An empty one gets the intercept's."""
+        # Tasks get the numbers alone: the class refers to modules that executors need not have.
+        ngrams, weights, intercept = self.ngrams, self.weights, self.intercept
 
         def scores(texts: pa.Array) -> pa.Array:
-            logits = np.full(len(texts), self.intercept)
+            logits = np.full(len(texts), intercept)
             for start, end in bounded_spans(pc.binary_length(texts).to_numpy(), _SCORE_BYTES):
-                rows, columns, values = _features(texts[start:end], self.ngrams)
-                logits[start:end] += np.bincount(rows, values * self.weights[columns], end - start)
+                rows, columns, values = _features(texts[start:end], ngrams)
+                logits[start:end] += np.bincount(rows, values * weights[columns], end - start)
             return pa.array(sigmoid(logits))
 
         return F.arrow_udf(scores, "double")(text)
